@@ -41,6 +41,7 @@ class Payment(IntEnum):
 class AccessCode(IntEnum):
     """Refusals that any call can meet."""
 
+    UNKNOWN_KIND = -1
     RESTRICTED_MODE = 9001001
 
 

@@ -24,6 +24,7 @@ from rangeledger.plans import (
     workflow,
     write_offs,
 )
+from rangeledger.plans.replay import job
 from rangeledger.streaming import activation_results, carts, intake, return_state, security_alerts, throttle, workers
 
 _ALL = (
@@ -82,6 +83,7 @@ _ALL = (
     refunds.bank_payouts,
     refunds.refund_price_audit,
     refunds.approx_refund_quantiles,
+    job.replay_desk_calls,
     reports.returns_report,
     reports.report_cards,
     reports.return_listing,

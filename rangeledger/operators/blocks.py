@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS
 from rangeledger.operators.lookups import lookup, stack
-from rangeledger.operators.ordered import Measures, combined, running
+from rangeledger.operators.ordered import Measures, combined, running, totals_before
 
 _BITS = 6
 _TOP_LEVEL = 4
@@ -112,6 +112,26 @@ def overlapping(ranges: DataFrame, others: DataFrame, flag: str, widest: int | N
     return overlap_totals(ranges, others.withColumn(flag, F.lit(True)), {flag: "max"}, widest)
 
 
+def point_totals_before(ranges: DataFrame, points: DataFrame, measures: Measures, widest: int) -> DataFrame:
+    """Like :func:`point_totals`, but per ``turn`` and range, and over the points of lower turns only."""
+    placed = enclosing_blocks(points.select("turn", "serial", *measures), "serial", levels_in_use(ranges, widest))
+    found = totals_before(tiles(ranges.select("turn", *BOUNDS)), placed, "block", measures)
+    return found.groupBy("turn", *BOUNDS).agg(*combined(measures))
+
+
+def overlap_totals_before(ranges: DataFrame, others: DataFrame, measures: Measures) -> DataFrame:
+    """Like :func:`overlap_totals`, but per ``turn`` and range, and over the others of lower turns only."""
+    ours, theirs = meeting_blocks(ranges.select("turn", *BOUNDS), others.select("turn", *BOUNDS, *measures))
+    return totals_before(ours, theirs, "block", measures).groupBy("turn", *BOUNDS).agg(*combined(measures))
+
+
+def covering_totals(points: DataFrame, ranges: DataFrame, key: str, point: str, measures: Measures, widest: int) -> DataFrame:
+    """Aggregate, for each ``key`` and ``point``, the measures of that key's ranges in which the point lies."""
+    per_block = tiles(ranges.select(key, *BOUNDS, *measures)).groupBy(key, "block").agg(*combined(measures))
+    placed = enclosing_blocks(points.select(key, point), point, levels_in_use(ranges, widest))
+    return lookup(placed.hint("merge"), per_block, [key, "block"], "inner").groupBy(key, point).agg(*combined(measures))
+
+
 def lowest_rivals(ranges: DataFrame, others: DataFrame, owner: str) -> DataFrame:
     """For each owner and range, the lowest overlapping range of another owner, as the struct ``rival``.
 

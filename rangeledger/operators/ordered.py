@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import pin
+from rangeledger.operators.lookups import stack
 
 Measures = Mapping[str, str]
 """Column names, each with the aggregate that combines its values: sum, min, max or bit_xor."""
@@ -91,16 +92,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: str,
     return scanned.withColumn(name, F.expr(f"{name}.value"))
 
 
+def totals_before(probes: DataFrame, events: DataFrame, key: str, measures: Measures) -> DataFrame:
+    """Give each probe the aggregated measures of its key's events that have a lower ``turn``."""
+    rows = stack(probes.withColumn("_asks", F.lit(True)), events.selectExpr(key, "turn", *measures))
+    return running(rows, [key], ["turn", F.desc("_asks")], measures).where("_asks").drop("_asks")
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 and without gaps."""
     return running(rows.withColumn(name, F.lit(1)), keys, order, {name: "sum"})
-
-
-def highest_id(*ids: DataFrame) -> int:
-    """The greatest value in some single-column frames, at least 0. New ids start above it."""
-    everything = ids[0]
-    for more in ids[1:]:
-        everything = everything.union(more)
-    return max(everything.toDF("id").agg(F.max("id")).first()[0] or 0, 0)

@@ -88,6 +88,13 @@ def flag_attempts(queue: DataFrame, closed: DataFrame) -> DataFrame:
     return flagged.withColumn("committed", F.coalesce("closed", "committed")).drop("closed")
 
 
+def close_finished_returns(store: Store, as_of: datetime) -> DataFrame:
+    """Commit the completions of the stored queue, and return them."""
+    closed = as_closing_changes(completions(store[QUEUE], store, as_of), store["return_history"], as_of)
+    store.commit({QUEUE: Replace(flag_attempts(store[QUEUE], closed)), **change_writes(store, closed)})
+    return closed
+
+
 def apply_activation_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the workers' answers into the stored queue. A card's last answer wins, in all its attempts."""
     store = Store(spark, data_dir, output_dir)
@@ -100,9 +107,7 @@ def complete_activations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Close every return whose cards are all activated: status 600, a history row and flagged attempts."""
-    store = Store(spark, data_dir, output_dir)
-    closed = as_closing_changes(completions(store[QUEUE], store, as_of), store["return_history"], as_of)
-    store.commit({QUEUE: Replace(flag_attempts(store[QUEUE], closed)), **change_writes(store, closed)})
+    closed = close_finished_returns(Store(spark, data_dir, output_dir), as_of)
     return closed.selectExpr("return_id", "old_status", "status AS new_status", "activated", "attempts", "history_date")
 
 

@@ -13,6 +13,7 @@ from rangeledger.operators.lookups import lookup
 from rangeledger.settings import WIDEST_CHECK
 from rangeledger.sources.store import Append, Replace, Store, Write
 
+REPLAY_VERDICTS = "replay_verdicts"
 CALL_ORDER = ["call_ts", "call_id"]
 CALL_PLACE = "struct(call_ts, call_id)"
 """A call's place in time as one comparable value."""
@@ -82,7 +83,7 @@ class CallBatch:
         waiting = deliveries(store["desk_calls"], kind)
         if self._deferred in store:
             waiting = waiting.unionByName(store[self._deferred].select("call.*"))
-        self.calls = store.unseen(once(waiting), self._final)
+        self.calls = store.unseen(once(waiting), self._final, REPLAY_VERDICTS)
 
     def writes(self, verdicts: DataFrame) -> dict[str, Write]:
         """Record the final verdicts, and keep the ``deferred`` calls whole for the next batch."""

@@ -12,8 +12,9 @@ from rangeledger.checkpoints import pin
 from rangeledger.codes import UNKNOWN_USER
 from rangeledger.functions.columns import named
 from rangeledger.functions.times import MICROS_PER_SECOND, instant, month_of
+from rangeledger.operators.identifiers import highest_id
 from rangeledger.operators.lookups import latest, lookup
-from rangeledger.operators.ordered import highest_id, number_rows, running, with_previous
+from rangeledger.operators.ordered import number_rows, running, with_previous
 from rangeledger.plans.dimensions import user_id_of, user_regions
 from rangeledger.settings import SNAPSHOT_TIME
 from rangeledger.sources.schemas import RETURN_STATE
@@ -44,9 +45,16 @@ def created_returns(tables: Tables) -> DataFrame:
 
 
 def with_history_ids(changes: DataFrame, history: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each change's ``turn`` in the given order, from 1, and a ``history_id`` above all existing ones."""
-    last_id = highest_id(history.select("history_id"))
-    return number_rows(changes, order, "turn").selectExpr("*", f"{last_id} + turn AS history_id")
+    """Add each change's ``number`` in the given order, from 1, and a ``history_id`` above all existing ones."""
+    last_id = highest_id(history, "history_id")
+    return number_rows(changes, order, "number").selectExpr("*", f"{last_id} + number AS history_id")
+
+
+def patch_returns(returns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Set on the returns whichever editable attributes ``changes``, with one row per return, has."""
+    edited = [column for column in RETURN_STATE if column in changes.columns]
+    patched = returns.join(changes.selectExpr("return_id", f"struct({', '.join(edited)}) AS new"), "return_id", "left")
+    return patched.withColumns({column: F.expr(f"IF(new IS NULL, {column}, new.{column})") for column in edited}).drop("new")
 
 
 def change_writes(store: Store, changes: DataFrame) -> dict[str, Write]:
@@ -56,13 +64,10 @@ def change_writes(store: Store, changes: DataFrame) -> dict[str, Write]:
     editable attributes.
     """
     returns = store["card_returns"]
-    edited = [column for column in RETURN_STATE if column in changes.columns]
-    changes = changes.select("return_id", "history_id", "history_date", "user_id", *edited)
-    patched = returns.join(changes.selectExpr("return_id", f"struct({', '.join(edited)}) AS new"), "return_id", "left")
-    values = {column: F.expr(f"IF(new IS NULL, {column}, new.{column})") for column in edited}
+    unchanged = [column for column in RETURN_STATE if column not in changes.columns]
     return {
-        "card_returns": Replace(patched.withColumns(values)),
-        "return_history": Append(returns.drop(*edited).join(changes, "return_id")),
+        "card_returns": Replace(patch_returns(returns, changes)),
+        "return_history": Append(returns.select("return_id", *unchanged).join(changes, "return_id")),
     }
 
 

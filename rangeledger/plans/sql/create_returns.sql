@@ -25,10 +25,15 @@ WITH items AS (
     UNION
     SELECT j.call_id FROM judged j JOIN rival_creations USING (call_id) JOIN judged e ON e.call_id = rival
     WHERE e.code = 0 AND e.turn < j.turn
-), taken_ids AS (
-    SELECT return_id FROM card_returns UNION SELECT return_id FROM return_history UNION SELECT 0
+), recorded AS (
+    SELECT call_id, row_number() OVER (ORDER BY turn) AS number FROM judged ANTI JOIN beaten USING (call_id) WHERE code = 0
+), id_blocks AS (
+    SELECT count(*) AS width, (SELECT greatest(max(return_id), 0) FROM card_returns)
+               + width * unnest(generate_series((SELECT count(*) FROM return_history))) AS base
+    FROM recorded
+), free_blocks AS (
+    SELECT base FROM id_blocks ANTI JOIN return_history ON return_id BETWEEN base + 1 AND base + width
 )
-SELECT call_id, code, if(code = 0, cards, NULL) AS card_count, if(code = 0, money, NULL) AS amount, deferred,
-       CASE WHEN code = 0 AND NOT deferred THEN (SELECT max(return_id) FROM taken_ids)
-                + row_number() OVER (PARTITION BY code, deferred ORDER BY turn) END AS return_id
-FROM (SELECT *, code = 0 AND call_id IN (FROM beaten) AS deferred FROM judged)
+SELECT call_id, code, if(code = 0, cards, NULL) AS card_count, if(code = 0, money, NULL) AS amount,
+       code = 0 AND number IS NULL AS deferred, (SELECT min(base) FROM free_blocks) + number AS return_id
+FROM judged LEFT JOIN recorded USING (call_id)

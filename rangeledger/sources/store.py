@@ -10,13 +10,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import fresh_folder
+from rangeledger.concurrency import side_by_side
 from rangeledger.sources.schemas import SCHEMAS
 from rangeledger.sources.tables import COMMITS, Tables
 
@@ -61,9 +61,11 @@ class Store(Tables):
         """The columns by which this store keeps a table in subfolders."""
         return self._commit["tables"].get(name, {}).get("partition_by", [])
 
-    def unseen(self, calls: DataFrame, name: str) -> DataFrame:
-        """The calls that have no row yet in a table, which need not exist."""
-        return calls.join(self[name].select("call_id"), "call_id", "left_anti") if name in self else calls
+    def unseen(self, calls: DataFrame, *names: str) -> DataFrame:
+        """The calls that have no row yet in any of the named tables, which need not exist."""
+        for name in filter(self.__contains__, names):
+            calls = calls.join(self[name].select("call_id"), "call_id", "left_anti")
+        return calls
 
     def extended(self, name: str, rows: DataFrame) -> DataFrame:
         """A table, which need not exist, together with more rows."""
@@ -75,15 +77,11 @@ class Store(Tables):
 
     def commit(self, writes: Mapping[str, Write], marks: Mapping[str, int] | None = None) -> None:
         """Write the tables side by side, then publish all of them and the progress marks at once."""
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            running = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, write)
-                for name, write in writes.items()
-            }
+        written = side_by_side(self.spark, *(partial(self._write, name, write) for name, write in writes.items()))
         commit = {
             "number": self._commit["number"] + 1,
             "input": self._input.folder.path,
-            "tables": {**self._commit["tables"], **{name: job.result() for name, job in running.items()}},
+            "tables": {**self._commit["tables"], **dict(zip(writes, written))},
             "marks": {**self._commit["marks"], **(marks or {})},
         }
         self.folder.publish_text(f"{COMMITS}/{commit['number']:012d}.json", json.dumps(commit, indent=1))

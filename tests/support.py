@@ -39,6 +39,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_tables(data_dir: str) -> dict[str, list[dict]]:
+    """All the desk's tables as lists of rows."""
+    return {name: pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
