@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,12 @@ def named(**values: Column | str) -> list[Column]:
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in values.items()
     ]
+
+
+def computed_once(rows: DataFrame, **values: Column | str) -> DataFrame:
+    """Add costly columns that are evaluated exactly once per row.
+
+    Spark copies a plain column's expression into every filter that mentions it. It cannot see through
+    a generator, so the values pass through one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(**values)))))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangeledger.functions.columns import computed_once
+
 SERIAL_DIGITS = 10
 MAX_SERIAL = 10**SERIAL_DIGITS - 1
 BOUNDS = ["range_min", "range_max"]
@@ -16,9 +18,9 @@ def parse_serial(text: Column | str) -> Column:
     return F.when(digits.rlike(rf"\A[0-9]{{1,{SERIAL_DIGITS}}}\z"), digits.try_cast("long"))
 
 
-def with_serial(rows: DataFrame) -> DataFrame:
-    """Add the ``serial`` that each row's ``icc`` spells."""
-    return rows.withColumn("serial", parse_serial("icc"))
+def with_serial(rows: DataFrame, text: str = "icc") -> DataFrame:
+    """Add the ``serial`` that each row's ``text`` column spells."""
+    return computed_once(rows, serial=parse_serial(text))
 
 
 def pad_serial(serial: str) -> Column:

@@ -17,6 +17,11 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def midnight(moment: datetime) -> datetime:
+    """The start of the day in which ``moment`` lies."""
+    return in_utc(moment).replace(hour=0, minute=0, second=0, microsecond=0)
+
+
 def epoch_micros(moment: datetime) -> int:
     """``moment`` in microseconds since 1970."""
     return (in_utc(moment) - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1)

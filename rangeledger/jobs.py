@@ -33,6 +33,7 @@ _ALL = (
     activation_queue.activation_counts,
     activation_queue.activation_progress,
     activation_queue.activation_monitor,
+    activation_queue.stuck_activations,
     activation_requests.prepare_activations,
     card_stock.card_runs,
     card_stock.lot_reconciliation,
@@ -99,6 +100,7 @@ _ALL = (
     risk.fraud_card_score,
     sessions.stage_ranges,
     sessions.update_carts,
+    sessions.valid_sessions,
     sessions.purge_sessions,
     sessions.contained_ranges,
     summaries.read_range_summaries,
@@ -106,6 +108,7 @@ _ALL = (
     warehouse.warehouse_status_audit,
     warehouse.warehouse_mismatch_audit,
     warehouse.out_of_stock_ranges,
+    warehouse.missing_stock,
     warehouse.warehouse_alerts,
     warehouse.stock_leakage,
     workflow.change_returns,

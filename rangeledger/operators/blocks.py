@@ -1,162 +1,194 @@
-"""Aggregates over ranges that never pair a range with its partners.
+"""Aggregates over ranges that never pair a range with all its partners.
 
-The serials are divided into aligned blocks of 1, 64, 64², … numbers. Any range is tiled exactly by
-a few hundred blocks at most, and a serial lies in one block of each level. A serial is in a range
-just when one of its enclosing blocks is a tile of the range. So one side is aggregated per block, the
-other looks its blocks up with an equi-join, and the work grows with the two inputs however wide the
-ranges are and however many of them pile up on the same serials.
+The number line is a tree in which every block has 64 children: serials at the bottom, smaller blocks
+above. A range is a few *spans*, each a ``block`` and a 64-bit ``mask`` of the children that it covers
+whole. A serial has one *position* per level, a block with a single bit. The serial is in the range just
+when one of its positions lies in one of the spans, and then exactly one does.
 
-All ranges must be proper. Results have one row per distinct range that found a partner.
+So one side is aggregated per block and mask, of which a block has a bounded number, and the other looks
+its blocks up with an equi-join. The work grows with the two inputs, however wide the ranges are and
+however many of them pile up on the same serials.
+
+All ranges must be proper. Results have a row only for the ranges that found a partner.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS
+from rangeledger.operators.bitmaps import WORD_BITS, bit_of, mask_between, word_of
 from rangeledger.operators.lookups import lookup, stack
 from rangeledger.operators.ordered import Measures, combined, running, totals_before
 
-_BITS = 6
-_TOP_LEVEL = 4
-# A level pays for itself only in ranges that span several of its blocks.
-_BLOCKS_WORTH_A_LEVEL = 4
+_LEVELS = 5
+# A range moves up a level once it would need more spans than this.
+_MOST_SPANS = 256
 
 
 def _top_level(size: str) -> str:
-    steps = [_BLOCKS_WORTH_A_LEVEL << (_BITS * level) for level in range(1, _TOP_LEVEL + 1)]
-    return " + ".join(f"int({size} >= {step})" for step in steps)
-
+    return " + ".join(f"int({size} >= {_MOST_SPANS << (WORD_BITS * level)})" for level in range(1, _LEVELS))
 
-def _block_id(index: str) -> str:
-    return f"({index}) * {_TOP_LEVEL + 1} + _level AS block"
 
-
-def levels_in_use(ranges: DataFrame, widest: int | None = None) -> Column:
-    """The highest level among the tiles of ``ranges``. A known ``widest`` size saves looking at them."""
+def _levels_in_use(ranges: DataFrame, widest: int | None = None) -> Column:
+    """The highest level among the spans of ``ranges``. A known ``widest`` size saves looking at them."""
     if widest is not None:
         return F.expr(_top_level(str(widest)))
-    return ranges.selectExpr(f"coalesce(max({_top_level('range_max - range_min + 1')}), 0)").scalar()
+    return ranges.selectExpr(_top_level("coalesce(max(range_max - range_min + 1), 0)")).scalar()
 
 
-def tiles(ranges: DataFrame, start: str = "range_min") -> DataFrame:
-    """Repeat each row for every ``block`` that tiles the serials from ``start`` to ``range_max``."""
+def _spans(ranges: DataFrame, start: str = "range_min") -> DataFrame:
+    """Repeat each row for every span of the serials from ``start`` to ``range_max``."""
     top = _top_level("range_max - range_min + 1")
-    spans = ranges.selectExpr("*", f"{top} AS _top", f"explode(sequence(0, {top})) AS _level").selectExpr(
+    levelled = ranges.selectExpr("*", f"explode(sequence(0, {top})) AS _level").selectExpr(
         "*",
-        # The whole blocks of this level are [_first, _end); the next level covers _skipped of them.
-        f"-shiftright(-({start}), {_BITS} * _level) AS _first",
-        f"shiftright(range_max + 1, {_BITS} * _level) AS _end",
-        f"_first + pmod(-_first, {1 << _BITS}) AS _skip_from",
-        f"IF(_level < _top, greatest(_end - pmod(_end, {1 << _BITS}) - _skip_from, 0), 0) AS _skipped",
+        f"_level = {top} AS _is_top",
+        f"-shiftright(-({start}), {WORD_BITS} * _level) AS _first",
+        f"shiftright(range_max + 1, {WORD_BITS} * _level) - 1 AS _last",
     )
+    # Below the top only the two ragged ends are left, because full blocks count one level up.
+    ends = f"{word_of('_first')}, {word_of('_last')}"
+    mask = mask_between("_first", "_last", "_word")
     return (
-        spans.where("_first < _end - _skipped")
-        .selectExpr("*", "explode(sequence(_first, _end - _skipped - 1)) AS _index")
-        .selectExpr(*ranges.columns, _block_id("IF(_index < _skip_from, _index, _index + _skipped)"))
+        levelled.where("_first <= _last")
+        .selectExpr("*", f"explode(IF(_is_top, sequence({ends}), array({ends}))) AS _word")
+        .where(f"_is_top OR {mask} != -1")
+        .selectExpr(*ranges.columns, f"_word * {_LEVELS} + _level AS block", f"{mask} AS mask")
     )
 
 
-def enclosing_blocks(rows: DataFrame, serial: str, top: Column) -> DataFrame:
-    """Repeat each row for the ``block`` of every level up to ``top`` that holds its ``serial``."""
-    levelled = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), top)))
-    return levelled.selectExpr(*rows.columns, _block_id(f"shiftright({serial}, {_BITS} * _level)"))
+def _positions(rows: DataFrame, serial: str, top: Column) -> DataFrame:
+    """Repeat each row for the position of its ``serial`` on every level up to ``top``."""
+    child = f"shiftright({serial}, {WORD_BITS} * _level)"
+    levelled = rows.where(f"{serial} IS NOT NULL").withColumn("_level", F.explode(F.sequence(F.lit(0), top)))
+    return levelled.selectExpr(
+        *rows.columns, f"{word_of(child)} * {_LEVELS} + _level AS block", f"{bit_of(child)} AS mask"
+    )
 
 
-def meeting_blocks(
-    ranges: DataFrame, others: DataFrame, widest: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Key both sides by ``block`` so that overlapping ranges share exactly one key and others none.
+def _meeting_places(ranges: DataFrame, others: DataFrame, widest: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Give both sides blocks and masks so that overlapping ranges meet exactly once and others never.
 
     Of two overlapping ranges, either the other one starts later and inside ours, or it holds our
-    first serial. Negative keys keep the second case apart from the first.
+    first serial. Negative blocks keep the second case apart from the first.
     """
     flipped = {"block": F.expr("~block")}
     ours = stack(
-        tiles(ranges, "range_min + 1"),
-        enclosing_blocks(ranges, "range_min", levels_in_use(others)).withColumns(flipped),
-    )
-    theirs = stack(
-        enclosing_blocks(others, "range_min", levels_in_use(ranges, widest)),
-        tiles(others).withColumns(flipped),
+        _spans(ranges, "range_min + 1"), _positions(ranges, "range_min", _levels_in_use(others)).withColumns(flipped)
     )
+    theirs = stack(_positions(others, "range_min", _levels_in_use(ranges, widest)), _spans(others).withColumns(flipped))
     return ours, theirs
 
 
-def point_totals(
-    ranges: DataFrame, points: DataFrame, measures: Measures, widest: int | None = None
-) -> DataFrame:
-    """Aggregate, for each distinct range, the measures of the points whose ``serial`` lies in it."""
-    placed = points.where("serial IS NOT NULL").selectExpr("serial", *measures)
-    per_block = enclosing_blocks(placed, "serial", levels_in_use(ranges, widest))
-    per_block = per_block.groupBy("block").agg(*combined(measures))
-    # Spark sizes exploded rows like their source, so it must not be left to choose a broadcast here.
-    found = tiles(ranges.select(*BOUNDS).distinct()).hint("merge").join(per_block, "block")
-    return found.groupBy(*BOUNDS).agg(*combined(measures))
+def _meet(ours: DataFrame, index: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    joined = lookup(ours, index.withColumnRenamed("mask", "_theirs"), [*keys, "block"], "inner")
+    return joined.where("(mask & _theirs) != 0")
 
 
-def overlap_totals(
-    ranges: DataFrame, others: DataFrame, measures: Measures, widest: int | None = None
+def _totals(
+    ours: DataFrame, theirs: DataFrame, measures: Measures, per: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate, for each distinct range, the measures of the other ranges that share a serial with it."""
-    distinct = ranges.select(*BOUNDS).distinct()
-    ours, theirs = meeting_blocks(distinct, others.selectExpr(*BOUNDS, *measures), widest)
-    found = lookup(ours.hint("merge"), theirs.groupBy("block").agg(*combined(measures)), "block", "inner")
-    return found.groupBy(*BOUNDS).agg(*combined(measures))
+    index = theirs.groupBy(*keys, "block", "mask").agg(*combined(measures))
+    return _meet(ours, index, keys).groupBy(*keys, *per).agg(*combined(measures))
 
 
-def overlapping(ranges: DataFrame, others: DataFrame, flag: str, widest: int | None = None) -> DataFrame:
-    """The distinct ranges that share a serial with any of ``others``, with ``flag`` set to true."""
-    return overlap_totals(ranges, others.withColumn(flag, F.lit(True)), {flag: "max"}, widest)
+def _flagged(ours: DataFrame, theirs: DataFrame, flag: str) -> DataFrame:
+    index = theirs.groupBy("block").agg(*named(mask="bit_or(mask)"))
+    return _meet(ours, index).selectExpr(*BOUNDS, f"true AS {flag}").distinct()
 
 
-def point_totals_before(ranges: DataFrame, points: DataFrame, measures: Measures, widest: int) -> DataFrame:
-    """Like :func:`point_totals`, but per ``turn`` and range, and over the points of lower turns only."""
-    placed = enclosing_blocks(points.select("turn", "serial", *measures), "serial", levels_in_use(ranges, widest))
-    found = totals_before(tiles(ranges.select("turn", *BOUNDS)), placed, "block", measures)
-    return found.groupBy("turn", *BOUNDS).agg(*combined(measures))
+def _by_child(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``child`` in its mask, so that rows which meet have equal keys."""
+    # The bits of a span are adjacent, and the highest one is the first of the mask's binary digits.
+    end = "block * 64 + length(bin(mask))"
+    children = f"explode(sequence({end} - bit_count(mask), {end} - 1)) AS child"
+    return rows.selectExpr("* EXCEPT (block, mask)", children)
 
 
-def overlap_totals_before(ranges: DataFrame, others: DataFrame, measures: Measures) -> DataFrame:
-    """Like :func:`overlap_totals`, but per ``turn`` and range, and over the others of lower turns only."""
-    ours, theirs = meeting_blocks(ranges.select("turn", *BOUNDS), others.select("turn", *BOUNDS, *measures))
-    return totals_before(ours, theirs, "block", measures).groupBy("turn", *BOUNDS).agg(*combined(measures))
+def point_totals(ranges: DataFrame, points: DataFrame, measures: Measures) -> DataFrame:
+    """Aggregate, for each distinct range, the measures of the points whose ``serial`` lies in it."""
+    placed = _positions(points.selectExpr("serial", *measures), "serial", _levels_in_use(ranges))
+    return _totals(_spans(ranges.select(*BOUNDS).distinct()), placed, measures, BOUNDS)
+
+
+def holding_any(ranges: DataFrame, points: DataFrame, flag: str, widest: int | None = None) -> DataFrame:
+    """The distinct ranges in which the ``serial`` of a point lies, with ``flag`` set to true.
+
+    The points shrink to one word per 64 serials before the shuffle.
+    """
+    placed = _positions(points.select("serial"), "serial", _levels_in_use(ranges, widest))
+    return _flagged(_spans(ranges.select(*BOUNDS)), placed, flag)
+
+
+def overlap_totals(ranges: DataFrame, others: DataFrame, measures: Measures, widest: int | None = None) -> DataFrame:
+    """Aggregate, for each distinct range, the measures of the other ranges that share a serial with it."""
+    ours, theirs = _meeting_places(ranges.select(*BOUNDS).distinct(), others.selectExpr(*BOUNDS, *measures), widest)
+    return _totals(ours, theirs, measures, BOUNDS)
+
 
+def overlapping(ranges: DataFrame, others: DataFrame, flag: str, widest: int | None = None) -> DataFrame:
+    """The distinct ranges that share a serial with any of ``others``, with ``flag`` set to true."""
+    return _flagged(*_meeting_places(ranges.select(*BOUNDS), others.select(*BOUNDS), widest), flag)
 
-def covering_totals(points: DataFrame, ranges: DataFrame, key: str, point: str, measures: Measures, widest: int) -> DataFrame:
-    """Aggregate, for each ``key`` and ``point``, the measures of that key's ranges in which the point lies."""
-    per_block = tiles(ranges.select(key, *BOUNDS, *measures)).groupBy(key, "block").agg(*combined(measures))
-    placed = enclosing_blocks(points.select(key, point), point, levels_in_use(ranges, widest))
-    return lookup(placed.hint("merge"), per_block, [key, "block"], "inner").groupBy(key, point).agg(*combined(measures))
+
+def covering_totals(
+    points: DataFrame, ranges: DataFrame, key: str, point: str, measures: Measures, widest: int
+) -> DataFrame:
+    """Aggregate, for each distinct ``key`` and ``point``, the measures of that key's ranges around the point."""
+    placed = _positions(points.select(key, point), point, _levels_in_use(ranges, widest))
+    return _totals(placed, _spans(ranges.select(key, *BOUNDS, *measures)), measures, [point], [key])
 
 
 def lowest_rivals(ranges: DataFrame, others: DataFrame, owner: str) -> DataFrame:
     """For each owner and range, the lowest overlapping range of another owner, as the struct ``rival``.
 
-    The best two owners of a block are enough, since at most one of them is the asking owner.
+    The best two owners of a mask are enough, since at most one of them is the asking owner.
     """
-    ours, theirs = meeting_blocks(ranges.select(owner, *BOUNDS), others.select(owner, *BOUNDS))
-    place = F.row_number().over(Window.partitionBy("block").orderBy(owner))
+    ours, theirs = _meeting_places(ranges.select(owner, *BOUNDS), others.select(owner, *BOUNDS))
+    place = F.row_number().over(Window.partitionBy("block", "mask").orderBy(owner))
     best_two = (
-        theirs.groupBy("block", owner)
+        theirs.groupBy("block", "mask", owner)
         .agg(*named(rival=f"min(struct({owner}, range_min, range_max))"))
         .withColumn("_place", place)
         .where("_place <= 2")
-        .select("block", "rival")
+        .select("block", "mask", "rival")
     )
-    found = lookup(ours.hint("merge"), best_two, "block", "inner").where(f"rival.{owner} != {owner}")
+    found = _meet(ours, best_two).where(f"rival.{owner} != {owner}")
     return found.groupBy(owner, *BOUNDS).agg(*named(rival="min(rival)"))
 
 
 def container_totals(ranges: DataFrame, key: str, measures: Measures) -> DataFrame:
     """Aggregate, for each range, the measures of the ranges of its key that contain it, itself included.
 
-    The input has one row per key and range. A container holds our first serial, so one of its tiles
-    encloses that serial; within that block it is then a matter of who ends later.
+    The input has one row per key and range. A container holds our first serial, so one of its spans
+    meets that serial's position; among those that do, it is then a matter of who ends later.
     """
-    outer = tiles(ranges.selectExpr(key, *BOUNDS, *measures, "false AS _asks"))
-    inner = enclosing_blocks(ranges.selectExpr(key, *BOUNDS, "true AS _asks"), "range_min", levels_in_use(ranges))
-    swept = running(stack(outer, inner), [key, "block"], [F.desc("range_max"), "_asks"], measures)
+    inner = _positions(ranges.selectExpr(key, *BOUNDS, "true AS _asks"), "range_min", _levels_in_use(ranges))
+    starts = inner.select(key, "block", "mask").distinct()
+    outer = _meet(_spans(ranges.selectExpr(key, *BOUNDS, *measures, "false AS _asks")), starts, [key])
+    both = stack(outer.drop("mask").withColumnRenamed("_theirs", "mask"), inner)
+    swept = running(both, [key, "block", "mask"], [F.desc("range_max"), "_asks"], measures)
     return swept.where("_asks").groupBy(key, *BOUNDS).agg(*combined(measures))
+
+
+def point_totals_before(ranges: DataFrame, points: DataFrame, measures: Measures, widest: int) -> DataFrame:
+    """Like :func:`point_totals`, but per ``turn`` and range, and over the points of lower turns only."""
+    placed = _positions(points.select("turn", "serial", *measures), "serial", _levels_in_use(ranges, widest))
+    return _totals_before(_spans(ranges.select("turn", *BOUNDS)), placed, measures)
+
+
+def overlap_totals_before(ranges: DataFrame, others: DataFrame, measures: Measures) -> DataFrame:
+    """Like :func:`overlap_totals`, but per ``turn`` and range, and over the others of lower turns only."""
+    ours, theirs = _meeting_places(ranges.select("turn", *BOUNDS), others.select("turn", *BOUNDS, *measures))
+    return _totals_before(ours, theirs, measures)
+
+
+def _totals_before(ours: DataFrame, theirs: DataFrame, measures: Measures) -> DataFrame:
+    busy = theirs.groupBy("block").agg(*named(mask="bit_or(mask)", _since="min(turn)"))
+    affected = _meet(ours, busy).where("turn > _since").select(*ours.columns)
+    found = totals_before(_by_child(affected), _by_child(theirs), "child", measures)
+    return found.groupBy("turn", *BOUNDS).agg(*combined(measures))

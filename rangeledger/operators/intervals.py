@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangeledger.operators.lookups import lookup
-
 CHUNK_SIZE = 10_000
 
 # Bits dropped from a serial to get its cell, by range size. No range spans more than about 4,000 cells.
@@ -17,9 +15,6 @@ _WIDEST_ON_FINE_CELLS = 1 << 17
 _CELL_BITS = f"""CASE WHEN range_max - range_min < {_WIDEST_ON_FINE_CELLS} THEN {_FINE_BITS}
                       WHEN range_max - range_min < {1 << 27} THEN 15 ELSE 22 END"""
 
-# One bit stands for 128 serials and one word for 8,192, so all serials fit in 1.3 million words.
-_COARSE_BITS = 7
-
 
 def chunks(ranges: DataFrame) -> DataFrame:
     """Repeat each row for every piece, ``chunk_min`` to ``chunk_max``, of at most 10,000 of its serials."""
@@ -54,43 +49,3 @@ def join_points(
         .where("serial >= range_min AND serial <= range_max")
         .drop("_cell", "_bits")
     )
-
-
-def _words(ranges: DataFrame, bits: int) -> DataFrame:
-    """Draw each range as a ``_mask`` in every 64-bit ``_word`` that it touches, 2**bits serials a bit."""
-    first, last = f"shiftright(range_min, {bits})", f"shiftright(range_max, {bits})"
-    words = ranges.selectExpr("*", f"explode(sequence({first} div 64, {last} div 64)) AS _word")
-    from_first = f"shiftleft(-1L, int(greatest({first} - _word * 64, 0)))"
-    to_last = f"shiftrightunsigned(-1L, int(greatest(_word * 64 + 63 - {last}, 0)))"
-    return words.selectExpr("*", f"{from_first} & {to_last} AS _mask")
-
-
-def _bits(points: DataFrame, bits: int) -> DataFrame:
-    """Give each point its ``_word`` and its ``_bit`` there, on the same scale as :func:`_words`."""
-    place = f"shiftright(serial, {bits})"
-    return points.selectExpr("*", f"{place} div 64 AS _word", f"shiftleft(1L, int({place} % 64)) AS _bit")
-
-
-def near(points: DataFrame, ranges: DataFrame | None) -> DataFrame:
-    """Drop, before any shuffle, points that are far from all ``ranges``; those inside always stay.
-
-    A batch of calls touches a sliver of the card master. The broadcast bitmap that says which sliver
-    is bounded by the ten digits of a serial, not by the data.
-    """
-    if ranges is None:
-        return points
-    bitmap = _words(ranges, _COARSE_BITS).groupBy("_word").agg(F.expr("bit_or(_mask) AS _mask"))
-    marked = _bits(points, _COARSE_BITS).join(F.broadcast(bitmap), "_word")
-    return marked.where("(_mask & _bit) != 0").drop("_word", "_mask", "_bit")
-
-
-def holding_any(ranges: DataFrame, points: DataFrame, flag: str) -> DataFrame:
-    """The distinct ranges that hold a point, with ``flag`` set to true. Meant for narrow ranges.
-
-    The points shrink to one bitmap word per 64 serials before the shuffle, and a typical range needs
-    one word and one AND.
-    """
-    bitmap = _bits(points, 0).groupBy("_word").agg(F.expr("bit_or(_bit) AS _bit"))
-    probes = _words(ranges.select("range_min", "range_max").distinct(), 0)
-    hits = lookup(probes, bitmap, "_word", "inner").where("(_mask & _bit) != 0")
-    return hits.selectExpr("range_min", "range_max", f"true AS {flag}").distinct()

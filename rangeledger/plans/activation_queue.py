@@ -36,7 +36,9 @@ def with_results(queue: DataFrame, results: DataFrame) -> DataFrame:
     """Put each card's result on all its queue rows, even if it is null. Those rows are ``updated``."""
     answers = results.select("card_id", F.struct(*ANSWER).alias("answer"))
     values = {column: F.expr(f"IF(answer IS NULL, {column}, answer.{column})") for column in ANSWER}
-    return lookup(queue, answers, "card_id").withColumns({**values, "updated": F.expr("answer IS NOT NULL")}).drop("answer")
+    return lookup(queue, answers, "card_id").withColumns(
+        {**values, "updated": F.expr("answer IS NOT NULL")}
+    ).drop("answer")
 
 
 def return_progress(queue: DataFrame, returns: DataFrame) -> DataFrame:
@@ -70,10 +72,14 @@ def completions(queue: DataFrame, tables: Tables, as_of: datetime | None) -> Dat
         margin = timedelta(seconds=SECONDS_BEFORE_COMPLETION)
         still_open &= ~F.col("start_date").between(instant(as_of - margin), instant(as_of + margin))
     per_return = queue.groupBy("return_id").agg(
-        *named(activated=f"count_if({SUCCEEDED})", attempts="count(DISTINCT activation_id)", still_open=F.max(still_open))
+        *named(
+            activated=f"count_if({SUCCEEDED})", attempts="count(DISTINCT activation_id)", still_open=F.max(still_open)
+        )
     )
     finished = with_totals(tables["card_returns"]).join(per_return.where("still_open AND activated > 0"), "return_id")
-    return finished.where("activated = card_count").selectExpr("return_id", "status AS old_status", "activated", "attempts")
+    return finished.where("activated = card_count").selectExpr(
+        "return_id", "status AS old_status", "activated", "attempts"
+    )
 
 
 def as_closing_changes(completed: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
@@ -113,7 +119,9 @@ def complete_activations(
 
 def activation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the successes of every attempt that has any, next to the attempt's own details."""
-    details = {name: f"min_by({name}, card_id)" for name in ("return_id", "msisdn", "user_id", "start_date", "committed")}
+    details = {
+        name: f"min_by({name}, card_id)" for name in ("return_id", "msisdn", "user_id", "start_date", "committed")
+    }
     attempts = Tables(spark, data_dir)[QUEUE].groupBy("activation_id")
     return attempts.agg(*named(**details, activated=f"count_if({SUCCEEDED})")).where("activated > 0")
 
@@ -128,3 +136,29 @@ def activation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def activation_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show operators how the queued cards of each return and phone were answered. Pending cards group under null."""
     return answer_counts(Tables(spark, data_dir)[QUEUE])
+
+
+def stuck_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the returns in status 500 that waiting for the workers will not complete, and say why.
+
+    The reasons, in order: 'not_queued', 'too_many_successes', 'no_phone' (a needed card waits without a
+    number), 'cards_failed' and 'cards_missing' (fewer rows than cards).
+    """
+    tables = Tables(spark, data_dir)
+    counts = {
+        "activated": SUCCEEDED,
+        "pending": f"{UNANSWERED} AND msisdn IS NOT NULL",
+        "unreachable": f"{UNANSWERED} AND msisdn IS NULL",
+        "failed": f"({SUCCEEDED} OR {UNANSWERED}) IS NOT TRUE",
+    }
+    tallies = tables[QUEUE].groupBy("return_id").agg(
+        *named(**{name: f"count_if({row})" for name, row in counts.items()})
+    )
+    activating = with_totals(tables["card_returns"].where(f"status = {Status.ACTIVATING}"))
+    reason = """CASE WHEN activated + pending + unreachable + failed = 0 THEN 'not_queued'
+                     WHEN activated > card_count THEN 'too_many_successes'
+                     WHEN activated + pending >= greatest(card_count, 1) THEN NULL
+                     WHEN unreachable > 0 THEN 'no_phone'
+                     WHEN failed > 0 THEN 'cards_failed' ELSE 'cards_missing' END"""
+    joined = activating.join(tallies, "return_id", "left").fillna(0, list(counts))
+    return joined.selectExpr("return_id", f"{reason} AS reason", "card_count", *counts).where("reason IS NOT NULL")

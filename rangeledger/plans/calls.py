@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangeledger.codes import OK
-from rangeledger.functions.columns import named
-from rangeledger.functions.serials import is_proper, parse_serial
+from rangeledger.functions.columns import computed_once, named
+from rangeledger.functions.serials import BOUNDS, is_proper, parse_serial
 from rangeledger.functions.text import trimmed
 from rangeledger.operators.lookups import lookup
 from rangeledger.settings import WIDEST_CHECK
@@ -40,13 +40,14 @@ def asked_ranges(calls: DataFrame) -> DataFrame:
     A missing or zero upper bound repeats the lower one, and a missing lower bound repeats the upper.
     If a typed bound spells no serial, the call is ``unreadable`` and has no range.
     """
-    typed = deliveries(calls, "check").withColumns({"low": parse_serial("icc_min"), "high": parse_serial("icc_max")})
-    return typed.selectExpr(
-        "* EXCEPT (low, high)",
-        "(low IS NULL AND trim(icc_min) != '' OR high IS NULL AND trim(icc_max) != '') IS TRUE AS unreadable",
-        "IF(unreadable, NULL, coalesce(low, nullif(high, 0))) AS range_min",
-        "IF(unreadable, NULL, coalesce(nullif(high, 0), low)) AS range_max",
-    )
+    typed = computed_once(deliveries(calls, "check"), low=parse_serial("icc_min"), high=parse_serial("icc_max"))
+    unreadable = "(low IS NULL AND trim(icc_min) != '' OR high IS NULL AND trim(icc_max) != '') IS TRUE"
+    return computed_once(
+        typed,
+        unreadable=unreadable,
+        range_min=f"IF({unreadable}, NULL, coalesce(low, nullif(high, 0)))",
+        range_max=f"IF({unreadable}, NULL, coalesce(nullif(high, 0), low))",
+    ).drop("low", "high")
 
 
 def checkable(asked: DataFrame) -> DataFrame:
@@ -54,6 +55,11 @@ def checkable(asked: DataFrame) -> DataFrame:
     return asked.where(is_proper()).where(f"range_max - range_min < {WIDEST_CHECK}")
 
 
+def checkable_calls(calls: DataFrame) -> DataFrame:
+    """The id and bounds of each distinct check call whose range is checkable."""
+    return once(checkable(asked_ranges(calls)).select("call_id", *BOUNDS))
+
+
 def defer_later_calls(verdicts: DataFrame) -> DataFrame:
     """Mark as ``deferred`` the calls that follow their return's earliest passing call.
 

@@ -45,7 +45,11 @@ def card_changes_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     move = ["user_id", "old_status", "new_status"]
     changes = status_changes(tables["card_history"]).withColumn("day", day_of("start_date"))
     per_card_or_day = changes.groupingSets([[*move, "card_id"], [*move, "day"]], *move, "card_id", "day").count()
-    totals = per_card_or_day.groupBy(*move, "day").agg(*named(changes="sum(count)", cards="count(card_id)", card_changes="sum(count) FILTER (WHERE card_id IS NOT NULL)"))
+    totals = per_card_or_day.groupBy(*move, "day").agg(
+        *named(
+            changes="sum(count)", cards="count(card_id)", card_changes="sum(count) FILTER (WHERE card_id IS NOT NULL)"
+        )
+    )
     summary = totals.groupBy(*move).agg(
         *named(
             change_count="sum(card_changes)",
@@ -97,7 +101,10 @@ def card_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
                 first_start="min_by(start_date, version)",
                 last_end="max_by(end_date, version)",
                 current_status="max(status) FILTER (WHERE is_current)",
-                **{name: f"max({name})" for name in ("live", "live_version", "live_status", "is_current", "overlap", "archived")},
+                **{
+                    name: f"max({name})"
+                    for name in ("live", "live_version", "live_status", "is_current", "overlap", "archived")
+                },
             )
         )
     )

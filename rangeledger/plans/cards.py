@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from rangeledger.checkpoints import pin_measured
 from rangeledger.codes import CardStatus
 from rangeledger.functions.columns import named
-from rangeledger.functions.serials import BOUNDS, parse_serial, with_serial
+from rangeledger.functions.serials import BOUNDS, with_serial
 from rangeledger.functions.times import instant
-from rangeledger.operators.intervals import expand, near
+from rangeledger.operators.bitmaps import near
+from rangeledger.operators.intervals import expand
 from rangeledger.operators.lookups import lookup, stack
 from rangeledger.plans.dimensions import code_list, user_id_of
 from rangeledger.plans.return_ranges import proper_ranges
@@ -42,11 +43,13 @@ def card_directory(tables: Tables, as_of: datetime, around: DataFrame | None = N
     valid_tomorrow = F.col("end_date") > instant(as_of + timedelta(days=1))
     archive = tables["card_history"].where(valid_tomorrow).where("archived_icc IS NOT NULL")
     rows = stack(
-        tables["cards"].select(*card, *named(serial=parse_serial("icc"), live="true")),
-        archive.select(*card, *named(serial=parse_serial("archived_icc"), live="false")),
+        with_serial(tables["cards"]).selectExpr("serial", *card, "true AS live"),
+        with_serial(archive, "archived_icc").selectExpr("serial", *card, "false AS live"),
     )
     one_live = "count_if(live) = 1"
-    chosen = {name: f"IF({one_live}, max({name}) FILTER (WHERE live), max({name}) FILTER (WHERE NOT live))" for name in card}
+    chosen = {
+        name: f"IF({one_live}, max({name}) FILTER (WHERE live), max({name}) FILTER (WHERE NOT live))" for name in card
+    }
     source = f"CASE WHEN {one_live} THEN 'live' WHEN count_if(NOT live) = 1 THEN 'archive' END"
     return near(rows, around).groupBy("serial").agg(*named(source=source, **chosen)).where("source IS NOT NULL")
 
@@ -89,8 +92,13 @@ def with_pins(rows: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def defective_after_sale(cards: DataFrame, history: DataFrame) -> DataFrame:
-    """The defective cards whose own version is defective and whose version just before it is sold.
+def _defective_cards(tables: Tables) -> DataFrame:
+    defective = with_serial(tables["cards"].where(f"status = {CardStatus.DEFECTIVE}"))
+    return defective.select("card_id", "version", "serial", "user_id")
+
+
+def defective_after_sale(defective: DataFrame, history: DataFrame) -> DataFrame:
+    """Those of some defective cards whose own version is defective and whose version just before it is sold.
 
     Sold rows are filed under the following version, so that one pass over the history finds both.
     """
@@ -101,7 +109,6 @@ def defective_after_sale(cards: DataFrame, history: DataFrame) -> DataFrame:
         f"IF({is_sale}, NULL, start_date) AS start_date",
         f"IF({is_sale}, NULL, end_date) AS end_date",
     )
-    defective = with_serial(cards.where(f"status = {CardStatus.DEFECTIVE}"))
     return (
         defective.join(evidence, ["card_id", "version"])
         .groupBy("card_id", "version", "serial", "user_id")
@@ -111,9 +118,12 @@ def defective_after_sale(cards: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def returnable_defective(tables: Tables, cutoff: datetime = SCRAP_CUTOFF, login: str = SCRAP_LOGIN) -> DataFrame:
+def returnable_defective(
+    tables: Tables, cutoff: datetime = SCRAP_CUTOFF, login: str = SCRAP_LOGIN, around: DataFrame | None = None
+) -> DataFrame:
     """The sold cards that ``login`` has marked defective since ``cutoff``, unless reported as fraud."""
-    marked = tables["cards"].where(F.col("user_id") == user_id_of(tables["staff"], login))
+    marked = _defective_cards(tables).where(F.col("user_id") == user_id_of(tables["staff"], login))
+    marked = pin_measured(near(marked, around))
     recent = defective_after_sale(marked, tables["card_history"]).where(F.col("start_date") >= instant(cutoff))
     reported = with_serial(tables["fraud_cards"]).select("serial").distinct()
     clean = lookup(recent.where("serial IS NOT NULL"), reported, "serial", "left_anti")
@@ -171,7 +181,7 @@ def card_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 def sold_then_defective(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cards that went straight from sold to defective, with the period of that last version."""
     tables = Tables(spark, data_dir)
-    return defective_after_sale(tables["cards"], tables["card_history"])
+    return defective_after_sale(_defective_cards(tables), tables["card_history"])
 
 
 def refresh_returnable_defective(

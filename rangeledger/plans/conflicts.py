@@ -15,7 +15,7 @@ from rangeledger.operators.components import with_component
 from rangeledger.operators.coverage import chain_overlaps, depth_runs, disjoint_cover
 from rangeledger.operators.intervals import join_points
 from rangeledger.operators.lookups import lookup
-from rangeledger.plans.calls import asked_ranges, checkable, once
+from rangeledger.plans.calls import checkable_calls
 from rangeledger.plans.return_ranges import active_returns, claimed_ranges, proper_ranges
 from rangeledger.settings import WIDEST_CHECK
 from rangeledger.sources.tables import Tables
@@ -74,8 +74,8 @@ def judge_reopening(judged: DataFrame, returns: DataFrame) -> DataFrame:
 def range_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each checkable call how many active ranges overlap it (code 1), and name the lowest."""
     tables = Tables(spark, data_dir)
-    asked = checkable(asked_ranges(tables["desk_calls"])).select("call_id", *BOUNDS)
-    return lookup(once(asked), claims_on(asked, tables["card_returns"], WIDEST_CHECK), BOUNDS).selectExpr(
+    asked = checkable_calls(tables["desk_calls"])
+    return lookup(asked, claims_on(asked, tables["card_returns"], WIDEST_CHECK), BOUNDS).selectExpr(
         "call_id",
         "int(witness IS NOT NULL) AS code",
         "coalesce(overlap_count, 0) AS overlap_count",

@@ -59,7 +59,9 @@ def drill_down(returns: DataFrame, title: str, depth: int) -> DataFrame:
     numbered = running(sized, (), _LINE_ORDER, {"lines_so_far": "sum"})
     # Offset 0 is the heading itself, and offset n is its n-th card.
     offsets = numbered.selectExpr("*", "lines_so_far - cards AS line", "0L AS range_min", "cards AS range_max")
-    spelt_out = chunks(offsets).orderBy("line", "chunk_min").selectExpr("*", "explode(sequence(chunk_min, chunk_max)) AS n")
+    spelt_out = chunks(offsets).orderBy("line", "chunk_min").selectExpr(
+        "*", "explode(sequence(chunk_min, chunk_max)) AS n"
+    )
     card_info = F.concat(F.lit("ICC = "), pad_serial("serial + n - 1"))
     return spelt_out.select(
         *named(
@@ -85,7 +87,9 @@ def _return_lines(returns: DataFrame) -> DataFrame:
     now = F.expr("'(' || coalesce(last_status_name, '') || ')'")
     info = join_fields(" ", F.lit("No."), "return_id", "first_status_name", created, "creator", now)
     return returns.select(
-        "return_id", *named(level=F.lit(RETURN), info=info, quantity="return_card_count", amount="return_amount", cards="0L")
+        "return_id", *named(
+            level=F.lit(RETURN), info=info, quantity="return_card_count", amount="return_amount", cards="0L"
+        )
     )
 
 

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from rangeledger.codes import Status
 from rangeledger.functions.columns import named
-from rangeledger.functions.serials import BOUNDS, MAX_SERIAL, is_proper, pad_serial, proper_elements, range_size, with_serial
-from rangeledger.operators.blocks import point_totals
+from rangeledger.functions.serials import (
+    BOUNDS,
+    MAX_SERIAL,
+    is_proper,
+    pad_serial,
+    proper_elements,
+    range_size,
+    with_serial,
+)
+from rangeledger.operators.blocks import holding_any, point_totals
 from rangeledger.operators.intervals import expand, join_points
 from rangeledger.operators.lookups import lookup, stack
 from rangeledger.plans.dimensions import code_list
@@ -93,7 +101,7 @@ def cards_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     ranges = proper_ranges(tables["card_returns"]).select("return_id", "position", *BOUNDS)
     cards = with_serial(tables["cards"]).select("card_id", "serial", "status", "lot")
-    occupied = point_totals(ranges, cards.selectExpr("serial", "true AS occupied"), {"occupied": "max"})
+    occupied = holding_any(ranges, cards, "occupied")
     # Joining the pairs back to their ranges would gather each wide range in one task.
     rows = stack(join_points(ranges, cards), lookup(ranges, occupied, BOUNDS, "left_anti"))
     return rows.select("return_id", "position", "card_id", "serial", "status", "lot")

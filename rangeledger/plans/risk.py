@@ -73,9 +73,13 @@ def card_features(tables: Tables) -> DataFrame:
     sellers = sales.groupBy("card_id").agg(*named(seller="min_by(user_id, version)"))
     reported = with_serial(tables["fraud_cards"]).selectExpr("serial", "1 AS reported").distinct()
     cards = with_serial(tables["cards"]).where("serial IS NOT NULL").join(sellers, "card_id")
-    priced = lookup(cards, reported, "serial").join(code_list(tables["code_lists"], "LOT", lot="code", price="price"), "lot", "left")
+    priced = lookup(cards, reported, "serial").join(
+        code_list(tables["code_lists"], "LOT", lot="code", price="price"), "lot", "left"
+    )
     return priced.selectExpr(
-        "card_id", "serial", "coalesce(reported, 0) AS label", *(f"string({name}) AS {name}" for name in ("lot", "price", "seller"))
+        "card_id", "serial", "coalesce(reported, 0) AS label", *(
+            f"string({name}) AS {name}" for name in ("lot", "price", "seller")
+        )
     )
 
 
@@ -94,7 +98,11 @@ def fit(examples: DataFrame, features: Sequence[str], slots: int, penalty: float
 
 def quality(scored: DataFrame, score: str) -> DataFrame:
     """One row with the label counts and the exact area under the ROC curve, null if a label is absent."""
-    ties = scored.where("label IS NOT NULL").groupBy(score).agg(*named(positives="sum(label)", negatives="sum(1 - label)"))
+    ties = (
+        scored.where("label IS NOT NULL")
+        .groupBy(score)
+        .agg(*named(positives="sum(label)", negatives="sum(1 - label)"))
+    )
     ranked = running(ties.selectExpr("*", "negatives AS negatives_so_far"), (), [score], {"negatives_so_far": "sum"})
     return ranked.agg(
         *named(
@@ -105,7 +113,9 @@ def quality(scored: DataFrame, score: str) -> DataFrame:
     )
 
 
-def _publish(store: Store, name: str, model: PipelineModel, held_out: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+def _publish(
+    store: Store, name: str, model: PipelineModel, held_out: DataFrame, keys: Sequence[str], score: str
+) -> DataFrame:
     """Save the model, score with the saved copy, and commit the scores with their quality."""
     model_path = store.folder / store.new_part(f"{name}_model")
     model.save(model_path)

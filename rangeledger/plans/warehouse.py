@@ -9,6 +9,7 @@ from rangeledger.checkpoints import pin
 from rangeledger.codes import CardStatus
 from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS, is_proper, with_serial
+from rangeledger.operators.bitmaps import near
 from rangeledger.operators.blocks import overlap_totals, point_totals
 from rangeledger.operators.coverage import disjoint_cover, gaps
 from rangeledger.operators.intervals import join_points
@@ -48,7 +49,7 @@ def warehouse_mismatch_audit(
     tables = Tables(spark, data_dir)
     stock = stock_ranges(tables)
     strays = with_serial(tables["cards"].where(f"status != {int(expected_status)}"))
-    counts = point_totals(stock, strays.selectExpr("serial", "1 AS strays"), {"strays": "sum"})
+    counts = point_totals(stock, near(strays, stock).selectExpr("serial", "1 AS strays"), {"strays": "sum"})
     return stock.join(counts, BOUNDS, "left").selectExpr(
         *BOUNDS, "range_max - range_min + 1 AS size", "coalesce(strays, 0) AS mismatches", "mismatches > 0 AS alert"
     )
@@ -57,13 +58,32 @@ def warehouse_mismatch_audit(
 def out_of_stock_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store as ``out_of_stock_ranges`` what the warehouse leaves of the span of all card serials."""
     store = Store(spark, data_dir, output_dir)
-    least, greatest = with_serial(store["cards"]).selectExpr("coalesce(min(serial), 0)", "coalesce(max(serial), -1)").first()
+    least, greatest = with_serial(store["cards"]).selectExpr(
+        "coalesce(min(serial), 0)", "coalesce(max(serial), -1)"
+    ).first()
     clipped = gaps(stock_ranges(store)).selectExpr(
         f"greatest(range_min, {least}) AS gap_min", f"least(range_max, {greatest}) AS gap_max", "gap_max - gap_min + 1 AS size"
     )
     return store.replace("out_of_stock_ranges", clipped.where("size > 0"))
 
 
+def missing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value, per gap between warehouse ranges and lot, the cards that are still booked as in stock.
+
+    They are not in the warehouse, so they are the ones that a stocktaking writes off.
+    """
+    tables = Tables(spark, data_dir)
+    booked = with_serial(tables["cards"].where(f"status = {CardStatus.IN_STOCK}")).select("serial", "lot")
+    missing = join_points(pin(gaps(stock_ranges(tables))), booked).groupBy(*BOUNDS, "lot")
+    totals = missing.agg(*named(first_serial="min(serial)", last_serial="max(serial)", card_count="count(*)"))
+    return totals.join(code_list(tables["code_lists"], "LOT", lot="code", price="price"), "lot", "left").selectExpr(
+        "range_min AS gap_min",
+        "range_max AS gap_max",
+        *("lot", "first_serial", "last_serial", "card_count"),
+        "card_count * price AS face_value",
+    )
+
+
 def warehouse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the check calls whose range, however wide, reaches into the warehouse: those cards were never sold."""
     tables = Tables(spark, data_dir)

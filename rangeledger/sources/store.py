@@ -93,6 +93,14 @@ class Store(Tables):
         self.commit({name: Replace(rows)})
         return self[name]
 
+    def stale_folders(self) -> list[str]:
+        """The table versions that the latest commit no longer uses, for a retention policy to expire."""
+        stale = []
+        for name, table in self._commit["tables"].items():
+            in_use = {part.split("/")[1] for part in table["parts"]}
+            stale += [self.folder / f"{name}/{child}" for child in self.folder.children(name) if child not in in_use]
+        return stale
+
     def _write(self, name: str, write: Write) -> dict:
         rows = write.rows
         if name in SCHEMAS:

@@ -61,7 +61,9 @@ def close_complete_returns(store: Store, completed: DataFrame, as_of: datetime)
     if not completed.isEmpty():
         closed = as_closing_changes(completed, store["return_history"], as_of)
         shards = Shards.by_id(store, "return_id", closed)
-        store.commit({QUEUE: shards.replace(QUEUE, flag_attempts(shards.read(QUEUE), closed)), **change_writes(store, closed)})
+        store.commit(
+            {QUEUE: shards.replace(QUEUE, flag_attempts(shards.read(QUEUE), closed)), **change_writes(store, closed)}
+        )
 
 
 def stream_activation_results(

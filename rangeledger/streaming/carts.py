@@ -30,7 +30,11 @@ def carts_of(events: DataFrame) -> DataFrame:
     logons = events.where("is_logon")
     counted = with_logon_counts(events.where("NOT is_logon"), logons).where("recent_logons = 1")
     expiry = f"timestamp_micros(unix_micros(max(call_ts)) + {SESSION_DAYS * MICROS_PER_DAY})"
-    return lookup(outermost(counted.select(*CART_COLUMNS)), logons.groupBy("session_id").agg(*named(expires_at=expiry)), "session_id")
+    return lookup(
+        outermost(counted.select(*CART_COLUMNS)),
+        logons.groupBy("session_id").agg(*named(expires_at=expiry)),
+        "session_id",
+    )
 
 
 def _refresh(store: Store, returnable: DataFrame, batch: DataFrame) -> dict[str, Write]:
@@ -52,7 +56,9 @@ def _refresh(store: Store, returnable: DataFrame, batch: DataFrame) -> dict[str,
         events = stack(new, earlier)
         untouched = [lookup(store[CARTS], touched, "session_id", "left_anti")]
 
-    clock = store.extended(_CLOCK, batch.selectExpr("call_ts AS latest_call")).agg(*named(latest_call="max(latest_call)"))
+    clock = store.extended(_CLOCK, batch.selectExpr("call_ts AS latest_call")).agg(
+        *named(latest_call="max(latest_call)")
+    )
     live = stack(carts_of(events), *untouched).where(F.col("expires_at") >= clock.scalar())
     return {EVENTS: Append(new), CARTS: Replace(live), _CLOCK: Replace(clock)}
 

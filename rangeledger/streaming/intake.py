@@ -35,7 +35,9 @@ SUBJECTS = {
 def with_fault(calls: DataFrame) -> DataFrame:
     """Add the ``reason`` why a call is malformed: 'unknown_kind', 'no_subject' or null."""
     known = " ".join(f"WHEN '{kind}' THEN IF({present}, NULL, 'no_subject')" for kind, present in SUBJECTS.items())
-    return calls.withColumns({"reason": F.expr(f"CASE kind {known} ELSE 'unknown_kind' END"), "kind": F.expr("nullif(kind, '')")})
+    return calls.withColumns(
+        {"reason": F.expr(f"CASE kind {known} ELSE 'unknown_kind' END"), "kind": F.expr("nullif(kind, '')")}
+    )
 
 
 def land(store: Store, batch: DataFrame) -> dict[str, Write]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rangeledger.functions.times import day_of
 from rangeledger.sources.store import Append, Replace, Store, Write
+from rangeledger.sources.tables import empty_table
 
 BatchStep = Callable[[DataFrame], Mapping[str, Write]]
 
@@ -38,6 +39,9 @@ def drain(store: Store, name: str, stream: DataFrame, step: BatchStep, output_mo
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    if store.mark(checkpoint) is None:
+        # Nothing has arrived yet, but readers can count on the job's tables to exist.
+        commit_batch(empty_table(store.spark, dict(stream.dtypes)), -1)
 
 
 class Shards:

@@ -12,8 +12,7 @@ from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS, with_serial
 from rangeledger.functions.text import trimmed
 from rangeledger.functions.times import hour_of
-from rangeledger.operators.blocks import overlapping
-from rangeledger.operators.intervals import holding_any
+from rangeledger.operators.blocks import holding_any, overlapping
 from rangeledger.operators.lookups import lookup
 from rangeledger.operators.ordered import combined
 from rangeledger.plans.calls import asked_ranges, checkable, once
@@ -32,7 +31,7 @@ _TALLIES = {"checks": "sum", "stock_hits": "sum", "fraud_hits": "sum", "first_hi
 def screen(checks: DataFrame, tables: Tables) -> DataFrame:
     """Turn each checkable call into its share of its login's tallies for the hour."""
     hits = overlapping(checks, stock_ranges(tables), "stock", WIDEST_CHECK).join(
-        holding_any(checks, with_serial(tables["fraud_cards"]), "fraud"), BOUNDS, "full"
+        holding_any(checks, with_serial(tables["fraud_cards"]), "fraud", WIDEST_CHECK), BOUNDS, "full"
     )
     return lookup(checks, hits, BOUNDS).selectExpr(
         "login",

@@ -73,4 +73,6 @@ def serve_activation_workers(
             {QUEUE: shards.replace(QUEUE, with_leases(shards.read(QUEUE), leases)), LEASE_LOG: Append(leases)},
             marks={LEASE_LOG: epoch_micros(poll)},
         )
-    return with_pins(store[LEASE_LOG], store["cards"]).select("worker", *LEASE, *QUEUE_KEY, "return_id", "serial", "msisdn", "pin")
+    return with_pins(store[LEASE_LOG], store["cards"]).select(
+        "worker", *LEASE, *QUEUE_KEY, "return_id", "serial", "msisdn", "pin"
+    )

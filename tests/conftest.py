@@ -9,42 +9,20 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
-    session = build_session("local[*]", settings)
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    earlier = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def like_a_cluster(configure):
-    """Keep even tiny tables in several partitions, and sit in a time zone far from UTC."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "Asia/Kolkata",
-        }
-    )
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that keeps even tiny tables in several partitions, and sits in a time zone far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    return session
 
 
 @pytest.fixture(scope="session")

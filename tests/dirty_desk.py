@@ -60,7 +60,9 @@ def staff() -> list[dict]:
 
 def code_lists() -> list[dict]:
     def entries(kind: str, codes: list[int]) -> list[dict]:
-        return [{"kind": kind, "code": code, "name": "" if code == 3 else f"{kind.title()} {code % 7}"} for code in codes]
+        return [
+            {"kind": kind, "code": code, "name": "" if code == 3 else f"{kind.title()} {code % 7}"} for code in codes
+        ]
 
     return [
         *(
@@ -183,7 +185,9 @@ class DirtyDesk:
     def _return(self, return_id: int) -> dict:
         ranges = []
         for low, high in (self._bounds() for _ in range(self._any(1, 1, 1, 2))):
-            for bounds in self._mostly([(low, high)], [(low, high)] * 2, [(high, high + 2), (low, high), (low, high + 1)]):
+            for bounds in self._mostly(
+                [(low, high)], [(low, high)] * 2, [(high, high + 2), (low, high), (low, high + 1)]
+            ):
                 bounds = self._mostly(bounds, (high + 1, low), (None, high), (-1, 4), (low, 10**10), rate=0.05)
                 denomination = self._mostly(5, 20, 0, -5, None, rate=0.3)
                 ranges.append({"range_min": bounds[0], "range_max": bounds[1], "denomination": denomination})
@@ -249,9 +253,13 @@ class DirtyDesk:
             "surname": self._any("Ash", "ash", "Ёлкин", " Oak", "", None),
             "first_name": self._any("Kim", "", None),
             "patronymic": self._any("Lee", None),
-            "passport": self._any(f"ab {self.random.randrange(30):04d}", f"AB-{self.random.randrange(30):04d}", "555001", "?"),
+            "passport": self._any(
+                f"ab {self.random.randrange(30):04d}", f"AB-{self.random.randrange(30):04d}", "555001", "?"
+            ),
             "address": self._any('1 "Long"\nRoad', "", None),
-            "phone": self._any(f"(555) {self.random.randrange(30):03d}", f"555{self.random.randrange(30):03d}", "12345", None),
+            "phone": self._any(
+                f"(555) {self.random.randrange(30):03d}", f"555{self.random.randrange(30):03d}", "12345", None
+            ),
         }
 
     def _subscriptions(self) -> list[dict]:
@@ -283,11 +291,21 @@ class DirtyDesk:
         ranges = [self._bounds() for _ in range(self._any(1, 1, 1, 2))]
         ranges = self._mostly(ranges, ranges * 2, rate=0.03)
         low, high = ranges[0]
-        odd_checks = [(low, high), (low - 1, high), (low + 1, high + 1), (high + 1, low), (low, low + 9_999), (low, low + 10_000), (7, high)]
+        odd_checks = [
+            (low, high),
+            (low - 1, high),
+            (low + 1, high + 1),
+            (high + 1, low),
+            (low, low + 9_999),
+            (low, low + 10_000),
+            (7, high),
+        ]
         typed = "; ".join(f"{a}-{b}" if a != b else self._any(f"{a}", f"-{a}", f"{a}-{a}-x") for a, b in ranges)
         create = {
             "kind": "create",
-            "range_list": self._mostly(typed, None, " ;; ", f"{typed};-", f"9-3;{typed}", f"{typed};a", f"0;{'1-' * 16}"),
+            "range_list": self._mostly(
+                typed, None, " ;; ", f"{typed};-", f"9-3;{typed}", f"{typed};a", f"0;{'1-' * 16}"
+            ),
             "visitor_id": self._any(1, 2, 500, None),
             "visitor": self._any(self._person(), None),
             **self._payment(),
@@ -295,7 +313,10 @@ class DirtyDesk:
         calls = [{"kind": "logon"}] * self._mostly(1, 0, 2)
         for kind, asked in (
             ("check", ranges + self.random.sample(odd_checks, 2)),
-            ("stage", self._mostly(ranges, [(0, 0), *ranges], [*ranges, (0, 0)], [(5, 4), (0, 0), *ranges], [], rate=0.2)),
+            (
+                "stage",
+                self._mostly(ranges, [(0, 0), *ranges], [*ranges, (0, 0)], [(5, 4), (0, 0), *ranges], [], rate=0.2),
+            ),
         ):
             calls += [{"kind": kind, "icc_min": self._typed(a), "icc_max": self._typed(b)} for a, b in asked]
         calls += [create] * self._mostly(1, 2)
@@ -310,16 +331,27 @@ class DirtyDesk:
         ]
 
     def _other_call(self) -> dict:
-        return_id = self._mostly(self.random.randrange(1, RETURN_COUNT + 1), 1, 1, 3, RETURN_COUNT + 5, 999, None, rate=0.2)
+        return_id = self._mostly(
+            self.random.randrange(1, RETURN_COUNT + 1), 1, 1, 3, RETURN_COUNT + 5, 999, None, rate=0.2
+        )
         status = self._mostly(self._any(100, 150, 150, 200, 300, 300, 400), None, -1, 0, 350, 450, rate=0.15)
         edits = {name: self._mostly(None, value) for name, value in self._payment().items()}
-        change = {"kind": "change", "return_id": return_id, "status": status, **self._mostly(edits, {"bank": -1, "payment_type": 0})}
+        change = {
+            "kind": "change",
+            "return_id": return_id,
+            "status": status,
+            **self._mostly(edits, {"bank": -1, "payment_type": 0}),
+        }
         card_id = self._mostly(self._any(*self._queue)["card_id"], None, self.random.randrange(SERIAL_COUNT), rate=0.6)
         call = self._any(
             *[change] * 4,
             *[{"kind": "activate", "return_id": return_id, "msisdn": self._phone()}] * 2,
             {"kind": "result", "card_id": card_id, **self._answer(0.3)},
-            {"kind": self._mostly("find", "FIND", ""), "msisdn": self._phone(), "visitor_id": self._any(1, 7, 500, None)},
+            {
+                "kind": self._mostly("find", "FIND", ""),
+                "msisdn": self._phone(),
+                "visitor_id": self._any(1, 7, 500, None),
+            },
         )
         return {**call, "call_ts": ago(seconds=10 * self.random.randrange(40), microseconds=self._mostly(0, 500_000))}
 
@@ -327,7 +359,10 @@ class DirtyDesk:
         calls = [call for number in range(130) for call in self._session_calls(number)]
         calls += [self._other_call() for _ in range(900)]
         logins = ("SELLER", "guard", "cashier", "techie", " boss", "night ", "nobody", "", None)
-        calls = [{**call, "call_id": place, "login": self._mostly("Boss", *logins, rate=0.25)} for place, call in enumerate(calls)]
+        calls = [
+            {**call, "call_id": place, "login": self._mostly("Boss", *logins, rate=0.25)}
+            for place, call in enumerate(calls)
+        ]
         calls += self.random.sample(calls, 100)
         self.random.shuffle(calls)
         return calls

@@ -57,7 +57,9 @@ class SerialDesk:
         self.cards = by_serial(self.tables["cards"], "icc")
         self.frauds = by_serial(self.tables["fraud_cards"], "icc")
         tomorrow = SNAPSHOT_TIME + timedelta(days=1)
-        self.archive = by_serial((row for row in self.tables["card_history"] if (row["end_date"] or tomorrow) > tomorrow), "archived_icc")
+        self.archive = by_serial(
+            (row for row in self.tables["card_history"] if (row["end_date"] or tomorrow) > tomorrow), "archived_icc"
+        )
         self.versions = defaultdict(dict)
         for row in self.tables["card_history"]:
             self.versions[row["card_id"]][row["version"]] = row
@@ -68,7 +70,10 @@ class SerialDesk:
 
     def replay(self, new_return_ids):
         """Apply all calls. ``new_return_ids`` gives the id, by call id, that a recorded return gets."""
-        calls = sorted({call["call_id"]: call for call in self.tables["desk_calls"]}.values(), key=lambda c: (c["call_ts"], c["call_id"]))
+        calls = sorted(
+            {call["call_id"]: call for call in self.tables["desk_calls"]}.values(),
+            key=lambda c: (c["call_ts"], c["call_id"]),
+        )
         for call in calls:
             call.update(session_id=trim(call["session_id"]), new_return_id=new_return_ids.get(call["call_id"]))
             if call["kind"] == "logon" and call["session_id"]:
@@ -78,19 +83,39 @@ class SerialDesk:
         self.close_finished()
 
     def roles(self, call):
-        users = [user for user in self.tables["staff"] if user["login"] and user["login"].upper() == (call["login"] or "").upper()]
-        held = {(grant["role"] or "").upper() for user in users for grant in user["roles"] or () if grant and (grant["is_active"] or 0) > 0}
+        users = [
+            user
+            for user in self.tables["staff"]
+            if user["login"] and user["login"].upper() == (call["login"] or "").upper()
+        ]
+        held = {
+            (grant["role"] or "").upper()
+            for user in users
+            for grant in user["roles"] or ()
+            if grant and (grant["is_active"] or 0) > 0
+        }
         return ROLES if "ADMIN" in held else held & ROLES
 
     def user_id(self, login):
-        ids = [user["user_id"] for user in self.tables["staff"] if user["login"] and user["login"].upper() == (trim(login) or "").upper()]
+        ids = [
+            user["user_id"]
+            for user in self.tables["staff"]
+            if user["login"] and user["login"].upper() == (trim(login) or "").upper()
+        ]
         return ids[0] if len(ids) == 1 else -1
 
     def logons_today(self, call):
-        return sum(moment <= call["call_ts"] and moment.date() == call["call_ts"].date() for moment in self.logons[call["session_id"]])
+        return sum(
+            moment <= call["call_ts"] and moment.date() == call["call_ts"].date()
+            for moment in self.logons[call["session_id"]]
+        )
 
     def claimed(self, ranges, but=None):
-        return any(overlap(ranges, bounds_of(other)) for other in self.returns.values() if other["status"] != 400 and other is not but)
+        return any(
+            overlap(ranges, bounds_of(other))
+            for other in self.returns.values()
+            if other["status"] != 400 and other is not but
+        )
 
     def price(self, lot):
         return self.codes.get(("LOT", lot), {}).get("price")
@@ -99,7 +124,9 @@ class SerialDesk:
         return next((rows[0] for rows in (self.cards[serial], self.archive[serial]) if len(rows) == 1), None)
 
     def version_status(self, card, back):
-        return None if card["version"] is None else self.versions[card["card_id"]].get(card["version"] - back, {}).get("status")
+        return None if card["version"] is None else self.versions[card["card_id"]].get(
+            card["version"] - back, {}
+        ).get("status")
 
     def is_returnable(self, card):
         scrapped = (card["status"], self.version_status(card, 0), self.version_status(card, 1)) == (10, 10, 5)
@@ -112,7 +139,9 @@ class SerialDesk:
         return own or (len(reports) == 1 and reports[0]["price"]) or 0
 
     def has_subscriber(self, call):
-        periods = [row for row in self.tables["subscriptions"] if row["msisdn"] == (call["msisdn"] or -1) and row["etime"]]
+        periods = [
+            row for row in self.tables["subscriptions"] if row["msisdn"] == (call["msisdn"] or -1) and row["etime"]
+        ]
         return sum(row["stime"] <= call["call_ts"] <= row["etime"] - timedelta(seconds=1) for row in periods) == 1
 
     def rows_of(self, return_id):
@@ -152,7 +181,13 @@ class SerialDesk:
         low, high = number(call["icc_min"]), number(call["icc_max"]) or number(call["icc_min"])
         low = high if low is None else low
         code = first_failure(
-            (-98003, sum(timedelta() <= call["call_ts"] - moment <= timedelta(days=7) for moment in self.logons[call["session_id"]]) != 1),
+            (
+                -98003,
+                sum(
+                    timedelta() <= call["call_ts"] - moment <= timedelta(days=7)
+                    for moment in self.logons[call["session_id"]]
+                ) != 1,
+            ),
             (10109, not self.roles(call)),
             (10991, any(trim(call[bound]) and number(call[bound]) is None for bound in ("icc_min", "icc_max"))),
             (10001, low is None),
@@ -185,7 +220,9 @@ class SerialDesk:
 
     def on_create(self, call):
         items = re.findall("[^;]+", (call["range_list"] or "").replace(" ", ""))
-        if code := first_failure((20014, "SALES" not in self.roles(call)), (20002, not items), (20991, any(len(item) > 30 for item in items))):
+        if code := first_failure(
+            (20014, "SALES" not in self.roles(call)), (20002, not items), (20991, any(len(item) > 30 for item in items))
+        ):
             return code
         ranges = []
         for item in items:
@@ -206,7 +243,10 @@ class SerialDesk:
         if code == 0:
             priced = [{"range_min": low, "range_max": high, "denomination": self.worth(low)} for low, high in ranges]
             owner = self.returns[call["new_return_id"]] = {"return_id": call["new_return_id"], "ranges": priced}
-            accounts = {"bank_account": trim(call["bank_account"] or "?"), "person_account": trim(call["person_account"])}
+            accounts = {
+                "bank_account": trim(call["bank_account"] or "?"),
+                "person_account": trim(call["person_account"]),
+            }
             self.record(owner, status=100, bank=call["bank"], payment_type=call["payment_type"], **accounts)
             self.new_visitors += call["visitor_id"] not in self.visitors
             staged.clear()
@@ -234,7 +274,10 @@ class SerialDesk:
             return 30991
         values = {name: owner[name] if call[name] in (None, *keep) else call[name] for name, keep in KEEP.items()}
         old, new = owner["status"], values["status"]
-        same = all(values[name] is not None and values[name] == owner[name] for name in ("bank", "bank_account", "payment_type"))
+        same = all(
+            values[name] is not None and values[name] == owner[name]
+            for name in ("bank", "bank_account", "payment_type")
+        )
         same = same and (values["person_account"] or "?") == (owner["person_account"] or "?")
         allowed = new in (self.codes.get(("STATUS", old), {}).get("next_codes") or ())
         plan = self.settle(owner, restoring=old == 300) if old != new and 300 in (old, new) else []
@@ -258,7 +301,9 @@ class SerialDesk:
             self.record(owner, **values)
             self.carry_out(plan, call)
             if new == 400:
-                self.ledger = {card_id: holder for card_id, holder in self.ledger.items() if holder != owner["return_id"]}
+                self.ledger = {
+                    card_id: holder for card_id, holder in self.ledger.items() if holder != owner["return_id"]
+                }
         return code
 
     def carry_out(self, plan, call):
@@ -281,18 +326,36 @@ class SerialDesk:
             (70006, not 66_000_000 <= (call["msisdn"] or 0) <= 69_999_999),
             (70007, not self.has_subscriber(call)),
             (70008, owner["status"] != 400 and (overlap_among(ranges) or self.claimed(ranges, but=owner))),
-            (70005, any(abs(row["start_date"] - call["call_ts"]) < timedelta(seconds=30) for row in self.rows_of(call["return_id"]))),
+            (
+                70005,
+                any(
+                    abs(row["start_date"] - call["call_ts"]) < timedelta(seconds=30)
+                    for row in self.rows_of(call["return_id"])
+                ),
+            ),
             (70003, owner["status"] != 150),
             (70004, self.is_complete(owner)),
         )
-        cards = [] if code else [self.resolve(serial) for low, high in sorted(ranges) for serial in range(low, high + 1)]
+        cards = [] if code else [
+            self.resolve(serial) for low, high in sorted(ranges) for serial in range(low, high + 1)
+        ]
         foreign = {row["card_id"] for row in self.queue if row["return_id"] != call["return_id"]}
         for card in cards:
-            code = code or first_failure((70002, not card or card["status"] != 5), (70001, card and card["card_id"] in foreign))
+            code = code or first_failure(
+                (70002, not card or card["status"] != 5), (70001, card and card["card_id"] in foreign)
+            )
         if code == 0:
             self.last_attempt += 1
-            attempt = {"activation_id": self.last_attempt, "return_id": call["return_id"], "start_date": call["call_ts"]}
-            self.queue = [row for row in self.queue if row["return_id"] != call["return_id"] or (row["result_code"] and row["result_message"])]
+            attempt = {
+                "activation_id": self.last_attempt,
+                "return_id": call["return_id"],
+                "start_date": call["call_ts"],
+            }
+            self.queue = [
+                row
+                for row in self.queue
+                if row["return_id"] != call["return_id"] or (row["result_code"] and row["result_message"])
+            ]
             self.queue += [defaultdict(lambda: None, attempt, card_id=card["card_id"]) for card in cards]
             self.record(owner, status=500)
         return code
@@ -300,7 +363,10 @@ class SerialDesk:
     def close_finished(self):
         for return_id, owner in sorted(self.returns.items()):
             rows = self.rows_of(return_id)
-            overdue = any(row["committed"] is None and abs(row["start_date"] - SNAPSHOT_TIME) > timedelta(seconds=5) for row in rows)
+            overdue = any(
+                row["committed"] is None and abs(row["start_date"] - SNAPSHOT_TIME) > timedelta(seconds=5)
+                for row in rows
+            )
             if overdue and self.is_complete(owner):
                 self.record(owner, status=600)
                 for row in rows:

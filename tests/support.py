@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,13 @@ def ago(**span: float) -> datetime:
     return SNAPSHOT_TIME - timedelta(**span)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def add_file(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a table. Columns that a row leaves out are null."""
     target = Path(folder) / f"{table}.parquet"
@@ -39,9 +46,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def read_tables(data_dir: str) -> dict[str, list[dict]]:
-    """All the desk's tables as lists of rows."""
-    return {name: pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+def read_tables(data_dir: str, *names: str) -> dict[str, list[dict]]:
+    """The named tables, or all, as lists of rows."""
+    return {name: pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist() for name in names or SCHEMAS}
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
