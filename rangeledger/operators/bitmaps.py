@@ -62,6 +62,11 @@ def _as_bits(points: DataFrame, traits: Sequence[str]) -> DataFrame:
     return located.selectExpr(*traits, f"{word_of('serial')} AS word", f"{bit_of('serial')} AS mask")
 
 
+def count_bits(points: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """What :func:`pack` gives, but with a single bit per row. Cheaper where the points are sparse."""
+    return _as_bits(points, traits).groupBy(*traits, "word", "mask").agg(*named(copies="count(*)"))
+
+
 def pack(points: DataFrame, traits: Sequence[str], around: DataFrame | None = None) -> DataFrame:
     """The points as rows of ``traits``, ``word``, ``mask`` and ``copies``, without losing any.
 
@@ -72,8 +77,5 @@ def pack(points: DataFrame, traits: Sequence[str], around: DataFrame | None = No
     words = _as_bits(near(points, around), traits).groupBy(*traits, "word")
     words = pin(words.agg(*named(mask="bit_or(mask)", rows="count(*)")))
     crowded = words.where("rows > bit_count(mask)").selectExpr("word * 64 AS range_min", "word * 64 + 63 AS range_max")
-    surplus = _as_bits(near(points, crowded), traits).groupBy(*traits, "word", "mask")
-    return stack(
-        words.selectExpr(*traits, "word", "mask", "1L AS copies"),
-        surplus.agg(*named(copies="count(*) - 1")).where("copies > 0"),
-    )
+    surplus = count_bits(near(points, crowded), traits).where("copies > 1").withColumn("copies", F.expr("copies - 1"))
+    return stack(words.selectExpr(*traits, "word", "mask", "1L AS copies"), surplus)

@@ -109,10 +109,11 @@ def _by_child(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (block, mask)", children)
 
 
-def point_totals(ranges: DataFrame, points: DataFrame, measures: Measures) -> DataFrame:
-    """Aggregate, for each distinct range, the measures of the points whose ``serial`` lies in it."""
-    placed = _positions(points.selectExpr("serial", *measures), "serial", _levels_in_use(ranges))
-    return _totals(_spans(ranges.select(*BOUNDS).distinct()), placed, measures, BOUNDS)
+def point_totals(ranges: DataFrame, points: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the measures of the points whose ``serial`` lies in each distinct range, split ``by`` their columns."""
+    placed = _positions(points.selectExpr("serial", *by, *measures), "serial", _levels_in_use(ranges))
+    index = placed.groupBy("block", "mask", *by).agg(*combined(measures))
+    return _meet(_spans(ranges.select(*BOUNDS).distinct()), index).groupBy(*BOUNDS, *by).agg(*combined(measures))
 
 
 def holding_any(ranges: DataFrame, points: DataFrame, flag: str, widest: int | None = None) -> DataFrame:

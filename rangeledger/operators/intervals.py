@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_SIZE = 10_000
+_CHUNK_SIZE = 10_000
 
 # Bits dropped from a serial to get its cell, by range size. No range spans more than about 4,000 cells.
 _FINE_BITS = 5
@@ -16,22 +16,26 @@ _CELL_BITS = f"""CASE WHEN range_max - range_min < {_WIDEST_ON_FINE_CELLS} THEN
                       WHEN range_max - range_min < {1 << 27} THEN 15 ELSE 22 END"""
 
 
-def chunks(ranges: DataFrame) -> DataFrame:
-    """Repeat each row for every piece, ``chunk_min`` to ``chunk_max``, of at most 10,000 of its serials."""
-    starts = ranges.selectExpr("*", f"explode(sequence(range_min, range_max, {CHUNK_SIZE})) AS chunk_min")
-    return starts.selectExpr("*", f"least(chunk_min + {CHUNK_SIZE - 1}, range_max) AS chunk_max")
+def _chunks(ranges: DataFrame) -> DataFrame:
+    return ranges.selectExpr("*", f"explode(sequence(range_min, range_max, {_CHUNK_SIZE})) AS _chunk")
 
 
-def expand(ranges: DataFrame) -> DataFrame:
-    """Repeat each row for every ``serial`` of its range. Wide ranges are shared among the tasks."""
+def expand(ranges: DataFrame, name: str = "serial", order: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row for every number of its range, sorted by ``order`` and that number if asked.
+
+    Only chunks of at most 10,000 numbers are shuffled, so a wide range is shared among the tasks. Their
+    count is fixed, because Spark would otherwise merge tasks whose input is small but whose output is not.
+    """
     tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks(ranges).repartition(tasks, "chunk_min", *ranges.columns)
-    return spread.selectExpr(*ranges.columns, "explode(sequence(chunk_min, chunk_max)) AS serial")
+    if order:
+        spread = _chunks(ranges).repartitionByRange(tasks, *order, "_chunk").sortWithinPartitions(*order, "_chunk")
+    else:
+        spread = _chunks(ranges).repartition(tasks, "_chunk", *ranges.columns)
+    numbers = f"sequence(_chunk, least(_chunk + {_CHUNK_SIZE - 1}, range_max))"
+    return spread.selectExpr(*ranges.columns, f"explode({numbers}) AS {name}")
 
 
-def join_points(
-    ranges: DataFrame, points: DataFrame, keys: Sequence[str] = (), widest: int | None = None
-) -> DataFrame:
+def join_points(ranges: DataFrame, points: DataFrame, keys: Sequence[str] = (), widest: int | None = None) -> DataFrame:
     """Pair each range with the points, of equal ``keys``, whose ``serial`` lies in it.
 
     This is an equi-join on cells of the number line. Wide ranges use coarser cells, and the points are

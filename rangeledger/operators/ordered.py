@@ -98,8 +98,6 @@ def totals_before(probes: DataFrame, events: DataFrame, key: str, measures: Meas
     return running(rows, [key], ["turn", F.desc("_asks")], measures).where("_asks").drop("_asks")
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 and without gaps."""
     return running(rows.withColumn(name, F.lit(1)), keys, order, {name: "sum"})

@@ -36,9 +36,11 @@ def with_results(queue: DataFrame, results: DataFrame) -> DataFrame:
     """Put each card's result on all its queue rows, even if it is null. Those rows are ``updated``."""
     answers = results.select("card_id", F.struct(*ANSWER).alias("answer"))
     values = {column: F.expr(f"IF(answer IS NULL, {column}, answer.{column})") for column in ANSWER}
-    return lookup(queue, answers, "card_id").withColumns(
-        {**values, "updated": F.expr("answer IS NOT NULL")}
-    ).drop("answer")
+    return (
+        lookup(queue, answers, "card_id")
+        .withColumns({**values, "updated": F.expr("answer IS NOT NULL")})
+        .drop("answer")
+    )
 
 
 def return_progress(queue: DataFrame, returns: DataFrame) -> DataFrame:
@@ -151,8 +153,8 @@ def stuck_activations(spark: SparkSession, data_dir: str) -> DataFrame:
         "unreachable": f"{UNANSWERED} AND msisdn IS NULL",
         "failed": f"({SUCCEEDED} OR {UNANSWERED}) IS NOT TRUE",
     }
-    tallies = tables[QUEUE].groupBy("return_id").agg(
-        *named(**{name: f"count_if({row})" for name, row in counts.items()})
+    tallies = (
+        tables[QUEUE].groupBy("return_id").agg(*named(**{name: f"count_if({row})" for name, row in counts.items()}))
     )
     activating = with_totals(tables["card_returns"].where(f"status = {Status.ACTIVATING}"))
     reason = """CASE WHEN activated + pending + unreachable + failed = 0 THEN 'not_queued'

@@ -78,7 +78,13 @@ def card_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     # The card itself joins its page as a row that sorts before all versions.
     rows = stack(
         tables["card_history"].selectExpr(
-            "card_id", "version", "status", "start_date", "end_date", "archived_icc IS NOT NULL AS archived", f"{_page('version')} AS page"
+            "card_id",
+            "version",
+            "status",
+            "start_date",
+            "end_date",
+            "archived_icc IS NOT NULL AS archived",
+            f"{_page('version')} AS page",
         ),
         tables["cards"].selectExpr(
             "card_id", "true AS live", "version AS live_version", "status AS live_status", f"{_page('version')} AS page"

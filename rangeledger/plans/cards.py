@@ -62,11 +62,15 @@ def card_worths(tables: Tables, around: DataFrame | None = None) -> DataFrame:
         cards.selectExpr("serial", "balance", "lot_price", "true AS is_card"),
         with_serial(tables["fraud_cards"]).selectExpr("serial", "price", "false AS is_card"),
     )
-    per_serial = near(rows, around).groupBy("serial").agg(
-        *named(
-            balance="IF(count_if(is_card) = 1, nullif(max(balance), 0), NULL)",
-            lot_price="IF(count_if(is_card) = 1, nullif(max(lot_price), 0), NULL)",
-            fraud_price="IF(count_if(NOT is_card) = 1, coalesce(max(price), 0), NULL)",
+    per_serial = (
+        near(rows, around)
+        .groupBy("serial")
+        .agg(
+            *named(
+                balance="IF(count_if(is_card) = 1, nullif(max(balance), 0), NULL)",
+                lot_price="IF(count_if(is_card) = 1, nullif(max(lot_price), 0), NULL)",
+                fraud_price="IF(count_if(NOT is_card) = 1, coalesce(max(price), 0), NULL)",
+            )
         )
     )
     return per_serial.selectExpr(
@@ -79,12 +83,16 @@ def card_worths(tables: Tables, around: DataFrame | None = None) -> DataFrame:
 def with_pins(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the ``pin`` of the only card with the row's serial, and ``sold_pin`` of the only sold one."""
     sold = f"status = {CardStatus.SOLD}"
-    pins = near(with_serial(cards), as_ranges(rows)).groupBy("serial").agg(
-        *named(
-            only_card="count(*) = 1",
-            only_sold=f"count_if({sold}) = 1",
-            pin="max(pin)",
-            sold_pin=f"max(pin) FILTER (WHERE {sold})",
+    pins = (
+        near(with_serial(cards), as_ranges(rows))
+        .groupBy("serial")
+        .agg(
+            *named(
+                only_card="count(*) = 1",
+                only_sold=f"count_if({sold}) = 1",
+                pin="max(pin)",
+                sold_pin=f"max(pin) FILTER (WHERE {sold})",
+            )
         )
     )
     return lookup(rows, pins, "serial").selectExpr(

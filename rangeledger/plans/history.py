@@ -54,9 +54,9 @@ def patch_returns(returns: DataFrame, changes: DataFrame) -> DataFrame:
     """Set on the returns whichever editable attributes ``changes``, with one row per return, has."""
     edited = [column for column in RETURN_STATE if column in changes.columns]
     patched = returns.join(changes.selectExpr("return_id", f"struct({', '.join(edited)}) AS new"), "return_id", "left")
-    return patched.withColumns(
-        {column: F.expr(f"IF(new IS NULL, {column}, new.{column})") for column in edited}
-    ).drop("new")
+    return patched.withColumns({column: F.expr(f"IF(new IS NULL, {column}, new.{column})") for column in edited}).drop(
+        "new"
+    )
 
 
 def change_writes(store: Store, changes: DataFrame) -> dict[str, Write]:
@@ -126,17 +126,21 @@ def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     stays = with_previous(moves, ["return_id"], "~history_id", "history_date", "left_at")
     length = f"(unix_micros(left_at) - unix_micros(least(history_date, left_at))) div {MICROS_PER_SECOND}"
     group = ["status", "month"]
-    lengths = stays.groupBy(
-        "status", *named(month=month_of("history_date"), seconds=length)
-    ).agg(*named(stays="count(*)"))
+    lengths = stays.groupBy("status", *named(month=month_of("history_date"), seconds=length)).agg(
+        *named(stays="count(*)")
+    )
     counted = lengths.selectExpr("*", "IF(seconds IS NULL, 0, stays) AS closed", "closed AS closed_so_far")
     ranked = pin(running(counted, group, ["seconds"], {"closed_so_far": "sum"}))
     sizes = ranked.groupBy(*group).agg(*named(closed_stays="sum(closed)"))
-    return lookup(ranked, sizes, group).groupBy(*group, "closed_stays").agg(
-        *named(
-            open_stays="sum(stays - closed)",
-            mean_seconds="try_divide(double(sum(CAST(seconds AS DECIMAL(19)) * stays)), sum(closed))",
-            median_seconds="min(seconds) FILTER (WHERE 2 * closed_so_far >= closed_stays)",
-            max_seconds="max(seconds)",
+    return (
+        lookup(ranked, sizes, group)
+        .groupBy(*group, "closed_stays")
+        .agg(
+            *named(
+                open_stays="sum(stays - closed)",
+                mean_seconds="try_divide(double(sum(CAST(seconds AS DECIMAL(19)) * stays)), sum(closed))",
+                median_seconds="min(seconds) FILTER (WHERE 2 * closed_so_far >= closed_stays)",
+                max_seconds="max(seconds)",
+            )
         )
     )

@@ -26,13 +26,17 @@ def refunds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = returns.select("region", *named(month=month_of("first_date")), "visitor_id", "card_count", "amount")
     # A rollup of nothing has no total, so a blank row keeps that one alive.
     blank = spark.range(1, numPartitions=1).selectExpr("0L AS card_count", "0L AS amount")
-    totals = stack(facts, blank).rollup("region", "month").agg(
-        *named(
-            level="2 - grouping(region) - grouping(month)",
-            return_count="count(visitor_id)",
-            visitor_count="count(DISTINCT visitor_id)",
-            card_count="sum(card_count)",
-            amount="sum(amount)",
+    totals = (
+        stack(facts, blank)
+        .rollup("region", "month")
+        .agg(
+            *named(
+                level="2 - grouping(region) - grouping(month)",
+                return_count="count(visitor_id)",
+                visitor_count="count(DISTINCT visitor_id)",
+                card_count="sum(card_count)",
+                amount="sum(amount)",
+            )
         )
     )
     return totals.where("level = 0 OR return_count > 0").selectExpr("level", "* EXCEPT (level)")
@@ -60,8 +64,10 @@ def bank_payouts(spark: SparkSession, data_dir: str, output_dir: str | None = No
                      WHEN amount <= 0 THEN 'nothing_to_pay' END AS reason""",
         )
     )
-    transfers = judged.where("reason IS NULL").groupBy(*account).agg(
-        *named(return_count="count(*)", first_return_id="min(return_id)", amount="sum(amount)")
+    transfers = (
+        judged.where("reason IS NULL")
+        .groupBy(*account)
+        .agg(*named(return_count="count(*)", first_return_id="min(return_id)", amount="sum(amount)"))
     )
     store.commit(
         {
@@ -81,17 +87,23 @@ def refund_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = claimed_ranges(tables["card_returns"]).fillna(0, ["denomination"])
     priced_alike = [*BOUNDS, "denomination"]
     worths = card_worths(tables, ranges).where("denomination >= 1").selectExpr("serial", "denomination AS worth")
-    totals = join_points(ranges.select(*priced_alike).distinct(), worths).groupBy(*priced_alike).agg(
-        *named(priced="count(*)", worth="sum(worth)", mispriced="count_if(worth != denomination)")
+    totals = (
+        join_points(ranges.select(*priced_alike).distinct(), worths)
+        .groupBy(*priced_alike)
+        .agg(*named(priced="count(*)", worth="sum(worth)", mispriced="count_if(worth != denomination)"))
     )
-    return lookup(ranges, totals, priced_alike).fillna(0, ["priced", "worth", "mispriced"]).selectExpr(
-        "return_id",
-        "position",
-        "size * denomination AS paid",
-        "worth",
-        "paid - worth AS overpaid",
-        "mispriced",
-        "size - priced AS unpriced",
+    return (
+        lookup(ranges, totals, priced_alike)
+        .fillna(0, ["priced", "worth", "mispriced"])
+        .selectExpr(
+            "return_id",
+            "position",
+            "size * denomination AS paid",
+            "worth",
+            "paid - worth AS overpaid",
+            "mispriced",
+            "size - priced AS unpriced",
+        )
     )
 
 
@@ -100,11 +112,15 @@ def approx_refund_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int
 
     The sketches merge across tasks, and a quantile's rank is off by at most 1 / ``accuracy``.
     """
-    groups = with_totals(Tables(spark, data_dir)["card_returns"]).groupBy("status", "payment_type").agg(
-        *named(
-            return_count="count(*)",
-            quantiles=f"percentile_approx(amount, array(0.5, 0.9, 0.99), {int(accuracy)})",
-            max_amount="max(amount)",
+    groups = (
+        with_totals(Tables(spark, data_dir)["card_returns"])
+        .groupBy("status", "payment_type")
+        .agg(
+            *named(
+                return_count="count(*)",
+                quantiles=f"percentile_approx(amount, array(0.5, 0.9, 0.99), {int(accuracy)})",
+                max_amount="max(amount)",
+            )
         )
     )
     quantiles = (f"quantiles[{index}] AS {name}" for index, name in enumerate(["p50", "p90", "p99"]))

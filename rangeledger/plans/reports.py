@@ -12,7 +12,7 @@ from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS, pad_serial, range_label
 from rangeledger.functions.text import full_name, join_fields
 from rangeledger.functions.times import day_of, display_time, instant
-from rangeledger.operators.intervals import chunks, expand
+from rangeledger.operators.intervals import expand
 from rangeledger.operators.lookups import stack
 from rangeledger.operators.ordered import number_rows, running
 from rangeledger.plans.dimensions import code_list
@@ -43,9 +43,11 @@ def reportable_returns(tables: Tables) -> DataFrame:
     returns = with_totals(created_returns(tables).where("developer IS NOT TRUE"))
     for end in ("first_status", "last_status"):
         returns = returns.join(code_list(tables["code_lists"], "STATUS", **{end: "code", f"{end}_name": "name"}), end)
-    return returns.withColumnRenamed("display_name", "creator").selectExpr(
-        *_RETURN_HEADER, "priced_amount AS return_amount", "card_count AS return_card_count", "ranges"
-    ).where("return_card_count > 0")
+    return (
+        returns.withColumnRenamed("display_name", "creator")
+        .selectExpr(*_RETURN_HEADER, "priced_amount AS return_amount", "card_count AS return_card_count", "ranges")
+        .where("return_card_count > 0")
+    )
 
 
 def drill_down(returns: DataFrame, title: str, depth: int) -> DataFrame:
@@ -59,11 +61,8 @@ def drill_down(returns: DataFrame, title: str, depth: int) -> DataFrame:
     numbered = running(sized, (), _LINE_ORDER, {"lines_so_far": "sum"})
     # Offset 0 is the heading itself, and offset n is its n-th card.
     offsets = numbered.selectExpr("*", "lines_so_far - cards AS line", "0L AS range_min", "cards AS range_max")
-    spelt_out = chunks(offsets).orderBy("line", "chunk_min").selectExpr(
-        "*", "explode(sequence(chunk_min, chunk_max)) AS n"
-    )
     card_info = F.concat(F.lit("ICC = "), pad_serial("serial + n - 1"))
-    return spelt_out.select(
+    return expand(offsets, "n", order=["line"]).select(
         *named(
             line="line + n",
             level=f"IF(n = 0, level, {CARD})",
@@ -87,9 +86,8 @@ def _return_lines(returns: DataFrame) -> DataFrame:
     now = F.expr("'(' || coalesce(last_status_name, '') || ')'")
     info = join_fields(" ", F.lit("No."), "return_id", "first_status_name", created, "creator", now)
     return returns.select(
-        "return_id", *named(
-            level=F.lit(RETURN), info=info, quantity="return_card_count", amount="return_amount", cards="0L"
-        )
+        "return_id",
+        *named(level=F.lit(RETURN), info=info, quantity="return_card_count", amount="return_amount", cards="0L"),
     )
 
 

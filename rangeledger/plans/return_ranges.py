@@ -33,6 +33,11 @@ def proper_ranges(returns: DataFrame) -> DataFrame:
     return flat.where(is_proper()).withColumn("size", range_size())
 
 
+def named_returns(returns: DataFrame, rows: DataFrame) -> DataFrame:
+    """The returns whose id occurs in ``rows``, however often."""
+    return returns.join(rows.select("return_id").distinct(), "return_id", "left_semi")
+
+
 def active_returns(returns: DataFrame) -> DataFrame:
     """The returns that still claim their cards."""
     return returns.where(f"status != {Status.CANCELLED}")

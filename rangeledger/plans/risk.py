@@ -77,9 +77,10 @@ def card_features(tables: Tables) -> DataFrame:
         code_list(tables["code_lists"], "LOT", lot="code", price="price"), "lot", "left"
     )
     return priced.selectExpr(
-        "card_id", "serial", "coalesce(reported, 0) AS label", *(
-            f"string({name}) AS {name}" for name in ("lot", "price", "seller")
-        )
+        "card_id",
+        "serial",
+        "coalesce(reported, 0) AS label",
+        *(f"string({name}) AS {name}" for name in ("lot", "price", "seller")),
     )
 
 
@@ -99,14 +100,13 @@ def fit(examples: DataFrame, features: Sequence[str], slots: int, penalty: float
 def quality(scored: DataFrame, score: str) -> DataFrame:
     """One row with the label counts and the exact area under the ROC curve, null if a label is absent."""
     ties = (
-        scored.where("label IS NOT NULL")
-        .groupBy(score)
-        .agg(*named(positives="sum(label)", negatives="sum(1 - label)"))
+        scored.where("label IS NOT NULL").groupBy(score).agg(*named(positives="sum(label)", negatives="sum(1 - label)"))
     )
     ranked = running(ties.selectExpr("*", "negatives AS negatives_so_far"), (), [score], {"negatives_so_far": "sum"})
+    wins = "sum(positives * (negatives_so_far - negatives / 2))"
     return ranked.agg(
         *named(
-            area_under_roc="try_divide(sum(positives * (negatives_so_far - negatives / 2)), double(sum(positives)) * sum(negatives))",
+            area_under_roc=f"try_divide({wins}, double(sum(positives)) * sum(negatives))",
             positive_count="coalesce(sum(positives), 0)",
             negative_count="coalesce(sum(negatives), 0)",
         )

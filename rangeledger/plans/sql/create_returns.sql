@@ -30,7 +30,7 @@ WITH items AS (
 ), id_blocks AS (
     SELECT count(*) AS width, (SELECT greatest(max(return_id), 0) FROM card_returns)
                + width * unnest(generate_series((SELECT count(*) FROM return_history))) AS base
-    FROM recorded
+    FROM judged
 ), free_blocks AS (
     SELECT base FROM id_blocks ANTI JOIN return_history ON return_id BETWEEN base + 1 AND base + width
 )

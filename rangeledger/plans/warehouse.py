@@ -34,10 +34,11 @@ def warehouse_status_audit(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store = Store(spark, data_dir, output_dir)
     numbered = number_rows(store["warehouse_ranges"], ["range_min"], "range_no")
-    cards = with_serial(store["cards"]).select("serial", "status")
-    counts = join_points(stock_ranges(store), cards).groupBy("range_min", "status").agg(*named(card_count="count(*)"))
+    stock = stock_ranges(store)
+    cards = near(with_serial(store["cards"]), stock).selectExpr("serial", "status", "1 AS card_count")
+    counts = point_totals(stock, cards, {"card_count": "sum"}, by=["status"])
     names = code_list(store["code_lists"], "CARD_STATUS", status="code", status_name="name")
-    audit = counts.join(numbered, "range_min").join(names, "status", "left")
+    audit = counts.join(numbered, BOUNDS).join(names, "status", "left")
     columns = ["range_no", *BOUNDS, "status", "status_name", "card_count"]
     return store.replace("warehouse_status_audit", audit.select(*columns))
 
@@ -58,11 +59,13 @@ def warehouse_mismatch_audit(
 def out_of_stock_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store as ``out_of_stock_ranges`` what the warehouse leaves of the span of all card serials."""
     store = Store(spark, data_dir, output_dir)
-    least, greatest = with_serial(store["cards"]).selectExpr(
-        "coalesce(min(serial), 0)", "coalesce(max(serial), -1)"
-    ).first()
+    least, greatest = (
+        with_serial(store["cards"]).selectExpr("coalesce(min(serial), 0)", "coalesce(max(serial), -1)").first()
+    )
     clipped = gaps(stock_ranges(store)).selectExpr(
-        f"greatest(range_min, {least}) AS gap_min", f"least(range_max, {greatest}) AS gap_max", "gap_max - gap_min + 1 AS size"
+        f"greatest(range_min, {least}) AS gap_min",
+        f"least(range_max, {greatest}) AS gap_max",
+        "gap_max - gap_min + 1 AS size",
     )
     return store.replace("out_of_stock_ranges", clipped.where("size > 0"))
 

@@ -38,9 +38,7 @@ def _cleaned(rows: DataFrame, name: str) -> DataFrame:
     """Read empty text as null. ``kind`` is left alone so that filters on it reach the scan."""
     return rows.selectExpr(
         *(
-            f"IF({column} = '', NULL, {column}) AS {column}"
-            if data_type == "string" and column != "kind"
-            else column
+            f"IF({column} = '', NULL, {column}) AS {column}" if data_type == "string" and column != "kind" else column
             for column, data_type in SCHEMAS[name].items()
         )
     )
@@ -72,6 +70,10 @@ class Tables:
             self._frames[name] = _cleaned(rows, name) if name in SCHEMAS else rows
         return self._frames[name]
 
+    def or_empty(self, name: str) -> DataFrame:
+        """Read a table that a job can do without."""
+        return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
+
     def checked(self, name: str) -> DataFrame:
         """Read a table, but fail if its files lack a declared column instead of reading nulls."""
         if self._input is not None:

@@ -23,6 +23,7 @@ from rangeledger.plans.calls import CALL_ORDER
 from rangeledger.plans.history import change_writes
 from rangeledger.settings import SNAPSHOT_TIME
 from rangeledger.sources.store import Store, Write
+from rangeledger.sources.tables import empty_table
 from rangeledger.streaming.runner import SHARD, Shards, drain
 
 LAST_RESULTS = "card_results"
@@ -30,6 +31,11 @@ PROGRESS = "activation_progress"
 MONITOR = "activation_monitor"
 
 
+def _is_in_step(store: Store) -> bool:
+    """Whether the counts are those of the stored queue. A batch job that rewrites the queue leaves it unsharded."""
+    return PROGRESS in store and store.partition_columns(QUEUE) == [SHARD]
+
+
 def _merge(store: Store, batch: DataFrame) -> dict[str, Write]:
     """Give each card of the batch its latest result so far, and recount the shards of the queue that hold it."""
     arrived = pin_measured(last_results(batch))
@@ -37,10 +43,10 @@ def _merge(store: Store, batch: DataFrame) -> dict[str, Write]:
     earlier = cards.read(LAST_RESULTS, like=arrived).join(arrived, "card_id", "left_semi")
     results = latest(arrived.unionByName(earlier), ["card_id"], CALL_ORDER)
 
-    in_step = PROGRESS in store and store.partition_columns(QUEUE) == [SHARD]
-    affected = store[QUEUE].join(arrived, "card_id", "left_semi") if in_step else store[QUEUE]
+    affected = store[QUEUE].join(arrived, "card_id", "left_semi") if _is_in_step(store) else store[QUEUE]
     returns = Shards.by_id(store, "return_id", affected)
-    queue = pin(with_results(returns.read(QUEUE), results))
+    newer = results.join(earlier, "call_id", "left_anti")
+    queue = pin(with_results(returns.read(QUEUE), newer))
     return {
         LAST_RESULTS: cards.upsert(LAST_RESULTS, results, arrived.select("card_id")),
         QUEUE: returns.replace(QUEUE, queue),
@@ -53,6 +59,8 @@ def apply_arrived_results(store: Store, files_per_batch: int | None = None) -> N
     """Merge the result calls that have arrived since the last run into the store's queue."""
     results = store.stream("desk_calls", files_per_batch).where("kind = 'result'")
     drain(store, "activation_results", results, partial(_merge, store))
+    if not _is_in_step(store):
+        store.commit(_merge(store, empty_table(store.spark, dict(results.dtypes))))
 
 
 def close_complete_returns(store: Store, completed: DataFrame, as_of: datetime) -> None:

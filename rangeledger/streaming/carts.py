@@ -74,6 +74,8 @@ def stream_carts(
     calls = store.stream("desk_calls", files_per_batch).where("kind IN ('logon', 'check')")
     calls = calls.select(*SESSION_EVENT, "kind", "login", "icc_min", "icc_max")
     drain(store, CARTS, calls, partial(_refresh, store, pin(returnable_defective(store))))
-    return store[CARTS].groupBy("session_id", "expires_at").agg(
-        *named(range_count="count(*)", card_count="sum(card_count)", amount="sum(amount)")
+    return (
+        store[CARTS]
+        .groupBy("session_id", "expires_at")
+        .agg(*named(range_count="count(*)", card_count="sum(card_count)", amount="sum(amount)"))
     )

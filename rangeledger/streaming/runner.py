@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangeledger.functions.times import day_of
+from rangeledger.operators.lookups import lookup
 from rangeledger.sources.store import Append, Replace, Store, Write
 from rangeledger.sources.tables import empty_table
 
@@ -79,7 +80,7 @@ class Shards:
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> Replace:
         """Put ``rows`` in place of the stored rows that match a row of ``keys`` in all its columns."""
-        kept = self.read(name, like=rows).join(keys, keys.columns, "left_anti")
+        kept = lookup(self.read(name, like=rows), keys, keys.columns, "left_anti")
         return self.replace(name, rows.unionByName(kept))
 
     def append(self, rows: DataFrame) -> Append:

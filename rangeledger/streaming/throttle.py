@@ -29,7 +29,9 @@ def throttle(requests: DataFrame) -> DataFrame:
         f"since + {SECONDS_BETWEEN_ATTEMPTS * MICROS_PER_SECOND} AS until",
     )
     return with_holders(claims, "return_id").selectExpr(
-        *_REQUEST, f"IF(holder = call_id, {OK}, {ActivationCode.TOO_SOON}) AS code", "nullif(holder, call_id) AS blocked_by"
+        *_REQUEST,
+        f"IF(holder = call_id, {OK}, {ActivationCode.TOO_SOON}) AS code",
+        "nullif(holder, call_id) AS blocked_by",
     )
 
 

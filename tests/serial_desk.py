@@ -124,9 +124,11 @@ class SerialDesk:
         return next((rows[0] for rows in (self.cards[serial], self.archive[serial]) if len(rows) == 1), None)
 
     def version_status(self, card, back):
-        return None if card["version"] is None else self.versions[card["card_id"]].get(
-            card["version"] - back, {}
-        ).get("status")
+        return (
+            None
+            if card["version"] is None
+            else self.versions[card["card_id"]].get(card["version"] - back, {}).get("status")
+        )
 
     def is_returnable(self, card):
         scrapped = (card["status"], self.version_status(card, 0), self.version_status(card, 1)) == (10, 10, 5)
@@ -186,7 +188,8 @@ class SerialDesk:
                 sum(
                     timedelta() <= call["call_ts"] - moment <= timedelta(days=7)
                     for moment in self.logons[call["session_id"]]
-                ) != 1,
+                )
+                != 1,
             ),
             (10109, not self.roles(call)),
             (10991, any(trim(call[bound]) and number(call[bound]) is None for bound in ("icc_min", "icc_max"))),
@@ -336,9 +339,9 @@ class SerialDesk:
             (70003, owner["status"] != 150),
             (70004, self.is_complete(owner)),
         )
-        cards = [] if code else [
-            self.resolve(serial) for low, high in sorted(ranges) for serial in range(low, high + 1)
-        ]
+        cards = (
+            [] if code else [self.resolve(serial) for low, high in sorted(ranges) for serial in range(low, high + 1)]
+        )
         foreign = {row["card_id"] for row in self.queue if row["return_id"] != call["return_id"]}
         for card in cards:
             code = code or first_failure(

@@ -36,9 +36,11 @@ def test_a_return_goes_from_approved_to_activated(spark, tmp_path, output_dir):
         (3, 70001, 3),
         (4, 70002, 6),
     ]
-    assert rows_of(
-        Tables(spark, output_dir)["activation_cards"], "activation_id", "card_id"
-    ) == [(8, 3), (9, 1), (9, 2)]
+    assert rows_of(Tables(spark, output_dir)["activation_cards"], "activation_id", "card_id") == [
+        (8, 3),
+        (9, 1),
+        (9, 2),
+    ]
 
     assert rows_of(lease_all_attempts(spark, desk, output_dir), "card_id", "pin") == [(1, "pin1"), (2, "pin2")]
     assert lease_all_attempts(spark, desk, output_dir).isEmpty()
@@ -49,9 +51,11 @@ def test_a_return_goes_from_approved_to_activated(spark, tmp_path, output_dir):
     stored = Tables(spark, output_dir)
     assert rows_of(stored["card_returns"], "return_id", "status") == [(1, 600), (2, 150), (3, 150)]
     assert rows_of(stored["return_history"], "history_id", "status") == [(1, 500), (2, 600)]
-    assert rows_of(
-        stored["activation_cards"], "card_id", "committed", "selection_id"
-    ) == [(1, 1, 1), (2, 1, 1), (3, None, None)]
+    assert rows_of(stored["activation_cards"], "card_id", "committed", "selection_id") == [
+        (1, 1, 1),
+        (2, 1, 1),
+        (3, None, None),
+    ]
 
 
 @pytest.mark.parametrize(("batch_size", "leased"), [(0, 0), (500, 100)])

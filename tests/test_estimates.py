@@ -30,7 +30,9 @@ def test_distinct_cards_are_estimated_within_five_percent(cluster, request, tabl
 @pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    totals = f"SELECT status, payment_type, amount FROM card_returns JOIN ({definition('return_totals')}) USING (return_id)"
+    totals = (
+        f"SELECT status, payment_type, amount FROM card_returns JOIN ({definition('return_totals')}) USING (return_id)"
+    )
     amounts = defaultdict(list)
     for status, payment_type, amount in bag(run_sql(totals, folder)).elements():
         amounts[status, payment_type].append(amount)
