@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import pin
 from rangeledger.functions.columns import named
+from rangeledger.functions.serials import is_proper
 from rangeledger.operators.lookups import stack
 
 WORD_BITS = 6
@@ -52,7 +53,7 @@ def near(points: DataFrame, ranges: DataFrame | None) -> DataFrame:
     if ranges is None:
         return points
     first, last, place = (f"shiftright({column}, {_COARSE_BITS})" for column in ("range_min", "range_max", "serial"))
-    bitmap = range_words(ranges, first, last).groupBy("word").agg(*named(wanted="bit_or(wanted)"))
+    bitmap = range_words(ranges.where(is_proper()), first, last).groupBy("word").agg(*named(wanted="bit_or(wanted)"))
     is_marked = F.expr(f"word = {word_of(place)} AND (wanted & {bit_of(place)}) != 0")
     return points.join(F.broadcast(bitmap), is_marked, "left_semi")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rangeledger.functions.columns import named
 from rangeledger.functions.times import day_of, month_of
 from rangeledger.operators.lookups import stack
+from rangeledger.operators.ordered import combined
 from rangeledger.sources.tables import Tables
 
 _PAGE_BITS = 16
@@ -44,15 +45,14 @@ def card_changes_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     move = ["user_id", "old_status", "new_status"]
     changes = status_changes(tables["card_history"]).withColumn("day", day_of("start_date"))
-    per_card_or_day = changes.groupingSets([[*move, "card_id"], [*move, "day"]], *move, "card_id", "day").count()
-    totals = per_card_or_day.groupBy(*move, "day").agg(
-        *named(
-            changes="sum(count)", cards="count(card_id)", card_changes="sum(count) FILTER (WHERE card_id IS NOT NULL)"
-        )
+    # One pass counts the changes per card and per day; each row has one of the two.
+    counts = changes.groupingSets([[*move, "card_id"], [*move, "day"]], *move, "card_id", "day").count()
+    daily = counts.groupBy(*move, "day").agg(
+        *named(cards="count(card_id)", changes="sum(count) FILTER (WHERE card_id IS NULL)")
     )
-    summary = totals.groupBy(*move).agg(
+    summary = daily.groupBy(*move).agg(
         *named(
-            change_count="sum(card_changes)",
+            change_count="sum(changes)",
             card_count="sum(cards)",
             peak="min(struct(-changes AS rank, day)) FILTER (WHERE day IS NOT NULL)",
         )
@@ -69,37 +69,23 @@ def card_changes_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ways in which each card disagrees with its history, on which restores and refunds rely.
-
-    The faults are no_current_version, status_mismatch, stale_version, version_gap, overlap and orphan.
-    """
-    tables = Tables(spark, data_dir)
-    # The card itself joins its page as a row that sorts before all versions.
+def _page_summaries(cards: DataFrame, history: DataFrame) -> DataFrame:
+    """What each page of a card's versions holds. The live card joins the page of its own version."""
+    page = f"{_page('version')} AS page"
     rows = stack(
-        tables["card_history"].selectExpr(
-            "card_id",
-            "version",
-            "status",
-            "start_date",
-            "end_date",
-            "archived_icc IS NOT NULL AS archived",
-            f"{_page('version')} AS page",
-        ),
-        tables["cards"].selectExpr(
-            "card_id", "true AS live", "version AS live_version", "status AS live_status", f"{_page('version')} AS page"
-        ),
+        history.selectExpr("* EXCEPT (archived_icc)", "archived_icc IS NOT NULL AS archived", page),
+        cards.selectExpr("card_id", "true AS live", "version AS live_version", "status AS live_status", page),
     )
+    # The live card has no version of its own here, so it sorts first.
     in_page = Window.partitionBy("card_id", "page").orderBy("version")
-    pages = (
-        rows.withColumns(
-            {
-                "is_current": F.col("version") == F.first("live_version").over(in_page),
-                "overlap": F.col("end_date") > F.lead("start_date").over(in_page),
-            }
-        )
+    is_current = F.col("version") == F.first("live_version").over(in_page)
+    overlap = F.col("end_date") > F.lead("start_date").over(in_page)
+    flags = ["live", "live_version", "live_status", "is_current", "overlap", "archived"]
+    return (
+        rows.withColumns({"is_current": is_current, "overlap": overlap})
         .groupBy("card_id", "page")
         .agg(
+            *combined(dict.fromkeys(flags, "max")),
             *named(
                 versions="count(version)",
                 lowest="min(version)",
@@ -107,13 +93,18 @@ def card_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
                 first_start="min_by(start_date, version)",
                 last_end="max_by(end_date, version)",
                 current_status="max(status) FILTER (WHERE is_current)",
-                **{
-                    name: f"max({name})"
-                    for name in ("live", "live_version", "live_status", "is_current", "overlap", "archived")
-                },
-            )
+            ),
         )
     )
+
+
+def card_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ways in which each card disagrees with its history, on which restores and refunds rely.
+
+    The faults are no_current_version, status_mismatch, stale_version, version_gap, overlap and orphan.
+    """
+    tables = Tables(spark, data_dir)
+    pages = _page_summaries(tables["cards"], tables["card_history"])
     in_card = Window.partitionBy("card_id").orderBy("lowest")
     cards = (
         pages.withColumn("overlap", F.col("overlap") | (F.col("last_end") > F.lead("first_start").over(in_card)))

@@ -11,5 +11,5 @@ changes another's, which takes a handful however long the log is.
 
 ``creations`` and ``moves`` prepare and decide the calls that change returns, ``timelines`` derives
 states from a guess, and ``outcome`` repeats the two. ``effects`` turns the outcome into verdicts and
-tables, which ``job`` commits.
+tables, which ``call_log`` commits.
 """

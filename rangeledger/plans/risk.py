@@ -134,7 +134,7 @@ def cancellation_risk(
     *,
     cutoff: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Learn from the returns settled before ``cutoff`` how likely each newer one is to be cancelled.
+    """Learn from the settled returns created before ``cutoff`` how likely each newer one is to be cancelled.
 
     The scores are stored as ``cancellation_risk``, and their accuracy as ``cancellation_risk_quality``.
     """

@@ -127,3 +127,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "next_codes": "array<int>",
     },
 }
+
+
+def casts(table: str) -> list[str]:
+    """SQL that selects a table's declared columns with their declared types."""
+    return [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in SCHEMAS[table].items()]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import fresh_folder
 from rangeledger.concurrency import side_by_side
-from rangeledger.sources.schemas import SCHEMAS
+from rangeledger.sources.schemas import SCHEMAS, casts
 from rangeledger.sources.tables import COMMITS, Tables
 
 
@@ -53,8 +53,8 @@ class Store(Tables):
         super().__init__(spark, output_dir or fresh_folder(spark))
         source = Tables(spark, data_dir)
         if source.folder.path != self.folder.path:
-            self._input = source
-        elif self._input is None:
+            self._upstream = source
+        elif self._upstream is None:
             raise ValueError("output_dir must differ from a folder of input files")
 
     def partition_columns(self, name: str) -> list[str]:
@@ -80,7 +80,7 @@ class Store(Tables):
         written = side_by_side(self.spark, *(partial(self._write, name, write) for name, write in writes.items()))
         commit = {
             "number": self._commit["number"] + 1,
-            "input": self._input.folder.path,
+            "input": self._upstream.folder.path,
             "tables": {**self._commit["tables"], **dict(zip(writes, written))},
             "marks": {**self._commit["marks"], **(marks or {})},
         }
@@ -104,8 +104,7 @@ class Store(Tables):
     def _write(self, name: str, write: Write) -> dict:
         rows = write.rows
         if name in SCHEMAS:
-            declared = [f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()]
-            rows = rows.selectExpr(*declared, *(c for c in write.partition_by if c not in SCHEMAS[name]))
+            rows = rows.selectExpr(*casts(name), *(key for key in write.partition_by if key not in SCHEMAS[name]))
         if write.partition_by:
             # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *write.partition_by)
@@ -115,7 +114,7 @@ class Store(Tables):
         if write.partition_by:
             parts = [f"{part}/{child}" for child in self.folder.children(part) if "=" in child]
 
-        earlier = self._commit["tables"].get(name) or {"parts": [], "extends_input": name in self._input}
+        earlier = self._commit["tables"].get(name) or {"parts": [], "extends_input": name in self._upstream}
         return {
             "format": write.format,
             "columns": dict(rows.dtypes),

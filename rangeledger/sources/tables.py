@@ -8,25 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.sources.files import Folder
+from rangeledger.sources.inputs import FileInput, LinkedInput, find_input
 from rangeledger.sources.schemas import SCHEMAS, as_ddl
 
 COMMITS = "_commits"
 
-# The formats in which a table may be given, as `<table>.<format>`, with their reader options.
-FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
-    "csv": {
-        "mode": "FAILFAST",
-        "timeZone": "UTC",
-        "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
-        "escape": '"',
-    },
-}
-
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, with the given column names and types."""
@@ -36,33 +22,31 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 def _cleaned(rows: DataFrame, name: str) -> DataFrame:
     """Read empty text as null. ``kind`` is left alone so that filters on it reach the scan."""
+    texts = {column for column, data_type in SCHEMAS[name].items() if data_type == "string"} - {"kind"}
     return rows.selectExpr(
-        *(
-            f"IF({column} = '', NULL, {column}) AS {column}" if data_type == "string" and column != "kind" else column
-            for column, data_type in SCHEMAS[name].items()
-        )
+        *(f"IF({column} = '', NULL, {column}) AS {column}" if column in texts else column for column in rows.columns)
     )
 
 
 class Tables:
     """The tables in one folder; ``tables["cards"]`` reads one.
 
-    The folder holds either plain files (``cards.parquet``, ``staff.json`` and so on) or the output of
-    earlier jobs. In the second case its latest commit names the folders that make up each table, and
-    tables that no job has written come from the input of those jobs.
+    The folder holds either inputs (``cards.parquet``, ``staff.json`` and so on) or the output of earlier
+    jobs. In the second case its latest commit names the folders that make up each table, and tables that
+    no job has written come from the input of those jobs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._commit = self._latest_commit()
-        self._input = Tables(spark, self._commit["input"]) if self._commit["input"] else None
+        self._upstream = Tables(spark, self._commit["input"]) if self._commit["input"] else None
         self._frames: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
-        if self._input is None:
-            return any(self.folder.has(f"{name}.{file_format}") for file_format in FORMATS)
-        return name in self._commit["tables"] or name in self._input
+        if self._upstream is None:
+            return name in SCHEMAS and find_input(self.folder, name) is not None
+        return name in self._commit["tables"] or name in self._upstream
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -75,28 +59,16 @@ class Tables:
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
 
     def checked(self, name: str) -> DataFrame:
-        """Read a table, but fail if its files lack a declared column instead of reading nulls."""
-        if self._input is not None:
-            return self[name] if name in self._commit["tables"] else self._input.checked(name)
-        file_format = self._format_of(name)
-        reader = self.spark.read.format(file_format).options(**FORMATS[file_format])
-        found = reader.load(self.folder / f"{name}.{file_format}").columns
+        """Read a table, but fail if its input lacks a declared column instead of reading nulls."""
+        found = self._input(name).as_found(self.spark).columns
         missing = [column for column in SCHEMAS[name] if column not in found]
         if missing:
             raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
         return self[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table's input files as a stream, including files that are added later."""
-        if self._input is not None:
-            return self._input.stream(name, files_per_batch)
-        file_format = self._format_of(name)
-        reader = self.spark.readStream.format(file_format).options(**FORMATS[file_format])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the path may be a single file as well as a folder of files.
-        pattern = self.folder / f"{{{name}.{file_format}}}"
-        return _cleaned(reader.schema(as_ddl(SCHEMAS[name])).load(pattern), name)
+        """Read a table's input as a stream."""
+        return _cleaned(self._input(name).stream(self.spark, files_per_batch), name)
 
     def locations(self, name: str) -> list[str]:
         """The folders that currently make up a written table, for readers outside Spark."""
@@ -104,7 +76,7 @@ class Tables:
 
     def mark(self, name: str) -> int | None:
         """How far a job had come at the latest commit, if it left a mark."""
-        inherited = None if self._input is None else self._input.mark(name)
+        inherited = None if self._upstream is None else self._upstream.mark(name)
         return self._commit["marks"].get(name, inherited)
 
     def _latest_commit(self) -> dict:
@@ -113,23 +85,20 @@ class Tables:
             return {"number": 0, "input": None, "tables": {}, "marks": {}}
         return json.loads(self.folder.read_text(f"{COMMITS}/{commits[-1]}"))
 
-    def _format_of(self, name: str) -> str:
-        for file_format in FORMATS:
-            if self.folder.has(f"{name}.{file_format}"):
-                return file_format
-        raise FileNotFoundError(f"No table {name} in {self.folder.path}")
+    def _input(self, name: str) -> FileInput | LinkedInput:
+        if self._upstream is not None:
+            return self._upstream._input(name)
+        found = find_input(self.folder, name)
+        if found is None:
+            raise FileNotFoundError(f"No table {name} in {self.folder.path}")
+        return found
 
     def _read(self, name: str) -> DataFrame:
-        if name in self._commit["tables"]:
-            return self._read_written(name)
-        if self._input is not None:
-            return self._input._read(name)
-        file_format = self._format_of(name)
-        reader = self.spark.read.format(file_format).options(**FORMATS[file_format])
-        return reader.schema(as_ddl(SCHEMAS[name])).load(self.folder / f"{name}.{file_format}")
-
-    def _read_written(self, name: str) -> DataFrame:
-        table = self._commit["tables"][name]
+        if self._upstream is None:
+            return self._input(name).read(self.spark)
+        table = self._commit["tables"].get(name)
+        if table is None:
+            return self._upstream._read(name)
         if table["parts"]:
             reader = self.spark.read.format(table["format"]).schema(as_ddl(table["columns"]))
             rows = reader.load(self.locations(name), basePath=self.folder / name)
@@ -137,5 +106,5 @@ class Tables:
         else:
             rows = empty_table(self.spark, table["columns"])
         if table["extends_input"]:
-            return self._input._read(name).unionByName(rows, allowMissingColumns=True)
+            return self._upstream._read(name).unionByName(rows, allowMissingColumns=True)
         return rows

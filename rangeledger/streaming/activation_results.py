@@ -67,7 +67,7 @@ def close_complete_returns(store: Store, completed: DataFrame, as_of: datetime)
     """Move the completed returns to status 600 and flag their attempts, rewriting only their shards."""
     completed = pin(completed)
     if not completed.isEmpty():
-        closed = as_closing_changes(completed, store["return_history"], as_of)
+        closed = as_closing_changes(completed, store.or_empty("return_history"), as_of)
         shards = Shards.by_id(store, "return_id", closed)
         store.commit(
             {QUEUE: shards.replace(QUEUE, flag_attempts(shards.read(QUEUE), closed)), **change_writes(store, closed)}

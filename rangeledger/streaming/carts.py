@@ -13,8 +13,7 @@ from rangeledger.functions.columns import named
 from rangeledger.functions.times import MICROS_PER_DAY
 from rangeledger.operators.lookups import lookup, stack
 from rangeledger.plans.calls import distinct_calls
-from rangeledger.plans.cards import returnable_defective
-from rangeledger.plans.eligibility import judge_checks
+from rangeledger.plans.eligibility import card_words, judge_checks
 from rangeledger.plans.sessions import CART_COLUMNS, SESSION_EVENT, outermost, with_logon_counts
 from rangeledger.settings import SESSION_DAYS
 from rangeledger.sources.store import Append, Replace, Store, Write
@@ -37,12 +36,12 @@ def carts_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _refresh(store: Store, returnable: DataFrame, batch: DataFrame) -> dict[str, Write]:
+def _refresh(store: Store, words: DataFrame, batch: DataFrame) -> dict[str, Write]:
     """Rebuild the carts of the sessions in the batch and drop those that have expired.
 
     The events are kept beyond expiry, because a late or second logon can validate, void or revive them.
     """
-    passing = judge_checks(batch, store, returnable=returnable).where(f"code = {OK}")
+    passing = judge_checks(batch, store, words=words).where(f"code = {OK}")
     arrived = stack(
         passing.selectExpr(*CART_COLUMNS, "false AS is_logon"),
         distinct_calls(batch, "logon").selectExpr(*SESSION_EVENT, "true AS is_logon"),
@@ -73,7 +72,7 @@ def stream_carts(
     store = Store(spark, data_dir, output_dir)
     calls = store.stream("desk_calls", files_per_batch).where("kind IN ('logon', 'check')")
     calls = calls.select(*SESSION_EVENT, "kind", "login", "icc_min", "icc_max")
-    drain(store, CARTS, calls, partial(_refresh, store, pin(returnable_defective(store))))
+    drain(store, CARTS, calls, partial(_refresh, store, card_words(store)))
     return (
         store[CARTS]
         .groupBy("session_id", "expires_at")

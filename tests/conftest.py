@@ -1,9 +1,12 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from rangeledger.session import build_session
+from rangeledger.sources.files import Folder
 from tests.dirty_desk import DirtyDesk
 from tests.support import write_tables
 
@@ -48,3 +51,57 @@ def dirty_dir(spark, dirty_tables, tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def stops():
+    """``stops[output_dir] = "before"`` or ``"after"`` interrupts the next commit to that folder at that point."""
+    planned = {}
+    publish_text = Folder.publish_text
+
+    def publish_or_stop(folder, name, text):
+        moment = planned.pop(folder.path.removeprefix("file:"), None)
+        if moment != "before":
+            publish_text(folder, name, text)
+        if moment:
+            raise InterruptedError(f"stopped {moment} the commit")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield planned
+
+
+@pytest.fixture(scope="session")
+def concurrent_runs(request, tmp_path_factory):
+    """All selected tests that are marked ``concurrent``, started together.
+
+    One job on small tables leaves most cores idle. Such tests may use parameters, session fixtures,
+    ``tmp_path`` and ``output_dir``.
+    """
+
+    def arguments_of(item):
+        folder = tmp_path_factory.mktemp("concurrent")
+        own = {"tmp_path": folder, "output_dir": str(folder / "output")}
+        own |= item.callspec.params if hasattr(item, "callspec") else {}
+        names = inspect.signature(item.obj).parameters
+        return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+    marked = {item: arguments_of(item) for item in request.session.items if item.get_closest_marker("concurrent")}
+    longest_first = sorted(marked, key=lambda item: item.get_closest_marker("slow") is None)
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {item: pool.submit(item.obj, **marked[item]) for item in longest_first}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if item.get_closest_marker("concurrent"):
+            item.fixturenames = [*item.fixturenames, "concurrent_runs"]
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if "concurrent_runs" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["concurrent_runs"][pyfuncitem].result()
+    return True

@@ -12,6 +12,8 @@ from rangeledger.streaming.workers import serve_activation_workers
 from tests.small_desk import PHONE, CallLog, a_return, card, queued, write_desk
 from tests.support import add_file, ago, rows_of
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_a_return_goes_from_approved_to_activated(spark, tmp_path, output_dir):
     calls = CallLog()

@@ -1,6 +1,4 @@
-"""Every job whose result SQL can state gives exactly that result, on sample and on dirty tables."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every job whose result SQL can state gives exactly that result."""
 
 import pytest
 
@@ -8,23 +6,12 @@ from rangeledger.definitions import has_definition
 from rangeledger.jobs import JOBS
 from tests.support import assert_matches_definition
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])]
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, cluster, sample_dir, dirty_dir):
-    """The selected comparisons, started together because one job on small tables leaves most cores idle."""
-    settings = {"sample": (spark, sample_dir), "dirty": (cluster, dirty_dir)}
-
-    def compare(tables, name):
-        session, folder = settings[tables]
-        assert_matches_definition(JOBS[name](session, folder), name, folder)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+def test_on_the_sample_tables(spark, sample_dir, name):
+    assert_matches_definition(JOBS[name](spark, sample_dir), name, sample_dir)
 
 
-@pytest.mark.parametrize("tables", ["sample", "dirty"])
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(request, comparisons, name, tables):
-    comparisons[request.node.name].result()
+def test_on_dirty_tables_in_many_partitions(cluster, dirty_dir, name):
+    assert_matches_definition(JOBS[name](cluster, dirty_dir), name, dirty_dir)

@@ -11,10 +11,12 @@ from rangeledger.plans.risk import cancellation_risk, fraud_card_score
 from rangeledger.sources.tables import Tables
 from tests.support import assert_same_rows, bag, read_tables, rows_of, run_sql, write_tables
 
+pytestmark = pytest.mark.concurrent
 
-@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
-def test_distinct_cards_are_estimated_within_five_percent(cluster, request, tables):
-    folder = request.getfixturevalue(tables)
+
+@pytest.mark.parametrize("dirty", [False, True])
+def test_distinct_cards_are_estimated_within_five_percent(cluster, sample_dir, dirty_dir, dirty):
+    folder = dirty_dir if dirty else sample_dir
     handled = defaultdict(list)
     for row in read_tables(folder, "card_history")["card_history"]:
         if row["user_id"] is not None and row["start_date"] is not None:
@@ -27,9 +29,9 @@ def test_distinct_cards_are_estimated_within_five_percent(cluster, request, tabl
         assert estimate == pytest.approx(len(set(handled[user_id, year])), rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
-def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("dirty", [False, True])
+def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, sample_dir, dirty_dir, dirty):
+    folder = dirty_dir if dirty else sample_dir
     totals = (
         f"SELECT status, payment_type, amount FROM card_returns JOIN ({definition('return_totals')}) USING (return_id)"
     )
