@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rangeledger.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,4 +45,5 @@ def pin_measured(rows: DataFrame) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession)
     rows.write.parquet(folder)
+    Folder(rows.sparkSession, folder).discard_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import pin
 from rangeledger.functions.columns import named
-from rangeledger.functions.serials import is_proper
+from rangeledger.functions.serials import BOUNDS, is_proper
 from rangeledger.operators.lookups import stack
 
 WORD_BITS = 6
 
 # In the broadcast bitmap a bit stands for 128 serials, so all ten-digit serials fit in 1.3 million words.
 _COARSE_BITS = 7
+_REGION_SIZE = 1 << 25
 
 
 def word_of(number: str) -> str:
@@ -44,16 +45,28 @@ def range_words(ranges: DataFrame, first: str = "range_min", last: str = "range_
     return words.selectExpr("*", f"{mask_between(first, last, 'word')} AS wanted")
 
 
-def near(points: DataFrame, ranges: DataFrame | None) -> DataFrame:
+def _widened(ranges: DataFrame) -> DataFrame:
+    """Put the distinct regions that wide ranges touch in their place, so that each is drawn only once."""
+    is_wide = f"range_max - range_min >= {_REGION_SIZE // 16}"
+    touched = f"explode(sequence(range_min div {_REGION_SIZE}, range_max div {_REGION_SIZE})) AS region"
+    regions = ranges.where(is_wide).selectExpr(touched).distinct()
+    return stack(
+        ranges.where(f"NOT {is_wide}").select(*BOUNDS),
+        regions.selectExpr(f"region * {_REGION_SIZE} AS range_min", f"(region + 1) * {_REGION_SIZE} - 1 AS range_max"),
+    )
+
+
+def near(points: DataFrame, ranges: DataFrame | None, narrow: bool = False) -> DataFrame:
     """Drop, before any shuffle, points whose ``serial`` is far from all ``ranges``; those inside always stay.
 
     A batch of calls touches a sliver of the card master. The broadcast bitmap that says which sliver
-    is bounded by the ten digits of a serial, not by the data.
+    is bounded by the ten digits of a serial, not by the data. Ranges known to be ``narrow`` save a step.
     """
     if ranges is None:
         return points
+    ranges = ranges.where(is_proper()) if narrow else _widened(ranges.where(is_proper()))
     first, last, place = (f"shiftright({column}, {_COARSE_BITS})" for column in ("range_min", "range_max", "serial"))
-    bitmap = range_words(ranges.where(is_proper()), first, last).groupBy("word").agg(*named(wanted="bit_or(wanted)"))
+    bitmap = range_words(ranges, first, last).groupBy("word").agg(*named(wanted="bit_or(wanted)"))
     is_marked = F.expr(f"word = {word_of(place)} AND (wanted & {bit_of(place)}) != 0")
     return points.join(F.broadcast(bitmap), is_marked, "left_semi")
 
@@ -73,10 +86,14 @@ def pack(points: DataFrame, traits: Sequence[str], around: DataFrame | None = No
 
     Each bit of a mask stands for ``copies`` points. Points that are equal in serial and traits fall on
     one bit, so the few words where that happened are read again for the surplus. ``around`` limits the
-    work to the neighbourhood of some ranges.
+    work to the neighbourhood of some narrow ranges.
     """
-    words = _as_bits(near(points, around), traits).groupBy(*traits, "word")
+    words = _as_bits(near(points, around, narrow=True), traits).groupBy(*traits, "word")
     words = pin(words.agg(*named(mask="bit_or(mask)", rows="count(*)")))
     crowded = words.where("rows > bit_count(mask)").selectExpr("word * 64 AS range_min", "word * 64 + 63 AS range_max")
-    surplus = count_bits(near(points, crowded), traits).where("copies > 1").withColumn("copies", F.expr("copies - 1"))
+    surplus = (
+        count_bits(near(points, crowded, narrow=True), traits)
+        .where("copies > 1")
+        .withColumn("copies", F.expr("copies - 1"))
+    )
     return stack(words.selectExpr(*traits, "word", "mask", "1L AS copies"), surplus)

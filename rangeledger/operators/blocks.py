@@ -27,7 +27,7 @@ from rangeledger.operators.ordered import Measures, combined, running, totals_be
 
 _LEVELS = 5
 # A range moves up a level once it would need more spans than this.
-_MOST_SPANS = 256
+_MOST_SPANS = 4
 
 
 def _top_level(size: str) -> str:

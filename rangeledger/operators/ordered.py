@@ -43,46 +43,48 @@ def running(
     With ``inclusive`` false the row itself does not count, so the first row of a group gets null.
     Without ``keys`` the whole table is one group.
     """
-    if not keys:
-        return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures, inclusive).drop("_all")
-
-    # The hash lets rows that tie in the order fall into different slices.
-    scalars = ", ".join(name for name, data_type in rows.dtypes if "<" not in data_type)
-    spread = rows.repartitionByRange(*keys, *order, F.expr(f"xxhash64({scalars})"))
-    # Slice borders come from a sample, so they are pinned before two branches rely on them.
-    sliced = pin(spread.withColumn("_slice", F.spark_partition_id()))
-    frame = Window.partitionBy("_slice", *keys).orderBy(*order)
-    frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    scanned = sliced.withColumns({name: F.expr(f"{how}({name})").over(frame) for name, how in measures.items()})
-    if sliced.rdd.getNumPartitions() <= 1:
-        return scanned.drop("_slice")
-
-    group = F.struct(*keys)
-    inherited = _inherited(sliced.withColumn("_group", group), measures)
+    groups = list(keys) or ["_all"]
+    sliced = _sliced(rows if keys else rows.withColumn("_all", F.lit(0)), [*groups, *order])
+    so_far = Window.partitionBy("_slice", *keys).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    in_slice = {name: F.expr(f"{how}({name})").over(so_far) for name, how in measures.items()}
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count <= 1:
+        return sliced.withColumns(in_slice).drop("_slice", "_all")
+
+    sliced = sliced.withColumn("_group", F.struct(*groups))
+    inherited = _inherited(_at_borders(sliced) if keys else sliced, measures)
     totals = {name: F.expr(_COMBINE_TWO[how].format(name, f"_{name}_before")) for name, how in measures.items()}
     return (
-        scanned.withColumn("_group", group)
+        sliced.repartitionById(slice_count, "_slice")
+        .withColumns(in_slice)
         .join(F.broadcast(inherited), ["_slice", "_group"], "left")
         .withColumns(totals)
         .select(*rows.columns)
     )
 
 
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_slice``, which grows with ``order``."""
+    # The hash lets rows that tie in the order fall into different slices.
+    scalars = ", ".join(name for name, data_type in rows.dtypes if "<" not in data_type)
+    spread = rows.repartitionByRange(*order, F.expr(f"xxhash64({scalars})"))
+    # The borders come from a sample, so they are pinned before several branches rely on them.
+    return pin(spread.withColumn("_slice", F.spark_partition_id()))
+
+
+def _at_borders(sliced: DataFrame) -> DataFrame:
+    """The rows of each slice's first and last group. No other group can reach into another slice."""
+    ends = sliced.groupBy("_slice").agg(F.expr("array(min(_group), max(_group)) AS _groups"))
+    borders = ends.selectExpr("_slice", "explode(_groups) AS _group")
+    return sliced.join(F.broadcast(borders), ["_slice", "_group"], "left_semi")
+
+
 def _inherited(sliced: DataFrame, measures: Measures) -> DataFrame:
-    """What the first and the last group of each slice add up to in the slices before it."""
-    borders = (
-        sliced.groupBy("_slice")
-        .agg(F.expr("array(min(_group), max(_group)) AS _groups"))
-        .selectExpr("_slice", "explode(_groups) AS _group")
-    )
+    """What each group of each slice adds up to in the slices before it."""
     before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.expr(f"{how}({name})").over(before).alias(f"_{name}_before") for name, how in measures.items()]
-    return (
-        sliced.join(F.broadcast(borders), ["_slice", "_group"], "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(*combined(measures))
-        .select("_slice", "_group", *carried)
-    )
+    return sliced.groupBy("_slice", "_group").agg(*combined(measures)).select("_slice", "_group", *carried)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:

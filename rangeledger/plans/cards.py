@@ -84,7 +84,7 @@ def with_pins(rows: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the ``pin`` of the only card with the row's serial, and ``sold_pin`` of the only sold one."""
     sold = f"status = {CardStatus.SOLD}"
     pins = (
-        near(with_serial(cards), as_ranges(rows))
+        near(with_serial(cards), as_ranges(rows), narrow=True)
         .groupBy("serial")
         .agg(
             *named(
@@ -131,7 +131,7 @@ def returnable_defective(
 ) -> DataFrame:
     """The sold cards that ``login`` has marked defective since ``cutoff``, unless reported as fraud."""
     marked = _defective_cards(tables).where(F.col("user_id") == user_id_of(tables["staff"], login))
-    marked = pin_measured(near(marked, around))
+    marked = pin_measured(near(marked, around, narrow=True))
     recent = defective_after_sale(marked, tables["card_history"]).where(F.col("start_date") >= instant(cutoff))
     reported = with_serial(tables["fraud_cards"]).select("serial").distinct()
     clean = lookup(recent.where("serial IS NOT NULL"), reported, "serial", "left_anti")

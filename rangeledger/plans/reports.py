@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import pin
@@ -18,7 +18,7 @@ from rangeledger.operators.ordered import number_rows, running
 from rangeledger.plans.dimensions import code_list
 from rangeledger.plans.history import created_returns
 from rangeledger.plans.return_ranges import proper_ranges, with_totals
-from rangeledger.sources.store import Store
+from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
 PERIOD, RETURN, RANGE, CARD = LEVELS = (1, 2, 3, 4)
@@ -93,22 +93,18 @@ def _return_lines(returns: DataFrame) -> DataFrame:
 
 def _range_lines(returns: DataFrame, with_cards: bool) -> DataFrame:
     """A line per distinct range. Its ``cards`` are the covered serials from its start to the next range's."""
-    distinct = returns.selectExpr("return_id", "array_distinct(ranges) AS ranges")
     # A window group here is part of one return's list, which already fits in a single row.
-    window = "OVER (PARTITION BY return_id, denomination ORDER BY range_min, range_max)"
-    cards = f"least(max(range_max) {window} + 1, lead(range_min) {window}) - range_min" if with_cards else "0L"
-    return proper_ranges(distinct).select(
-        "return_id",
-        "denomination",
-        *named(
-            level=F.lit(RANGE),
-            serial="range_min",
-            info=F.concat(F.lit("Range "), range_label()),
-            quantity="size",
-            amount="size * denomination",
-            cards=cards,
-        ),
+    in_list = Window.partitionBy("return_id", "denomination").orderBy(*BOUNDS)
+    covered_until = F.least(F.max("range_max").over(in_list) + 1, F.lead("range_min").over(in_list))
+    ranges = proper_ranges(returns).withColumns(
+        {
+            "cards": covered_until - F.col("range_min") if with_cards else F.lit(0),
+            "repeated": F.lead(F.struct(*BOUNDS)).over(in_list).eqNullSafe(F.struct(*BOUNDS)),
+        }
     )
+    info = F.concat(F.lit("Range "), range_label())
+    line = named(level=F.lit(RANGE), serial="range_min", info=info, quantity="size", amount="size * denomination")
+    return ranges.where("NOT repeated").select("return_id", "denomination", "cards", *line)
 
 
 def returns_report(
@@ -130,7 +126,9 @@ def returns_report(
     opens, closes = (instant(datetime.combine(day, time())) for day in (start, end + timedelta(days=1)))
     returns = pin(reportable_returns(store).where((F.col("first_date") >= opens) & (F.col("first_date") < closes)))
     title = f"Total returns for {start:%Y/%m/%d} - {end:%Y/%m/%d}"
-    return store.replace("returns_report", drill_down(returns, title, depth))
+    lines = drill_down(returns, title, depth)
+    store.commit({"returns_report": Replace(lines)})
+    return lines
 
 
 def report_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -156,10 +154,24 @@ def return_listing(
         .join(code_list(codes, "BANK", bank="code", bank_code="tag", bank_name="name"), "bank", "left")
         .join(code_list(codes, "PAYMENT", payment_type="code", payment_name="name"), "payment_type", "left")
         .select(
-            *("return_id", "status", "status_name"),
+            "return_id",
+            "status",
+            "status_name",
             *named(creator="coalesce(display_name, '?')", created=display_time("first_date")),
-            *("amount", "surname", "first_name", "patronymic", "passport", "address", "phone"),
-            *("bank", "bank_code", "bank_name", "bank_account", "person_account", "payment_type", "payment_name"),
+            "amount",
+            "surname",
+            "first_name",
+            "patronymic",
+            "passport",
+            "address",
+            "phone",
+            "bank",
+            "bank_code",
+            "bank_name",
+            "bank_account",
+            "person_account",
+            "payment_type",
+            "payment_name",
         )
     )
 
@@ -184,9 +196,15 @@ def return_timeline(spark: SparkSession, data_dir: str, *, return_id: int | None
         .join(tables["staff"].select("user_id", "display_name"), "user_id", "left")
         .join(owners, "return_id")
         .select(
-            *("history_id", "return_id"),
+            "history_id",
+            "return_id",
             *named(changed=display_time("history_date"), user_name="coalesce(display_name, '?')"),
-            *("status", "status_name", "bank_name", "bank_account", "visitor_name", "amount"),
+            "status",
+            "status_name",
+            "bank_name",
+            "bank_account",
+            "visitor_name",
+            "amount",
         )
     )
     numbered = number_rows(steps, ["history_id"], "step", ["return_id"])

@@ -8,6 +8,7 @@ WITH entries AS (
     FROM entries
 )
 SELECT status, month, count(seconds) AS closed_stays, count(*) - count(seconds) AS open_stays,
-       avg(seconds) AS mean_seconds, quantile_disc(seconds, 0.5) AS median_seconds, max(seconds) AS max_seconds
+       sum(seconds)::DOUBLE / count(seconds) AS mean_seconds,
+       quantile_disc(seconds, 0.5) AS median_seconds, max(seconds) AS max_seconds
 FROM stays
 GROUP BY ALL

@@ -82,7 +82,10 @@ def missing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(code_list(tables["code_lists"], "LOT", lot="code", price="price"), "lot", "left").selectExpr(
         "range_min AS gap_min",
         "range_max AS gap_max",
-        *("lot", "first_serial", "last_serial", "card_count"),
+        "lot",
+        "first_serial",
+        "last_serial",
+        "card_count",
         "card_count * price AS face_value",
     )
 

@@ -30,6 +30,10 @@ class Folder:
         entries = self._files.listStatus(self._to_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def discard_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for scratch folders of its own making."""
+        self._files.deleteOnExit(self._to_path(self.path))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._to_path(self / name))

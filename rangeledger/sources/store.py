@@ -93,6 +93,10 @@ class Store(Tables):
         self.commit({name: Replace(rows)})
         return self[name]
 
+    def compact(self, name: str) -> None:
+        """Rewrite as one version a table that many appends have scattered over many folders."""
+        self.commit({name: Replace(self[name], self.partition_columns(name))})
+
     def stale_folders(self) -> list[str]:
         """The table versions that the latest commit no longer uses, for a retention policy to expire."""
         stale = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin
 from rangeledger.codes import OK, ActivationCode
+from rangeledger.functions.columns import named
 from rangeledger.functions.times import MICROS_PER_SECOND
 from rangeledger.operators.holds import with_holders
 from rangeledger.operators.lookups import lookup
@@ -36,12 +37,19 @@ def throttle(requests: DataFrame) -> DataFrame:
 
 
 def _rejudge(store: Store, batch: DataFrame) -> dict[str, Write]:
-    """A late request can overturn every later verdict of its return, so touched returns are judged anew."""
-    shards = Shards.by_id(store, "return_id", batch)
-    touched = batch.select("return_id").distinct()
-    earlier = lookup(shards.read(VERDICTS, like=batch), touched, "return_id", "left_semi")
-    requests = pin(once(batch.unionByName(earlier.select(*_REQUEST))))
-    return {VERDICTS: shards.upsert(VERDICTS, throttle(requests), touched)}
+    """Judge the batch together with the stored requests that it can overturn or be blocked by.
+
+    Those are the return's requests from the batch's earliest on, and an accepted one just before it.
+    """
+    arrived = pin(batch)
+    shards = Shards.by_id(store, "return_id", arrived)
+    if VERDICTS in store:
+        earliest = arrived.groupBy("return_id").agg(*named(earliest="min(call_ts)"))
+        may_block = f"code = {OK} AND call_ts > earliest - INTERVAL {SECONDS_BETWEEN_ATTEMPTS} SECONDS"
+        stored = lookup(shards.read(VERDICTS), earliest, "return_id", "inner")
+        arrived = arrived.unionByName(stored.where(f"call_ts >= earliest OR {may_block}").select(*_REQUEST))
+    requests = pin(once(arrived))
+    return {VERDICTS: shards.upsert(VERDICTS, throttle(requests), requests.select("call_id"))}
 
 
 def stream_activation_throttle(
