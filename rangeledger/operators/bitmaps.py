@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rangeledger.checkpoints import pin
 from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS, is_proper
+from rangeledger.operators.intervals import join_points
 from rangeledger.operators.lookups import stack
 
 WORD_BITS = 6
@@ -97,3 +98,16 @@ def pack(points: DataFrame, traits: Sequence[str], around: DataFrame | None = No
         .withColumn("copies", F.expr("copies - 1"))
     )
     return stack(words.selectExpr(*traits, "word", "mask", "1L AS copies"), surplus)
+
+
+def join_words(ranges: DataFrame, words: DataFrame) -> DataFrame:
+    """Pair ranges of any width with packed words, and count as ``inside`` the points of each that they hold."""
+    in_words = ranges.selectExpr(
+        "* EXCEPT (range_min, range_max)",
+        "range_min AS _first",
+        "range_max AS _last",
+        *(f"{word_of(bound)} AS {bound}" for bound in BOUNDS),
+    )
+    inside = f"bit_count(mask & {mask_between('_first', '_last', 'word')}) * copies AS inside"
+    pairs = join_points(in_words, words.withColumn("serial", F.col("word")))
+    return pairs.selectExpr("* EXCEPT (range_min, range_max, serial, _first, _last)", inside)

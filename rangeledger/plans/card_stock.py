@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rangeledger.checkpoints import pin
 from rangeledger.codes import CardStatus
 from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS, is_proper, with_serial
+from rangeledger.operators.bitmaps import join_words, pack
 from rangeledger.operators.coverage import depth_runs
-from rangeledger.operators.intervals import join_points
 from rangeledger.operators.lookups import stack
 from rangeledger.plans.cards import as_ranges
 from rangeledger.plans.dimensions import code_list
@@ -74,13 +75,13 @@ def lot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         claimed_ranges(tables["card_returns"]).selectExpr(*BOUNDS, "1 AS returned"),
     )
     runs = depth_runs(overlay.where(is_proper()), marks).where(f"{' + '.join(marks)} > 0")
-    cards = with_serial(tables["cards"]).selectExpr(
-        "serial", "lot", f"int(status = {CardStatus.SOLD} AND serial IS NOT NULL) AS sold"
-    )
+    cards = with_serial(tables["cards"]).selectExpr("serial", "lot", f"int(status <=> {CardStatus.SOLD}) AS sold")
+    words = pin(pack(cards, ["lot", "sold"]))
     tallies = stack(
-        cards.selectExpr("lot", "1 AS card_count", "sold AS outstanding"),
-        join_points(runs, cards).selectExpr(
-            "lot", "-sold AS outstanding", *(f"int({mark} > 0) AS {mark}" for mark in marks)
+        tables["cards"].selectExpr("lot", "1 AS card_count"),
+        words.selectExpr("lot", "sold * bit_count(mask) * copies AS outstanding"),
+        join_words(runs, words).selectExpr(
+            "lot", "-sold * inside AS outstanding", *(f"IF({mark} > 0, inside, 0) AS {mark}" for mark in marks)
         ),
     )
     counts = ["card_count", *marks, "outstanding"]

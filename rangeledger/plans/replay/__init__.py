@@ -6,8 +6,8 @@ states that the guess implies, and takes the outcome as the next guess. A call d
 turns, so this ends, and the only guess that reproduces itself is the outcome of serial execution.
 
 The long chains of dependence are settled within a pass: a return's backlog by a parallel fold, and
-competing create calls by admission in turn. Further passes are needed only where one return's fate
-changes another's, which takes a handful however long the log is.
+competing create calls by admission in turn. A further pass is needed only for each link of a chain in
+which one return's fate changes another's, so two to four are usual.
 
 ``creations`` and ``moves`` prepare and decide the calls that change returns, ``timelines`` derives
 states from a guess, and ``outcome`` repeats the two. ``effects`` turns the outcome into verdicts and

@@ -30,7 +30,7 @@ from rangeledger.settings import BANK_ACCOUNT_LENGTH
 from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # Sums over tasks differ in their last bits from run to run; scores cut to this many decimals do not.
 _SCORE_DECIMALS = 6
@@ -123,7 +123,7 @@ def _publish(
     scored = pin(PipelineModel.load(model_path).transform(held_out).select(*keys, "label", probability))
     report = quality(scored, score).withColumn("model_path", F.lit(model_path))
     store.commit({name: Replace(scored), f"{name}_quality": Replace(report)})
-    log.info("%s: %s", name, store[f"{name}_quality"].first())
+    logger.info("%s: %s", name, store[f"{name}_quality"].first())
     return store[name]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +58,16 @@ def warehouse_mismatch_audit(
     )
 
 
-def out_of_stock_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store as ``out_of_stock_ranges`` what the warehouse leaves of the span of all card serials."""
+def out_of_stock_ranges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, universe: Sequence[int] | None = None
+) -> DataFrame:
+    """Store as ``out_of_stock_ranges`` the runs of serials that the warehouse lacks, to be written off.
+
+    ``universe`` is the first and last serial to consider; by default the least and greatest of any card.
+    """
     store = Store(spark, data_dir, output_dir)
-    least, greatest = (
-        with_serial(store["cards"]).selectExpr("coalesce(min(serial), 0)", "coalesce(max(serial), -1)").first()
-    )
+    span = with_serial(store["cards"]).selectExpr("coalesce(min(serial), 0)", "coalesce(max(serial), -1)")
+    least, greatest = map(int, universe or span.first())
     clipped = gaps(stock_ranges(store)).selectExpr(
         f"greatest(range_min, {least}) AS gap_min",
         f"least(range_max, {greatest}) AS gap_max",

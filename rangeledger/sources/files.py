@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._to_path(str(path))
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(root).toString()
 
     def __truediv__(self, name: str) -> str:

@@ -8,6 +8,7 @@ Nothing is ever overwritten or deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from rangeledger.concurrency import side_by_side
 from rangeledger.sources.schemas import SCHEMAS, casts
 from rangeledger.sources.tables import COMMITS, Tables
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -85,6 +88,7 @@ class Store(Tables):
             "marks": {**self._commit["marks"], **(marks or {})},
         }
         self.folder.publish_text(f"{COMMITS}/{commit['number']:012d}.json", json.dumps(commit, indent=1))
+        logger.info("Commit %d in %s wrote %s", commit["number"], self.folder.path, ", ".join(writes))
         self._commit = commit
         self._frames = {name: rows for name, rows in self._frames.items() if name not in writes}
 
