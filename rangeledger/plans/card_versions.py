@@ -18,8 +18,8 @@ from rangeledger.operators.ordered import combined
 from rangeledger.sources.tables import Tables
 
 _PAGE_BITS = 16
-# 2**14 registers give a relative standard error of about 0.8 percent.
-_SKETCH_BITS = 14
+# 2**13 registers give a relative standard error of about 1.2 percent.
+_SKETCH_BITS = 13
 
 
 def _page(version: str) -> str:

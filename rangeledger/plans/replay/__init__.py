@@ -1,9 +1,9 @@
 """Applying a log of calls as if one after another, but all at once.
 
 Every call gets a ``turn``. If one knew which calls were accepted, the state that each call meets would
-follow from as-of joins. So the replay starts from the guess that none were, judges all calls against the
-states that the guess implies, and takes the outcome as the next guess. A call depends only on earlier
-turns, so this ends, and the only guess that reproduces itself is the outcome of serial execution.
+follow from as-of joins. So the replay starts from a guess, judges all calls against the states that the
+guess implies, and takes the outcome as the next guess. A call depends only on earlier turns, so this
+ends, and the only guess that reproduces itself is the outcome of serial execution.
 
 The long chains of dependence are settled within a pass: a return's backlog by a parallel fold, and
 competing create calls by admission in turn. A further pass is needed only for each link of a chain in
