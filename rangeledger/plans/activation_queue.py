@@ -16,10 +16,13 @@ from rangeledger.plans.calls import CALL_ORDER, deliveries
 from rangeledger.plans.history import change_writes, with_history_ids
 from rangeledger.plans.return_ranges import with_totals
 from rangeledger.settings import SECONDS_BEFORE_COMPLETION, SNAPSHOT_TIME
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
 QUEUE = "activation_cards"
+RECOUNT_QUEUE = "recount_queue"
+"""A mark that a job sets to 1 when it changes the queue's answers without updating the stored counts."""
 ANSWER = ["result_code", "result_message"]
 SUCCEEDED = f"result_code = '{ACTIVATION_SUCCESS}'"
 UNANSWERED = "(result_code IS NULL AND result_message IS NULL)"
@@ -64,8 +67,8 @@ def answer_counts(queue: DataFrame) -> DataFrame:
     return groups.agg(*named(first_start="min(start_date)", card_count="count(*)"))
 
 
-def completions(queue: DataFrame, tables: Tables, as_of: datetime | None) -> DataFrame:
-    """The complete returns of ``queue`` with an attempt that is not flagged yet.
+def completions(tables: Tables, as_of: datetime | None) -> DataFrame:
+    """The complete returns with an attempt that is not flagged yet.
 
     With ``as_of``, that attempt must have started more than five seconds away from it.
     """
@@ -73,9 +76,15 @@ def completions(queue: DataFrame, tables: Tables, as_of: datetime | None) -> Dat
     if as_of is not None:
         margin = timedelta(seconds=SECONDS_BEFORE_COMPLETION)
         still_open &= ~F.col("start_date").between(instant(as_of - margin), instant(as_of + margin))
-    per_return = queue.groupBy("return_id").agg(
-        *named(
-            activated=f"count_if({SUCCEEDED})", attempts="count(DISTINCT activation_id)", still_open=F.max(still_open)
+    per_return = (
+        tables[QUEUE]
+        .groupBy("return_id")
+        .agg(
+            *named(
+                activated=f"count_if({SUCCEEDED})",
+                attempts="count(DISTINCT activation_id)",
+                still_open=F.max(still_open),
+            )
         )
     )
     finished = with_totals(tables["card_returns"]).join(per_return.where("still_open AND activated > 0"), "return_id")
@@ -84,22 +93,17 @@ def completions(queue: DataFrame, tables: Tables, as_of: datetime | None) -> Dat
     )
 
 
-def as_closing_changes(completed: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
-    """Turn completions into changes that move their returns to status 600."""
+def close_returns(store: Store, completed: DataFrame, as_of: datetime) -> DataFrame:
+    """Move completed returns to status 600, with a history row each and their attempts flagged, in one commit."""
     stamp = named(status=F.lit(int(Status.ACTIVATED)), history_date=instant(as_of), user_id=F.lit(UNKNOWN_USER))
-    return pin_measured(with_history_ids(completed, history, ["return_id"]).select("*", *stamp))
-
-
-def flag_attempts(queue: DataFrame, closed: DataFrame) -> DataFrame:
-    """Set ``committed`` on all attempts of the closed returns."""
-    flagged = queue.join(closed.selectExpr("return_id", "1 AS closed"), "return_id", "left")
-    return flagged.withColumn("committed", F.coalesce("closed", "committed")).drop("closed")
-
-
-def close_finished_returns(store: Store, as_of: datetime) -> DataFrame:
-    """Commit the completions of the stored queue, and return them."""
-    closed = as_closing_changes(completions(store[QUEUE], store, as_of), store["return_history"], as_of)
-    store.commit({QUEUE: Replace(flag_attempts(store[QUEUE], closed)), **change_writes(store, closed)})
+    closed = pin_measured(
+        with_history_ids(completed, store.or_empty("return_history"), ["return_id"]).select("*", *stamp)
+    )
+    if not closed.isEmpty():
+        shards = Shards.by_id(store, "return_id", closed)
+        queue = shards.read(QUEUE).join(closed.selectExpr("return_id", "1 AS closed"), "return_id", "left")
+        flagged = queue.withColumn("committed", F.coalesce("closed", "committed"))
+        store.commit({QUEUE: shards.replace(QUEUE, flagged), **change_writes(store, closed)})
     return closed
 
 
@@ -107,7 +111,7 @@ def apply_activation_results(spark: SparkSession, data_dir: str, output_dir: str
     """Merge the workers' answers into the stored queue. A card's last answer wins, in all its attempts."""
     store = Store(spark, data_dir, output_dir)
     merged = with_results(store[QUEUE], pin_measured(last_results(store["desk_calls"])))
-    store.commit({QUEUE: Replace(merged)})
+    store.commit({QUEUE: Replace(merged)}, marks={RECOUNT_QUEUE: 1})
     return merged.select("activation_id", "card_id", "return_id", *ANSWER, "updated")
 
 
@@ -115,7 +119,8 @@ def complete_activations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Close every return whose cards are all activated: status 600, a history row and flagged attempts."""
-    closed = close_finished_returns(Store(spark, data_dir, output_dir), as_of)
+    store = Store(spark, data_dir, output_dir)
+    closed = close_returns(store, completions(store, as_of), as_of)
     return closed.selectExpr("return_id", "old_status", "status AS new_status", "activated", "attempts", "history_date")
 
 

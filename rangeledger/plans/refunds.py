@@ -71,7 +71,7 @@ def bank_payouts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
     store.commit(
         {
-            "bank_payouts": Replace(transfers, partition_by=["bank"]),
+            "bank_payouts": Replace(transfers.hint("rebalance", "bank"), partition_by=["bank"]),
             "payout_quarantine": Replace(judged.where("reason IS NOT NULL")),
         }
     )

@@ -113,9 +113,6 @@ class Store(Tables):
         rows = write.rows
         if name in SCHEMAS:
             rows = rows.selectExpr(*casts(name), *(key for key in write.partition_by if key not in SCHEMAS[name]))
-        if write.partition_by:
-            # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *write.partition_by)
         part = self.new_part(name)
         rows.write.format(write.format).partitionBy(*write.partition_by).save(self.folder / part)
         parts = [part]

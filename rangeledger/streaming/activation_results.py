@@ -8,23 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin, pin_measured
-from rangeledger.operators.lookups import latest
+from rangeledger.operators.lookups import latest, stack
 from rangeledger.plans.activation_queue import (
     QUEUE,
+    RECOUNT_QUEUE,
     answer_counts,
-    as_closing_changes,
+    close_returns,
     completions,
-    flag_attempts,
     last_results,
     return_progress,
     with_results,
 )
 from rangeledger.plans.calls import CALL_ORDER
-from rangeledger.plans.history import change_writes
 from rangeledger.settings import SNAPSHOT_TIME
+from rangeledger.sources.shards import SHARD, Shards
 from rangeledger.sources.store import Store, Write
-from rangeledger.sources.tables import empty_table
-from rangeledger.streaming.runner import SHARD, Shards, drain
+from rangeledger.streaming.runner import drain
 
 LAST_RESULTS = "card_results"
 PROGRESS = "activation_progress"
@@ -32,46 +31,40 @@ MONITOR = "activation_monitor"
 
 
 def _is_in_step(store: Store) -> bool:
-    """Whether the counts are those of the stored queue. A batch job that rewrites the queue leaves it unsharded."""
-    return PROGRESS in store and store.partition_columns(QUEUE) == [SHARD]
+    """Whether the stored counts are those of the stored queue, shard by shard."""
+    return store.mark(RECOUNT_QUEUE) == 0 and store.partition_columns(PROGRESS) == [SHARD]
+
+
+def _queue_writes(store: Store, shards: Shards, queue: DataFrame) -> dict[str, Write]:
+    return {
+        QUEUE: shards.replace(QUEUE, queue),
+        PROGRESS: shards.replace(PROGRESS, return_progress(queue, store["card_returns"])),
+        MONITOR: shards.replace(MONITOR, answer_counts(queue)),
+    }
 
 
 def _merge(store: Store, batch: DataFrame) -> dict[str, Write]:
-    """Give each card of the batch its latest result so far, and recount the shards of the queue that hold it."""
+    """Apply the results that are newer than their card's last, and recount the shards that hold those cards."""
     arrived = pin_measured(last_results(batch))
     cards = Shards.by_id(store, "card_id", arrived)
     earlier = cards.read(LAST_RESULTS, like=arrived).join(arrived, "card_id", "left_semi")
     results = latest(arrived.unionByName(earlier), ["card_id"], CALL_ORDER)
-
-    affected = store[QUEUE].join(arrived, "card_id", "left_semi") if _is_in_step(store) else store[QUEUE]
-    returns = Shards.by_id(store, "return_id", affected)
     newer = results.join(earlier, "call_id", "left_anti")
-    queue = pin(with_results(returns.read(QUEUE), newer))
+    returns = Shards.by_id(store, "return_id", store[QUEUE].join(arrived, "card_id", "left_semi"))
     return {
         LAST_RESULTS: cards.upsert(LAST_RESULTS, results, arrived.select("card_id")),
-        QUEUE: returns.replace(QUEUE, queue),
-        PROGRESS: returns.replace(PROGRESS, return_progress(queue, store["card_returns"])),
-        MONITOR: returns.replace(MONITOR, answer_counts(queue)),
+        **_queue_writes(store, returns, pin(with_results(returns.read(QUEUE), newer))),
     }
 
 
 def apply_arrived_results(store: Store, files_per_batch: int | None = None) -> None:
     """Merge the result calls that have arrived since the last run into the store's queue."""
+    if not _is_in_step(store):
+        counted = [store[name].select("return_id") for name in (QUEUE, PROGRESS) if name in store]
+        everything = Shards.by_id(store, "return_id", stack(*counted))
+        store.commit(_queue_writes(store, everything, store[QUEUE]), marks={RECOUNT_QUEUE: 0})
     results = store.stream("desk_calls", files_per_batch).where("kind = 'result'")
     drain(store, "activation_results", results, partial(_merge, store))
-    if not _is_in_step(store):
-        store.commit(_merge(store, empty_table(store.spark, dict(results.dtypes))))
-
-
-def close_complete_returns(store: Store, completed: DataFrame, as_of: datetime) -> None:
-    """Move the completed returns to status 600 and flag their attempts, rewriting only their shards."""
-    completed = pin(completed)
-    if not completed.isEmpty():
-        closed = as_closing_changes(completed, store.or_empty("return_history"), as_of)
-        shards = Shards.by_id(store, "return_id", closed)
-        store.commit(
-            {QUEUE: shards.replace(QUEUE, flag_attempts(shards.read(QUEUE), closed)), **change_writes(store, closed)}
-        )
 
 
 def stream_activation_results(
@@ -88,5 +81,5 @@ def stream_activation_results(
     """
     store = Store(spark, data_dir, output_dir)
     apply_arrived_results(store, files_per_batch)
-    close_complete_returns(store, completions(store[QUEUE], store, as_of=None), as_of)
+    close_returns(store, completions(store, as_of=None), as_of)
     return store[PROGRESS].drop(SHARD)

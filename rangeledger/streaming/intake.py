@@ -60,7 +60,7 @@ def land(store: Store, batch: DataFrame) -> dict[str, Write]:
     )
     hourly = store.extended(HOURLY, tallies).groupBy("kind", "hour_start")
     return {
-        LANDED: Append(new.where("reason IS NULL").drop("reason"), ["kind", "day"]),
+        LANDED: Append(new.where("reason IS NULL").drop("reason").hint("rebalance", "kind", "day"), ["kind", "day"]),
         QUARANTINE: Append(new.where("reason IS NOT NULL")),
         HOURLY: Replace(hourly.agg(*combined({"landed": "sum", "quarantined": "sum", "last_call_id": "max"}))),
     }

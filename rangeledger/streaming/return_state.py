@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin
 from rangeledger.functions.columns import named
+from rangeledger.sources.shards import SHARD, Shards
 from rangeledger.sources.store import Store, Write
-from rangeledger.streaming.runner import SHARD, Shards, drain
+from rangeledger.streaming.runner import drain
 
 STATE = "return_state"
 _LATEST = ["status", "bank", "bank_account", "person_account", "payment_type"]

@@ -1,27 +1,20 @@
 """Running a stream into a store, with every micro-batch taking effect exactly once.
 
 Calls arrive days late and still count, so no watermark may discard them. The state of a job therefore
-lives in stored tables, and each micro-batch rewrites only the folders that it touches.
+lives in stored tables, into which each micro-batch is merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rangeledger.functions.times import day_of
-from rangeledger.operators.lookups import lookup
-from rangeledger.sources.store import Append, Replace, Store, Write
+from rangeledger.sources.store import Store, Write
 from rangeledger.sources.tables import empty_table
 
 BatchStep = Callable[[DataFrame], Mapping[str, Write]]
 
-SHARD = "shard"
-_ID_SHARDS = 4096
-_IDS_PER_STRIPE = 1 << 18
-
 
 def drain(store: Store, name: str, stream: DataFrame, step: BatchStep, output_mode: str = "append") -> None:
     """Feed everything that has arrived since the last run through ``step``, one commit per micro-batch.
@@ -43,49 +36,3 @@ def drain(store: Store, name: str, stream: DataFrame, step: BatchStep, output_mo
     if store.mark(checkpoint) is None:
         # Nothing has arrived yet, but readers can count on the job's tables to exist.
         commit_batch(empty_table(store.spark, dict(stream.dtypes)), -1)
-
-
-class Shards:
-    """The part of a store's sharded tables in which some rows fall."""
-
-    def __init__(self, store: Store, shard: Column, rows: DataFrame):
-        self._store = store
-        self._shard = shard
-        self._touched = [row[0] for row in rows.select(shard).distinct().collect()]
-
-    @classmethod
-    def by_id(cls, store: Store, column: str, rows: DataFrame) -> Shards:
-        """At most 4,096 shards, each of stripes of consecutive ids, so that recent ids share a few."""
-        return cls(store, F.expr(f"pmod({column} div {_IDS_PER_STRIPE}, {_ID_SHARDS})"), rows)
-
-    @classmethod
-    def by_day(cls, store: Store, column: str, rows: DataFrame) -> Shards:
-        """One shard per day of a timestamp."""
-        return cls(store, day_of(column), rows)
-
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's touched shards, or all of a table that is not sharded yet.
-
-        A table that does not exist reads as an empty frame with the columns of ``like``.
-        """
-        if like is not None and name not in self._store:
-            return like.limit(0)
-        rows = self._store[name]
-        return (rows.where(F.col(SHARD).isin(self._touched)) if self._is_sharded(name) else rows).drop(SHARD)
-
-    def replace(self, name: str, rows: DataFrame) -> Replace:
-        """Put ``rows`` in place of what :meth:`read` gives."""
-        only = self._touched if self._is_sharded(name) else None
-        return Replace(rows.withColumn(SHARD, self._shard), [SHARD], only=only)
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> Replace:
-        """Put ``rows`` in place of the stored rows that match a row of ``keys`` in all its columns."""
-        kept = lookup(self.read(name, like=rows), keys, keys.columns, "left_anti")
-        return self.replace(name, rows.unionByName(kept))
-
-    def append(self, rows: DataFrame) -> Append:
-        """Add ``rows`` to a sharded table."""
-        return Append(rows.withColumn(SHARD, self._shard), [SHARD])
-
-    def _is_sharded(self, name: str) -> bool:
-        return self._store.partition_columns(name) == [SHARD]

@@ -18,9 +18,10 @@ from rangeledger.operators.ordered import combined
 from rangeledger.plans.calls import asked_ranges, checkable, once
 from rangeledger.plans.warehouse import stock_ranges
 from rangeledger.settings import WIDEST_CHECK
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Replace, Store, Write
 from rangeledger.sources.tables import Tables
-from rangeledger.streaming.runner import Shards, drain
+from rangeledger.streaming.runner import drain
 
 SCREENED = "screened_checks"
 ACTIVITY = "login_activity"

@@ -14,8 +14,9 @@ from rangeledger.operators.holds import with_holders
 from rangeledger.operators.lookups import lookup
 from rangeledger.plans.calls import CALL_ORDER, once
 from rangeledger.settings import SECONDS_BETWEEN_ATTEMPTS
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Store, Write
-from rangeledger.streaming.runner import Shards, drain
+from rangeledger.streaming.runner import drain
 
 VERDICTS = "throttle_verdicts"
 _REQUEST = [*CALL_ORDER, "return_id"]

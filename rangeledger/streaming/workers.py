@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeledger.checkpoints import pin_measured
 from rangeledger.functions.times import epoch_micros
 from rangeledger.operators.lookups import earliest, lookup
-from rangeledger.plans.activation_queue import QUEUE, UNANSWERED, completions
+from rangeledger.plans.activation_queue import QUEUE, UNANSWERED, close_returns, completions
 from rangeledger.plans.cards import with_pins
-from rangeledger.plans.leases import LEASE, QUEUE_KEY, batch_per_attempt, due_rows, is_leased, with_leases
+from rangeledger.plans.leases import LEASE, QUEUE_KEY, batch_per_attempt, due_rows, is_leased, leased_queue
 from rangeledger.settings import LEASE_BATCH, SNAPSHOT_TIME
 from rangeledger.sources.store import Append, Store
-from rangeledger.streaming.activation_results import apply_arrived_results, close_complete_returns
-from rangeledger.streaming.runner import Shards
+from rangeledger.streaming.activation_results import apply_arrived_results
 
 LEASE_LOG = "worker_leases"
 # The second poll falls within the leases of the first, and the third after they have expired.
@@ -66,11 +65,10 @@ def serve_activation_workers(
         if served is not None and epoch_micros(poll) <= served:
             continue
         apply_arrived_results(store)
-        close_complete_returns(store, completions(store[QUEUE], store, poll), poll)
+        close_returns(store, completions(store, poll), poll)
         leases = pin_measured(assign_leases(store[QUEUE], poll, workers, batch_size))
-        shards = Shards.by_id(store, "return_id", leases)
         store.commit(
-            {QUEUE: shards.replace(QUEUE, with_leases(shards.read(QUEUE), leases)), LEASE_LOG: Append(leases)},
+            {QUEUE: leased_queue(store, leases), LEASE_LOG: Append(leases)},
             marks={LEASE_LOG: epoch_micros(poll)},
         )
     return with_pins(store[LEASE_LOG], store["cards"]).select(

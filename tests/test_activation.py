@@ -8,6 +8,7 @@ from rangeledger.plans.activation_queue import apply_activation_results, complet
 from rangeledger.plans.activation_requests import prepare_activations
 from rangeledger.plans.leases import lease_activation_batch, lease_all_attempts
 from rangeledger.sources.tables import Tables
+from rangeledger.streaming.activation_results import stream_activation_results
 from rangeledger.streaming.workers import serve_activation_workers
 from tests.small_desk import PHONE, CallLog, a_return, card, queued, write_desk
 from tests.support import add_file, ago, rows_of
@@ -92,3 +93,25 @@ def test_workers_never_hold_one_card_at_once(spark, tmp_path, output_dir):
     assert times == {1: polls[:1], 2: polls[:1], 3: polls[1:2], 4: polls[::2]}
     assert leases.where("worker NOT BETWEEN 1 AND 3").isEmpty()
     assert rows_of(Tables(spark, output_dir)["card_returns"], "return_id", "status") == [(1, 600), (2, 500)]
+
+
+def test_the_stream_recounts_a_queue_that_a_batch_job_has_changed(spark, tmp_path, output_dir):
+    calls = CallLog()
+    calls.add("result", card_id=1, result_code="9", result_message="no")
+    calls.add("activate", return_id=1, msisdn=PHONE)
+    desk = write_desk(
+        tmp_path,
+        [card(1)],
+        desk_calls=calls,
+        card_returns=[a_return(1, 150, (1, 1))],
+        activation_cards=[queued(1, 1, 1)],
+    )
+    assert rows_of(stream_activation_results(spark, desk, output_dir), "failed", "pending") == [(1, 0)]
+    prepare_activations(spark, desk, output_dir)
+    # The old answer is delivered again, and must not reach the new attempt.
+    add_file(desk, "desk_calls", calls[:1])
+    assert rows_of(stream_activation_results(spark, desk, output_dir), "failed", "pending") == [(1, 1)]
+    assert rows_of(Tables(spark, output_dir)["activation_monitor"], "result_code", "card_count") == [
+        (None, 1),
+        ("9", 1),
+    ]
