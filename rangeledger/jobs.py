@@ -58,6 +58,7 @@ _ALL = (
     workflow.resolve_patches,
     workflow.next_statuses,
     workflow.workflow_audit,
+    workflow.payment_edits,
     workflow.replay_status_changes,
     write_offs.write_off_cards,
     write_offs.restore_cards,
@@ -73,6 +74,7 @@ _ALL = (
     activation_queue.activation_progress,
     activation_queue.activation_monitor,
     activation_queue.stuck_activations,
+    activation_queue.double_activations,
     warehouse.warehouse_status_audit,
     warehouse.warehouse_mismatch_audit,
     warehouse.out_of_stock_ranges,

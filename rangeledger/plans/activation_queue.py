@@ -169,3 +169,17 @@ def stuck_activations(spark: SparkSession, data_dir: str) -> DataFrame:
                      WHEN failed > 0 THEN 'cards_failed' ELSE 'cards_missing' END"""
     joined = activating.join(tallies, "return_id", "left").fillna(0, list(counts))
     return joined.selectExpr("return_id", f"{reason} AS reason", "card_count", *counts).where("reason IS NOT NULL")
+
+
+def double_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cards that the queue shows as activated under several returns or onto several phones."""
+    successes = Tables(spark, data_dir)[QUEUE].where(SUCCEEDED)
+    cards = successes.groupBy("card_id").agg(
+        *named(
+            return_count="count(DISTINCT return_id)",
+            phone_count="count(DISTINCT msisdn)",
+            first_return_id="min_by(return_id, activation_id)",
+            last_return_id="max_by(return_id, activation_id)",
+        )
+    )
+    return cards.where("return_count > 1 OR phone_count > 1")
