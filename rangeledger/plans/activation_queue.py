@@ -26,7 +26,7 @@ RECOUNT_QUEUE = "recount_queue"
 ANSWER = ["result_code", "result_message"]
 SUCCEEDED = f"result_code = '{ACTIVATION_SUCCESS}'"
 UNANSWERED = "(result_code IS NULL AND result_message IS NULL)"
-HALF_ANSWERED_AT_MOST = "(result_code IS NULL OR result_message IS NULL)"
+NOT_FULLY_ANSWERED = "(result_code IS NULL OR result_message IS NULL)"
 
 
 def last_results(calls: DataFrame) -> DataFrame:
