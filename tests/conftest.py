@@ -1,5 +1,6 @@
 import inspect
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -36,6 +37,8 @@ def cluster(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,11 +81,21 @@ def stops():
 
 
 @pytest.fixture(scope="session")
-def concurrent_runs(request, tmp_path_factory):
-    """All selected tests that are marked ``concurrent``, started together.
+def thread_pool():
+    """A pool, and the tests that have been handed to it."""
+    # Threads that talk to the JVM would otherwise wait milliseconds per call for one that computes.
+    sys.setswitchinterval(0.0002)
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
 
-    One job on small tables leaves most cores idle. Such tests may use parameters, session fixtures,
-    ``tmp_path`` and ``output_dir``.
+
+@pytest.fixture
+def concurrent_run(request, thread_pool, tmp_path_factory):
+    """This test's run. All selected tests of its folder that are marked ``concurrent`` are started together.
+
+    One job on small tables leaves most cores idle. Such tests may use parameters, session fixtures of a
+    ``conftest.py``, ``tmp_path`` and ``output_dir``.
     """
 
     def arguments_of(item):
@@ -92,22 +105,24 @@ def concurrent_runs(request, tmp_path_factory):
         names = inspect.signature(item.obj).parameters
         return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
 
-    marked = {item: arguments_of(item) for item in request.session.items if item.get_closest_marker("concurrent")}
-    longest_first = sorted(marked, key=lambda item: item.get_closest_marker("slow") is None)
-    pool = ThreadPoolExecutor(os.cpu_count())
-    yield {item: pool.submit(item.obj, **marked[item]) for item in longest_first}
-    pool.shutdown(cancel_futures=True)
+    pool, runs = thread_pool
+    if request.node not in runs:
+        neighbours = [item for item in request.session.items if item.path.parent == request.path.parent]
+        marked = {item: arguments_of(item) for item in neighbours if item.get_closest_marker("concurrent")}
+        longest_first = sorted(marked, key=lambda item: item.get_closest_marker("slow") is None)
+        runs |= {item: pool.submit(item.obj, **marked[item]) for item in longest_first}
+    return runs[request.node]
 
 
 def pytest_collection_modifyitems(items):
     for item in items:
         if item.get_closest_marker("concurrent"):
-            item.fixturenames = [*item.fixturenames, "concurrent_runs"]
+            item.fixturenames = [*item.fixturenames, "concurrent_run"]
 
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
-    if "concurrent_runs" not in pyfuncitem.funcargs:
+    if "concurrent_run" not in pyfuncitem.funcargs:
         return None
-    pyfuncitem.funcargs["concurrent_runs"][pyfuncitem].result()
+    pyfuncitem.funcargs["concurrent_run"].result()
     return True
