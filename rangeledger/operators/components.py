@@ -3,7 +3,8 @@
 In each pass every task merges the nodes that its own edges connect into the one with the lowest
 hash, and the edges are renamed accordingly. A node sees all its neighbours, so the graph shrinks by a
 constant factor in expectation and even a long chain needs a logarithmic number of passes
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Passes end when the
+edges that are left fit the fixed memory of one task, since each further pass would cost several shuffles.
 """
 
 from __future__ import annotations
@@ -16,30 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangeledger.checkpoints import pin
+from rangeledger.checkpoints import pin, pin_measured
 from rangeledger.operators.lookups import lookup, stack
 
 # A task contracts this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
+LAST_PASS_EDGES = 1_000_000
 
+_MERGED = "node long, root long, rank long"
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
     """Give every ``node`` that has an edge to another the lowest node of its ``component``.
 
     ``edges`` has two integer columns. Loops, repeats and edges with a null end are ignored.
     """
     edges = pin(edges.toDF("node", "other").where("node != other"))
     renamings: list[DataFrame] = []
-    while not renamings or not edges.isEmpty():
+    while edges.count() > last_pass_edges:
         renamings.append(pin(_contract(edges, len(renamings))))
         edges = pin(_rename(edges, renamings[-1]))
 
-    roots = renamings.pop()
+    roots = edges.coalesce(1).mapInArrow(_local_merge(None), _MERGED).drop("rank")
+    if not renamings:
+        return pin_measured(roots.toDF("node", "component"))
     for renaming in reversed(renamings):
         later = roots.selectExpr("node AS root", "root AS final")
         roots = pin(lookup(renaming, later, "root").selectExpr("node", "coalesce(final, root) AS root"))
     lowest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup(roots, lowest, "root", "inner").drop("root")
+    return pin_measured(lookup(roots, lowest, "root", "inner").drop("root"))
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -52,7 +58,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = stack(edges, edges.toDF("other", "node"))
     # Range partitioning keeps a node's edges together, yet spreads those of a hub over many tasks.
     local = both_ways.repartitionByRange("node", "other").sortWithinPartitions("node")
-    merged = local.mapInArrow(_local_merge(seed), "node long, root long, rank long")
+    merged = local.mapInArrow(_local_merge(seed), _MERGED)
     return merged.groupBy("node").agg(F.expr("min_by(root, rank) AS root"))
 
 
@@ -62,16 +68,21 @@ def _rename(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     return whole.selectExpr("least(first, root) AS node", "greatest(first, root) AS other").distinct()
 
 
-def _local_merge(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A self-contained task function, so that executors need not have this package installed."""
+def _local_merge(seed: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A self-contained task function, so that executors need not have this package installed.
+
+    Without a ``seed`` it takes all its edges together, and merges nodes into the lowest one.
+    """
     odd_multipliers = np.random.default_rng(seed).integers(0, 2**64, 2, dtype=np.uint64) | np.uint64(1)
 
     def rank_of(nodes: np.ndarray) -> np.ndarray:
+        if seed is None:
+            return nodes
         mixed = nodes.astype(np.uint64) * odd_multipliers[0]
         return ((mixed ^ (mixed >> np.uint64(32))) * odd_multipliers[1]).astype(np.int64)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while group := list(islice(batches, _BATCHES_AT_ONCE)):
+        while group := list(islice(batches, None if seed is None else _BATCHES_AT_ONCE)):
             edges = pa.Table.from_batches(group)
             ends = np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()]).astype(np.int64)
             ranks, first_seen, numbered = np.unique(rank_of(ends), return_index=True, return_inverse=True)
