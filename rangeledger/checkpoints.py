@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting. It gets a temporary folder that goes when the session ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
@@ -21,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="rangeledger-")
+        Folder(spark, folder).discard_on_exit()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,7 +49,21 @@ def pin_measured(rows: DataFrame) -> DataFrame:
     Use it for a batch that is about to meet a much larger table: a batch under the broadcast
     threshold then spares that table its shuffle, and a larger one is joined by sort and merge.
     """
-    folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    Folder(rows.sparkSession, folder).discard_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_scratch(rows)[1]
+
+
+@contextmanager
+def pin_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`pin_measured`, for a large table that is needed, and kept, only inside the ``with`` block."""
+    folder, pinned = _write_scratch(rows)
+    try:
+        yield pinned
+    finally:
+        folder.discard()
+
+
+def _write_scratch(rows: DataFrame) -> tuple[Folder, DataFrame]:
+    folder = Folder(rows.sparkSession, fresh_folder(rows.sparkSession))
+    rows.write.parquet(folder.path)
+    folder.discard_on_exit()
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

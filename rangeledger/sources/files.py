@@ -30,6 +30,10 @@ class Folder:
         entries = self._files.listStatus(self._to_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def discard(self) -> None:
+        """Remove the folder now. Only for scratch folders of the application's own making."""
+        self._files.delete(self._to_path(self.path), True)
+
     def discard_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for scratch folders of its own making."""
         self._files.deleteOnExit(self._to_path(self.path))

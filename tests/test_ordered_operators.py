@@ -107,11 +107,12 @@ def test_holders_by_jumping_and_in_rows(cluster, draw, short_queue):
     assert rows_of(found, "claim", "holder") == expected
 
 
-def test_components_of_a_long_chain_and_a_hub(cluster, draw):
+@pytest.mark.parametrize("last_pass_edges", [0, 600, 2000])
+def test_components_of_a_long_chain_and_a_hub(cluster, draw, last_pass_edges):
     chain = draw.sample(range(-500, 500), 1000)
     edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1500, 2000)), (3000, 3000), (3001, None)]
     expected = [*((node, -500) for node in range(-500, 500)), *((node, 1500) for node in range(1500, 2001))]
-    assert rows_of(connected_components(frame(cluster, "a long, b long", edges))) == expected
+    assert rows_of(connected_components(frame(cluster, "a long, b long", edges), last_pass_edges)) == expected
 
 
 @pytest.mark.parametrize("ranges_per_pass", [60, 200_000])
