@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rangeledger.checkpoints import pin_briefly
 from rangeledger.llm.arrays import binary_array, flat_bytes, list_array, maximal_runs, offsets_of, row_slabs, spread
 from rangeledger.llm.corpus import KEY_TYPE, document_key, read_table, staged, whole_text
 from rangeledger.llm.suffix_sort import MAX_DEPTH, later_copies, leading_digits
@@ -54,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_pieces: in
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("data"))
     first_gram, *further_grams = sorted({max(window // 3, 1), max(window * 5 // 6, 1), window})
 
-    shared = staged(_shared_runs(texts, window, first_gram))
+    shared = _shared_runs(texts, window, first_gram)
     pieces = _earliest(texts.join(shared, "key").mapInArrow(partial(_cut_pieces, window=window), _PIECE))
     groups = _split_crowded(pieces, window, further_grams, group_pieces)
     ordered = groups.repartition("digit").sortWithinPartitions("digit", "key", "start")
@@ -92,10 +93,10 @@ def _shared_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
             yield pa.record_batch(columns, ["key", "start", "count", "digit", "salt", "met"])
 
     # Salts depend on the order of the rows, so they are stored before a shuffle relies on them.
-    runs = staged(texts.mapInArrow(list_runs, f"{_RUN}, digit long, salt int, met boolean"))
-    runs = runs.withColumn("company", F.count("*").over(Window.partitionBy("digit", "salt")))
-    in_order = F.sort_array(F.collect_set(F.struct("start", "count", "digit")))
-    return runs.where("met OR company > 1").groupBy("key").agg(in_order.alias("runs"))
+    with pin_briefly(texts.mapInArrow(list_runs, f"{_RUN}, digit long, salt int, met boolean")) as runs:
+        counted = runs.withColumn("company", F.count("*").over(Window.partitionBy("digit", "salt")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "count", "digit")))
+        return staged(counted.where("met OR company > 1").groupBy("key").agg(in_order.alias("runs")))
 
 
 def _cut_pieces(batches: Batches, window: int) -> Batches:
