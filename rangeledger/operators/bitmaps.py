@@ -85,19 +85,22 @@ def count_bits(points: DataFrame, traits: Sequence[str]) -> DataFrame:
 def pack(points: DataFrame, traits: Sequence[str], around: DataFrame | None = None) -> DataFrame:
     """The points as rows of ``traits``, ``word``, ``mask`` and ``copies``, without losing any.
 
-    Each bit of a mask stands for ``copies`` points. Points that are equal in serial and traits fall on
-    one bit, so the few words where that happened are read again for the surplus. ``around`` limits the
-    work to the neighbourhood of some narrow ranges.
+    Each bit of a mask stands for ``copies`` points. Points that are equal in serial and traits fall on one bit.
+    The parity of the bits gives pairs away, so the points are read a second time only if three or more meet.
+    ``around`` limits the work to the neighbourhood of some narrow ranges.
     """
     words = _as_bits(near(points, around, narrow=True), traits).groupBy(*traits, "word")
-    words = pin(words.agg(*named(mask="bit_or(mask)", rows="count(*)")))
-    crowded = words.where("rows > bit_count(mask)").selectExpr("word * 64 AS range_min", "word * 64 + 63 AS range_max")
-    surplus = (
-        count_bits(near(points, crowded, narrow=True), traits)
-        .where("copies > 1")
-        .withColumn("copies", F.expr("copies - 1"))
-    )
-    return stack(words.selectExpr(*traits, "word", "mask", "1L AS copies"), surplus)
+    words = words.agg(*named(mask="bit_or(mask)", twice="bit_or(mask) ^ bit_xor(mask)", rows="count(*)"))
+    words = pin(words.selectExpr("*", "rows > bit_count(mask) + bit_count(twice) AS crowded"))
+    masks = "explode(array_remove(array(mask, twice), 0L)) AS mask"
+    packed = words.where("NOT crowded").selectExpr(*traits, "word", masks, "1L AS copies")
+    crowded = words.where("crowded")
+    if crowded.isEmpty():
+        return packed
+    group = F.struct(*traits, "word").alias("group")
+    spans = crowded.selectExpr("word * 64 AS range_min", "word * 64 + 63 AS range_max")
+    recounted = count_bits(near(points, spans, narrow=True), traits).select("*", group)
+    return stack(packed, recounted.join(crowded.select(group), "group", "left_semi").drop("group"))
 
 
 def join_words(ranges: DataFrame, words: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rangeledger.operators.salting import MOST_HOT_KEYS, PAIRS_PER_LANE, salted_join
+
 _CHUNK_SIZE = 10_000
 
 # Bits dropped from a serial to get its cell, by range size. No range spans more than about 4,000 cells.
-_FINE_BITS = 5
-_WIDEST_ON_FINE_CELLS = 1 << 17
-_CELL_BITS = f"""CASE WHEN range_max - range_min < {_WIDEST_ON_FINE_CELLS} THEN {_FINE_BITS}
+_CELL_BITS = f"""CASE WHEN range_max - range_min < {1 << 17} THEN 5
                       WHEN range_max - range_min < {1 << 27} THEN 15 ELSE 22 END"""
+_CELL_SIZES = 3
+_FEW_RANGES = 64
 
 
 def _chunks(ranges: DataFrame) -> DataFrame:
@@ -35,21 +37,23 @@ def expand(ranges: DataFrame, name: str = "serial", order: Sequence[str] = ()) -
     return spread.selectExpr(*ranges.columns, f"explode({numbers}) AS {name}")
 
 
-def join_points(ranges: DataFrame, points: DataFrame, keys: Sequence[str] = (), widest: int | None = None) -> DataFrame:
+def join_points(ranges: DataFrame, points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair each range with the points, of equal ``keys``, whose ``serial`` lies in it.
 
     This is an equi-join on cells of the number line. Wide ranges use coarser cells, and the points are
-    repeated once for each cell size in use: normally one, never more than three. A known ``widest``
-    size can save finding that out.
+    repeated once for each cell size in use: normally one, never more than three. The ranges are counted
+    first, and a cell that very many of them touch is shared among tasks.
     """
-    sized = ranges.selectExpr("*", f"{_CELL_BITS} AS _bits")
-    all_narrow = widest is not None and widest <= _WIDEST_ON_FINE_CELLS
-    in_use = F.array(F.lit(_FINE_BITS)) if all_narrow else sized.selectExpr("collect_set(_bits)").scalar()
-    cells = "explode(sequence(shiftright(range_min, _bits), shiftright(range_max, _bits))) AS _cell"
+    cell = ["_cell", "_bits", *keys]
+    spanned = "explode(sequence(shiftright(range_min, _bits), shiftright(range_max, _bits))) AS _cell"
+    cells = ranges.selectExpr("*", f"{_CELL_BITS} AS _bits").selectExpr("*", spanned)
+    loads = cells.groupBy(*cell).count().selectExpr("*", "count * pow(2, _bits) AS pairs")
+    hot_key = F.when(F.expr(f"count > {_FEW_RANGES} AND pairs > {PAIRS_PER_LANE}"), F.xxhash64(*cell))
+    # Every cell also counts under a null key, which leaves one such row for each cell size.
+    census = loads.withColumn("hot", F.explode(F.array(hot_key, F.lit(None)))).groupBy("_bits", "hot").max("pairs")
+    found = census.orderBy(F.isnotnull("hot"), F.desc("max(pairs)")).take(_CELL_SIZES + MOST_HOT_KEYS)
+
+    in_use = F.lit([bits for bits, hot, _ in found if hot is None]).cast("array<int>")
     placed = points.withColumn("_bits", F.explode(in_use)).selectExpr("*", "shiftright(serial, _bits) AS _cell")
-    return (
-        sized.selectExpr("*", cells)
-        .join(placed, ["_cell", "_bits", *keys])
-        .where("serial >= range_min AND serial <= range_max")
-        .drop("_cell", "_bits")
-    )
+    pairs = salted_join(cells, placed, cell, {hot: pairs for _, hot, pairs in found if hot is not None})
+    return pairs.where("serial >= range_min AND serial <= range_max").drop("_cell", "_bits")
