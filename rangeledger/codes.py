@@ -26,7 +26,9 @@ class CardStatus(IntEnum):
     """Where a card stands in its life."""
 
     IN_STOCK = 2
+    AT_DEALER = 3
     SOLD = 5
+    USED = 6
     ARCHIVED = 9
     DEFECTIVE = 10
 

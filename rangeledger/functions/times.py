@@ -27,6 +27,11 @@ def epoch_micros(moment: datetime) -> int:
     return (in_utc(moment) - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1)
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    """The inverse of :func:`epoch_micros`."""
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 def instant(moment: datetime) -> Column:
     """``moment`` as a timestamp literal."""
     return F.lit(in_utc(moment))

@@ -97,6 +97,19 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "result_code": "string",
         "result_message": "string",
     },
+    "followup_calls": {
+        "call_id": "bigint",
+        "call_ts": "timestamp",
+        "kind": "string",
+        "login": "string",
+        "create_call_id": "bigint",
+        **_RETURN_STATE,
+        "msisdn": "bigint",
+        "card_id": "bigint",
+        "result_code": "string",
+        "result_message": "string",
+    },
+    "worker_polls": {"poll_id": "bigint", "poll_ts": "timestamp", "worker_id": "bigint"},
     "visitors": {"visitor_id": "bigint", **_PERSON},
     "subscriptions": {
         "subscription_id": "bigint",

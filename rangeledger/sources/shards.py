@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rangeledger.functions.times import day_of
 from rangeledger.operators.lookups import lookup
 from rangeledger.sources.store import Append, Replace, Store
+from rangeledger.sources.tables import SHARD
 
-SHARD = "shard"
 _ID_SHARDS = 4096
-_IDS_PER_STRIPE = 1 << 18
+_IDS_PER_STRIPE = {"return_id": 1 << 8, "card_id": 1 << 14}
+_HASH_SHARDS = 32
 _FEW_SHARDS = 4
 
 
@@ -26,7 +27,12 @@ class Shards:
     @classmethod
     def by_id(cls, store: Store, column: str, rows: DataFrame) -> Shards:
         """At most 4,096 shards, each of stripes of consecutive ids, so that recent ids share a few."""
-        return cls(store, F.expr(f"pmod({column} div {_IDS_PER_STRIPE}, {_ID_SHARDS})"), rows)
+        return cls(store, F.expr(f"pmod({column} div {_IDS_PER_STRIPE[column]}, {_ID_SHARDS})"), rows)
+
+    @classmethod
+    def by_hash(cls, store: Store, column: str, rows: DataFrame) -> Shards:
+        """32 shards, for keys without an order."""
+        return cls(store, F.expr(f"pmod(hash({column}), {_HASH_SHARDS})"), rows)
 
     @classmethod
     def by_day(cls, store: Store, column: str, rows: DataFrame) -> Shards:
@@ -40,8 +46,7 @@ class Shards:
         """
         if like is not None and name not in self._store:
             return like.limit(0)
-        rows = self._store[name]
-        return (rows.where(F.col(SHARD).isin(self._touched)) if self._is_sharded(name) else rows).drop(SHARD)
+        return self._store.shards(name, self._touched) if self._is_sharded(name) else self._store[name]
 
     def replace(self, name: str, rows: DataFrame) -> Replace:
         """Put ``rows`` in place of what :meth:`read` gives."""

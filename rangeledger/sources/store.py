@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeledger.checkpoints import fresh_folder
 from rangeledger.concurrency import side_by_side
 from rangeledger.sources.schemas import SCHEMAS, casts
-from rangeledger.sources.tables import COMMITS, Tables
+from rangeledger.sources.tables import COMMITS, VERSION_ENDS, Tables, parts_among
 
 logger = logging.getLogger(__name__)
 
@@ -99,7 +99,11 @@ class Store(Tables):
 
     def compact(self, name: str) -> None:
         """Rewrite as one version a table that many appends have scattered over many folders."""
-        self.commit({name: Replace(self[name], self.partition_columns(name))})
+        rows = self._read(name) if self.partition_columns(name) else self[name]
+        writes = {name: Replace(rows, self.partition_columns(name))}
+        if name == "card_history" and VERSION_ENDS in self:
+            writes[VERSION_ENDS] = Replace(self[VERSION_ENDS].limit(0))
+        self.commit(writes)
 
     def stale_folders(self) -> list[str]:
         """The table versions that the latest commit no longer uses, for a retention policy to expire."""
@@ -134,5 +138,5 @@ def _surviving_parts(parts: list[str], write: Write) -> list[str]:
         return parts
     if write.only is None:
         return []
-    replaced = tuple(f"/{write.partition_by[0]}={value}" for value in write.only)
-    return [part for part in parts if not part.endswith(replaced)]
+    replaced = set(parts_among(parts, write.partition_by[0], write.only))
+    return [part for part in parts if part not in replaced]

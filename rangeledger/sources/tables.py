@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rangeledger.sources.files import Folder
 from rangeledger.sources.inputs import FileInput, LinkedInput, find_input
 from rangeledger.sources.schemas import SCHEMAS, as_ddl
 
 COMMITS = "_commits"
+SHARD = "shard"
+"""The partition column of sharded tables. It is no part of their rows."""
+VERSION_ENDS = "card_version_ends"
+"""When jobs superseded versions of cards. Reading ``card_history`` applies it, so that is only ever appended to."""
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -21,13 +26,28 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 def _cleaned(rows: DataFrame, name: str) -> DataFrame:
-    """Read empty text as null. ``kind`` is left alone so that filters on it reach the scan."""
+    """Read empty text in a declared table as null. ``kind`` is left alone so that filters on it reach the scan."""
+    if name not in SCHEMAS:
+        return rows
     texts = {column for column, data_type in SCHEMAS[name].items() if data_type == "string"} - {"kind"}
     return rows.selectExpr(
         *(f"IF({column} = '', NULL, {column}) AS {column}" if column in texts else column for column in rows.columns)
     )
 
 
+def _with_version_ends(history: DataFrame, ends: DataFrame) -> DataFrame:
+    # After this aggregate Spark knows the keys to be unique, and drops the join where nobody reads `end_date`.
+    ends = ends.groupBy("card_id", "version").agg(F.min("end_date").alias("superseded"))
+    ended = history.join(ends, ["card_id", "version"], "left")
+    return ended.withColumn("end_date", F.least("end_date", "superseded")).drop("superseded")
+
+
+def parts_among(parts: list[str], column: str, values: Collection[object]) -> list[str]:
+    """The folders of a table that hold these values of its first partition column."""
+    wanted = {f"{column}={value}" for value in values}
+    return [part for part in parts if part.rpartition("/")[2] in wanted]
+
+
 class Tables:
     """The tables in one folder; ``tables["cards"]`` reads one.
 
@@ -50,10 +70,15 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            rows = self._read(name)
-            self._frames[name] = _cleaned(rows, name) if name in SCHEMAS else rows
+            self._frames[name] = _cleaned(self._read(name).drop(SHARD), name)
+        if name == "card_history" and VERSION_ENDS in self:
+            return _with_version_ends(self._frames[name], self[VERSION_ENDS])
         return self._frames[name]
 
+    def shards(self, name: str, values: Collection[object]) -> DataFrame:
+        """Read some shards of a table that is sharded in this folder, without even listing the others."""
+        return _cleaned(self._read(name, values).drop(SHARD), name)
+
     def or_empty(self, name: str) -> DataFrame:
         """Read a table that a job can do without."""
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
@@ -93,15 +118,16 @@ class Tables:
             raise FileNotFoundError(f"No table {name} in {self.folder.path}")
         return found
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, shards: Collection[object] | None = None) -> DataFrame:
         if self._upstream is None:
             return self._input(name).read(self.spark)
         table = self._commit["tables"].get(name)
         if table is None:
             return self._upstream._read(name)
-        if table["parts"]:
+        parts = table["parts"] if shards is None else parts_among(table["parts"], SHARD, shards)
+        if parts:
             reader = self.spark.read.format(table["format"]).schema(as_ddl(table["columns"]))
-            rows = reader.load(self.locations(name), basePath=self.folder / name)
+            rows = reader.load([self.folder / part for part in parts], basePath=self.folder / name)
             rows = rows.selectExpr(*(f"`{column}`" for column in table["columns"]))
         else:
             rows = empty_table(self.spark, table["columns"])

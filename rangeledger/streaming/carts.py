@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeledger.checkpoints import pin
+from rangeledger.checkpoints import pin, pin_measured
 from rangeledger.codes import OK
 from rangeledger.functions.columns import named
 from rangeledger.functions.times import MICROS_PER_DAY
@@ -16,6 +16,7 @@ from rangeledger.plans.calls import distinct_calls
 from rangeledger.plans.eligibility import card_words, judge_checks
 from rangeledger.plans.sessions import CART_COLUMNS, SESSION_EVENT, outermost, with_logon_counts
 from rangeledger.settings import SESSION_DAYS
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Append, Replace, Store, Write
 from rangeledger.streaming.runner import drain
 
@@ -37,7 +38,7 @@ def carts_of(events: DataFrame) -> DataFrame:
 
 
 def _refresh(store: Store, words: DataFrame, batch: DataFrame) -> dict[str, Write]:
-    """Rebuild the carts of the sessions in the batch and drop those that have expired.
+    """Rebuild the carts of the sessions in the batch and drop those that have expired, shard by shard.
 
     The events are kept beyond expiry, because a late or second logon can validate, void or revive them.
     """
@@ -46,20 +47,23 @@ def _refresh(store: Store, words: DataFrame, batch: DataFrame) -> dict[str, Writ
         passing.selectExpr(*CART_COLUMNS, "false AS is_logon"),
         distinct_calls(batch, "logon").selectExpr(*SESSION_EVENT, "true AS is_logon"),
     )
-    new = events = pin(arrived.where("session_id IS NOT NULL"))
-    untouched = []
-    if EVENTS in store:
-        touched = new.select("session_id").distinct()
-        earlier = pin(lookup(store[EVENTS], touched, "session_id", "left_semi"))
-        new = new.join(earlier, "call_id", "left_anti").select(*arrived.columns)
-        events = stack(new, earlier)
-        untouched = [lookup(store[CARTS], touched, "session_id", "left_anti")]
+    arrived = pin_measured(arrived.where("session_id IS NOT NULL"))
+    touched = arrived.select("session_id").distinct()
+    sessions = Shards.by_hash(store, "session_id", arrived)
+    earlier = pin(lookup(sessions.read(EVENTS, like=arrived), touched, "session_id", "left_semi"))
+    new = arrived.join(earlier, "call_id", "left_anti").select(*arrived.columns)
 
-    clock = store.extended(_CLOCK, batch.selectExpr("call_ts AS latest_call")).agg(
-        *named(latest_call="max(latest_call)")
-    )
-    live = stack(carts_of(events), *untouched).where(F.col("expires_at") >= clock.scalar())
-    return {EVENTS: Append(new), CARTS: Replace(live), _CLOCK: Replace(clock)}
+    clock = store.extended(_CLOCK, batch.selectExpr("call_ts AS latest_call"))
+    clock = pin_measured(clock.agg(*named(latest_call="max(latest_call)")))
+    is_live = F.col("expires_at") >= clock.scalar()
+    outdated = stack(touched, store[CARTS].where(~is_live).select("session_id")) if CARTS in store else touched
+    outdated = pin_measured(outdated.distinct())
+    carts = carts_of(stack(new, earlier)).where(is_live)
+    return {
+        EVENTS: sessions.append(new),
+        CARTS: Shards.by_hash(store, "session_id", outdated).upsert(CARTS, carts, outdated),
+        _CLOCK: Replace(clock),
+    }
 
 
 def stream_carts(

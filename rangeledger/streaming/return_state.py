@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin
 from rangeledger.functions.columns import named
-from rangeledger.sources.shards import SHARD, Shards
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Store, Write
 from rangeledger.streaming.runner import drain
 
@@ -45,4 +45,4 @@ def stream_return_state(
     store = Store(spark, data_dir, output_dir)
     states = current_states(store.stream("return_history", files_per_batch))
     drain(store, STATE, states, partial(_upsert, store), output_mode="update")
-    return store[STATE].drop(SHARD)
+    return store[STATE]

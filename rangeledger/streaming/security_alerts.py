@@ -19,7 +19,7 @@ from rangeledger.plans.calls import asked_ranges, checkable, once
 from rangeledger.plans.warehouse import stock_ranges
 from rangeledger.settings import WIDEST_CHECK
 from rangeledger.sources.shards import Shards
-from rangeledger.sources.store import Replace, Store, Write
+from rangeledger.sources.store import Store, Write
 from rangeledger.sources.tables import Tables
 from rangeledger.streaming.runner import drain
 
@@ -45,17 +45,20 @@ def screen(checks: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _tally(store: Store, batch: DataFrame) -> dict[str, Write]:
+    """Add the new checks to the tallies of their days, and leave all other days alone."""
     checks = checkable(asked_ranges(batch)).select(
         "call_id", "call_ts", *BOUNDS, *named(login=F.upper(trimmed("login")), hour_start=hour_of("call_ts"))
     )
-    days = Shards.by_day(store, "call_ts", checks)
+    days = Shards.by_day(store, "hour_start", checks)
     new = pin(once(checks).join(days.read(SCREENED, like=checks), "call_id", "left_anti"))
     # Hours without a hit are kept too, because a late hit brings their checks into an alert.
-    activity = pin(store.extended(ACTIVITY, screen(new, store)).groupBy("login", "hour_start").agg(*combined(_TALLIES)))
+    shares = screen(new, store)
+    tallies = shares.unionByName(days.read(ACTIVITY, like=shares))
+    activity = pin(tallies.groupBy("login", "hour_start").agg(*combined(_TALLIES)))
     return {
-        SCREENED: days.append(new.select("call_id", "call_ts")),
-        ACTIVITY: Replace(activity),
-        ALERTS: Replace(activity.where("first_hit_at IS NOT NULL")),
+        SCREENED: days.append(new.select("call_id", "hour_start")),
+        ACTIVITY: days.replace(ACTIVITY, activity),
+        ALERTS: days.replace(ALERTS, activity.where("first_hit_at IS NOT NULL")),
     }
 
 
