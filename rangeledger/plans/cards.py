@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import pin_measured
 from rangeledger.codes import CardStatus
 from rangeledger.functions.columns import named
-from rangeledger.functions.serials import BOUNDS, with_serial
+from rangeledger.functions.serials import BOUNDS, MAX_SERIAL, parse_serial, with_serial
 from rangeledger.functions.times import instant
 from rangeledger.operators.bitmaps import near
 from rangeledger.operators.intervals import expand
@@ -26,6 +26,7 @@ from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
 NO_PIN = "0"
+_CARD = ["serial", "card_id", "status", "version"]
 
 
 def as_ranges(serials: DataFrame) -> DataFrame:
@@ -39,19 +40,49 @@ def card_directory(tables: Tables, as_of: datetime, around: DataFrame | None = N
     Gives ``serial``, ``source`` ('live' or 'archive'), ``card_id``, ``status`` and ``version``.
     ``around`` limits the work to the neighbourhood of some ranges.
     """
-    card = ["card_id", "status", "version"]
-    valid_tomorrow = F.col("end_date") > instant(as_of + timedelta(days=1))
-    archive = tables["card_history"].where(valid_tomorrow).where("archived_icc IS NOT NULL")
-    rows = stack(
-        with_serial(tables["cards"]).selectExpr("serial", *card, "true AS live"),
-        with_serial(archive, "archived_icc").selectExpr("serial", *card, "false AS live"),
+    archive = with_serial(tables["card_history"].where(_is_archived(as_of)), "archived_icc")
+    return _one_card_per_serial(near(stack(_live_cards(tables), archive.selectExpr(*_CARD, "false AS live")), around))
+
+
+def card_directory_with_past(tables: Tables, as_of: datetime, around: DataFrame) -> DataFrame:
+    """Like :func:`card_directory`, with what it takes to change a live card. Each table is still read once.
+
+    ``previous`` is the status one version below the card's own. ``top_version`` and ``top_status`` are those of
+    its highest row in the history.
+    """
+    live = pin_measured(near(_live_cards(tables), around))
+    # A history row may be wanted for its archived serial or for its card. Ids pose as serials to share one filter.
+    posing = f"pmod(card_id, {MAX_SERIAL + 1})"
+    archived = F.when(_is_archived(as_of), parse_serial("archived_icc")).alias("archived")
+    history = tables["card_history"].select("card_id", "status", "version", archived)
+    roles = history.selectExpr("*", f"stack(2, archived, false, {posing}, boolean(NULL)) AS (serial, live)")
+    nearby = near(roles, stack(around.select(*BOUNDS), as_ranges(live.selectExpr(f"{posing} AS serial"))))
+    owned = nearby.join(live.selectExpr("card_id", "serial AS own_serial", "version AS own_version"), "card_id", "left")
+    filed = owned.withColumn("serial", F.expr("IF(live IS NULL, own_serial, serial)")).where("serial IS NOT NULL")
+    return _one_card_per_serial(
+        stack(live, filed),
+        previous="max(status) FILTER (WHERE live IS NULL AND version + 1L = own_version)",
+        top_version="max(version) FILTER (WHERE live IS NULL)",
+        top_status="max_by(status, version) FILTER (WHERE live IS NULL)",
     )
+
+
+def _live_cards(tables: Tables) -> DataFrame:
+    return with_serial(tables["cards"]).selectExpr(*_CARD, "true AS live")
+
+
+def _is_archived(as_of: datetime) -> Column:
+    return F.col("archived_icc").isNotNull() & (F.col("end_date") > instant(as_of + timedelta(days=1)))
+
+
+def _one_card_per_serial(rows: DataFrame, **more: str) -> DataFrame:
     one_live = "count_if(live) = 1"
     chosen = {
-        name: f"IF({one_live}, max({name}) FILTER (WHERE live), max({name}) FILTER (WHERE NOT live))" for name in card
+        name: f"IF({one_live}, max({name}) FILTER (WHERE live), max({name}) FILTER (WHERE NOT live))"
+        for name in _CARD[1:]
     }
     source = f"CASE WHEN {one_live} THEN 'live' WHEN count_if(NOT live) = 1 THEN 'archive' END"
-    return near(rows, around).groupBy("serial").agg(*named(source=source, **chosen)).where("source IS NOT NULL")
+    return rows.groupBy("serial").agg(*named(source=source, **chosen, **more)).where("source IS NOT NULL")
 
 
 def card_worths(tables: Tables, around: DataFrame | None = None) -> DataFrame:
