@@ -12,7 +12,7 @@ from rangeledger.codes import ACTIVATION_SUCCESS, UNKNOWN_USER, Status
 from rangeledger.functions.columns import named
 from rangeledger.functions.times import instant
 from rangeledger.operators.lookups import latest, lookup
-from rangeledger.plans.calls import CALL_ORDER, deliveries
+from rangeledger.plans.calls import CALL_ORDER, CALL_PLACE, deliveries
 from rangeledger.plans.history import change_writes, with_history_ids
 from rangeledger.plans.return_ranges import with_totals
 from rangeledger.settings import SECONDS_BEFORE_COMPLETION, SNAPSHOT_TIME
@@ -21,6 +21,8 @@ from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
 QUEUE = "activation_cards"
+LAST_RESULTS = "card_results"
+"""The last result that was applied for each card, so that none is applied again to a later attempt."""
 RECOUNT_QUEUE = "recount_queue"
 """A mark that a job sets to 1 when it changes the queue's answers without updating the stored counts."""
 ANSWER = ["result_code", "result_message"]
@@ -35,19 +37,33 @@ def last_results(calls: DataFrame) -> DataFrame:
     return latest(results.select("card_id", *CALL_ORDER, *ANSWER), ["card_id"], CALL_ORDER)
 
 
+def unapplied_results(store: Store, arrived: DataFrame) -> tuple[DataFrame, Replace]:
+    """Those of some :func:`last_results` that are newer than their card's last, and the write that records them."""
+    newer = arrived
+    if LAST_RESULTS in store:
+        earlier = Shards.by_id(store, "card_id", arrived).read(LAST_RESULTS)
+        compared = arrived.join(earlier.selectExpr("card_id", f"{CALL_PLACE} AS applied"), "card_id", "left")
+        newer = pin_measured(compared.where(f"applied IS NULL OR {CALL_PLACE} > applied").drop("applied"))
+    return newer, Shards.by_id(store, "card_id", newer).upsert(LAST_RESULTS, newer, newer.select("card_id"))
+
+
 def with_results(queue: DataFrame, results: DataFrame) -> DataFrame:
-    """Put each card's result on all its queue rows, even if it is null. Those rows are ``updated``."""
-    answers = results.select("card_id", F.struct(*ANSWER).alias("answer"))
+    """Put each card's result on all its queue rows, even if it is null."""
     values = {column: F.expr(f"IF(answer IS NULL, {column}, answer.{column})") for column in ANSWER}
-    return (
-        lookup(queue, answers, "card_id")
-        .withColumns({**values, "updated": F.expr("answer IS NOT NULL")})
-        .drop("answer")
-    )
+    return _with_answer(queue, results).withColumns(values).drop("answer")
+
+
+def _with_answer(queue: DataFrame, results: DataFrame) -> DataFrame:
+    return lookup(queue, results.select("card_id", F.struct(*ANSWER).alias("answer")), "card_id")
 
 
 def return_progress(queue: DataFrame, returns: DataFrame) -> DataFrame:
     """Count the queue rows of each return by outcome. It is ``complete`` with exactly one success per card."""
+    return progress_against(queue, with_totals(returns).select("return_id", "card_count"))
+
+
+def progress_against(queue: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Like :func:`return_progress`, given each ``return_id`` with its ``card_count``."""
     counts = queue.groupBy("return_id").agg(
         *named(
             activated=f"count_if({SUCCEEDED})",
@@ -55,7 +71,6 @@ def return_progress(queue: DataFrame, returns: DataFrame) -> DataFrame:
             pending=f"count_if({UNANSWERED})",
         )
     )
-    sizes = with_totals(returns).select("return_id", "card_count")
     return counts.join(sizes, "return_id", "left").selectExpr(
         "* EXCEPT (card_count)", "coalesce(card_count, 0) AS total", "activated > 0 AND activated = total AS complete"
     )
@@ -70,7 +85,8 @@ def answer_counts(queue: DataFrame) -> DataFrame:
 def completions(tables: Tables, as_of: datetime | None) -> DataFrame:
     """The complete returns with an attempt that is not flagged yet.
 
-    With ``as_of``, that attempt must have started more than five seconds away from it.
+    With ``as_of``, that attempt must have started more than five seconds away from it. Without, any such
+    attempt will do, and so will a status other than 600.
     """
     still_open = F.col("committed").isNull()
     if as_of is not None:
@@ -87,8 +103,9 @@ def completions(tables: Tables, as_of: datetime | None) -> DataFrame:
             )
         )
     )
-    finished = with_totals(tables["card_returns"]).join(per_return.where("still_open AND activated > 0"), "return_id")
-    return finished.where("activated = card_count").selectExpr(
+    finished = with_totals(tables["card_returns"]).join(per_return.where("activated > 0"), "return_id")
+    due = "still_open" if as_of is not None else f"(still_open OR status != {Status.ACTIVATED})"
+    return finished.where(f"activated = card_count AND {due}").selectExpr(
         "return_id", "status AS old_status", "activated", "attempts"
     )
 
@@ -108,11 +125,19 @@ def close_returns(store: Store, completed: DataFrame, as_of: datetime) -> DataFr
 
 
 def apply_activation_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the workers' answers into the stored queue. A card's last answer wins, in all its attempts."""
+    """Merge the workers' answers into the stored queue. A card's last answer wins, in all its attempts.
+
+    An answer is applied once, so it never reaches an attempt that is opened later. Returns the whole queue;
+    ``updated`` marks the rows that carry their card's last answer.
+    """
     store = Store(spark, data_dir, output_dir)
-    merged = with_results(store[QUEUE], pin_measured(last_results(store["desk_calls"])))
-    store.commit({QUEUE: Replace(merged)}, marks={RECOUNT_QUEUE: 1})
-    return merged.select("activation_id", "card_id", "return_id", *ANSWER, "updated")
+    arrived = pin_measured(last_results(store["desk_calls"]))
+    newer, record = unapplied_results(store, arrived)
+    shards = Shards.by_id(store, "return_id", store[QUEUE].join(newer, "card_id", "left_semi"))
+    merged = shards.replace(QUEUE, with_results(shards.read(QUEUE), newer))
+    store.commit({QUEUE: merged, LAST_RESULTS: record}, marks={RECOUNT_QUEUE: 1})
+    updated = F.col("answer").eqNullSafe(F.struct(*ANSWER)).alias("updated")
+    return _with_answer(store[QUEUE], arrived).select("activation_id", "card_id", "return_id", *ANSWER, updated)
 
 
 def complete_activations(

@@ -8,26 +8,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin, pin_measured
-from rangeledger.operators.lookups import latest, stack
+from rangeledger.operators.lookups import stack
 from rangeledger.plans.activation_queue import (
+    LAST_RESULTS,
     QUEUE,
     RECOUNT_QUEUE,
     answer_counts,
     close_returns,
     completions,
     last_results,
+    progress_against,
     return_progress,
+    unapplied_results,
     with_results,
 )
-from rangeledger.plans.calls import CALL_ORDER
 from rangeledger.settings import SNAPSHOT_TIME
-from rangeledger.sources.shards import SHARD, Shards
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Store, Write
+from rangeledger.sources.tables import SHARD
 from rangeledger.streaming.runner import drain
 
-LAST_RESULTS = "card_results"
 PROGRESS = "activation_progress"
 MONITOR = "activation_monitor"
+_RETURNS_BY_CARD = "queued_returns_by_card"
 
 
 def _is_in_step(store: Store) -> bool:
@@ -35,34 +38,37 @@ def _is_in_step(store: Store) -> bool:
     return store.mark(RECOUNT_QUEUE) == 0 and store.partition_columns(PROGRESS) == [SHARD]
 
 
-def _queue_writes(store: Store, shards: Shards, queue: DataFrame) -> dict[str, Write]:
+def _queue_writes(shards: Shards, queue: DataFrame, progress: DataFrame) -> dict[str, Write]:
     return {
         QUEUE: shards.replace(QUEUE, queue),
-        PROGRESS: shards.replace(PROGRESS, return_progress(queue, store["card_returns"])),
+        PROGRESS: shards.replace(PROGRESS, progress),
         MONITOR: shards.replace(MONITOR, answer_counts(queue)),
     }
 
 
+def _recount(store: Store) -> dict[str, Write]:
+    """Count the whole queue, and index it by card so that a result finds its shards without a search."""
+    queue = store[QUEUE]
+    counted = [store[name].select("return_id") for name in (QUEUE, PROGRESS) if name in store]
+    everything = Shards.by_id(store, "return_id", stack(*counted))
+    index = Shards.by_id(store, "card_id", queue).replace(_RETURNS_BY_CARD, queue.select("card_id", "return_id"))
+    return {**_queue_writes(everything, queue, return_progress(queue, store["card_returns"])), _RETURNS_BY_CARD: index}
+
+
 def _merge(store: Store, batch: DataFrame) -> dict[str, Write]:
     """Apply the results that are newer than their card's last, and recount the shards that hold those cards."""
-    arrived = pin_measured(last_results(batch))
-    cards = Shards.by_id(store, "card_id", arrived)
-    earlier = cards.read(LAST_RESULTS, like=arrived).join(arrived, "card_id", "left_semi")
-    results = latest(arrived.unionByName(earlier), ["card_id"], CALL_ORDER)
-    newer = results.join(earlier, "call_id", "left_anti")
-    returns = Shards.by_id(store, "return_id", store[QUEUE].join(arrived, "card_id", "left_semi"))
-    return {
-        LAST_RESULTS: cards.upsert(LAST_RESULTS, results, arrived.select("card_id")),
-        **_queue_writes(store, returns, pin(with_results(returns.read(QUEUE), newer))),
-    }
+    newer, record = unapplied_results(store, pin_measured(last_results(batch)))
+    owners = Shards.by_id(store, "card_id", newer).read(_RETURNS_BY_CARD).join(newer, "card_id", "left_semi")
+    shards = Shards.by_id(store, "return_id", owners)
+    queue = pin(with_results(shards.read(QUEUE), newer))
+    sizes = shards.read(PROGRESS).selectExpr("return_id", "total AS card_count")
+    return {LAST_RESULTS: record, **_queue_writes(shards, queue, progress_against(queue, sizes))}
 
 
 def apply_arrived_results(store: Store, files_per_batch: int | None = None) -> None:
     """Merge the result calls that have arrived since the last run into the store's queue."""
     if not _is_in_step(store):
-        counted = [store[name].select("return_id") for name in (QUEUE, PROGRESS) if name in store]
-        everything = Shards.by_id(store, "return_id", stack(*counted))
-        store.commit(_queue_writes(store, everything, store[QUEUE]), marks={RECOUNT_QUEUE: 0})
+        store.commit(_recount(store), marks={RECOUNT_QUEUE: 0})
     results = store.stream("desk_calls", files_per_batch).where("kind = 'result'")
     drain(store, "activation_results", results, partial(_merge, store))
 
@@ -82,4 +88,4 @@ def stream_activation_results(
     store = Store(spark, data_dir, output_dir)
     apply_arrived_results(store, files_per_batch)
     close_returns(store, completions(store, as_of=None), as_of)
-    return store[PROGRESS].drop(SHARD)
+    return store[PROGRESS]

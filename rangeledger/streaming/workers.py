@@ -1,45 +1,76 @@
-"""Serving a fleet of activation workers, poll after poll."""
+"""Answering the polls of the workers that activate cards."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin_measured
-from rangeledger.functions.times import epoch_micros
+from rangeledger.concurrency import side_by_side
+from rangeledger.functions.columns import named
+from rangeledger.functions.times import from_epoch_micros, instant
 from rangeledger.operators.lookups import earliest, lookup
+from rangeledger.operators.ordered import number_rows, running
 from rangeledger.plans.activation_queue import QUEUE, UNANSWERED, close_returns, completions
 from rangeledger.plans.cards import with_pins
-from rangeledger.plans.leases import LEASE, QUEUE_KEY, batch_per_attempt, due_rows, is_leased, leased_queue
-from rangeledger.settings import LEASE_BATCH, SNAPSHOT_TIME
-from rangeledger.sources.store import Append, Store
-from rangeledger.streaming.activation_results import apply_arrived_results
+from rangeledger.plans.leases import LEASE, QUEUE_KEY, due_rows, is_leased, last_selection, lease_writes
+from rangeledger.settings import LEASE_BATCH
+from rangeledger.sources.shards import Shards
+from rangeledger.sources.store import Append, Replace, Store, Write
+from rangeledger.streaming.activation_results import PROGRESS, apply_arrived_results
+from rangeledger.streaming.runner import drain
 
 LEASE_LOG = "worker_leases"
-# The second poll falls within the leases of the first, and the third after they have expired.
-DEFAULT_POLLS = tuple(SNAPSHOT_TIME + timedelta(seconds=seconds) for seconds in (0, 20, 40))
+ANSWERED_POLLS = "answered_polls"
+_CLOCK = "poll_clock"
+_POLL_ORDER = ["poll_ts", "poll_id"]
+_ANSWER = ["poll_id", "worker_id", *LEASE, *QUEUE_KEY, "return_id", "serial", "msisdn", "pin"]
 
 
-def every(seconds: float) -> Iterator[datetime]:
-    """The present time, again and again with pauses between: the ``polls`` of a service that never stops."""
-    while True:
-        yield datetime.now(timezone.utc)
-        time.sleep(seconds)
-
-
-def assign_leases(queue: DataFrame, as_of: datetime, workers: int, batch_size: int) -> DataFrame:
-    """Lease the next batch of each attempt to one ``worker``, such that no card is out twice.
+def due_batches(queue: DataFrame, as_of: datetime, batch_size: int) -> DataFrame:
+    """All due cards, in batches of one attempt each. A batch's ``ticket`` counts from 1, oldest attempt first.
 
     A card can wait in several attempts. It is offered only in the oldest, and not at all while a lease
     on it runs in any.
     """
     held = queue.where(UNANSWERED).where(is_leased(as_of)).select("card_id").distinct()
     free = lookup(due_rows(queue, as_of).where("msisdn IS NOT NULL"), held, "card_id", "left_anti")
-    leases = batch_per_attempt(earliest(free, ["card_id"], ["activation_id"]), queue, as_of, batch_size)
-    return leases.selectExpr("*", f"int(pmod(xxhash64(selection_id), {workers})) + 1 AS worker")
+    offered = earliest(free, ["card_id"], ["activation_id"])
+    placed = number_rows(offered, ["serial", "card_id"], "place", ["activation_id"])
+    marked = placed.selectExpr("*", f"int((place - 1) % {int(batch_size)} = 0) AS ticket")
+    return running(marked, (), ["activation_id", "place"], {"ticket": "sum"})
+
+
+def waiting_line(polls: DataFrame) -> DataFrame:
+    """Give the polls of known workers a ``ticket`` each. Every worker has a turn before any has a second."""
+    repeats = number_rows(polls.where("worker_id IS NOT NULL"), _POLL_ORDER, "repeat", ["worker_id"])
+    return number_rows(repeats, ["repeat", *_POLL_ORDER], "ticket")
+
+
+def _read_clock(clock: DataFrame) -> datetime:
+    return from_epoch_micros(clock.selectExpr("unix_micros(poll_ts)").first()[0] or 0)
+
+
+def _answer(store: Store, batch_size: int, batch: DataFrame) -> dict[str, Write]:
+    """Lease one batch to each new poll, reading only the shards of the queue in which cards are waiting."""
+    days = Shards.by_day(store, "poll_ts", batch)
+    polls = batch.dropDuplicates(["poll_id"]).join(days.read(ANSWERED_POLLS, like=batch), "poll_id", "left_anti")
+    polls = pin_measured(polls)
+    clock = store.extended(_CLOCK, polls.select("poll_ts")).agg(*named(poll_ts="max(poll_ts)"))
+    now = _read_clock(clock)
+
+    queue = Shards.by_id(store, "return_id", store[PROGRESS].where("pending > 0")).read(QUEUE)
+    batches, line = side_by_side(store.spark, lambda: due_batches(queue, now, batch_size), lambda: waiting_line(polls))
+    stamp = named(last_selected=instant(now), selection_id=f"{last_selection(store)} + ticket")
+    leases = pin_measured(batches.join(line, "ticket").select("*", *stamp))
+    return {
+        **lease_writes(store, leases),
+        LEASE_LOG: Append(with_pins(leases, store["cards"]).select(*_ANSWER)),
+        ANSWERED_POLLS: days.append(polls),
+        _CLOCK: Replace(clock),
+    }
 
 
 def serve_activation_workers(
@@ -47,30 +78,23 @@ def serve_activation_workers(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    workers: int = 4,
     batch_size: int = LEASE_BATCH,
-    polls: Iterable[datetime] = DEFAULT_POLLS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """At each poll, take in the answers that have arrived, close finished returns and lease the due cards.
+    """Take in the results that have arrived, answer the new rows of ``worker_polls``, and close finished returns.
 
-    Workers read their cards from ``worker_leases``. A card that gets no answer in 30 seconds is leased
-    again. A lease is committed together with the queue, and polls at or before the last one served are
-    skipped, so a restart never hands a card to two workers. Returns all leases so far, with their PINs.
+    Each waiting poll gets the next batch of due cards, for as long as there are any. Once a poll is in
+    ``answered_polls``, its worker finds the cards, with phone and PIN, in ``worker_leases``. The time is that of
+    the latest poll seen, and a card without a result after 30 seconds is leased again. Leases are committed
+    together with the queue, so neither a restart nor a repeated poll gives a card to two workers. A poll that
+    names no worker gets no cards. Returns all leases so far.
     """
-    if workers < 1:
-        raise ValueError("workers must be at least 1")
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
     store = Store(spark, data_dir, output_dir)
-    for poll in polls:
-        served = store.mark(LEASE_LOG)
-        if served is not None and epoch_micros(poll) <= served:
-            continue
-        apply_arrived_results(store)
-        close_returns(store, completions(store, poll), poll)
-        leases = pin_measured(assign_leases(store[QUEUE], poll, workers, batch_size))
-        store.commit(
-            {QUEUE: leased_queue(store, leases), LEASE_LOG: Append(leases)},
-            marks={LEASE_LOG: epoch_micros(poll)},
-        )
-    return with_pins(store[LEASE_LOG], store["cards"]).select(
-        "worker", *LEASE, *QUEUE_KEY, "return_id", "serial", "msisdn", "pin"
-    )
+    apply_arrived_results(store)
+    drain(store, LEASE_LOG, store.stream("worker_polls", files_per_batch), partial(_answer, store, batch_size))
+    if not store[_CLOCK].where("poll_ts IS NOT NULL").isEmpty():
+        now = _read_clock(store[_CLOCK])
+        close_returns(store, completions(store, now), now)
+    return store[LEASE_LOG]
