@@ -9,7 +9,7 @@ The long chains of dependence are settled within a pass: a return's backlog by a
 competing create calls by admission in turn. A further pass is needed only for each link of a chain in
 which one return's fate changes another's, so two to four are usual.
 
-``creations`` and ``moves`` prepare and decide the calls that change returns, ``timelines`` derives
-states from a guess, and ``outcome`` repeats the two. ``effects`` turns the outcome into verdicts and
-tables, which ``call_log`` commits.
+``creations`` and ``moves`` prepare and decide the calls that change returns, and ``births`` lets calls name
+returns that do not exist yet. ``timelines`` and ``queue_rows`` derive states from a guess, and ``outcome``
+repeats the two. ``effects`` turns the outcome into verdicts and tables, which ``call_log`` commits.
 """

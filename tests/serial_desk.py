@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from copy import deepcopy
 from datetime import timedelta
+from operator import itemgetter
 
 from rangeledger.settings import SCRAP_CUTOFF, SNAPSHOT_TIME
+from tests.dirty_desk import OPEN
 
 ROLES = {"SALES", "SECURITY", "FINANCE", "IT", "RESTRICTED_MODE"}
 KEEP = {"bank": (-1,), "bank_account": ("?",), "person_account": ("?",), "payment_type": (-1, 0), "status": (-1, 0)}
+FAILURE_EVENTS = {30051: ("write_off", 1451), 30052: ("restore", 1551), 81002: ("stage", 2001), 81003: ("stage", 2001)}
 
 
 def trim(text):
@@ -45,6 +48,10 @@ def first_failure(*rules):
     return next((code for code, fails in rules if fails), 0)
 
 
+def in_order(calls):
+    return sorted({call["call_id"]: call for call in calls}.values(), key=itemgetter("call_ts", "call_id"))
+
+
 class SerialDesk:
     def __init__(self, tables):
         def cleaned(row):
@@ -67,20 +74,24 @@ class SerialDesk:
         self.last_attempt = max((row["activation_id"] for row in self.queue), default=0)
         self.logons, self.staged, self.carts = defaultdict(list), defaultdict(list), defaultdict(set)
         self.ledger, self.history, self.verdicts, self.new_visitors = {}, [], {}, 0
+        self.created, self.events = {}, Counter()
 
     def replay(self, new_return_ids):
         """Apply all calls. ``new_return_ids`` gives the id, by call id, that a recorded return gets."""
-        calls = sorted(
-            {call["call_id"]: call for call in self.tables["desk_calls"]}.values(),
-            key=lambda c: (c["call_ts"], c["call_id"]),
-        )
+        self.take_calls(new_return_ids)
+        self.close_finished()
+
+    def take_calls(self, new_return_ids, kinds=None):
+        calls = in_order(call for call in self.tables["desk_calls"] if kinds is None or call["kind"] in kinds)
         for call in calls:
             call.update(session_id=trim(call["session_id"]), new_return_id=new_return_ids.get(call["call_id"]))
             if call["kind"] == "logon" and call["session_id"]:
                 self.logons[call["session_id"]].append(call["call_ts"])
         for call in calls:
-            self.verdicts[call["call_id"]] = getattr(self, f"on_{call['kind']}", lambda _: -1)(call)
-        self.close_finished()
+            call["return_id"] = self.created.get(call["create_call_id"], call["return_id"])
+            code = self.verdicts[call["call_id"]] = getattr(self, f"on_{call['kind']}", lambda _: -1)(call)
+            if code in FAILURE_EVENTS:
+                self.events[(call["call_id"], *FAILURE_EVENTS[code])] += 1
 
     def roles(self, call):
         users = [
@@ -251,6 +262,7 @@ class SerialDesk:
                 "person_account": trim(call["person_account"]),
             }
             self.record(owner, status=100, bank=call["bank"], payment_type=call["payment_type"], **accounts)
+            self.created[call["call_id"]] = owner["return_id"]
             self.new_visitors += call["visitor_id"] not in self.visitors
             staged.clear()
             self.carts[call["session_id"]].clear()
@@ -311,16 +323,26 @@ class SerialDesk:
 
     def carry_out(self, plan, call):
         restoring = call["status"] != 300
+        offered = set()
         for cards in plan:
-            if any((card["status"] == 10) == restoring for card, _ in cards):
-                for card, _ in cards:
-                    self.ledger.setdefault(card["card_id"], call["return_id"])
+            self.events[call["call_id"], "settlement", 1500 if restoring else 1400] += 1
+            if call["status"] != 400 and any((card["status"] == 10) == restoring for card, _ in cards):
+                offered |= {card["card_id"] for card, _ in cards}
+        for card_id in offered:
+            if self.ledger.setdefault(card_id, call["return_id"]) != call["return_id"]:
+                self.events[call["call_id"], "ledger", 2001] += 1
         for card, status in (pair for cards in plan for pair in cards):
             if card["status"] != status:
-                versions = self.versions[card["card_id"]]
-                version = max({card["version"], *versions} - {None}, default=0) + 1
-                card.update(status=status, version=version, user_id=self.user_id(call["login"]))
-                versions[version] = {"status": status, "start_date": call["call_ts"]}
+                self.add_version(card, status, call)
+
+    def add_version(self, card, status, call):
+        versions, now = self.versions[card["card_id"]], call["call_ts"]
+        if versions:
+            versions[max(versions)]["end_date"] = min(versions[max(versions)]["end_date"] or now, now)
+        version = max({card["version"], *versions} - {None}, default=0) + 1
+        card.update(status=status, version=version, user_id=self.user_id(call["login"]))
+        versions[version] = {**card, "start_date": now, "end_date": OPEN, "archived_icc": None}
+        self.tables["card_history"].append(versions[version])
 
     def on_activate(self, call):
         owner = self.returns.get(call["return_id"], {"return_id": None, "status": None, "ranges": None})

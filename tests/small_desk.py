@@ -22,6 +22,10 @@ def a_return(return_id: int, status: int, *ranges: tuple[int, int], **others) ->
     return {"return_id": return_id, "visitor_id": 1, "status": status, "ranges": listed, **payment, **others}
 
 
+def a_step(history_id: int, return_id: int, status: int) -> dict:
+    return {**a_return(return_id, status), "history_id": history_id, "history_date": ago(days=1), "user_id": 1}
+
+
 def queued(activation_id: int, return_id: int, serial: int, **others) -> dict:
     attempt = {"activation_id": activation_id, "return_id": return_id, "user_id": 1, "start_date": ago(days=1)}
     return {**attempt, "card_id": serial, "serial": serial, "msisdn": PHONE, **others}
