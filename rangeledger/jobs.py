@@ -8,12 +8,14 @@ from rangeledger.plans import (
     cards,
     conflicts,
     creation,
+    credits,
     dimensions,
     eligibility,
     history,
     leases,
     ledger,
     people,
+    refund_eligibility,
     refunds,
     reports,
     return_ranges,
@@ -22,6 +24,7 @@ from rangeledger.plans import (
     summaries,
     warehouse,
     workflow,
+    workflow_events,
     write_offs,
 )
 from rangeledger.plans.replay import call_log
@@ -128,6 +131,10 @@ _ALL = (
     risk.fraud_card_score,
     workers.serve_activation_workers,
     call_log.replay_desk_calls,
+    call_log.replay_with_followups,
+    workflow_events.append_workflow_events,
+    credits.activation_credits,
+    refund_eligibility.refund_eligibility_audit,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

@@ -9,6 +9,7 @@ from rangeledger.plans.card_versions import approx_cards_handled
 from rangeledger.plans.refunds import approx_refund_quantiles
 from rangeledger.plans.risk import cancellation_risk, fraud_card_score
 from rangeledger.sources.tables import Tables
+from tests.serial_desk import number
 from tests.support import assert_same_rows, bag, read_tables, rows_of, run_sql, write_tables
 
 pytestmark = pytest.mark.concurrent
@@ -63,6 +64,14 @@ def test_fraud_scores_rank_held_out_cards(spark, sample_dir, output_dir):
     assert Tables(spark, output_dir)["fraud_card_score_quality"].first().area_under_roc == pytest.approx(area)
 
 
+def test_fraud_scores_repeat_and_owe_nothing_to_held_out_labels(spark, sample_dir, tmp_path):
+    tables = read_tables(sample_dir, "cards", "card_history", "fraud_cards", "code_lists")
+    tables["fraud_cards"] = [row for row in tables["fraud_cards"] if (number(row["icc"]) or 0) // 100 % 5]
+    blind, scores = (fraud_card_score(spark, folder) for folder in (write_tables(tmp_path, **tables), sample_dir))
+    assert blind.where("label = 1").isEmpty()
+    assert_same_rows(blind.drop("label"), scores.drop("label"))
+
+
 def test_cancellation_risks_rank_new_returns_without_seeing_their_statuses(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     risks = cancellation_risk(spark, folder)
