@@ -59,7 +59,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     sketched = docs.select("doc_id", text_digest().alias("digest"), _sketch(_words(), method).alias("sketch"))
     rows = staged(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("node")))
     # Exact copies enter the search as one node.
-    originals = rows.groupBy("digest").agg(F.min("node").alias("original"))
+    originals = staged(rows.groupBy("digest").agg(F.min("node").alias("original")))
     texts = rows.join(originals.selectExpr("original AS node"), "node", "left_semi")
     members = texts.select("node", "length", F.explode("buckets").alias("bucket"))
     members = staged(_with_pivot(members, "length"))
@@ -70,7 +70,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
     classed = lookup(rows.select("doc_id", "digest", "node"), originals, "digest", "inner")
     classed = lookup(classed, components.toDF("original", "component"), "original")
-    classed = classed.select("doc_id", "digest", "node", F.coalesce("component", "original").alias("component"))
+    classed = staged(classed.select("doc_id", "digest", "node", F.coalesce("component", "original").alias("component")))
     order = F.struct(F.isnull("doc_id"), "doc_id", "digest", "node")
     classes = classed.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
     return lookup(classed, classes, "component", "inner")
@@ -79,7 +79,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``component`` of every ``node`` that is similar to another."""
     links = _verified(_pivot_pairs(members.withColumn("shared", F.col("length")), method), words, method)
-    components = staged(connected_components(links))
+    components = connected_components(links)
 
     unsettled = _mixed(_classed(members.where("node != pivot.node"), components))
     unsettled = unsettled.select("node", "length", "component").distinct()
@@ -88,7 +88,7 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
         return components
     members = staged(_with_pivot(members, "own", "component"))
     links = links.union(_verified(_pivot_pairs(members.where("component != pivot.component"), method), words, method))
-    components = staged(connected_components(links))
+    components = connected_components(links)
 
     members = staged(_mixed(_classed(members.where("node != pivot.node").drop("component", "pivot"), components)))
     if members.isEmpty():
@@ -96,10 +96,12 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
     return connected_components(components.union(_verified(_outsider_pairs(members, method), words, method)))
 
 
-def _with_pivot(members: DataFrame, *order: str) -> DataFrame:
-    """The members of buckets that have several, with the first one in ``order`` as their ``pivot``."""
-    pivot = F.min(F.struct(*dict.fromkeys([*order, "length", "node"]))).alias("pivot")
-    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
+def _with_pivot(members: DataFrame, measure: str, *details: str) -> DataFrame:
+    """The members of buckets that have several, with the one of least ``measure`` as their ``pivot``."""
+    # One number ranks the nodes alike in all buckets. Unlike a struct, it lets Spark aggregate without sorting.
+    rank = F.shiftleft(F.col(measure).cast("long"), 32) + F.hash("node")
+    pivot = F.struct(*(F.min_by(name, rank).alias(name) for name in ("node", "length", *details)))
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size")).where("size > 1")
     return lookup(members, pivots.drop("size"), "bucket", "inner")
 
 

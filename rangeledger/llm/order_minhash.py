@@ -8,7 +8,7 @@ It equals the Jaccard similarity when edits keep the order, and falls below it w
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -24,10 +24,9 @@ _FIRST_BAND = 64
 
 def occurrence_labelled(kmers: np.ndarray) -> np.ndarray:
     """Make repeats distinct: hash each k-mer together with the number of times that it came before."""
-    order = np.argsort(kmers, kind="stable")
-    ordered = kmers[order]
-    earlier = np.empty(len(kmers), np.uint64)
-    earlier[order] = np.arange(len(kmers)) - np.searchsorted(ordered, ordered)
+    earlier, ordered = np.zeros(len(kmers), np.uint64), np.sort(kmers)
+    if (ordered[1:] == ordered[:-1]).any():
+        earlier[np.argsort(kmers, kind="stable")] = np.arange(len(kmers)) - np.searchsorted(ordered, ordered)
     return scramble(kmers + earlier)
 
 
@@ -68,10 +67,14 @@ class OrderMinHash:
     sample: int = 6
     tables: int = 24
     seed: int = 0
+    _factors: np.ndarray = field(init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.sample, self.tables) < 1:
             raise ValueError(f"The threshold must lie in (0, 1] and all counts must be positive: {self}")
+        # For each table, an odd factor that ranks the k-mers and one for each place in the sample.
+        factors = np.random.default_rng(self.seed).integers(0, 2**64, (self.tables, self.sample + 1), np.uint64)
+        object.__setattr__(self, "_factors", factors | np.uint64(1))
 
     def kmers(self, words: np.ndarray) -> np.ndarray:
         """The hashed k-mers of a text. Fewer words than a shingle make one k-mer, and no words none."""
@@ -85,15 +88,14 @@ class OrderMinHash:
         if not len(kmers):
             return np.empty(0, np.int64)
         labelled = occurrence_labelled(kmers)
-        rankings = scramble(np.arange(self.tables) + 1 + self.seed * self.tables) | np.uint64(1)
         shortest_partner = max(math.ceil(self.threshold * len(kmers) - TOLERANCE), 1)
         step = max(_HASHES_AT_ONCE // len(kmers), 1)
         keys = []
         for size in range(self._sample_size(shortest_partner), self._sample_size(len(kmers)) + 1):
             for first in range(0, self.tables, step):
-                ranking = rankings[first : first + step, None]
-                in_text_order = np.sort(np.argpartition(ranking * labelled, size - 1)[:, :size])
-                keys.append((labelled[in_text_order] * ranking ** np.arange(2, size + 2, dtype=np.uint64)).sum(axis=1))
+                factors = self._factors[first : first + step]
+                in_text_order = np.sort(np.argpartition(factors[:, :1] * labelled, size - 1)[:, :size])
+                keys.append((labelled[in_text_order] * factors[:, 1 : size + 1]).sum(axis=1))
         return np.concatenate(keys).view(np.int64)
 
     def _sample_size(self, length: int) -> int:
