@@ -21,7 +21,7 @@ from rangeledger.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 GRAM_WORDS = 3
 MIN_COVERAGE = 0.75
 MAX_TEMPLATE_CHARACTERS = 10_000_000
-"""Bounds the broadcast k-grams. All license texts of the SPDX list together are about half as long."""
+"""Bounds the k-grams that are broadcast."""
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 

@@ -6,10 +6,9 @@ into a transducer, and tasks look words up there. Only the words that it lacks a
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -86,15 +85,26 @@ class Encoder:
         Null and empty texts give no ids, and a special token that a text spells out gets its own id. Each row
         is encoded alone, whatever its id and however often it repeats. No rows give no rows.
         """
+        return self._encoded(docs, "doc_id long, ids array<int>", lambda ids: {})
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`encode`, with the ids ``packed`` as little-endian 32-bit integers and ``decoded`` to text."""
+
+        def pack_and_decode(ids: pa.ListArray) -> dict[str, pa.Array]:
+            packed = binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+            return {"packed": packed, "decoded": self.vocabulary.bpe.decode(ids)}
+
+        return self._encoded(docs, "doc_id long, ids array<int>, packed binary, decoded string", pack_and_decode)
+
+    def _encoded(self, docs: DataFrame, columns: str, derive: Callable[[pa.ListArray], dict]) -> DataFrame:
         def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon = Lexicon(SparkFiles.get(self.lexicon_file))
             for rows in row_slabs(batches, "text", _SLAB_BYTES):
                 ids = encode_texts(rows["text"], self.vocabulary.bpe, lexicon)
-                yield pa.record_batch([rows["doc_id"], ids], ["doc_id", "ids"])
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **derive(ids)})
 
         texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-        return texts.mapInArrow(encode_rows, "doc_id long, ids array<int>")
+        return texts.mapInArrow(encode_rows, columns)
 
 
 def encode_texts(texts: pa.Array, bpe: ByteBpe, lexicon: Lexicon) -> pa.ListArray:
@@ -117,27 +127,12 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode_ids(ids)
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256, in hexadecimal, of an array of ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest_ids(sequences: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in sequences])
-
-    return digest_ids(ids)
-
-
 def tokenize(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, with digests of the ids and of the text that they decode to."""
     vocabulary = Vocabulary(docs.sparkSession, vocabulary_path)
-    encoded = Encoder.for_corpus(docs, vocabulary).encode(docs)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decoded("ids", vocabulary), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    encoded = Encoder.for_corpus(docs, vocabulary).round_trip(docs)
+    digests = ["sha2(packed, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"]
+    return encoded.selectExpr("doc_id", "CAST(size(ids) AS long) AS n_tokens", *digests, "ids")
 
 
 def token_report(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
