@@ -54,9 +54,8 @@ def read_tables(data_dir: str, *names: str) -> dict[str, list[dict]]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
