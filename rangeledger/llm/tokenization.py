@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import fresh_folder
-from rangeledger.llm.arrays import interleaved, joined_lists, row_slabs, slabs
+from rangeledger.llm.arrays import binary_array, interleaved, joined_lists, row_slabs, slabs
 from rangeledger.llm.byte_bpe import ByteBpe
 from rangeledger.llm.corpus import read_table, readable_text
 from rangeledger.llm.lexicon import Lexicon, compile_lexicon
