@@ -56,8 +56,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_pieces: in
     first_gram, *further_grams = sorted({max(window // 3, 1), max(window * 5 // 6, 1), window})
 
     shared = _shared_runs(texts, window, first_gram)
-    pieces = _earliest(texts.join(shared, "key").mapInArrow(partial(_cut_pieces, window=window), _PIECE))
-    groups = _split_crowded(pieces, window, further_grams, group_pieces)
+    pieces = texts.join(shared, "key").mapInArrow(partial(_cut_pieces, window=window, gram=first_gram), _PIECE)
+    groups = _split_crowded(_earliest(pieces), window, further_grams, group_pieces)
     ordered = groups.repartition("digit").sortWithinPartitions("digit", "key", "start")
     firsts = ordered.mapInArrow(partial(_first_windows, window=window), _RUN)
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("firsts"))
@@ -95,20 +95,29 @@ def _shared_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
     # Salts depend on the order of the rows, so they are stored before a shuffle relies on them.
     with pin_briefly(texts.mapInArrow(list_runs, f"{_RUN}, digit long, salt int, met boolean")) as runs:
         counted = runs.withColumn("company", F.count("*").over(Window.partitionBy("digit", "salt")))
-        in_order = F.sort_array(F.collect_set(F.struct("start", "count", "digit")))
-        return staged(counted.where("met OR company > 1").groupBy("key").agg(in_order.alias("runs")))
+        listed = F.collect_set(F.struct("start", "count"))
+        return staged(counted.where("met OR company > 1").groupBy("key").agg(listed.alias("runs")))
 
 
-def _cut_pieces(batches: Batches, window: int) -> Batches:
+def _edges(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the listed runs start and end. The row's number is in the high bits, so that documents lie far apart."""
+    starts = runs.flatten().field("start").to_numpy() + (runs.value_parent_indices().to_numpy() << 32)
+    return starts, starts + runs.flatten().field("count").to_numpy()
+
+
+def _cut_pieces(batches: Batches, window: int, gram: int) -> Batches:
     """The bytes of each document's ``runs``. Of equal pieces in one document, the first is enough."""
 
     def pieces_of(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
-        for row, (data, runs) in enumerate(zip(rows["data"].to_pylist(), rows["runs"])):
-            seen = set()
-            for start, count, digit in zip(*(field.to_numpy().tolist() for field in runs.values.flatten())):
-                if (piece := data[start : start + count + window - 1]) not in seen:
-                    seen.add(piece)
-                    yield row, start, digit, piece
+        # Digits do not compress, so finding them again is cheaper than carrying them here.
+        runs = leading_digits(*flat_bytes(rows["data"]), window, gram)
+        shared = np.isin(runs.start + (runs.text << 32), _edges(rows["runs"])[0])
+        texts, seen = rows["data"].to_pylist(), set()
+        for row, start, count, digit in zip(*(column[shared].tolist() for column in runs)):
+            piece = texts[row][start : start + count + window - 1]
+            if (row, piece) not in seen:
+                seen.add((row, piece))
+                yield row, start, digit, piece
 
     for rows in row_slabs(batches, "data"):
         pieces = pieces_of(rows)
@@ -171,14 +180,8 @@ def _first_windows(batches: Batches, window: int) -> Batches:
 
 def _repeated_spans(batches: Batches, window: int) -> Batches:
     """The bytes covered by the windows that lie in a document's shared ``runs`` but not in its ``firsts``."""
-
-    def edges(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        # With the row's number in the high bits, the documents of a batch lie far apart on one line.
-        starts = runs.flatten().field("start").to_numpy() + (runs.value_parent_indices().to_numpy() << 32)
-        return starts, starts + runs.flatten().field("count").to_numpy()
-
     for rows in batches:
-        (run_starts, run_ends), (first_starts, first_ends) = edges(rows["runs"]), edges(rows["firsts"])
+        (run_starts, run_ends), (first_starts, first_ends) = _edges(rows["runs"]), _edges(rows["firsts"])
         starts = np.sort(np.concatenate([run_starts, first_ends]))
         ends = np.sort(np.concatenate([run_ends, first_starts]))
         starts, ends = starts[starts < ends], ends[starts < ends] + window - 1
