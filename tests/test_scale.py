@@ -19,7 +19,7 @@ def test_the_history_is_read_once_and_the_master_twice(spark, tmp_path, monkeypa
     calls = CallLog()
     calls.about_range("check", 1, 3)
     calls.add("change", return_id=1, status=300)
-    scrap_desk = next(user["user_id"] for user in staff() if user["login"] == SCRAP_LOGIN)
+    scrap_desk = next(user["user_id"] for user in staff() if (user["login"] or "").lower() == SCRAP_LOGIN)
     cards = [card(1), card(2, status=10, user_id=scrap_desk), card(3), card(3, card_id=4)]
     desk = write_desk(tmp_path, cards, desk_calls=calls, card_returns=[a_return(1, 200, (1, 1))])
     rows_read = {name: spark.sparkContext.accumulator(0) for name in ("cards", "card_history")}
