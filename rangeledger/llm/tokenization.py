@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rangeledger.checkpoints import fresh_folder
 from rangeledger.llm.arrays import binary_array, interleaved, joined_lists, row_slabs, slabs
 from rangeledger.llm.byte_bpe import ByteBpe
-from rangeledger.llm.corpus import read_table, readable_text
+from rangeledger.llm.corpus import read_table, readable_text, staged
 from rangeledger.llm.lexicon import Lexicon, compile_lexicon
 from rangeledger.sources.files import Folder
 
@@ -59,6 +59,20 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("frequency").alias("frequency"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> list[bytes]:
+    """The words above the lowest frequency that lets no more than ``limit`` of them through.
+
+    A plain top-k would send ``limit`` words of every partition to one task. Distinct frequencies are few.
+    """
+    cutoff, room = 0, limit
+    for frequency, words in counts.groupBy("frequency").count().orderBy(F.desc("frequency")).take(limit + 1):
+        room -= words
+        if room < 0:
+            cutoff = frequency
+            break
+    return counts.where(F.col("frequency") > cutoff).select("word").toArrow()["word"].to_pylist()
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A vocabulary, and the name under which every executor holds a copy of its lexicon."""
@@ -70,7 +84,7 @@ class Encoder:
     def for_corpus(cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> Encoder:
         """Compile the most frequent words of ``docs``. Their number affects speed and memory, never the ids."""
         counts = word_counts(docs, vocabulary).where(F.length("word") <= _LONGEST_LEXICON_WORD)
-        frequent = counts.orderBy(F.desc("frequency"), "word").limit(lexicon_words).toArrow()["word"].to_pylist()
+        frequent = most_frequent(staged(counts), lexicon_words)
         ids = vocabulary.bpe.merge(pa.array(frequent, pa.binary())).to_pylist()
         spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.arrow"
         folder = Folder(spark, fresh_folder(spark))
