@@ -6,7 +6,9 @@ Comparing all members of a bucket would cost the square of its size, so classes
 2. Where a bucket still holds several classes, its members are regrouped by their rarest shared k-mers. This
    prefix filter (Xiao et al. 2008) loses no similar pair, but parts texts that only share boilerplate. Every
    member is then aligned with the most typical text of its new bucket.
-3. The members that remain outside their bucket's largest class are aligned with the other classes there.
+3. Members that could not match even the shortest text left in their bucket are set aside, as most texts made
+   from one template are. Of the rest, those outside the largest class are aligned with the other classes there,
+   and a crowded bucket is shared among tasks.
 
 A row of *members* places a ``node``, which is one distinct text of ``length`` k-mers, in a ``bucket``.
 """
@@ -25,6 +27,7 @@ from rangeledger.llm.corpus import read_table, readable_text, staged, text_diges
 from rangeledger.llm.order_minhash import TOLERANCE, OrderMinHash, occurrence_labelled
 from rangeledger.operators.components import connected_components
 from rangeledger.operators.lookups import lookup
+from rangeledger.operators.salting import product_join
 
 
 def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -83,7 +86,7 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
 
     unsettled = _mixed(_classed(members.where("node != pivot.node"), components))
     unsettled = unsettled.select("node", "length", "component").distinct()
-    members = staged(_mixed(_rare_kmer_buckets(unsettled, words, method)).drop("largest"))
+    members = staged(_mixed(_rare_kmer_buckets(unsettled, words, method)).drop("largest", "shortest"))
     if members.isEmpty():
         return components
     members = staged(_with_pivot(members, "own", "component"))
@@ -93,7 +96,7 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
     members = staged(_mixed(_classed(members.where("node != pivot.node").drop("component", "pivot"), components)))
     if members.isEmpty():
         return components
-    return connected_components(components.union(_verified(_outsider_pairs(members, method), words, method)))
+    return connected_components(components.union(_verified(outsider_pairs(members, method), words, method)))
 
 
 def _with_pivot(members: DataFrame, measure: str, *details: str) -> DataFrame:
@@ -110,10 +113,11 @@ def _classed(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mixed(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the ``largest`` of these."""
-    sizes = members.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("classes")).where("classes > 1")
+    """The members of buckets that hold several classes, with the ``largest`` class and the ``shortest`` length."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("length").alias("length"))
+    largest = F.max(F.struct("size", "component"))["component"].alias("largest")
+    shortest = F.min("length").alias("shortest")
+    buckets = sizes.groupBy("bucket").agg(largest, shortest, F.count("*").alias("classes")).where("classes > 1")
     return lookup(members, buckets.drop("classes"), "bucket", "inner")
 
 
@@ -151,9 +155,15 @@ def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
     return members.where("node != pivot.node").where(possible).selectExpr("node", "pivot.node AS hub")
 
 
-def _outsider_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    outsiders = members.where("component != largest").select("bucket", F.struct("*").alias("outsider"))
-    pairs = members.join(outsiders, "bucket").where("component = largest OR component < outsider.component")
+def outsider_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each ``node`` and ``hub`` of one bucket and different classes that have enough ``shared`` k-mers to align.
+
+    Members also need their ``component``, and their bucket's ``largest`` class and ``shortest`` length.
+    """
+    hopeful = members.where(_within_reach(F.col("shared"), "shortest", method))
+    outsider = F.struct("node", "component", "length", "shared").alias("outsider")
+    outsiders = hopeful.where("component != largest").select("bucket", outsider)
+    pairs = product_join(hopeful, outsiders, "bucket").where("component = largest OR component < outsider.component")
     possible = _within_reach(F.least("shared", "outsider.shared"), "outsider.length", method)
     return pairs.where(possible).selectExpr("node", "outsider.node AS hub")
 

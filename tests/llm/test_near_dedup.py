@@ -5,9 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rangeledger.llm import order_minhash
-from rangeledger.llm.near_dedup import drop_near_duplicates, near_duplicate_report, near_duplicates
+from rangeledger.llm.near_dedup import drop_near_duplicates, near_duplicate_report, near_duplicates, outsider_pairs
 from rangeledger.llm.order_minhash import OrderMinHash, banded_matches
 from tests.llm.support import assert_columns_survive, corpus, invented_words
 from tests.support import rows_of
@@ -94,6 +95,26 @@ def test_groups_chains_and_boilerplate_equal_brute_force(session, method):
     assert dict(found) == brute_force_classes(texts)
 
 
+def one_bucket(spark, size, length):
+    """Texts of a class each that share a template of 96 k-mers. ``length`` is an SQL expression of their ``id``."""
+    bucket = ["7L AS bucket", "0L AS largest", "100 AS shortest"]
+    return spark.range(size).selectExpr(*bucket, "id AS node", "id AS component", f"{length} AS length", "96 AS shared")
+
+
+@pytest.mark.concurrent
+def test_a_million_texts_of_one_template_are_not_paired(spark):
+    members = one_bucket(spark, 1_000_000, "CASE id WHEN 0 THEN 100 WHEN 1 THEN 116 ELSE 117 END")
+    assert rows_of(outsider_pairs(members, OrderMinHash())) == [(0, 1)]
+
+
+@pytest.mark.concurrent
+def test_a_crowded_bucket_is_shared_among_tasks(spark):
+    pairs = outsider_pairs(one_bucket(spark, 1200, "100"), OrderMinHash())
+    shares = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == pairs.distinct().count() == 1200 * 1199 // 2
+    assert max(shares) < 0.4 * sum(shares)
+
+
 @pytest.mark.concurrent
 def test_odd_rows(session):
     long = " ".join(invented_words(random.Random(0), 200_000))
