@@ -10,7 +10,7 @@ from rangeledger.settings import SCRAP_LOGIN
 from rangeledger.sources.tables import Tables
 from tests.dirty_desk import staff
 from tests.small_desk import CallLog, a_return, a_step, card, queued, write_desk
-from tests.support import add_file, ago
+from tests.support import add_file, ago, assert_matches_definition, rows_of
 
 
 @pytest.mark.parametrize("job", ["check_ranges", "write_off_cards"])
@@ -57,6 +57,41 @@ def test_a_large_product_is_shared_among_tasks(spark):
     assert_shared_out(pairs, 1000**2 + 2000)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job", ["cards_in_ranges", "range_cards"])
+def test_a_third_of_all_ranges_on_the_same_cards(spark, tmp_path, job):
+    ranges = {number: (30, 40) if number % 3 == 0 else (number, number + 1) for number in range(1, 9001)}
+    calls = CallLog()
+    for bounds in ranges.values():
+        calls.about_range("check", *bounds, call_ts=ago(hours=1))
+    returns = [a_return(number, 100, bounds) for number, bounds in ranges.items()]
+    desk = write_desk(tmp_path, [card(serial) for serial in range(1, 3000)], desk_calls=calls, card_returns=returns)
+    assert_matches_definition(JOBS[job](spark, desk), job, desk)
+
+
+@pytest.mark.concurrent
+def test_a_third_of_all_commits_on_one_contested_return(spark, tmp_path):
+    ranges = {1: (1, 400), **{owner: (3 * owner - 5, 3 * owner) for owner in range(2, 200)}}
+    steps = [(turn, 1 if turn % 3 == 0 else 2 + turn % 197, 400 if turn % 50 == 0 else 300) for turn in range(1, 900)]
+    ledger = {}
+    for turn, owner, status in steps:
+        if status == 400:
+            ledger = {serial: entry for serial, entry in ledger.items() if entry[0] != owner}
+            continue
+        for serial in range(ranges[owner][0], ranges[owner][1] + 1):
+            holder, inserted_by, _ = ledger.get(serial, (owner, turn, turn))
+            if holder == owner:
+                ledger[serial] = (owner, inserted_by, turn)
+    desk = write_desk(
+        tmp_path,
+        [card(serial) for serial in range(1, 600)],
+        card_returns=[a_return(owner, 300, bounds) for owner, bounds in ranges.items()],
+        return_history=[a_step(*step) for step in steps],
+    )
+    found = rows_of(JOBS["upsert_card_ledger"](spark, desk), "serial", "return_id", "inserted_by", "updated_by")
+    assert found == sorted((serial, *entry) for serial, entry in ledger.items())
+
+
 def dense_desk(folder):
     """Consecutive ids, with a session, a check, a committed return and a queued card for every 64th."""
     calls, owners = CallLog(), range(1, 600)
