@@ -3,7 +3,8 @@
 A word scores the probability that a word in its surroundings is content, so it is positive. A tag scores the
 logarithm of the probability that such a tag lies inside the content, so it is negative. One scan finds the
 stretch of the page with the highest sum. The probabilities are learnt from labelled pages: those whose author
-or an annotator marked the content with ``<article>`` or ``itemprop="articleBody"``. Extraction needs no mark.
+or an annotator marked the content with ``<article>`` or ``itemprop="articleBody"``. Extraction needs no mark,
+but where one encloses the headline, the scores that speak against it count for less.
 """
 
 from __future__ import annotations
@@ -18,17 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeledger.llm.corpus import read_table, readable_text
-from rangeledger.llm.html_tokens import FURNITURE, LAYOUT_BLOCKS, LINK, PAGE_BLOCKS, TEXT_BLOCKS, Token, page_tokens
+from rangeledger.llm.html_tokens import (
+    CELL,
+    FURNITURE,
+    LAYOUT_BLOCKS,
+    LINK,
+    PAGE_BLOCKS,
+    TEXT_BLOCKS,
+    Token,
+    page_tokens,
+)
 
 TRAINING_PAGES = 5000
 
 # Every feature, with its probability of being content before any page is seen.
 PRIORS = {
-    **dict.fromkeys(TEXT_BLOCKS, 0.9),
+    **dict.fromkeys((*TEXT_BLOCKS, CELL), 0.9),
     **dict.fromkeys(LAYOUT_BLOCKS | PAGE_BLOCKS, 0.3),
     LINK: 0.05,
     FURNITURE: 0.001,
-    **{f"<{name}>": 0.8 for name in (*TEXT_BLOCKS, "inline")},
+    **{f"<{name}>": 0.8 for name in (*TEXT_BLOCKS, CELL, "inline")},
     **{f"<{name}>": 0.3 for name in (*LAYOUT_BLOCKS, "header", FURNITURE)},
     **{f"<{name}>": 0.001 for name in PAGE_BLOCKS - {"header"}},
 }
@@ -36,6 +46,9 @@ PRIORS = {
 _PRIOR_TOKENS = 20
 # However uniform the labelled pages are, the priors keep this share, for the sites that look different.
 _PRIOR_SHARE = 0.2
+# A marked article with a smaller share of the page's words is taken for a teaser.
+_LEAST_ARTICLE_SHARE = 0.2
+_AGAINST_THE_MARK = 0.02
 
 Weights = Mapping[str, float]
 
@@ -57,10 +70,10 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     inside: Counter[str] = Counter()
     seen: Counter[str] = Counter()
     for tokens in (page_tokens(html.as_py()) for rows in batches for html in rows["html"]):
-        if any(token.marked and token.words for token in tokens):
+        if any(token.article and token.words for token in tokens):
             for token in tokens:
                 seen[token.feature] += _multiplicity(token)
-                inside[token.feature] += _multiplicity(token) * token.marked
+                inside[token.feature] += _multiplicity(token) * bool(token.article)
     features = list(PRIORS)
     yield pa.record_batch(
         {"feature": features, "inside": [inside[name] for name in features], "seen": [seen[name] for name in features]}
@@ -96,7 +109,7 @@ def best_stretch(scores: Iterable[float]) -> slice:
 def main_text(html: str, weights: Weights) -> str:
     """The blocks that the best stretch of a page touches, one to a line, without the furniture between them."""
     tokens = page_tokens(html)
-    best = best_stretch(weights[token.feature] * _multiplicity(token) for token in tokens)
+    best = best_stretch(_scores(tokens, weights))
     if not best.stop:
         return ""
     blocks = groupby(_whole_blocks(tokens, best), lambda token: token.ends_block)
@@ -104,6 +117,25 @@ def main_text(html: str, weights: Weights) -> str:
     return "\n".join(filter(None, lines))
 
 
+def _scores(tokens: Sequence[Token], weights: Weights) -> Iterator[float]:
+    """Each token's score. Tags inside the page's own article cost less, and words outside it gain less."""
+    own = _own_article(tokens)
+    for token in tokens:
+        score = weights[token.feature] * _multiplicity(token)
+        yield score * _AGAINST_THE_MARK if own and (score < 0) == (token.article == own) else score
+
+
+def _own_article(tokens: Sequence[Token]) -> int:
+    """The number of the longest marked article that has a headline, or 0 if the page is about none of them."""
+    words: Counter[int] = Counter()
+    for token in tokens:
+        if token.text:
+            words[token.article] += token.words
+    headlined = (token.article for token in tokens if token.article and token.feature == "<h1>")
+    longest = max(headlined, key=words.__getitem__, default=0)
+    return longest if words[longest] >= _LEAST_ARTICLE_SHARE * words.total() else 0
+
+
 def _whole_blocks(tokens: Sequence[Token], stretch: slice) -> Sequence[Token]:
     start, stop = stretch.start, stretch.stop
     while start and not tokens[start - 1].ends_block:

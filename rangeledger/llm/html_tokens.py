@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 FURNITURE = "furniture"
 LINK = "link"
+CELL = "cell"
 
 # HTML elements by their part in a page.
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption br hr".split())
-LAYOUT_BLOCKS = frozenset("div section center address details summary table caption thead tbody tfoot tr td th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+TEXT_BLOCKS = _HEADINGS | frozenset("p blockquote pre ul ol li dl dt dd figure figcaption br hr".split())
+LAYOUT_BLOCKS = _TABLE_PARTS | frozenset("div section center address details summary".split())
 PAGE_BLOCKS = frozenset("html body main article header".split())
 _BLOCKS = TEXT_BLOCKS | LAYOUT_BLOCKS | PAGE_BLOCKS
 _FURNITURE_BLOCKS = frozenset("nav aside footer form menu dialog".split())
@@ -28,7 +32,17 @@ _FURNITURE_NAMES = frozenset(
     advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice popup modal
     newsletter subscribe signup login share sharing social comment comments reply replies disqus""".split()
 )
-_DESCRIBES_SURROUNDINGS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
+_MAY_WRAP_PAGE = frozenset(["form", "sidebar"])
+# Headings that open a box of comments or of other articles, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+_DESCRIBES_SURROUNDINGS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\S+[-_](?:free|enabled|disabled|open|closed)(?!\S)"
+)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits as a number, and eight already name no character.
@@ -36,25 +50,25 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
-    """A tag, or the ``words`` words between two tags. ``marked`` tokens lie inside the page's labelled content."""
+    """A tag, or the ``words`` words between two tags. ``article`` numbers the marked article around it; 0 is none."""
 
     feature: str
     words: int
     text: str
     ends_block: bool
-    marked: bool
+    article: int
 
 
 class _Element(NamedTuple):
-    """An open element, and what its text inherits."""
+    """An open element, and what its text inherits. ``furniture`` has the tags and names that make it such."""
 
     name: str = ""
     block: str = "body"
     unseen: bool = False
-    furniture: bool = False
-    may_wrap_page: bool = False
+    furniture: frozenset[str] = frozenset()
     linked: bool = False
-    marked: bool = False
+    article: int = 0
+    words_before: int = 0
 
 
 class _Tokenizer(HTMLParser):
@@ -63,12 +77,19 @@ class _Tokenizer(HTMLParser):
         self.tokens: list[Token] = []
         self._open = [_Element()]
         self._open_names: Counter[str] = Counter()
+        self._articles = count(1)
+        self._words = 0
+        self._in_running_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _VOID and (tag in _BLOCKS or tag in _FURNITURE_BLOCKS) and not self._open[-1].unseen:
-            self._close("p")
+        current = self._open[-1]
+        if tag not in _VOID and (tag in _BLOCKS or tag in _FURNITURE_BLOCKS):
+            if current.name == "p" or not current.unseen:
+                self._close("p")
         if tag in _ENDED_BY_SIBLING and self._open[-1].name == tag:
             self._close(tag)
+        if tag == "h1" and current.furniture == {"form"} and current.name != "form":
+            self._judge_anew("form", frozenset())
         outer = self._open[-1]
         element = self._enter(outer, tag, {name: value or "" for name, value in attrs})
         self._add_tag(element, outer)
@@ -79,40 +100,77 @@ class _Tokenizer(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if element := self._close(tag):
             self._add_tag(element, self._open[-1])
+            if element.block == tag and tag not in TEXT_BLOCKS and not element.furniture:
+                self._in_running_text = False
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.unseen:
-            feature = FURNITURE if element.furniture else LINK if element.linked else element.block
-            text = "" if element.furniture else data
-            self.tokens.append(Token(feature, len(data.split()), text, False, element.marked and not element.furniture))
+        if self._open[-1].unseen:
+            return
+        if self._opens_box() and _FURNITURE_HEADING.fullmatch(data.strip()):
+            self._judge_anew(self._open[-2].name, frozenset(["heading"]))
+        element, words = self._open[-1], len(data.split())
+        self._words += words
+        if element.furniture:
+            self.tokens.append(Token(FURNITURE, words, "", False, 0))
+        else:
+            self.tokens.append(Token(LINK if element.linked else element.block, words, data, False, element.article))
+            self._in_running_text |= words > 0 and element.block == "p"
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read "<![...>" as a comment, where the base class may raise an error.
         return self.parse_bogus_comment(i, report)
 
     def _enter(self, outer: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-        reasons = _furniture_names(attributes) if attributes and tag not in ("html", "body", "main") else set()
-        if outer.marked or self._open_names["main"]:
-            reasons.discard("header")
-        elif tag == "header":
-            reasons.add(tag)
-        if tag in _FURNITURE_BLOCKS or tag in _CONTROLS:
-            reasons.add(tag)
         marks = tag == "article" or attributes.get("itemprop") == "articleBody"
-        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        inherits = outer.furniture and not (outer.may_wrap_page and (marks or tag == "main"))
+        unwraps = (marks or tag == "main") and outer.furniture <= _MAY_WRAP_PAGE
         hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
         return _Element(
             name=tag,
-            block=tag if tag in _BLOCKS else outer.block,
+            block=self._block(outer, tag),
             unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
-            furniture=inherits or bool(reasons),
-            may_wrap_page=reasons <= {"form", "sidebar"} and (outer.may_wrap_page or not inherits),
+            furniture=(frozenset() if unwraps else outer.furniture) | self._own_furniture(outer, tag, attributes),
             linked=outer.linked or tag == "a" and "href" in attributes,
-            marked=outer.marked or marks,
+            article=outer.article or (next(self._articles) if marks else 0),
+            words_before=self._words,
         )
 
+    def _block(self, outer: _Element, tag: str) -> str:
+        """The kind of block in which an element's text stands. A table in running text holds data, not the layout."""
+        if tag == "table":
+            return CELL if self._in_running_text else tag
+        if tag in _TABLE_PARTS and outer.block == CELL:
+            return CELL
+        return tag if tag in _BLOCKS else outer.block
+
+    def _own_furniture(self, outer: _Element, tag: str, attributes: dict[str, str]) -> set[str]:
+        reasons = set()
+        # Classes in a listing name its syntax, and the id of a heading repeats its words.
+        in_listing = self._open_names["pre"] or self._open_names["code"]
+        if attributes and tag not in ("html", "body", "main") and not in_listing:
+            naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+            reasons = _furniture_names(" ".join(attributes[name] for name in naming if name in attributes))
+        if outer.article or self._open_names["main"]:
+            reasons.discard("header")
+        elif tag == "header":
+            reasons.add(tag)
+        if tag in _FURNITURE_BLOCKS or tag in _CONTROLS:
+            reasons.add(tag)
+        return reasons
+
+    def _opens_box(self) -> bool:
+        """Whether the open element is a heading with which the words of a layout block begin."""
+        if self._open[-1].name not in _HEADINGS:
+            return False
+        box = self._open[-2]
+        return box.name in LAYOUT_BLOCKS and box.words_before == self._words
+
+    def _judge_anew(self, tag: str, furniture: frozenset[str]) -> None:
+        """Set ``furniture`` for the rest of the innermost element of that name, whose content has shown what it is."""
+        for depth in reversed(range(len(self._open))):
+            self._open[depth] = self._open[depth]._replace(furniture=furniture)
+            if self._open[depth].name == tag:
+                return
+
     def _close(self, tag: str) -> _Element | None:
         """End the innermost element of that name, if one is open, and all that were left open inside it."""
         while self._open_names[tag]:
@@ -123,16 +181,14 @@ class _Tokenizer(HTMLParser):
         return None
 
     def _add_tag(self, element: _Element, outer: _Element) -> None:
-        if not element.unseen:
+        # A menu or an advert costs the same however much markup it holds.
+        if not element.unseen and not (element.furniture and outer.furniture):
             is_block = element.name in _BLOCKS or element.name in _FURNITURE_BLOCKS
-            name = FURNITURE if element.furniture else element.name if is_block else "inline"
-            # A menu or an advert costs the same however much markup it holds.
-            if not (element.furniture and outer.furniture):
-                self.tokens.append(Token(f"<{name}>", 0, "", is_block, outer.marked))
+            name = FURNITURE if element.furniture else element.block if is_block else "inline"
+            self.tokens.append(Token(f"<{name}>", 0, "", is_block, outer.article))
 
 
-def _furniture_names(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+def _furniture_names(names: str) -> set[str]:
     parts = {part.lower() for part in _NAME_PART.findall(_DESCRIBES_SURROUNDINGS.sub("", names))}
     return {part for part in parts if part in _FURNITURE_NAMES or part == "header"}
 

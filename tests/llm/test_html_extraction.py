@@ -18,6 +18,8 @@ PAGE = "page_id long, html string"
 TITLE, FIRST, SECOND, NOISE = (prose(random.Random(count), count) for count in (6, 60, 45, 30))
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<div><a href="/{number}">Link {number}</a></div>' for number in range(8))
+REMARKS = f"<div><b>Somebody</b><p>{NOISE}</p></div>" * 6
+TEASERS = f"<article><h2>More</h2><p>{NOISE}</p></article>" * 3
 LAYOUTS = {
     "unnamed boxes": f"<div><div>Welcome back</div>{LINKS}</div><div>{BODY}</div><div>{LINKS}<div>A site</div></div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<tr><td>{LINKS}</table>",
@@ -26,6 +28,14 @@ LAYOUTS = {
     "own header": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<p>{SECOND}<footer>{NOISE}</footer></article>",
     "wrapped": f'<form><div class="has-comments">{NOISE}<main>{BODY}</main></div></form><aside><article>{NOISE}',
     "hidden": f'<title>{NOISE}</title>{BODY}<p hidden>{NOISE}<p style="display: none">x<script>"</p>{NOISE}"</script>',
+    "hidden and left open": f"<h1>{TITLE}</h1><p hidden>{NOISE}<p>{FIRST}<p>{SECOND}",
+    "form around boxes": f'<form><div>{LINKS}</div><div>{BODY}</div><div id="footer"><p>{NOISE}</div></form>',
+    "state in a class": f'<div class="page ad-free"><article class="post comments-open">{BODY}</article></div>',
+    "unnamed text beside": f"<div><p>{NOISE}</p></div><article>{BODY}</article><div>{REMARKS}</div>",
+    "teasers after": f"<main><article>{BODY}</article>{TEASERS}</main>",
+    "only a teaser is marked": f"<article><h1>More</h1><p>Read on</p></article>{LINKS}<div>{BODY}</div>",
+    "headed comments": f"<div>{BODY}</div><section><h3>6 Comments</h3>{REMARKS}</section>",
+    "deep boxes": f'<article><h1><a href="/">{TITLE}</a></h1>{"<div>" * 9}<p>{FIRST}<p>{SECOND}</article>',
 }
 
 
@@ -51,6 +61,25 @@ def test_other_layouts(prior_weights, learnt_weights, layout):
         assert main_text(LAYOUTS[layout], weights) == f"{TITLE}\n{FIRST}\n{SECOND}"
 
 
+def test_a_table_of_figures_does_not_end_the_article(prior_weights):
+    cells = [str(number) for number in range(120)]
+    table = "".join(f"<tr><td>{left}</td><td>{right}</td></tr>" for left, right in zip(cells[::2], cells[1::2]))
+    page = f"<div>{LINKS}</div><div><p>{FIRST}</p><table>{table}</table><p>{SECOND}</p></div>"
+    assert main_text(page, prior_weights).split("\n") == [FIRST, *cells, SECOND]
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', "x = 1 # one"),
+        ("<h2>Comments</h2>", "Comments"),
+    ],
+)
+def test_content_may_be_named_like_furniture(prior_weights, markup, text):
+    assert main_text(f"<div><p>{FIRST}</p>{markup}<p>{SECOND}</div>", prior_weights) == f"{FIRST}\n{text}\n{SECOND}"
+
+
 def test_labels_move_the_weights_but_not_their_signs(session, prior_weights):
     site = f"<ul><li>{TITLE}</ul><article>{BODY}</article><ul><li>{TITLE}</ul>"
     learnt = fit_weights(corpus(session, [(number, f"{site}<!-- {number} -->") for number in range(300)], PAGE), 100)
