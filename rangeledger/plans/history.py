@@ -18,7 +18,8 @@ from rangeledger.operators.ordered import number_rows, running, with_previous
 from rangeledger.plans.dimensions import user_id_of, user_regions
 from rangeledger.settings import SNAPSHOT_TIME
 from rangeledger.sources.schemas import RETURN_STATE
-from rangeledger.sources.store import Append, Replace, Store, Write
+from rangeledger.sources.shards import Shards
+from rangeledger.sources.store import Append, Store, Write
 from rangeledger.sources.tables import Tables
 
 
@@ -63,12 +64,13 @@ def change_writes(store: Store, changes: DataFrame) -> dict[str, Write]:
     """Set new attributes on returns and append what they look like afterwards to the history.
 
     ``changes`` has one row per return: ``history_id``, ``history_date``, ``user_id`` and any of the
-    editable attributes.
+    editable attributes. Only the shards of those returns are read and rewritten.
     """
-    returns = store["card_returns"]
+    shards = Shards.by_id(store, "return_id", changes)
+    returns = shards.read("card_returns")
     unchanged = [column for column in RETURN_STATE if column not in changes.columns]
     return {
-        "card_returns": Replace(patch_returns(returns, changes)),
+        "card_returns": shards.replace("card_returns", patch_returns(returns, changes)),
         "return_history": Append(returns.select("return_id", *unchanged).join(changes, "return_id")),
     }
 

@@ -62,6 +62,10 @@ class Shards:
         """Add ``rows`` to a sharded table."""
         return Append(self._with_shard(rows), [SHARD])
 
+    def extend(self, name: str, rows: DataFrame) -> Append:
+        """Add ``rows`` to a table in the layout that it has, whether or not a change has sharded it yet."""
+        return self.append(rows) if self._is_sharded(name) else Append(rows)
+
     def _is_sharded(self, name: str) -> bool:
         return self._store.partition_columns(name) == [SHARD]
 

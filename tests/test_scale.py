@@ -9,7 +9,7 @@ from rangeledger.operators.salting import product_join
 from rangeledger.settings import SCRAP_LOGIN
 from rangeledger.sources.tables import Tables
 from tests.dirty_desk import staff
-from tests.small_desk import CallLog, a_return, a_step, card, queued, write_desk
+from tests.small_desk import PHONE, CallLog, a_return, a_step, card, queued, write_desk
 from tests.support import add_file, ago, assert_matches_definition, rows_of
 
 
@@ -110,6 +110,11 @@ def dense_desk(folder):
     )
 
 
+def replaced_shards(before, after, name):
+    assert len(before.locations(name)) >= 3
+    return len(set(before.locations(name)) - set(after.locations(name)))
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("job", "tables"),
@@ -134,5 +139,42 @@ def test_a_batch_of_one_row_rewrites_one_shard(spark, tmp_path, output_dir, job,
     add_file(desk, "return_history", [a_step(600, 1, 400)])
     JOBS[job](spark, desk, output_dir)
     for name in tables:
-        assert len(before.locations(name)) >= 3
-        assert len(set(before.locations(name)) - set(Tables(spark, output_dir).locations(name))) == 1
+        assert replaced_shards(before, Tables(spark, output_dir), name) == 1
+
+
+@pytest.mark.concurrent
+def test_returns_are_changed_by_the_shard_and_created_without_a_rewrite(spark, tmp_path, output_dir):
+    desk, calls = dense_desk(tmp_path), CallLog(first_id=100)
+    add_file(desk, "card_returns", [a_return(600, 100, (60, 61))])
+    JOBS["change_returns"](spark, desk, output_dir)
+    before = Tables(spark, output_dir)
+    calls.add("change", return_id=600, status=400)
+    calls.add("logon", session_id="new")
+    calls.submit("new", 55, 56, visitor_id=1)
+    add_file(desk, "desk_calls", calls)
+
+    JOBS["create_returns"](spark, desk, output_dir)
+    assert replaced_shards(before, Tables(spark, output_dir), "card_returns") == 0
+    JOBS["change_returns"](spark, desk, output_dir)
+    after = Tables(spark, output_dir)
+    assert replaced_shards(before, after, "card_returns") == 1
+    unchanged = [(owner, 300) for owner in range(1, 600)]
+    assert rows_of(after["card_returns"], "return_id", "status") == [*unchanged, (600, 400), (601, 100)]
+
+
+@pytest.mark.concurrent
+@pytest.mark.slow
+def test_a_short_replay_rewrites_only_the_shards_that_it_touches(spark, tmp_path, output_dir):
+    desk, calls = dense_desk(tmp_path), CallLog(first_id=100)
+    add_file(desk, "card_returns", [a_return(600, 150, (60, 61))])
+    JOBS["replay_desk_calls"](spark, desk, output_dir)
+    before = Tables(spark, output_dir)
+    calls.add("activate", return_id=600, msisdn=PHONE)
+    calls.add("result", card_id=64, result_code="9")
+    add_file(desk, "desk_calls", calls)
+
+    JOBS["replay_desk_calls"](spark, desk, output_dir)
+    after = Tables(spark, output_dir)
+    assert [replaced_shards(before, after, name) for name in ("card_returns", "activation_cards")] == [1, 2]
+    waiting = [(64 * owner, None) for owner in range(2, 600)]
+    assert rows_of(after["activation_cards"], "serial", "result_code") == [(60, None), (61, None), (64, "9"), *waiting]
