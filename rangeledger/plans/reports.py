@@ -18,7 +18,7 @@ from rangeledger.operators.ordered import number_rows, running
 from rangeledger.plans.dimensions import code_list
 from rangeledger.plans.history import created_returns
 from rangeledger.plans.return_ranges import proper_ranges, with_totals
-from rangeledger.sources.store import Replace, Store
+from rangeledger.sources.store import Store
 from rangeledger.sources.tables import Tables
 
 PERIOD, RETURN, RANGE, CARD = LEVELS = (1, 2, 3, 4)
@@ -118,7 +118,8 @@ def returns_report(
 ) -> DataFrame:
     """Publish as ``returns_report`` the returns created from ``start`` to ``end``, cancelled ones included.
 
-    ``depth`` chooses how far it drills down: 1 the period's total, 2 returns, 3 ranges, 4 cards.
+    ``depth`` chooses how far it drills down: 1 the period's total, 2 returns, 3 ranges, 4 cards. Returns the
+    published rows, whose ``line`` gives their order.
     """
     if depth not in LEVELS:
         raise ValueError(f"depth must be from {PERIOD} to {CARD}, not {depth}")
@@ -126,9 +127,7 @@ def returns_report(
     opens, closes = (instant(datetime.combine(day, time())) for day in (start, end + timedelta(days=1)))
     returns = pin(reportable_returns(store).where((F.col("first_date") >= opens) & (F.col("first_date") < closes)))
     title = f"Total returns for {start:%Y/%m/%d} - {end:%Y/%m/%d}"
-    lines = drill_down(returns, title, depth)
-    store.commit({"returns_report": Replace(lines)})
-    return lines
+    return store.replace("returns_report", drill_down(returns, title, depth))
 
 
 def report_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
