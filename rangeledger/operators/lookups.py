@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
@@ -21,6 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str =
     return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
 
 
+def hot_lookup(rows: DataFrame, table: DataFrame, key: str, is_hot: Column | str) -> DataFrame:
+    """The left join to a stored table with one row per key, which itself tells the keys that are hot.
+
+    Rows with such a key are served where they lie and never shuffled. The hot part of the table is
+    broadcast, so ``is_hot`` must hold for a bounded number of its rows.
+    """
+    hot = F.broadcast(table.where(is_hot))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key, "left"))
+
+
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ``order``. Each task sends at most one row per key to the shuffle."""
     return _extreme("min", rows, keys, order)

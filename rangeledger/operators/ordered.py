@@ -16,10 +16,11 @@ from rangeledger.checkpoints import pin
 from rangeledger.operators.lookups import stack
 
 Measures = Mapping[str, str]
-"""Column names, each with the aggregate that combines its values: sum, min, max or bit_xor."""
+"""Column names, each with the aggregate that combines its values: sum, min, max, bit_or or bit_xor."""
 
 _COMBINE_TWO = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
+    "bit_or": "coalesce({0} | {1}, {0}, {1})",
     "bit_xor": "coalesce({0} ^ {1}, {0}, {1})",
     "min": "least({0}, {1})",
     "max": "greatest({0}, {1})",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rangeledger.jobs import JOBS
 from rangeledger.operators.intervals import join_points
+from rangeledger.operators.lookups import hot_lookup
 from rangeledger.operators.salting import product_join
 from rangeledger.settings import SCRAP_LOGIN
 from rangeledger.sources.tables import Tables
@@ -57,6 +58,14 @@ def test_a_large_product_is_shared_among_tasks(spark):
     assert_shared_out(pairs, 1000**2 + 2000)
 
 
+@pytest.mark.concurrent
+def test_rows_of_a_known_hot_key_stay_where_they_are(cluster):
+    rows = cluster.range(0, 3000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    found = hot_lookup(rows, rows.where("key < 2000").groupBy("key").count().hint("merge"), "key", "count > 100")
+    assert rows_of(found, "id", "count") == [(n, 1000 if n % 3 == 0 else 1 if n < 2000 else None) for n in range(3000)]
+    assert_shared_out(found.where("count > 100"), 1000)
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("job", ["cards_in_ranges", "range_cards"])
 def test_a_third_of_all_ranges_on_the_same_cards(spark, tmp_path, job):
