@@ -4,6 +4,7 @@ from rangeledger.plans import (
     activation_queue,
     activation_requests,
     card_stock,
+    card_tables,
     card_versions,
     cards,
     conflicts,
@@ -17,6 +18,7 @@ from rangeledger.plans import (
     people,
     refund_eligibility,
     refunds,
+    register,
     reports,
     return_ranges,
     risk,
@@ -41,6 +43,8 @@ _ALL = (
     cards.card_pins,
     cards.sold_then_defective,
     cards.refresh_returnable_defective,
+    card_tables.bucket_card_tables,
+    register.maintain_serial_register,
     eligibility.check_ranges,
     eligibility.append_audit_log,
     eligibility.range_profiles,
@@ -115,6 +119,7 @@ _ALL = (
     refunds.bank_payouts,
     refunds.refund_price_audit,
     refunds.approx_refund_quantiles,
+    refunds.refund_liability_by_month,
     card_stock.card_runs,
     card_stock.lot_reconciliation,
     card_versions.card_changes_by_user,

@@ -2,6 +2,7 @@
 
 Serials are not unique in the master. A lookup trusts a source only if exactly one row there has the
 serial. Each lookup first reduces its sources to one row per serial, so copies cannot multiply rows.
+Where a current copy by serial is stored (:mod:`rangeledger.sources.by_serial`), only its folders are read.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ from rangeledger.operators.lookups import lookup, stack
 from rangeledger.plans.dimensions import code_list, user_id_of
 from rangeledger.plans.return_ranges import proper_ranges
 from rangeledger.settings import SCRAP_CUTOFF, SCRAP_LOGIN, SNAPSHOT_TIME
+from rangeledger.sources.by_serial import (
+    CARD_MASTER,
+    RegisterRules,
+    cards_by_serial,
+    current_entries,
+    master_state,
+    reports_by_serial,
+)
+from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
@@ -40,8 +50,11 @@ def card_directory(tables: Tables, as_of: datetime, around: DataFrame | None = N
     Gives ``serial``, ``source`` ('live' or 'archive'), ``card_id``, ``status`` and ``version``.
     ``around`` limits the work to the neighbourhood of some ranges.
     """
+    if (entries := current_entries(tables, around)) is not None:
+        return _one_card_per_serial(near(_candidates(entries, as_of), around))
     archive = with_serial(tables["card_history"].where(_is_archived(as_of)), "archived_icc")
-    return _one_card_per_serial(near(stack(_live_cards(tables), archive.selectExpr(*_CARD, "false AS live")), around))
+    candidates = stack(_live_cards(tables, around), archive.selectExpr(*_CARD, "false AS live"))
+    return _one_card_per_serial(near(candidates, around))
 
 
 def card_directory_with_past(tables: Tables, as_of: datetime, around: DataFrame) -> DataFrame:
@@ -50,7 +63,10 @@ def card_directory_with_past(tables: Tables, as_of: datetime, around: DataFrame)
     ``previous`` is the status one version below the card's own. ``top_version`` and ``top_status`` are those of
     its highest row in the history.
     """
-    live = pin_measured(near(_live_cards(tables), around))
+    if (entries := current_entries(tables, around)) is not None:
+        past = {name: f"max({name})" for name in ("previous", "top_version", "top_status")}
+        return _one_card_per_serial(near(_candidates(entries, as_of), around), **past)
+    live = pin_measured(near(_live_cards(tables, around), around))
     # A history row may be wanted for its archived serial or for its card. Ids pose as serials to share one filter.
     posing = f"pmod(card_id, {MAX_SERIAL + 1})"
     archived = F.when(_is_archived(as_of), parse_serial("archived_icc")).alias("archived")
@@ -67,12 +83,21 @@ def card_directory_with_past(tables: Tables, as_of: datetime, around: DataFrame)
     )
 
 
-def _live_cards(tables: Tables) -> DataFrame:
-    return with_serial(tables["cards"]).selectExpr(*_CARD, "true AS live")
+def outlasts(as_of: datetime) -> Column:
+    """Whether an archived version is still valid: it must end more than a day after ``as_of``."""
+    return F.col("end_date") > instant(as_of + timedelta(days=1))
+
+
+def _live_cards(tables: Tables, around: DataFrame | None) -> DataFrame:
+    return cards_by_serial(tables, around).selectExpr(*_CARD, "true AS live")
 
 
 def _is_archived(as_of: datetime) -> Column:
-    return F.col("archived_icc").isNotNull() & (F.col("end_date") > instant(as_of + timedelta(days=1)))
+    return F.col("archived_icc").isNotNull() & outlasts(as_of)
+
+
+def _candidates(entries: DataFrame, as_of: datetime) -> DataFrame:
+    return entries.withColumn("live", F.col("kind") == "live").where(F.col("live") | outlasts(as_of))
 
 
 def _one_card_per_serial(rows: DataFrame, **more: str) -> DataFrame:
@@ -88,10 +113,10 @@ def _one_card_per_serial(rows: DataFrame, **more: str) -> DataFrame:
 def card_worths(tables: Tables, around: DataFrame | None = None) -> DataFrame:
     """The ``denomination`` of each serial and its ``source``: own balance, lot price or fraud report."""
     prices = code_list(tables["code_lists"], "LOT", lot="code", lot_price="price")
-    cards = with_serial(tables["cards"]).join(prices, "lot", "left")
+    cards = cards_by_serial(tables, around).join(prices, "lot", "left")
     rows = stack(
         cards.selectExpr("serial", "balance", "lot_price", "true AS is_card"),
-        with_serial(tables["fraud_cards"]).selectExpr("serial", "price", "false AS is_card"),
+        reports_by_serial(tables, around).selectExpr("serial", "price", "false AS is_card"),
     )
     per_serial = (
         near(rows, around)
@@ -111,11 +136,11 @@ def card_worths(tables: Tables, around: DataFrame | None = None) -> DataFrame:
     ).where("denomination IS NOT NULL")
 
 
-def with_pins(rows: DataFrame, cards: DataFrame) -> DataFrame:
+def with_pins(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``pin`` of the only card with the row's serial, and ``sold_pin`` of the only sold one."""
     sold = f"status = {CardStatus.SOLD}"
     pins = (
-        near(with_serial(cards), as_ranges(rows), narrow=True)
+        near(cards_by_serial(tables, as_ranges(rows)), as_ranges(rows), narrow=True)
         .groupBy("serial")
         .agg(
             *named(
@@ -131,9 +156,8 @@ def with_pins(rows: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def _defective_cards(tables: Tables) -> DataFrame:
-    defective = with_serial(tables["cards"].where(f"status = {CardStatus.DEFECTIVE}"))
-    return defective.select("card_id", "version", "serial", "user_id")
+def _defective_cards(cards: DataFrame) -> DataFrame:
+    return cards.where(f"status = {CardStatus.DEFECTIVE}").select("card_id", "version", "serial", "user_id")
 
 
 def defective_after_sale(defective: DataFrame, history: DataFrame) -> DataFrame:
@@ -161,20 +185,32 @@ def returnable_defective(
     tables: Tables, cutoff: datetime = SCRAP_CUTOFF, login: str = SCRAP_LOGIN, around: DataFrame | None = None
 ) -> DataFrame:
     """The sold cards that ``login`` has marked defective since ``cutoff``, unless reported as fraud."""
-    marked = _defective_cards(tables).where(F.col("user_id") == user_id_of(tables["staff"], login))
+    stored = RegisterRules.of(tables)
+    same_rules = stored is not None and stored.as_mark() == RegisterRules(stored.as_of, cutoff, login).as_mark()
+    if same_rules and (entries := current_entries(tables, around)) is not None:
+        scrapped, reports = entries.where("defective_since IS NOT NULL"), entries.where("kind = 'fraud'")
+    else:
+        scrapped, reports = _scrapped(tables, cutoff, login, around), with_serial(tables["fraud_cards"])
+    clean = lookup(scrapped, reports.select("serial").distinct(), "serial", "left_anti")
+    return clean.select("card_id", "serial", "defective_since")
+
+
+def _scrapped(tables: Tables, cutoff: datetime, login: str, around: DataFrame | None) -> DataFrame:
+    marked = _defective_cards(cards_by_serial(tables, around))
+    marked = marked.where(F.col("user_id") == user_id_of(tables["staff"], login))
     marked = pin_measured(near(marked, around, narrow=True))
     recent = defective_after_sale(marked, tables["card_history"]).where(F.col("start_date") >= instant(cutoff))
-    reported = with_serial(tables["fraud_cards"]).select("serial").distinct()
-    clean = lookup(recent.where("serial IS NOT NULL"), reported, "serial", "left_anti")
-    return clean.selectExpr("card_id", "serial", "start_date AS defective_since")
+    return recent.where("serial IS NOT NULL").withColumnRenamed("start_date", "defective_since")
 
 
 def load_card_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw cards into ``card_master`` with numeric serials, and quarantine those without one.
 
-    Returns both tables together. ``outcome`` is 'loaded', 'shared_serial' or 'no_serial'.
+    The master lies in folders by serial. Until ``cards`` changes, jobs in the same store read only the folders of
+    their serials. Returns both tables together. ``outcome`` is 'loaded', 'shared_serial' or 'no_serial'.
     """
     store = Store(spark, data_dir, output_dir)
+    state = master_state(store)
     cards = with_serial(store.checked("cards"))
     readable = cards.where("serial IS NOT NULL")
     shared = pin_measured(readable.groupBy("serial").count().where("count > 1"))
@@ -182,8 +218,9 @@ def load_card_master(spark: SparkSession, data_dir: str, output_dir: str | None
         "* EXCEPT (icc, count)", "IF(count > 1, 'shared_serial', 'loaded') AS outcome"
     )
     unreadable = cards.where("serial IS NULL").withColumn("outcome", F.lit("no_serial"))
-    store.commit({"card_master": Replace(loaded), "card_quarantine": Replace(unreadable.drop("serial"))})
-    both = stack(store["card_master"], store["card_quarantine"])
+    master, quarantine = Shards.by_serial(store, loaded).replace_all(loaded), Replace(unreadable.drop("serial"))
+    store.commit({CARD_MASTER: master, "card_quarantine": quarantine}, marks={CARD_MASTER: state})
+    both = stack(store[CARD_MASTER], store["card_quarantine"])
     return both.select("card_id", "serial", "outcome", "status", "lot", "balance", "pin", "version", "user_id")
 
 
@@ -214,13 +251,13 @@ def card_denominations(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the PIN of every serial in the activation queue; '0' where no single card has the serial."""
     tables = Tables(spark, data_dir)
-    return with_pins(tables["activation_cards"].select("serial").distinct(), tables["cards"])
+    return with_pins(tables["activation_cards"].select("serial").distinct(), tables)
 
 
 def sold_then_defective(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cards that went straight from sold to defective, with the period of that last version."""
     tables = Tables(spark, data_dir)
-    return defective_after_sale(_defective_cards(tables), tables["card_history"])
+    return defective_after_sale(_defective_cards(with_serial(tables["cards"])), tables["card_history"])
 
 
 def refresh_returnable_defective(

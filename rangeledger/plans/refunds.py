@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rangeledger.checkpoints import pin
 from rangeledger.codes import NO_BANK, Payment, Status
 from rangeledger.functions.columns import named
 from rangeledger.functions.serials import BOUNDS
@@ -11,6 +12,7 @@ from rangeledger.functions.text import trimmed
 from rangeledger.functions.times import month_of
 from rangeledger.operators.intervals import join_points
 from rangeledger.operators.lookups import lookup, stack
+from rangeledger.operators.ordered import running
 from rangeledger.plans.cards import card_worths
 from rangeledger.plans.dimensions import code_list
 from rangeledger.plans.history import created_returns
@@ -19,6 +21,8 @@ from rangeledger.settings import BANK_ACCOUNT_LENGTH
 from rangeledger.sources.store import Replace, Store
 from rangeledger.sources.tables import Tables
 
+_SETTLED = {"committed": Status.COMMITTED, "cancelled": Status.CANCELLED, "activated": Status.ACTIVATED}
+
 
 def refunds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up the active returns by their creator's region and month: level 2, subtotals 1, total 0."""
@@ -125,3 +129,30 @@ def approx_refund_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int
     )
     quantiles = (f"quantiles[{index}] AS {name}" for index, name in enumerate(["p50", "p90", "p99"]))
     return groups.selectExpr("status", "payment_type", "return_count", *quantiles, "max_amount")
+
+
+def refund_liability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the money owed on open returns forward, for every month in which a change is booked.
+
+    A return is owed from its first change until it is committed, cancelled or activated, and again if it is
+    reopened. A change dated before an earlier one is booked with that one, so no closing balance goes astray.
+    """
+    tables = Tables(spark, data_dir)
+    changes = tables["return_history"].selectExpr(
+        "return_id", "history_id", "history_date", "status", "history_date AS latest", "(history_id, status) AS before"
+    )
+    changes = running(changes, ["return_id"], ["history_id"], {"latest": "max", "before": "max"}, inclusive=False)
+    valued = changes.join(with_totals(tables["card_returns"]).select("return_id", "amount"), "return_id")
+
+    settled = f"({', '.join(map(format, _SETTLED.values()))})"
+    was_open = f"(before.status IN {settled}) IS NOT TRUE"
+    moves = {
+        "accepted": "before IS NULL",
+        "reopened": f"before.status IN {settled} AND status NOT IN {settled}",
+        **{name: f"{was_open} AND status = {status}" for name, status in _SETTLED.items()},
+    }
+    months = valued.groupBy(month_of("greatest(history_date, latest)").alias("month"))
+    months = pin(months.agg(*named(**{name: f"sum(IF({move}, amount, 0))" for name, move in moves.items()})))
+    growth = f"(accepted + reopened - {' - '.join(_SETTLED)})"
+    rolled = running(months.selectExpr("*", f"{growth} AS closing"), (), ["month"], {"closing": "sum"})
+    return rolled.selectExpr("month", f"closing - {growth} AS opening", *moves, "closing")

@@ -30,6 +30,17 @@ class Folder:
         entries = self._files.listStatus(self._to_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_states(self, name: str) -> list[str]:
+        """The path, size and time of last change of a file, or of every file below a subfolder."""
+        states, waiting = [], [self._to_path(self / name)]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    states.append(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}")
+        return states
+
     def discard(self) -> None:
         """Remove the folder now. Only for scratch folders of the application's own making."""
         self._files.delete(self._to_path(self.path), True)

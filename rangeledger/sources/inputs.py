@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -44,6 +45,10 @@ class FileInput:
         path = self.folder / f"{self.table}.{self.format}"
         return spark.read.load(path, self.format, as_ddl(SCHEMAS[self.table]), **FORMATS[self.format])
 
+    def pieces(self) -> list[str]:
+        """The state of each of the table's files."""
+        return self.folder.file_states(f"{self.table}.{self.format}")
+
     def stream(self, spark: SparkSession, files_per_batch: int | None) -> DataFrame:
         """The same as a stream, which includes files that are added later."""
         # As a pattern, the path may be a single file as well as a folder of files.
@@ -71,6 +76,10 @@ class LinkedInput:
         """The table with its declared columns."""
         return self.as_found(spark).selectExpr(*casts(self.table))
 
+    def pieces(self) -> list[str]:
+        """A state that never recurs, since nothing tells whether a linked table has changed."""
+        return [uuid.uuid4().hex]
+
     def stream(self, spark: SparkSession, files_per_batch: int | None) -> DataFrame:
         """Linked tables stand still; only files can be followed."""
         raise ValueError(f"The linked table {self.table} cannot be read as a stream")

@@ -1,14 +1,18 @@
-"""Tables kept in subfolders by a key, so that a small change rewrites only the folders that it touches."""
+"""Tables kept in subfolders by a key, so that a small batch reads and rewrites only the folders that it touches."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangeledger.functions.times import day_of
 from rangeledger.operators.lookups import lookup
-from rangeledger.sources.store import Append, Replace, Store
-from rangeledger.sources.tables import SHARD
+from rangeledger.sources.store import Append, Replace
+from rangeledger.sources.tables import SHARD, Tables
+
+SERIALS_PER_SHARD = 1 << 22
 
 _ID_SHARDS = 4096
 _IDS_PER_STRIPE = {"return_id": 1 << 8, "card_id": 1 << 14}
@@ -16,42 +20,74 @@ _HASH_SHARDS = 32
 _FEW_SHARDS = 4
 
 
+def id_shard(column: str) -> Column:
+    """One of 4,096 shards, each of stripes of consecutive ids, so that recent ids share a few."""
+    return F.expr(f"pmod({column} div {_IDS_PER_STRIPE[column]}, {_ID_SHARDS})")
+
+
 class Shards:
-    """The part of a store's sharded tables in which some rows fall. The first change to a table shards it."""
+    """The part of a store's sharded tables in which some rows fall. The first change to a table shards it.
+
+    Files are sorted by ``order``, so that filters on those columns skip most of each.
+    """
 
-    def __init__(self, store: Store, shard: Column, rows: DataFrame):
+    def __init__(self, store: Tables, shard: Column, rows: DataFrame, order: Sequence[str] = ()):
         self._store = store
         self._shard = shard
-        self._touched = [row[0] for row in rows.select(shard).distinct().collect()]
+        self._rows = rows
+        self._order = order
+        self._touched: list | None = None
 
     @classmethod
-    def by_id(cls, store: Store, column: str, rows: DataFrame) -> Shards:
-        """At most 4,096 shards, each of stripes of consecutive ids, so that recent ids share a few."""
-        return cls(store, F.expr(f"pmod({column} div {_IDS_PER_STRIPE[column]}, {_ID_SHARDS})"), rows)
+    def by_id(cls, store: Tables, column: str, rows: DataFrame) -> Shards:
+        """The shards of :func:`id_shard`."""
+        return cls(store, id_shard(column), rows)
 
     @classmethod
-    def by_hash(cls, store: Store, column: str, rows: DataFrame) -> Shards:
-        """32 shards, for keys without an order."""
+    def by_serial(cls, store: Tables, rows: DataFrame) -> Shards:
+        """One shard per range of about four million serials, of which there are 2,385."""
+        return cls(store, F.expr(f"serial div {SERIALS_PER_SHARD}"), rows, ["serial"])
+
+    @classmethod
+    def by_hash(cls, store: Tables, column: str, rows: DataFrame) -> Shards:
+        """32 shards, for a few keys without an order."""
         return cls(store, F.expr(f"pmod(hash({column}), {_HASH_SHARDS})"), rows)
 
     @classmethod
-    def by_day(cls, store: Store, column: str, rows: DataFrame) -> Shards:
+    def by_day(cls, store: Tables, column: str, rows: DataFrame) -> Shards:
         """One shard per day of a timestamp."""
         return cls(store, day_of(column), rows)
 
+    @property
+    def touched(self) -> list:
+        """The shards of the rows. They are only searched for once a sharded table needs them."""
+        if self._touched is None:
+            self._touched = [row[0] for row in self._rows.select(self._shard).distinct().collect()]
+        return self._touched
+
+    def search(self, name: str) -> DataFrame:
+        """The table's touched shards, for looking rows up. It may also be one that an earlier store wrote."""
+        return self._store.shards(name, self.touched)
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's touched shards, or all of a table that is not sharded yet.
+        """The table's touched shards, or all of a table that this store has not sharded yet.
 
         A table that does not exist reads as an empty frame with the columns of ``like``.
         """
         if like is not None and name not in self._store:
             return like.limit(0)
-        return self._store.shards(name, self._touched) if self._is_sharded(name) else self._store[name]
+        return self.search(name) if self._is_sharded(name) else self._store[name]
 
     def replace(self, name: str, rows: DataFrame) -> Replace:
         """Put ``rows`` in place of what :meth:`read` gives."""
-        only = self._touched if self._is_sharded(name) else None
-        return Replace(self._with_shard(rows, whole_table=only is None and name in self._store), [SHARD], only=only)
+        if not self._is_sharded(name):
+            return self.replace_all(rows)
+        only = self.touched
+        return Replace(self._with_shard(rows), [SHARD], only=only)
+
+    def replace_all(self, rows: DataFrame, buckets: int | None = None) -> Replace:
+        """Put ``rows`` in place of a whole table, whatever shards it had."""
+        return Replace(self._with_shard(rows, whole_table=True), [SHARD], buckets=buckets)
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> Replace:
         """Put ``rows`` in place of the stored rows that match a row of ``keys`` in all its columns."""
@@ -72,4 +108,6 @@ class Shards:
     def _with_shard(self, rows: DataFrame, whole_table: bool = False) -> DataFrame:
         """Over many shards, rebalancing keeps the files few and still splits a hot shard among tasks."""
         rows = rows.withColumn(SHARD, self._shard)
-        return rows.hint("rebalance", SHARD) if whole_table or len(self._touched) > _FEW_SHARDS else rows
+        if whole_table or self._touched is None or len(self._touched) > _FEW_SHARDS:
+            rows = rows.hint("rebalance", SHARD)
+        return rows.sortWithinPartitions(SHARD, *self._order) if self._order else rows

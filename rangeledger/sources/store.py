@@ -18,19 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import fresh_folder
 from rangeledger.concurrency import side_by_side
+from rangeledger.sources.buckets import write_buckets
 from rangeledger.sources.schemas import SCHEMAS, casts
-from rangeledger.sources.tables import COMMITS, VERSION_ENDS, Tables, parts_among
+from rangeledger.sources.tables import COMMITS, SHARD, VERSION_ENDS, Tables, parts_among
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for a table, in subfolders by the ``partition_by`` columns."""
+    """Rows for a table, in subfolders by the ``partition_by`` columns.
+
+    A sharded table that is once written in ``buckets`` keeps them through later writes.
+    """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -60,10 +65,6 @@ class Store(Tables):
         elif self._upstream is None:
             raise ValueError("output_dir must differ from a folder of input files")
 
-    def partition_columns(self, name: str) -> list[str]:
-        """The columns by which this store keeps a table in subfolders."""
-        return self._commit["tables"].get(name, {}).get("partition_by", [])
-
     def unseen(self, calls: DataFrame, *names: str) -> DataFrame:
         """The calls that have no row yet in any of the named tables, which need not exist."""
         for name in filter(self.__contains__, names):
@@ -78,7 +79,7 @@ class Store(Tables):
         """An unused folder for the next version of a table or model, relative to the store."""
         return f"{name}/commit={self._commit['number'] + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, writes: Mapping[str, Write], marks: Mapping[str, int] | None = None) -> None:
+    def commit(self, writes: Mapping[str, Write], marks: Mapping[str, object] | None = None) -> None:
         """Write the tables side by side, then publish all of them and the progress marks at once."""
         written = side_by_side(self.spark, *(partial(self._write, name, write) for name, write in writes.items()))
         commit = {
@@ -99,10 +100,10 @@ class Store(Tables):
 
     def compact(self, name: str) -> None:
         """Rewrite as one version a table that many appends have scattered over many folders."""
-        rows = self._read(name) if self.partition_columns(name) else self[name]
+        rows = self._ended(name, self._read(name)) if self.partition_columns(name) else self[name]
         writes = {name: Replace(rows, self.partition_columns(name))}
         if name == "card_history" and VERSION_ENDS in self:
-            writes[VERSION_ENDS] = Replace(self[VERSION_ENDS].limit(0))
+            writes[VERSION_ENDS] = Replace(self._read(VERSION_ENDS).limit(0), self.partition_columns(VERSION_ENDS))
         self.commit(writes)
 
     def stale_folders(self) -> list[str]:
@@ -118,7 +119,11 @@ class Store(Tables):
         if name in SCHEMAS:
             rows = rows.selectExpr(*casts(name), *(key for key in write.partition_by if key not in SCHEMAS[name]))
         part = self.new_part(name)
-        rows.write.format(write.format).partitionBy(*write.partition_by).save(self.folder / part)
+        buckets = (write.buckets or self.bucket_count(name)) if SHARD in write.partition_by else None
+        if buckets:
+            write_buckets(rows, SHARD, buckets, self.folder / part)
+        else:
+            rows.write.format(write.format).partitionBy(*write.partition_by).save(self.folder / part)
         parts = [part]
         if write.partition_by:
             parts = [f"{part}/{child}" for child in self.folder.children(part) if "=" in child]
@@ -128,6 +133,7 @@ class Store(Tables):
             "format": write.format,
             "columns": dict(rows.dtypes),
             "partition_by": list(write.partition_by),
+            "buckets": buckets,
             "parts": _surviving_parts(earlier["parts"], write) + parts,
             "extends_input": isinstance(write, Append) and earlier["extends_input"],
         }

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeledger.sources.buckets import read_buckets
 from rangeledger.sources.files import Folder
 from rangeledger.sources.inputs import FileInput, LinkedInput, find_input
 from rangeledger.sources.schemas import SCHEMAS, as_ddl
@@ -71,13 +74,36 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = _cleaned(self._read(name).drop(SHARD), name)
-        if name == "card_history" and VERSION_ENDS in self:
-            return _with_version_ends(self._frames[name], self[VERSION_ENDS])
-        return self._frames[name]
+        return self._ended(name, self._frames[name])
 
     def shards(self, name: str, values: Collection[object]) -> DataFrame:
-        """Read some shards of a table that is sharded in this folder, without even listing the others."""
-        return _cleaned(self._read(name, values).drop(SHARD), name)
+        """Read some shards of a table without even listing the others. A table that is not sharded is read whole."""
+        return self._ended(name, _cleaned(self._read(name, values).drop(SHARD), name), values)
+
+    @contextmanager
+    def buckets(self, name: str, shards: Collection[object] | None = None) -> Iterator[DataFrame]:
+        """Read some shards, or all, of a table that this folder keeps in buckets. Version ends are not applied."""
+        table = self._commit["tables"][name]
+        columns = {column: data_type for column, data_type in table["columns"].items() if column != SHARD}
+        folders = self._folders(name, shards)
+        with read_buckets(self.spark, columns, table["buckets"], self.folder / name, folders) as rows:
+            yield _cleaned(rows, name)
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which this folder keeps a table in subfolders."""
+        return self._commit["tables"].get(name, {}).get("partition_by", [])
+
+    def bucket_count(self, name: str) -> int | None:
+        """The number of buckets in which this folder keeps a table, if it does."""
+        return self._commit["tables"].get(name, {}).get("buckets")
+
+    def pieces(self, name: str) -> list[str]:
+        """The input files and written folders that make up a table. While these stay the same, so do its rows."""
+        if self._upstream is None:
+            return self._input(name).pieces() if name in self else []
+        table = self._commit["tables"].get(name)
+        inherited = self._upstream.pieces(name) if table is None or table["extends_input"] else []
+        return inherited + (self.locations(name) if table else [])
 
     def or_empty(self, name: str) -> DataFrame:
         """Read a table that a job can do without."""
@@ -97,10 +123,10 @@ class Tables:
 
     def locations(self, name: str) -> list[str]:
         """The folders that currently make up a written table, for readers outside Spark."""
-        return [self.folder / part for part in self._commit["tables"][name]["parts"]]
+        return self._folders(name, None)
 
-    def mark(self, name: str) -> int | None:
-        """How far a job had come at the latest commit, if it left a mark."""
+    def mark(self, name: str) -> Any:
+        """What a job noted of its progress at the latest commit, or None if it left no mark."""
         inherited = None if self._upstream is None else self._upstream.mark(name)
         return self._commit["marks"].get(name, inherited)
 
@@ -118,19 +144,29 @@ class Tables:
             raise FileNotFoundError(f"No table {name} in {self.folder.path}")
         return found
 
+    def _folders(self, name: str, shards: Collection[object] | None) -> list[str]:
+        parts = self._commit["tables"][name]["parts"]
+        if shards is not None and self.partition_columns(name) == [SHARD]:
+            parts = parts_among(parts, SHARD, shards)
+        return [self.folder / part for part in parts]
+
+    def _ended(self, name: str, rows: DataFrame, shards: Collection[object] | None = None) -> DataFrame:
+        if name != "card_history" or VERSION_ENDS not in self:
+            return rows
+        return _with_version_ends(rows, self[VERSION_ENDS] if shards is None else self.shards(VERSION_ENDS, shards))
+
     def _read(self, name: str, shards: Collection[object] | None = None) -> DataFrame:
         if self._upstream is None:
             return self._input(name).read(self.spark)
         table = self._commit["tables"].get(name)
         if table is None:
-            return self._upstream._read(name)
-        parts = table["parts"] if shards is None else parts_among(table["parts"], SHARD, shards)
-        if parts:
+            return self._upstream._read(name, shards)
+        if folders := self._folders(name, shards):
             reader = self.spark.read.format(table["format"]).schema(as_ddl(table["columns"]))
-            rows = reader.load([self.folder / part for part in parts], basePath=self.folder / name)
+            rows = reader.load(folders, basePath=self.folder / name)
             rows = rows.selectExpr(*(f"`{column}`" for column in table["columns"]))
         else:
             rows = empty_table(self.spark, table["columns"])
         if table["extends_input"]:
-            return self._upstream._read(name).unionByName(rows, allowMissingColumns=True)
+            return self._upstream._read(name, shards).unionByName(rows, allowMissingColumns=True)
         return rows

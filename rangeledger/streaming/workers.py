@@ -67,7 +67,7 @@ def _answer(store: Store, batch_size: int, batch: DataFrame) -> dict[str, Write]
     leases = pin_measured(batches.join(line, "ticket").select("*", *stamp))
     return {
         **lease_writes(store, leases),
-        LEASE_LOG: Append(with_pins(leases, store["cards"]).select(*_ANSWER)),
+        LEASE_LOG: Append(with_pins(leases, store).select(*_ANSWER)),
         ANSWERED_POLLS: days.append(polls),
         _CLOCK: Replace(clock),
     }

@@ -1,13 +1,16 @@
 import inspect
 import os
+import re
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from rangeledger.session import build_session
 from rangeledger.sources.files import Folder
+from rangeledger.sources.tables import Tables
 from tests.dirty_desk import DirtyDesk
 from tests.support import write_tables
 
@@ -80,6 +83,36 @@ def stops():
         yield planned
 
 
+@pytest.fixture(scope="session")
+def reads():
+    """``with reads(folder) as seen`` notes, by table, the shards that are opened below a folder, or "whole"."""
+    watched = {}
+    look_up, open_buckets = Tables._read, Tables.buckets
+
+    def note(name, rows):
+        for path in rows.inputFiles() if watched else ():
+            shard = re.search("/shard=([^/]+)/", path)
+            for folder, seen in list(watched.items()):
+                if f"{folder}/" in path:
+                    seen.setdefault(name, set()).add(shard[1] if shard else "whole")
+        return rows
+
+    @contextmanager
+    def open_and_note(tables, name, *shards):
+        with open_buckets(tables, name, *shards) as rows:
+            yield note(name, rows)
+
+    @contextmanager
+    def watch(folder):
+        yield watched.setdefault(folder, {})
+        del watched[folder]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Tables, "_read", lambda tables, name, *shards: note(name, look_up(tables, name, *shards)))
+        patch.setattr(Tables, "buckets", open_and_note)
+        yield watch
+
+
 @pytest.fixture(scope="session")
 def thread_pool():
     """A pool, and the tests that have been handed to it."""
