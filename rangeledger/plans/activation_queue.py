@@ -37,14 +37,24 @@ def last_results(calls: DataFrame) -> DataFrame:
     return latest(results.select("card_id", *CALL_ORDER, *ANSWER), ["card_id"], CALL_ORDER)
 
 
+def newer_results(store: Store, arrived: DataFrame) -> DataFrame:
+    """Those of some results that are newer than the last one applied to their card."""
+    if LAST_RESULTS not in store:
+        return arrived
+    earlier = Shards.by_id(store, "card_id", arrived).read(LAST_RESULTS)
+    compared = arrived.join(earlier.selectExpr("card_id", f"{CALL_PLACE} AS applied"), "card_id", "left")
+    return pin_measured(compared.where(f"applied IS NULL OR {CALL_PLACE} > applied").drop("applied"))
+
+
+def result_record(store: Store, applied: DataFrame) -> Replace:
+    """The write that notes some results, one per card, as the last that were applied."""
+    return Shards.by_id(store, "card_id", applied).upsert(LAST_RESULTS, applied, applied.select("card_id"))
+
+
 def unapplied_results(store: Store, arrived: DataFrame) -> tuple[DataFrame, Replace]:
     """Those of some :func:`last_results` that are newer than their card's last, and the write that records them."""
-    newer = arrived
-    if LAST_RESULTS in store:
-        earlier = Shards.by_id(store, "card_id", arrived).read(LAST_RESULTS)
-        compared = arrived.join(earlier.selectExpr("card_id", f"{CALL_PLACE} AS applied"), "card_id", "left")
-        newer = pin_measured(compared.where(f"applied IS NULL OR {CALL_PLACE} > applied").drop("applied"))
-    return newer, Shards.by_id(store, "card_id", newer).upsert(LAST_RESULTS, newer, newer.select("card_id"))
+    newer = newer_results(store, arrived)
+    return newer, result_record(store, newer)
 
 
 def with_results(queue: DataFrame, results: DataFrame) -> DataFrame:
@@ -69,6 +79,7 @@ def progress_against(queue: DataFrame, sizes: DataFrame) -> DataFrame:
             activated=f"count_if({SUCCEEDED})",
             failed=f"count(*) - count_if({SUCCEEDED} OR {UNANSWERED})",
             pending=f"count_if({UNANSWERED})",
+            unflagged="count_if(committed IS NULL)",
         )
     )
     return counts.join(sizes, "return_id", "left").selectExpr(
@@ -110,16 +121,25 @@ def completions(tables: Tables, as_of: datetime | None) -> DataFrame:
     )
 
 
+def closing_changes(store: Store, completed: DataFrame) -> DataFrame:
+    """The changes that move returns to status 600, each at its ``history_date``."""
+    stamp = named(status=F.lit(int(Status.ACTIVATED)), user_id=F.lit(UNKNOWN_USER))
+    numbered = with_history_ids(completed, store.or_empty("return_history"), ["history_date", "return_id"])
+    return pin_measured(numbered.select("*", *stamp))
+
+
+def with_flags(queue: DataFrame, closed: DataFrame) -> DataFrame:
+    """Flag all attempts of the ``closed`` returns as committed."""
+    marked = queue.join(closed.selectExpr("return_id", "1 AS closed"), "return_id", "left")
+    return marked.withColumn("committed", F.coalesce("closed", "committed")).drop("closed")
+
+
 def close_returns(store: Store, completed: DataFrame, as_of: datetime) -> DataFrame:
     """Move completed returns to status 600, with a history row each and their attempts flagged, in one commit."""
-    stamp = named(status=F.lit(int(Status.ACTIVATED)), history_date=instant(as_of), user_id=F.lit(UNKNOWN_USER))
-    closed = pin_measured(
-        with_history_ids(completed, store.or_empty("return_history"), ["return_id"]).select("*", *stamp)
-    )
+    closed = closing_changes(store, completed.withColumn("history_date", instant(as_of)))
     if not closed.isEmpty():
         shards = Shards.by_id(store, "return_id", closed)
-        queue = shards.read(QUEUE).join(closed.selectExpr("return_id", "1 AS closed"), "return_id", "left")
-        flagged = queue.withColumn("committed", F.coalesce("closed", "committed"))
+        flagged = with_flags(shards.read(QUEUE), closed)
         store.commit({QUEUE: shards.replace(QUEUE, flagged), **change_writes(store, closed)})
     return closed
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,44 +32,34 @@ MONITOR = "activation_monitor"
 _RETURNS_BY_CARD = "queued_returns_by_card"
 
 
-def _is_in_step(store: Store) -> bool:
-    """Whether the stored counts are those of the stored queue, shard by shard."""
-    return store.mark(RECOUNT_QUEUE) == 0 and store.partition_columns(PROGRESS) == [SHARD]
+def count_queue(store: Store) -> None:
+    """Unless the stored counts are those of the stored queue, count all of it and index it by card."""
+    if store.mark(RECOUNT_QUEUE) == 0 and store.partition_columns(PROGRESS) == [SHARD]:
+        return
+    queue = store[QUEUE]
+    tables = {QUEUE: queue, PROGRESS: return_progress(queue, store["card_returns"]), MONITOR: answer_counts(queue)}
+    writes = {name: Shards.by_id(store, "return_id", rows).replace_all(rows) for name, rows in tables.items()}
+    index = Shards.by_id(store, "card_id", queue).replace_all(queue.select("card_id", "return_id"))
+    store.commit({**writes, _RETURNS_BY_CARD: index}, marks={RECOUNT_QUEUE: 0})
 
 
-def _queue_writes(shards: Shards, queue: DataFrame, progress: DataFrame) -> dict[str, Write]:
-    return {
-        QUEUE: shards.replace(QUEUE, queue),
-        PROGRESS: shards.replace(PROGRESS, progress),
-        MONITOR: shards.replace(MONITOR, answer_counts(queue)),
-    }
+def owners_of(store: Store, cards: DataFrame) -> DataFrame:
+    """The ``return_id`` of every queue row of some distinct cards, found without a search of the queue."""
+    return Shards.by_id(store, "card_id", cards).read(_RETURNS_BY_CARD).join(cards, "card_id", "left_semi")
 
 
-def _recount(store: Store) -> dict[str, Write]:
-    """Count the whole queue, and index it by card so that a result finds its shards without a search."""
-    queue = store[QUEUE]
-    counted = [store[name].select("return_id") for name in (QUEUE, PROGRESS) if name in store]
-    everything = Shards.by_id(store, "return_id", stack(*counted))
-    index = Shards.by_id(store, "card_id", queue).replace(_RETURNS_BY_CARD, queue.select("card_id", "return_id"))
-    return {**_queue_writes(everything, queue, return_progress(queue, store["card_returns"])), _RETURNS_BY_CARD: index}
-
-
-def _merge(store: Store, batch: DataFrame) -> dict[str, Write]:
-    """Apply the results that are newer than their card's last, and recount the shards that hold those cards."""
-    newer, record = unapplied_results(store, pin_measured(last_results(batch)))
-    owners = Shards.by_id(store, "card_id", newer).read(_RETURNS_BY_CARD).join(newer, "card_id", "left_semi")
-    shards = Shards.by_id(store, "return_id", owners)
-    queue = pin(with_results(shards.read(QUEUE), newer))
-    sizes = shards.read(PROGRESS).selectExpr("return_id", "total AS card_count")
-    return {LAST_RESULTS: record, **_queue_writes(shards, queue, progress_against(queue, sizes))}
-
-
-def apply_arrived_results(store: Store, files_per_batch: int | None = None) -> None:
-    """Merge the result calls that have arrived since the last run into the store's queue."""
-    if not _is_in_step(store):
-        store.commit(_recount(store), marks={RECOUNT_QUEUE: 0})
-    results = store.stream("desk_calls", files_per_batch).where("kind = 'result'")
-    drain(store, "activation_results", results, partial(_merge, store))
+def queue_writes(shards: Shards, queue: DataFrame) -> dict[str, Write]:
+    """Replace some shards of a counted queue, and their counts with them."""
+    queue, sizes = pin(queue), shards.read(PROGRESS).selectExpr("return_id", "total AS card_count")
+    tables = {QUEUE: queue, PROGRESS: progress_against(queue, sizes), MONITOR: answer_counts(queue)}
+    return {name: shards.replace(name, rows) for name, rows in tables.items()}
+
+
+def result_writes(store: Store, arrived: DataFrame) -> dict[str, Write]:
+    """Apply those of some last results that are new, and recount the shards that hold their cards."""
+    newer, record = unapplied_results(store, pin_measured(arrived))
+    shards = Shards.by_id(store, "return_id", owners_of(store, newer))
+    return {LAST_RESULTS: record, **queue_writes(shards, with_results(shards.read(QUEUE), newer))}
 
 
 def stream_activation_results(
@@ -86,6 +75,8 @@ def stream_activation_results(
     A later answer can take a success back, so returns are only closed once the stream has caught up.
     """
     store = Store(spark, data_dir, output_dir)
-    apply_arrived_results(store, files_per_batch)
+    count_queue(store)
+    results = store.stream("desk_calls", files_per_batch).where("kind = 'result'")
+    drain(store, "activation_results", results, lambda batch: result_writes(store, last_results(batch)))
     close_returns(store, completions(store, as_of=None), as_of)
-    return store[PROGRESS]
+    return store[PROGRESS].drop("unflagged")

@@ -1,76 +1,55 @@
-"""Answering the polls of the workers that activate cards."""
+"""Answering the polls of the workers that activate cards.
+
+Polls and results arrive in two streams and in any order. A run first lands all that has arrived in two waiting
+tables, and then works through these by event time, one commit per stretch of :mod:`~rangeledger.plans.poll_sweep`.
+So neither the files nor the micro-batches in which events come have any say in who gets a card.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rangeledger.checkpoints import pin_measured
+from rangeledger.checkpoints import pin, pin_measured
 from rangeledger.concurrency import side_by_side
-from rangeledger.functions.columns import named
-from rangeledger.functions.times import from_epoch_micros, instant
-from rangeledger.operators.lookups import earliest, lookup
-from rangeledger.operators.ordered import number_rows, running
-from rangeledger.plans.activation_queue import QUEUE, UNANSWERED, close_returns, completions
+from rangeledger.operators.lookups import latest, stack
+from rangeledger.operators.ordered import number_rows
+from rangeledger.plans import poll_sweep
+from rangeledger.plans.activation_queue import (
+    ANSWER,
+    LAST_RESULTS,
+    QUEUE,
+    UNANSWERED,
+    closing_changes,
+    newer_results,
+    result_record,
+    with_flags,
+    with_results,
+)
+from rangeledger.plans.calls import CALL_ORDER
 from rangeledger.plans.cards import with_pins
-from rangeledger.plans.leases import LEASE, QUEUE_KEY, due_rows, is_leased, last_selection, lease_writes
+from rangeledger.plans.history import change_writes
+from rangeledger.plans.leases import LEASE, QUEUE_KEY, allowed_batch, last_selection, selection_record, with_leases
+from rangeledger.plans.poll_sweep import MOST_MOMENTS, Moments
 from rangeledger.settings import LEASE_BATCH
 from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Append, Replace, Store, Write
-from rangeledger.streaming.activation_results import PROGRESS, apply_arrived_results
+from rangeledger.sources.tables import empty_table
+from rangeledger.streaming.activation_results import PROGRESS, count_queue, owners_of, queue_writes, result_writes
 from rangeledger.streaming.runner import drain
 
-LEASE_LOG = "worker_leases"
+EVENTS = "worker_events"
 ANSWERED_POLLS = "answered_polls"
-_CLOCK = "poll_clock"
-_POLL_ORDER = ["poll_ts", "poll_id"]
-_ANSWER = ["poll_id", "worker_id", *LEASE, *QUEUE_KEY, "return_id", "serial", "msisdn", "pin"]
-
-
-def due_batches(queue: DataFrame, as_of: datetime, batch_size: int) -> DataFrame:
-    """All due cards, in batches of one attempt each. A batch's ``ticket`` counts from 1, oldest attempt first.
 
-    A card can wait in several attempts. It is offered only in the oldest, and not at all while a lease
-    on it runs in any.
-    """
-    held = queue.where(UNANSWERED).where(is_leased(as_of)).select("card_id").distinct()
-    free = lookup(due_rows(queue, as_of).where("msisdn IS NOT NULL"), held, "card_id", "left_anti")
-    offered = earliest(free, ["card_id"], ["activation_id"])
-    placed = number_rows(offered, ["serial", "card_id"], "place", ["activation_id"])
-    marked = placed.selectExpr("*", f"int((place - 1) % {int(batch_size)} = 0) AS ticket")
-    return running(marked, (), ["activation_id", "place"], {"ticket": "sum"})
-
-
-def waiting_line(polls: DataFrame) -> DataFrame:
-    """Give the polls of known workers a ``ticket`` each. Every worker has a turn before any has a second."""
-    repeats = number_rows(polls.where("worker_id IS NOT NULL"), _POLL_ORDER, "repeat", ["worker_id"])
-    return number_rows(repeats, ["repeat", *_POLL_ORDER], "ticket")
-
-
-def _read_clock(clock: DataFrame) -> datetime:
-    return from_epoch_micros(clock.selectExpr("unix_micros(poll_ts)").first()[0] or 0)
-
-
-def _answer(store: Store, batch_size: int, batch: DataFrame) -> dict[str, Write]:
-    """Lease one batch to each new poll, reading only the shards of the queue in which cards are waiting."""
-    days = Shards.by_day(store, "poll_ts", batch)
-    polls = batch.dropDuplicates(["poll_id"]).join(days.read(ANSWERED_POLLS, like=batch), "poll_id", "left_anti")
-    polls = pin_measured(polls)
-    clock = store.extended(_CLOCK, polls.select("poll_ts")).agg(*named(poll_ts="max(poll_ts)"))
-    now = _read_clock(clock)
-
-    queue = Shards.by_id(store, "return_id", store[PROGRESS].where("pending > 0")).read(QUEUE)
-    batches, line = side_by_side(store.spark, lambda: due_batches(queue, now, batch_size), lambda: waiting_line(polls))
-    stamp = named(last_selected=instant(now), selection_id=f"{last_selection(store)} + ticket")
-    leases = pin_measured(batches.join(line, "ticket").select("*", *stamp))
-    return {
-        **lease_writes(store, leases),
-        LEASE_LOG: Append(with_pins(leases, store).select(*_ANSWER)),
-        ANSWERED_POLLS: days.append(polls),
-        _CLOCK: Replace(clock),
-    }
+_WAITING_POLLS = "waiting_polls"
+_WAITING_RESULTS = "waiting_results"
+_CLOSED = "returns_closed_by_polls"
+_CLOCK = "poll_clock"
+_POLL = {"poll_id": "bigint", "poll_ts": "timestamp", "worker_id": "bigint"}
+_LEASED = dict.fromkeys(["return_id", *QUEUE_KEY, "serial", "msisdn"], "bigint")
+_EVENT = {"event": "string", **_POLL, **_LEASED, "pin": "string"}
 
 
 def serve_activation_workers(
@@ -81,20 +60,92 @@ def serve_activation_workers(
     batch_size: int = LEASE_BATCH,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in the results that have arrived, answer the new rows of ``worker_polls``, and close finished returns.
+    """Answer the new ``worker_polls`` and apply the new results, each at its own time; at equal times results first.
 
-    Each waiting poll gets the next batch of due cards, for as long as there are any. Once a poll is in
-    ``answered_polls``, its worker finds the cards, with phone and PIN, in ``worker_leases``. The time is that of
-    the latest poll seen, and a card without a result after 30 seconds is leased again. Leases are committed
-    together with the queue, so neither a restart nor a repeated poll gives a card to two workers. A poll that
-    names no worker gets no cards. Returns all leases so far.
+    A poll closes the returns that are complete by then, each only ever once. It then leases, for 30 seconds, up to
+    ``batch_size`` due cards of the oldest attempt that has any, at most 100. A card is due only with a phone number
+    and while no lease on it runs in any attempt. A poll older than one answered in an earlier run is served at the
+    time of the latest of those, and no lease is revoked. Once a poll is in ``answered_polls``, its worker finds the
+    cards with phone and PIN in ``worker_events``. Returns all events so far: 'lease' per card and 'close' per return.
     """
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1")
     store = Store(spark, data_dir, output_dir)
-    apply_arrived_results(store)
-    drain(store, LEASE_LOG, store.stream("worker_polls", files_per_batch), partial(_answer, store, batch_size))
-    if not store[_CLOCK].where("poll_ts IS NOT NULL").isEmpty():
-        now = _read_clock(store[_CLOCK])
-        close_returns(store, completions(store, now), now)
-    return store[LEASE_LOG]
+    count_queue(store)
+    results = store.stream("desk_calls", files_per_batch).where("kind = 'result' AND card_id IS NOT NULL")
+    results = results.select("card_id", *CALL_ORDER, *ANSWER)
+    # Results are landed second, so that none is missing which arrived before a landed poll.
+    drain(store, _WAITING_POLLS, store.stream("worker_polls", files_per_batch), partial(_land_polls, store))
+    drain(store, _WAITING_RESULTS, results, lambda batch: {_WAITING_RESULTS: Append(batch)})
+
+    while moments := _next_moments(store):
+        store.commit(_stretch_writes(store, moments, allowed_batch(batch_size)), marks={_CLOCK: moments.times[-1]})
+    if not (last := store[_WAITING_RESULTS]).isEmpty():
+        applied = result_writes(store, latest(last, ["card_id"], CALL_ORDER))
+        store.commit({**applied, _WAITING_RESULTS: Replace(last.limit(0))})
+    return store[EVENTS].select(*_EVENT) if EVENTS in store else empty_table(spark, _EVENT)
+
+
+def _land_polls(store: Store, batch: DataFrame) -> dict[str, Write]:
+    """Let the polls wait that neither do so already nor were answered on their day."""
+    known = store.extended(_WAITING_POLLS, Shards.by_day(store, "poll_ts", batch).read(ANSWERED_POLLS, like=batch))
+    return {_WAITING_POLLS: Append(batch.dropDuplicates(["poll_id"]).join(known, "poll_id", "left_anti"))}
+
+
+def _waiting_polls(store: Store) -> DataFrame:
+    """The waiting polls, with the ``time`` in microseconds at which each is served."""
+    return store[_WAITING_POLLS].withColumn("time", F.greatest(F.unix_micros("poll_ts"), F.lit(store.mark(_CLOCK))))
+
+
+def _next_moments(store: Store) -> Moments | None:
+    counts = _waiting_polls(store).groupBy("time").count().orderBy("time").take(MOST_MOMENTS)
+    return Moments(*zip(*counts)) if counts else None
+
+
+def _stretch_writes(store: Store, moments: Moments, batch_size: int) -> dict[str, Write]:
+    """Serve the polls of these moments, and apply the results up to the last."""
+    waiting, is_served = _waiting_polls(store), F.col("time") <= moments.times[-1]
+    is_applied = F.unix_micros("call_ts") <= moments.times[-1]
+    results = newer_results(store, store[_WAITING_RESULTS].where(is_applied))
+    shards = _shards_at_stake(store, results)
+    queue, progress = shards.read(QUEUE), shards.read(PROGRESS)
+    timeline = pin(poll_sweep.queue_timeline(queue, results, moments))
+    never_closed = progress.where("unflagged > 0").select("return_id", "total")
+    never_closed = never_closed.join(shards.read(_CLOSED, like=never_closed), "return_id", "left_anti")
+
+    selection = last_selection(store) + moments.polls_before() + F.col("ticket")
+    stamp = {"last_selected": moments.time(), "selection_id": selection}
+    line, leases, closed = side_by_side(
+        store.spark,
+        lambda: number_rows(waiting.where(is_served), ["poll_ts", "poll_id"], "ticket", ["time"]),
+        lambda: pin_measured(poll_sweep.leases(timeline, moments, batch_size).withColumns(stamp)),
+        lambda: pin_measured(poll_sweep.closings(timeline, never_closed, moments)),
+    )
+    events = stack(
+        with_pins(leases, store).withColumn("event", F.lit("lease")),
+        closed.withColumns({"event": F.lit("close"), "ticket": F.lit(1)}),
+    )
+    events = events.withColumn("time", F.unix_micros(moments.time())).join(line, ["time", "ticket"])
+
+    last_results = latest(results, ["card_id"], CALL_ORDER)
+    last_leases = latest(leases.select(*QUEUE_KEY, *LEASE), QUEUE_KEY, LEASE)
+    writes = {
+        **queue_writes(shards, with_flags(with_leases(with_results(queue, last_results), last_leases), closed)),
+        **selection_record(leases),
+        LAST_RESULTS: result_record(store, last_results),
+        EVENTS: Append(events.select(*_EVENT, *LEASE)),
+        ANSWERED_POLLS: Shards.by_day(store, "poll_ts", line).append(line.select(*_POLL)),
+        _WAITING_POLLS: Replace(waiting.where(~is_served).drop("time")),
+        _WAITING_RESULTS: Replace(store[_WAITING_RESULTS].where(~is_applied)),
+    }
+    if closed.isEmpty():
+        return writes
+    changes = closing_changes(store, closed.withColumn("history_date", moments.time()))
+    return {**writes, **change_writes(store, changes), _CLOSED: shards.append(closed.select("return_id"))}
+
+
+def _shards_at_stake(store: Store, results: DataFrame) -> Shards:
+    """The shards of the queue with a return that may close, or with any row of a card that waits or has a result."""
+    progress = store[PROGRESS]
+    waiting = Shards.by_id(store, "return_id", progress.where("pending > 0")).read(QUEUE).where(UNANSWERED)
+    cards = pin_measured(stack(waiting, results).select("card_id").distinct())
+    finished = progress.where("unflagged > 0 AND activated >= greatest(total, 1)")
+    return Shards.by_id(store, "return_id", stack(finished, owners_of(store, cards)))

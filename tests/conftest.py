@@ -67,12 +67,17 @@ def output_dir(tmp_path):
 
 @pytest.fixture(scope="session")
 def stops():
-    """``stops[output_dir] = "before"`` or ``"after"`` interrupts the next commit to that folder at that point."""
+    """``stops[output_dir] = "before"`` or ``"after"`` interrupts the next commit to that folder at that point.
+
+    With the key ``(output_dir, name)``, it is the first commit that has a table or mark of that name.
+    """
     planned = {}
     publish_text = Folder.publish_text
 
     def publish_or_stop(folder, name, text):
-        moment = planned.pop(folder.path.removeprefix("file:"), None)
+        path = folder.path.removeprefix("file:")
+        keys = [path, *((path, key) for key in re.findall(r'"(\w+)":', text))]
+        moment = next((planned.pop(key) for key in keys if key in planned), None)
         if moment != "before":
             publish_text(folder, name, text)
         if moment:

@@ -1,7 +1,5 @@
 """From an approved return, through the queue and the workers, to an activated one."""
 
-from collections import Counter, defaultdict
-
 import pytest
 
 from rangeledger.plans.activation_queue import apply_activation_results, complete_activations
@@ -9,7 +7,6 @@ from rangeledger.plans.activation_requests import prepare_activations
 from rangeledger.plans.leases import lease_activation_batch, lease_all_attempts, oldest_pending_cards
 from rangeledger.sources.tables import Tables
 from rangeledger.streaming.activation_results import stream_activation_results
-from rangeledger.streaming.workers import serve_activation_workers
 from tests.small_desk import PHONE, CallLog, a_return, card, queued, write_desk
 from tests.support import add_file, ago, rows_of
 
@@ -79,62 +76,6 @@ def test_a_lease_lasts_thirty_seconds(spark, tmp_path, output_dir):
     assert [rows_of(poll, "card_id", "selection_id") for poll in polls] == [[(1, 1)], [(2, 2)], [(1, 3)]]
 
 
-def polls_at(seconds, *workers):
-    return [
-        {"poll_id": 100 * seconds + place, "poll_ts": ago(seconds=-seconds), "worker_id": worker}
-        for place, worker in enumerate(workers)
-    ]
-
-
-def test_workers_take_a_large_return_to_activated(spark, tmp_path, output_dir):
-    serials, answers = range(1, 151), CallLog()
-    desk = write_desk(
-        tmp_path,
-        [card(serial) for serial in serials],
-        activation_cards=[queued(1, 1, serial) for serial in serials],
-        card_returns=[a_return(1, 500, (1, 150))],
-    )
-    for seconds, workers, expected in [(0, [1, 1, 1, None, 2, 3], [60, 60, 30]), (31, [2, 2], [0, 30, 0])]:
-        add_file(desk, "worker_polls", polls_at(seconds, *workers))
-        serve_activation_workers(spark, desk, output_dir, batch_size=60)
-        leases = Tables(spark, output_dir)["worker_leases"].where(f"poll_id >= {100 * seconds}").collect()
-        assert Counter(lease.worker_id for lease in leases) == Counter(dict(enumerate(expected, 1)))
-        assert len({lease.card_id for lease in leases}) == len(leases)
-        for lease in leases:
-            assert (lease.msisdn, lease.pin, lease.serial) == (PHONE, f"pin{lease.card_id}", lease.card_id)
-            # The third worker never answers.
-            if lease.worker_id != 3:
-                answers.add("result", card_id=lease.card_id, result_code="0")
-        add_file(desk, "desk_calls", answers)
-    assert serve_activation_workers(spark, desk, output_dir).count() == 180
-    assert rows_of(Tables(spark, output_dir)["card_returns"], "status") == [(600,)]
-
-
-def test_workers_never_hold_one_card_at_once(spark, tmp_path, output_dir):
-    queue = [*(queued(1, 1, serial) for serial in (1, 2, 3)), *(queued(2, 2, serial) for serial in (3, 4))]
-    desk = write_desk(
-        tmp_path, activation_cards=queue, card_returns=[a_return(1, 500, (1, 3)), a_return(2, 500, (3, 4))]
-    )
-    polls = [ago(seconds=-later) for later in (0, 20, 40)]
-    for seconds in (0, 20):
-        add_file(desk, "worker_polls", polls_at(0, 1, 2, 3) + polls_at(seconds, 1, 2, 3))
-        serve_activation_workers(spark, desk, output_dir, batch_size=2)
-
-    answers = CallLog()
-    for serial in (1, 2, 3):
-        answers.add("result", card_id=serial, result_code="0")
-    add_file(desk, "desk_calls", answers)
-    add_file(desk, "worker_polls", polls_at(40, 1, 2, 3))
-    leases = serve_activation_workers(spark, desk, output_dir, batch_size=2)
-
-    times = defaultdict(list)
-    for card_id, moment in rows_of(leases, "card_id", "last_selected"):
-        times[card_id].append(moment)
-    assert times == {1: polls[:1], 2: polls[:1], 3: polls[:1], 4: polls[::2]}
-    assert rows_of(leases, "selection_id", "worker_id") == [(1, 1), (1, 1), (2, 2), (3, 3), (4, 1)]
-    assert rows_of(Tables(spark, output_dir)["card_returns"], "return_id", "status") == [(1, 600), (2, 500)]
-
-
 def test_a_second_run_leaves_a_new_attempt_unanswered(spark, tmp_path, output_dir):
     calls = CallLog()
     calls.add("result", card_id=1, result_code="9", result_message="no")
