@@ -1,35 +1,48 @@
-"""Live carts, kept from the stream of logons and checks."""
+"""Live carts, kept from the stream of logons and checks.
+
+Spark's state store holds each session's calls under its key, and hands a micro-batch all calls of just the sessions
+that it touches. It has no watermark or timeout, because a late or second logon can validate, void or revive any
+check. Carts are stored by the hour in which they expire, so a batch rewrites only the hours of its own logons.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from rangeledger.checkpoints import pin, pin_measured
+from rangeledger.checkpoints import pin_measured
 from rangeledger.codes import OK
 from rangeledger.functions.columns import named
-from rangeledger.functions.times import MICROS_PER_DAY
+from rangeledger.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from rangeledger.operators.lookups import lookup, stack
-from rangeledger.plans.calls import distinct_calls
+from rangeledger.plans.calls import deliveries, distinct_calls
 from rangeledger.plans.eligibility import card_words, judge_checks
 from rangeledger.plans.sessions import CART_COLUMNS, SESSION_EVENT, outermost, with_logon_counts
 from rangeledger.settings import SESSION_DAYS
+from rangeledger.sources.by_serial import has_current_register
 from rangeledger.sources.shards import Shards
 from rangeledger.sources.store import Replace, Store, Write
 from rangeledger.streaming.runner import drain
 
-EVENTS = "cart_events"
 CARTS = "live_carts"
+CROWDED_CALLS = "crowded_session_calls"
+STATE_CALLS = 1000
+"""The most calls in one session's state. Those of a *crowded* session, which has more, go to a table instead."""
+
 _CLOCK = "cart_clock"
+_LIFETIME = SESSION_DAYS * MICROS_PER_DAY
+_CALL = "call_id bigint, time bigint, kind string, login string, icc_min string, icc_max string"
 
 
-def carts_of(events: DataFrame) -> DataFrame:
-    """The cart rows that logons and passing checks add up to, each with its session's ``expires_at``."""
-    logons = events.where("is_logon")
-    counted = with_logon_counts(events.where("NOT is_logon"), logons).where("recent_logons = 1")
-    expiry = f"timestamp_micros(unix_micros(max(call_ts)) + {SESSION_DAYS * MICROS_PER_DAY})"
+def carts_of(checks: DataFrame, logons: DataFrame) -> DataFrame:
+    """The cart rows that passing checks and logons add up to, each with its session's ``expires_at``."""
+    counted = with_logon_counts(checks, logons).where("recent_logons = 1")
+    expiry = f"timestamp_micros(unix_micros(max(call_ts)) + {_LIFETIME})"
     return lookup(
         outermost(counted.select(*CART_COLUMNS)),
         logons.groupBy("session_id").agg(*named(expires_at=expiry)),
@@ -37,46 +50,90 @@ def carts_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _refresh(store: Store, words: DataFrame, batch: DataFrame) -> dict[str, Write]:
-    """Rebuild the carts of the sessions in the batch and drop those that have expired, shard by shard.
+def with_session_history(calls: DataFrame, state_calls: int = STATE_CALLS) -> DataFrame:
+    """Turn a stream of calls into one of every ``call`` so far, as JSON, of each session that has a new one.
 
-    The events are kept beyond expiry, because a late or second logon can validate, void or revive them.
+    A ``crowded`` session gives only the calls that it has not given yet. Calls without a session just pass.
     """
-    passing = judge_checks(batch, store, words=words).where(f"code = {OK}")
-    arrived = stack(
-        passing.selectExpr(*CART_COLUMNS, "false AS is_logon"),
-        distinct_calls(batch, "logon").selectExpr(*SESSION_EVENT, "true AS is_logon"),
-    )
-    arrived = pin_measured(arrived.where("session_id IS NOT NULL"))
-    touched = arrived.select("session_id").distinct()
-    sessions = Shards.by_hash(store, "session_id", arrived)
-    earlier = pin(lookup(sessions.read(EVENTS, like=arrived), touched, "session_id", "left_semi"))
-    new = arrived.join(earlier, "call_id", "left_anti").select(*arrived.columns)
-
-    clock = store.extended(_CLOCK, batch.selectExpr("call_ts AS latest_call"))
-    clock = pin_measured(clock.agg(*named(latest_call="max(latest_call)")))
-    is_live = F.col("expires_at") >= clock.scalar()
-    outdated = stack(touched, store[CARTS].where(~is_live).select("session_id")) if CARTS in store else touched
-    outdated = pin_measured(outdated.distinct())
-    carts = carts_of(stack(new, earlier)).where(is_live)
+    call = "to_json(struct(call_id, unix_micros(call_ts) AS time, kind, login, icc_min, icc_max)) AS call"
+    packed = deliveries(calls, "logon", "check").selectExpr("session_id", call)
+    sessions = packed.where("session_id IS NOT NULL").groupBy("session_id")
+    columns, state = "session_id string, call string, crowded boolean", "calls array<string>, crowded boolean"
+    recalled = sessions.applyInPandasWithState(_recall(state_calls), columns, state, "update", "NoTimeout")
+    return recalled.unionByName(packed.where("session_id IS NULL").withColumn("crowded", F.lit(False)))
+
+
+def _recall(state_calls: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """A self-contained task function, so that executors need not have this package installed."""
+
+    def recall(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        calls, crowded = state.get if state.exists else ([], False)
+        for batch in batches:
+            calls = sorted({*calls, *batch["call"]})
+            if crowded := crowded or len(calls) > state_calls:
+                yield pd.DataFrame({"session_id": key[0], "call": calls, "crowded": True})
+                calls = []
+        state.update((calls, crowded))
+        if calls:
+            yield pd.DataFrame({"session_id": key[0], "call": calls, "crowded": False})
+
+    return recall
+
+
+def _calls_at_stake(store: Store, batch: DataFrame) -> tuple[DataFrame, dict[str, Write]]:
+    """All calls of the batch's sessions, and the write that keeps the new ones of crowded sessions."""
+    unpacked = batch.withColumn("call", F.from_json("call", _CALL)).select("session_id", "crowded", "call.*")
+    calls = pin_measured(unpacked.withColumn("call_ts", F.timestamp_micros("time")))
+    overflow = calls.where("crowded")
+    shards = Shards.by_hash(store, "session_id", overflow)
+    if not shards.touched:
+        return calls, {}
+    stored = shards.read(CROWDED_CALLS, like=calls)
+    earlier = lookup(stored, overflow.select("session_id").distinct(), "session_id", "left_semi")
+    return stack(calls, earlier), {CROWDED_CALLS: shards.append(overflow)}
+
+
+def _refresh(store: Store, words: DataFrame | None, batch: DataFrame) -> dict[str, Write]:
+    """Rebuild the carts of the sessions in the batch, and drop those that have expired since the last one."""
+    calls, overflow = _calls_at_stake(store, batch)
+    clock = store.extended(_CLOCK, calls.selectExpr("time", "bigint(NULL) AS before"))
+    clock = pin_measured(clock.agg(*named(time="max(time)", before="max(before)")))
+    is_live = F.unix_micros("expires_at") >= clock.select("time").scalar()
+    logons = pin_measured(distinct_calls(calls, "logon").select(*SESSION_EVENT, "time"))
+    passing = pin_measured(judge_checks(calls, store, words=words).where(f"code = {OK}").select(*CART_COLUMNS))
+
+    # A cart has lain in the hour of one of its logons, and none has outlived the last clock by more than a lifetime.
+    passed = f"sequence(before, least(time, before + {_LIFETIME}), {MICROS_PER_HOUR})"
+    lapsed = clock.where("time > before").selectExpr(f"explode({passed} || array(time)) AS time")
+    expiries = stack(logons.selectExpr(f"time + {_LIFETIME} AS time"), lapsed)
+    hour = F.expr(f"unix_micros(expires_at) div {MICROS_PER_HOUR}")
+    hours = Shards(store, hour, expiries.selectExpr("timestamp_micros(time) AS expires_at"))
+    carts = carts_of(passing, logons)
+    others = lookup(hours.read(CARTS, like=carts), calls.select("session_id").distinct(), "session_id", "left_anti")
     return {
-        EVENTS: sessions.append(new),
-        CARTS: Shards.by_hash(store, "session_id", outdated).upsert(CARTS, carts, outdated),
-        _CLOCK: Replace(clock),
+        **overflow,
+        CARTS: hours.replace(CARTS, stack(carts, others).where(is_live)),
+        _CLOCK: Replace(clock.selectExpr("time", "time AS before")),
     }
 
 
 def stream_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    state_calls: int = STATE_CALLS,
 ) -> DataFrame:
     """Keep ``live_carts`` current, and return the totals of each cart.
 
-    A cart expires seven days after its session's latest logon, by the clock of the latest call seen.
+    A cart expires seven days after its session's latest logon, by the clock of the latest call seen. With a current
+    serial register each batch reads only the cards of its checks; without one, all cards are summarised once a run.
     """
     store = Store(spark, data_dir, output_dir)
-    calls = store.stream("desk_calls", files_per_batch).where("kind IN ('logon', 'check')")
-    calls = calls.select(*SESSION_EVENT, "kind", "login", "icc_min", "icc_max")
-    drain(store, CARTS, calls, partial(_refresh, store, card_words(store)))
+    calls = with_session_history(store.stream("desk_calls", files_per_batch), state_calls)
+    words = None if has_current_register(store) else card_words(store)
+    drain(store, CARTS, calls, partial(_refresh, store, words), "update")
     return (
         store[CARTS]
         .groupBy("session_id", "expires_at")
