@@ -13,6 +13,7 @@ from rangeledger.operators.holds import with_holders
 from rangeledger.operators.identifiers import room_for_ids
 from rangeledger.operators.lookups import lookup
 from rangeledger.operators.ordered import number_rows, running, with_previous
+from rangeledger.operators.paths import walk
 from rangeledger.operators.periods import with_open_periods
 from tests.support import frame, rows_of
 
@@ -133,6 +134,52 @@ def test_admission_with_chains_and_lanes(spark, draw, ranges_per_pass):
     assert rows_of(admit_in_turn(with_tangles(frame(spark, schema, claims)), ranges_per_pass)) == expected
 
 
+def admitted_one_by_one(claims):
+    taken, admitted = set(), []
+    for turn, *bounds in sorted(claims):
+        serials = {serial for low, high in bounds for serial in range(low, high + 1)}
+        if not serials & taken:
+            taken |= serials
+            admitted.append((turn,))
+    return admitted
+
+
+@pytest.mark.concurrent
+def test_a_walk_through_many_blocks(cluster):
+    chance = random.Random(1)
+    nodes = sorted(chance.sample(range(5000), 1500))
+    targets = {node: [*nodes[place + chance.randint(1, 9) :], None][0] for place, node in enumerate(nodes)}
+    visited = nodes[:1]
+    while targets[visited[-1]]:
+        visited.append(targets[visited[-1]])
+    found = walk(frame(cluster, "node long, target long", targets.items()), block_size=20)
+    assert rows_of(found) == [(node,) for node in visited]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("second_ranges", [0, 0.01])
+def test_admission_of_rising_falling_and_ragged_chains(spark, second_ranges):
+    chance = random.Random(3)
+    ragged = sorted(range(800, 1200), key=lambda place: place + chance.randrange(6))
+    claims = []
+    for turn, place in enumerate([*range(400), *range(799, 399, -1), *ragged, *chance.sample(range(1500), 600)]):
+        elsewhere = [(low := 5000 + chance.randrange(12), low)] if chance.random() < second_ranges else []
+        claims.append((turn, (3 * place, 3 * place + chance.randint(3, 9)), *elsewhere))
+    rows = [(turn, [{"range_min": low, "range_max": high} for low, high in bounds]) for turn, *bounds in claims]
+    tangled = with_tangles(frame(spark, "turn long, ranges array<struct<range_min long, range_max long>>", rows))
+    assert rows_of(admit_in_turn(tangled, ranges_per_pass=300)) == admitted_one_by_one(claims)
+
+
+@pytest.mark.concurrent
+@pytest.mark.slow
+def test_a_chain_of_a_million_claims_is_swept_at_once(spark):
+    """Tasks that each took their 32,768 claims in turn would need 31 passes, and every pass adds two frames."""
+    chain = spark.range(10**6).selectExpr("id AS turn", "array(struct(id AS range_min, id + 1 + id % 3 AS range_max))")
+    admitted = admit_in_turn(with_tangles(chain.toDF("turn", "ranges")))
+    assert rows_of(admitted) == admitted_one_by_one((turn, (turn, turn + 1 + turn % 3)) for turn in range(10**6))
+    assert admitted._jdf.queryExecution().analyzed().collectLeaves().size() == 4
+
+
 def test_new_ids_avoid_dangling_ones(spark):
     owners, dangling = (
         frame(spark, "id long", [(value,) for value in ids]) for ids in ([3, 10], [2, 12, 17, 2**63 - 1])
