@@ -105,7 +105,7 @@ def dense_desk(folder):
     """Consecutive ids, with a session, a check, a committed return and a queued card for every 64th."""
     calls, owners = CallLog(), range(1, 600)
     for owner in owners[:12]:
-        calls.add("logon", session_id=f"s{owner}", call_ts=ago(days=3))
+        calls.add("logon", session_id=f"s{owner}", call_ts=ago(days=3, hours=owner))
         calls.about_range("check", owner, owner, f"s{owner}", call_ts=ago(days=owner % 3, hours=1))
     return write_desk(
         folder,
@@ -151,6 +151,38 @@ def test_a_batch_of_one_row_rewrites_one_shard(spark, tmp_path, output_dir, job,
         assert replaced_shards(before, Tables(spark, output_dir), name) == 1
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job", ["upsert_card_ledger", "change_returns"])
+def test_a_cancellation_reads_only_its_shards_of_the_ledger(spark, tmp_path, output_dir, reads, stops, job):
+    desk, calls = dense_desk(tmp_path), CallLog(first_id=100)
+    JOBS["upsert_card_ledger"](spark, desk, output_dir)
+    calls.add("change", return_id=300, status=400)
+    add_file(desk, "desk_calls", calls)
+    add_file(desk, "return_history", [a_step(600, 300, 400)])
+    stops[output_dir] = "after"
+    with reads(tmp_path) as seen, pytest.raises(InterruptedError):
+        JOBS[job](spark, desk, output_dir)
+    assert seen["ledger_by_return"] == seen["card_ledger"] == {"1"}
+    holders = {holder for (holder,) in rows_of(Tables(spark, output_dir)["card_ledger"], "return_id")}
+    assert holders == set(range(1, 600)) - {300}
+
+
+@pytest.mark.concurrent
+def test_logging_a_day_reads_only_that_day(spark, tmp_path, output_dir, reads, stops):
+    desk, calls = dense_desk(tmp_path), CallLog(first_id=100)
+    JOBS["append_audit_log"](spark, desk, output_dir)
+    calls.about_range("check", 20, 20, call_ts=ago(days=1))
+    calls.about_range("stage", 20, 20, "unknown", call_ts=ago(days=2))
+    add_file(desk, "desk_calls", calls * 2)
+    for job, day in [("append_audit_log", "2024-06-29"), ("stage_ranges", "2024-06-28")]:
+        stops[output_dir] = "after"
+        with reads(tmp_path) as seen, pytest.raises(InterruptedError):
+            JOBS[job](spark, desk, output_dir)
+        assert seen["audit_log"] == {day}
+    assert JOBS["append_audit_log"](spark, desk, output_dir).count() == 13
+    assert Tables(spark, output_dir)["audit_log"].count() == 14
+
+
 @pytest.mark.concurrent
 def test_returns_are_changed_by_the_shard_and_created_without_a_rewrite(spark, tmp_path, output_dir):
     desk, calls = dense_desk(tmp_path), CallLog(first_id=100)
