@@ -17,10 +17,12 @@ from rangeledger.sources.schemas import as_ddl
 
 BUCKET = "bucket"
 
+_STORED = "shard_copy"
+
 
 def write_buckets(rows: DataFrame, shard: str, count: int, path: str) -> None:
     """Write Parquet subfolders by the column ``shard``, dealt into ``count`` buckets."""
-    writer = rows.withColumn(BUCKET, rows[shard].cast("long")).write.partitionBy(shard).bucketBy(count, BUCKET)
+    writer = rows.withColumn(_STORED, rows[shard].cast("long")).write.partitionBy(shard).bucketBy(count, _STORED)
     with _catalog_name(rows.sparkSession) as name:
         writer.sortBy(rows.columns[0]).saveAsTable(name, "parquet", path=path)
 
@@ -31,12 +33,12 @@ def read_buckets(
 ) -> Iterator[DataFrame]:
     """Some subfolders from :func:`write_buckets` below ``root``, with their ``bucket``. Use them inside the block."""
     with _catalog_name(spark) as name:
-        layout = f"PARTITIONED BY (folder int) CLUSTERED BY ({BUCKET}) INTO {count} BUCKETS LOCATION {_quoted(root)}"
-        spark.sql(f"CREATE TABLE {name} ({as_ddl({**columns, BUCKET: 'bigint'})}) USING parquet {layout}")
+        layout = f"PARTITIONED BY (folder int) CLUSTERED BY ({_STORED}) INTO {count} BUCKETS LOCATION {_quoted(root)}"
+        spark.sql(f"CREATE TABLE {name} ({as_ddl({**columns, _STORED: 'bigint'})}) USING parquet {layout}")
         places = (f"PARTITION (folder = {number}) LOCATION {_quoted(path)}" for number, path in enumerate(folders))
         if folders:
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
-        yield spark.table(name).drop("folder")
+        yield spark.table(name).drop("folder").withColumnRenamed(_STORED, BUCKET)
 
 
 @contextmanager
