@@ -7,7 +7,8 @@ ends, and the only guess that reproduces itself is the outcome of serial executi
 
 The long chains of dependence are settled within a pass: a return's backlog by a parallel fold, and
 competing create calls by admission in turn. A further pass is needed only for each link of a chain in
-which one return's fate changes another's, so two to four are usual.
+which one return's fate changes another's, so two to four are usual. Such a pass judges only its ``frontier``:
+the calls that share a return, a serial or a card with a verdict that has just changed.
 
 ``creations`` and ``moves`` prepare and decide the calls that change returns, and ``births`` lets calls name
 returns that do not exist yet. ``timelines`` and ``queue_rows`` derive states from a guess, and ``outcome``

@@ -13,7 +13,7 @@ from tests.dirty_desk import OPEN
 
 ROLES = {"SALES", "SECURITY", "FINANCE", "IT", "RESTRICTED_MODE"}
 KEEP = {"bank": (-1,), "bank_account": ("?",), "person_account": ("?",), "payment_type": (-1, 0), "status": (-1, 0)}
-FAILURE_EVENTS = {30051: ("write_off", 1451), 30052: ("restore", 1551), 81002: ("stage", 2001), 81003: ("stage", 2001)}
+FAILURE_EVENTS = {81002: ("stage", 2001), 81003: ("stage", 2001)}
 
 
 def trim(text):
@@ -312,6 +312,9 @@ class SerialDesk:
             (30051, new == 300 and (plan is None or old == 400)),
             (30052, plan is None),
         )
+        for low, high in bounds_of(owner) if code in (30051, 30052) and old != 400 else ():
+            fails = self.settle({"ranges": [{"range_min": low, "range_max": high}]}, restoring=old == 300) is None
+            self.events[call["call_id"], "settlement", (1500 if old == 300 else 1400) + 51 * fails] += 1
         if code == 0:
             self.record(owner, **values)
             self.carry_out(plan, call)
