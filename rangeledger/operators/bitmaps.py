@@ -19,8 +19,10 @@ from rangeledger.operators.lookups import stack
 WORD_BITS = 6
 
 # In the broadcast bitmap a bit stands for 128 serials, so all ten-digit serials fit in 1.3 million words.
-_COARSE_BITS = 7
-_REGION_SIZE = 1 << 25
+_STRETCH = "shiftright({}, 7)"
+# A wide range would fill many of those, so it marks regions of 2^25 serials instead, in words below zero.
+_REGION = "(shiftright({}, 25) - 512)"
+_WIDE_RANGE = 1 << 21
 
 
 def word_of(number: str) -> str:
@@ -46,30 +48,26 @@ def range_words(ranges: DataFrame, first: str = "range_min", last: str = "range_
     return words.selectExpr("*", f"{mask_between(first, last, 'word')} AS wanted")
 
 
-def _widened(ranges: DataFrame) -> DataFrame:
-    """Put the distinct regions that wide ranges touch in their place, so that each is drawn only once."""
-    is_wide = f"range_max - range_min >= {_REGION_SIZE // 16}"
-    touched = f"explode(sequence(range_min div {_REGION_SIZE}, range_max div {_REGION_SIZE})) AS region"
-    regions = ranges.where(is_wide).selectExpr(touched).distinct()
-    return stack(
-        ranges.where(f"NOT {is_wide}").select(*BOUNDS),
-        regions.selectExpr(f"region * {_REGION_SIZE} AS range_min", f"(region + 1) * {_REGION_SIZE} - 1 AS range_max"),
-    )
-
-
 def near(points: DataFrame, ranges: DataFrame | None, narrow: bool = False) -> DataFrame:
     """Drop, before any shuffle, points whose ``serial`` is far from all ``ranges``; those inside always stay.
 
     A batch of calls touches a sliver of the card master. The broadcast bitmap that says which sliver
-    is bounded by the ten digits of a serial, not by the data. Ranges known to be ``narrow`` save a step.
+    is bounded by the ten digits of a serial, not by the data. Ranges known to be ``narrow`` save a probe.
     """
     if ranges is None:
         return points
-    ranges = ranges.where(is_proper()) if narrow else _widened(ranges.where(is_proper()))
-    first, last, place = (f"shiftright({column}, {_COARSE_BITS})" for column in ("range_min", "range_max", "serial"))
-    bitmap = range_words(ranges, first, last).groupBy("word").agg(*named(wanted="bit_or(wanted)"))
-    is_marked = F.expr(f"word = {word_of(place)} AND (wanted & {bit_of(place)}) != 0")
-    return points.join(F.broadcast(bitmap), is_marked, "left_semi")
+    is_wide = "false" if narrow else f"range_max - range_min >= {_WIDE_RANGE}"
+    first, last = (f"IF({is_wide}, {_REGION.format(bound)}, {_STRETCH.format(bound)})" for bound in BOUNDS)
+    bitmap = range_words(ranges.where(is_proper()).select(*BOUNDS), first, last)
+    bitmap = F.broadcast(bitmap.groupBy("word").agg(*named(wanted="bit_or(wanted)")))
+    places = {"_stretch": _STRETCH.format("serial"), "_region": _REGION.format("serial")}
+    marked = {name: f"({name} & {bit_of(place)}) != 0" for name, place in places.items()}
+    if narrow:
+        is_marked = F.expr(f"_word = {word_of(places['_stretch'])} AND {marked['_stretch']}")
+        return points.join(bitmap.toDF("_word", "_stretch"), is_marked, "left_semi")
+    for name, place in places.items():
+        points = points.join(bitmap.toDF("_word", name), F.expr(f"_word = {word_of(place)}"), "left").drop("_word")
+    return points.where(" OR ".join(marked.values())).drop(*places)
 
 
 def _as_bits(points: DataFrame, traits: Sequence[str]) -> DataFrame:

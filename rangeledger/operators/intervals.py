@@ -47,11 +47,11 @@ def join_points(ranges: DataFrame, points: DataFrame, keys: Sequence[str] = ())
     cell = ["_cell", "_bits", *keys]
     spanned = "explode(sequence(shiftright(range_min, _bits), shiftright(range_max, _bits))) AS _cell"
     cells = ranges.selectExpr("*", f"{_CELL_BITS} AS _bits").selectExpr("*", spanned)
-    loads = cells.groupBy(*cell).count().selectExpr("*", "count * pow(2, _bits) AS pairs")
-    hot_key = F.when(F.expr(f"count > {_FEW_RANGES} AND pairs > {PAIRS_PER_LANE}"), F.xxhash64(*cell))
     # Every cell also counts under a null key, which leaves one such row for each cell size.
-    census = loads.withColumn("hot", F.explode(F.array(hot_key, F.lit(None)))).groupBy("_bits", "hot").max("pairs")
-    found = census.orderBy(F.isnotnull("hot"), F.desc("max(pairs)")).take(_CELL_SIZES + MOST_HOT_KEYS)
+    counted = cells.select("_bits", F.explode(F.array(F.xxhash64(*cell), F.lit(None))).alias("hot"))
+    loads = counted.groupBy("_bits", "hot").count().selectExpr("*", "count * pow(2, _bits) AS pairs")
+    census = loads.where(f"hot IS NULL OR count > {_FEW_RANGES} AND pairs > {PAIRS_PER_LANE}").drop("count")
+    found = census.orderBy(F.isnotnull("hot"), F.desc("pairs")).take(_CELL_SIZES + MOST_HOT_KEYS)
 
     in_use = F.lit([bits for bits, hot, _ in found if hot is None]).cast("array<int>")
     placed = points.withColumn("_bits", F.explode(in_use)).selectExpr("*", "shiftright(serial, _bits) AS _cell")

@@ -1,7 +1,7 @@
 """Staff, roles and code lists.
 
 These tables are small. They are joined without hints, so Spark broadcasts them after checking their
-size and would fall back on a shuffle if they ever grew.
+size and would fall back on a shuffle if they ever grew. The staff is grouped in one task, which spares a shuffle.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def code_list(code_lists: DataFrame, kind: str, **columns: str) -> DataFrame:
 
 def with_roles(rows: DataFrame, staff: DataFrame) -> DataFrame:
     """Add a never-null flag for each role that the row's ``login`` holds. Case is ignored, padding is not."""
-    granted = staff.selectExpr("upper(login) AS holder", "inline(roles)").where("is_active > 0")
+    granted = staff.coalesce(1).selectExpr("upper(login) AS holder", "inline(roles)").where("is_active > 0")
     holders = granted.groupBy("holder").agg(
         *named(**{flag: f"bool_or(upper(role) IN ('{role}', 'ADMIN'))" for flag, role in ROLE_FLAGS.items()})
     )
@@ -51,7 +51,7 @@ def access_rules(restricted: bool) -> list[Rule]:
 
 
 def _unique_logins(staff: DataFrame) -> DataFrame:
-    by_login = staff.groupBy(F.expr("upper(login) AS account"))
+    by_login = staff.coalesce(1).groupBy(F.expr("upper(login) AS account"))
     return by_login.agg(*named(user_id="IF(count(*) = 1, min(user_id), NULL)"))
 
 
