@@ -1,17 +1,17 @@
 """The main text of web pages, as their maximum-scoring subsequence (Pasternack and Roth 2009).
 
 A word scores the probability that a word in its surroundings is content, so it is positive. A tag scores the
-logarithm of the probability that such a tag lies inside the content, so it is negative. One scan finds the
-stretch of the page with the highest sum. The probabilities are learnt from labelled pages: those whose author
-or an annotator marked the content with ``<article>`` or ``itemprop="articleBody"``. Extraction needs no mark,
-but where one encloses the headline, the scores that speak against it count for less.
+logarithm of the probability that such a tag lies inside the content, so it is negative. The names of the boxes
+around a token scale its score (:mod:`rangeledger.llm.html_scores`). One scan finds the stretch of the page with the
+highest sum. The probabilities are learnt from labelled pages: those whose author or an annotator marked the content
+with ``<article>`` or ``itemprop="articleBody"``. Extraction needs no mark.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,79 +19,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeledger.llm.corpus import read_table, readable_text
-from rangeledger.llm.html_tokens import (
-    CELL,
-    FURNITURE,
-    LAYOUT_BLOCKS,
-    LINK,
-    PAGE_BLOCKS,
-    TEXT_BLOCKS,
-    Token,
-    page_tokens,
-)
+from rangeledger.llm.html_scores import ScoredPage, Weights, lineage
+from rangeledger.llm.html_tokens import CELL, LAYOUT_BLOCKS, LINK, PAGE_BLOCKS, TEXT_BLOCKS, Page, Token, parse_page
 
 TRAINING_PAGES = 5000
+LEARNT_FEATURES = 10_000
+"""Only the features that the training pages show most often are learnt. The others keep their priors."""
 
-# Every feature, with its probability of being content before any page is seen.
+# Every kind of token, with its probability of being content before any page is seen.
 PRIORS = {
     **dict.fromkeys((*TEXT_BLOCKS, CELL), 0.9),
     **dict.fromkeys(LAYOUT_BLOCKS | PAGE_BLOCKS, 0.3),
     LINK: 0.05,
-    FURNITURE: 0.001,
     **{f"<{name}>": 0.8 for name in (*TEXT_BLOCKS, CELL, "inline")},
-    **{f"<{name}>": 0.3 for name in (*LAYOUT_BLOCKS, "header", FURNITURE)},
-    **{f"<{name}>": 0.001 for name in PAGE_BLOCKS - {"header"}},
+    **{f"<{name}>": 0.3 for name in LAYOUT_BLOCKS},
+    **{f"<{name}>": 0.001 for name in PAGE_BLOCKS},
+}
+
+# Elements, ARIA roles and words in classes and ids: those that name the parts around an article, those that often
+# do, and those that often name the article. Any other word starts without an opinion.
+_SURROUNDINGS = """navigation banner contentinfo complementary dialog alertdialog header nav aside footer form button
+    select label navbar menu breadcrumb breadcrumbs masthead topbar toolbar copyright pagination ad ads adv advert
+    adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice popup modal
+    newsletter subscribe signup login comment comments reply replies disqus"""
+_OFTEN_SURROUNDINGS = "search alert sidebar widget related recommended share sharing social"
+_OFTEN_CONTENT = "article section main content post entry story"
+NAME_PRIORS = {
+    **dict.fromkeys(_SURROUNDINGS.split(), 0.0001),
+    **dict.fromkeys(_OFTEN_SURROUNDINGS.split(), 0.05),
+    **dict.fromkeys(_OFTEN_CONTENT.split(), 0.8),
 }
 
 _PRIOR_TOKENS = 20
 # However uniform the labelled pages are, the priors keep this share, for the sites that look different.
 _PRIOR_SHARE = 0.2
-# A marked article with a smaller share of the page's words is taken for a teaser.
-_LEAST_ARTICLE_SHARE = 0.2
-_AGAINST_THE_MARK = 0.02
-
-Weights = Mapping[str, float]
+# A best stretch that scores less for each of its words is only the least bad of a page without an article.
+_LEAST_WORD_SCORE = 0.005
 
 
 def fit_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Weights:
-    """Learn each feature's weight from the labelled ones among about ``training_pages`` rows of ``html``.
+    """Learn the weights from the labelled ones among at most about ``training_pages`` distinct values of ``html``.
 
     The sample is drawn by a hash of the page, so it does not depend on the order of the rows. Without any
-    labelled page, the weights are those of ``PRIORS``.
+    labelled page, the weights are those of the priors.
     """
     one_in = max(math.ceil(pages.count() / training_pages), 1)
-    sample = pages.where(F.xxhash64("html") % one_in == 0).select(readable_text("html").alias("html"))
-    counted = sample.mapInArrow(_count_tokens, "feature string, inside long, seen long")
-    totals = {row[0]: row[1:] for row in counted.groupBy("feature").sum("inside", "seen").collect()}
-    return {feature: _weight(feature, *totals.get(feature, (0, 0))) for feature in PRIORS}
-
-
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inside: Counter[str] = Counter()
-    seen: Counter[str] = Counter()
-    for tokens in (page_tokens(html.as_py()) for rows in batches for html in rows["html"]):
-        if any(token.article and token.words for token in tokens):
-            for token in tokens:
-                seen[token.feature] += _multiplicity(token)
-                inside[token.feature] += _multiplicity(token) * bool(token.article)
-    features = list(PRIORS)
-    yield pa.record_batch(
-        {"feature": features, "inside": [inside[name] for name in features], "seen": [seen[name] for name in features]}
+    sample = pages.where(F.xxhash64("html") % one_in == 0).select(readable_text("html").alias("html")).distinct()
+    counted = sample.mapInArrow(_count_features, "feature string, inside long, seen long").groupBy("feature").sum()
+    totals = {row[0]: row[1:] for row in counted.orderBy(F.desc("sum(seen)"), "feature").take(LEARNT_FEATURES)}
+
+    def probability(feature: str, prior: float) -> float:
+        inside, seen = totals.get(feature, (0, 0))
+        return (1 - _PRIOR_SHARE) * (inside + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS) + _PRIOR_SHARE * prior
+
+    tokens = {feature: probability(feature, prior) for feature, prior in PRIORS.items()}
+    names = {*NAME_PRIORS, *(feature[1:] for feature in totals if feature[0] == ".")}
+    names = {name: probability(f".{name}", NAME_PRIORS.get(name, 0.5)) for name in names}
+    return Weights(
+        tokens={feature: math.log(share) if feature[0] == "<" else share for feature, share in tokens.items()},
+        names={name: math.log(share / (1 - share)) for name, share in names.items()},
     )
 
 
-def _is_tag(feature: str) -> bool:
-    return feature[0] == "<"
-
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    inside: Counter[str] = Counter()
+    seen: Counter[str] = Counter(dict.fromkeys(PRIORS, 0))
+    for html in (html.as_py() for rows in batches for html in rows["html"]):
+        for feature, count, is_content in _examples(parse_page(html)):
+            seen[feature] += count
+            inside[feature] += count * is_content
+    yield pa.record_batch({"feature": list(seen), "inside": [inside[key] for key in seen], "seen": list(seen.values())})
 
-def _multiplicity(token: Token) -> int:
-    return 1 if _is_tag(token.feature) else token.words
 
+def _examples(page: Page) -> Iterator[tuple[str, int, bool]]:
+    """Each feature of a labelled page with its count and label. The name of a box is written after a dot.
 
-def _weight(feature: str, inside: int, seen: int) -> float:
-    observed = (inside + _PRIOR_TOKENS * PRIORS[feature]) / (seen + _PRIOR_TOKENS)
-    probability = (1 - _PRIOR_SHARE) * observed + _PRIOR_SHARE * PRIORS[feature]
-    return math.log(probability) if _is_tag(feature) else probability
+    Tokens whose box is explained by its name teach nothing about their kind.
+    """
+    content, explained = {box for box in page.boxes if box.in_article}, set()
+    if not any(box.words for box in content):
+        return
+    for box in reversed(page.boxes):
+        if box in content:
+            content.add(box.parent)
+    for box in page.boxes:
+        yield from ((f".{name}", 1, box in content) for name in box.names)
+        is_ill_named = any(NAME_PRIORS.get(name, 0.5) < 0.5 for name in box.names)
+        if box.parent in explained or is_ill_named and box not in content:
+            explained.add(box)
+    for token in page.tokens:
+        if not token.implied and token.box not in explained:
+            yield token.feature, token.words if token.text else 1, token.box.in_article
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
@@ -107,33 +125,20 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 
 def main_text(html: str, weights: Weights) -> str:
-    """The blocks that the best stretch of a page touches, one to a line, without the furniture between them."""
-    tokens = page_tokens(html)
-    best = best_stretch(_scores(tokens, weights))
-    if not best.stop:
+    """The blocks that the best stretch of a page touches, one to a line.
+
+    A doubtful box that the stretch only bridges at a loss, such as an advert between two paragraphs, is left out.
+    """
+    page = parse_page(html)
+    scored = ScoredPage(page, weights)
+    best = best_stretch(scored.scores)
+    words = [token for token in page.tokens[best] if token.words]
+    if not words or max(scored.scores[best]) < _LEAST_WORD_SCORE * max(token.words for token in words):
         return ""
-    blocks = groupby(_whole_blocks(tokens, best), lambda token: token.ends_block)
-    lines = (" ".join("".join(token.text for token in block).split()) for _, block in blocks)
-    return "\n".join(filter(None, lines))
-
-
-def _scores(tokens: Sequence[Token], weights: Weights) -> Iterator[float]:
-    """Each token's score. Tags inside the page's own article cost less, and words outside it gain less."""
-    own = _own_article(tokens)
-    for token in tokens:
-        score = weights[token.feature] * _multiplicity(token)
-        yield score * _AGAINST_THE_MARK if own and (score < 0) == (token.article == own) else score
-
-
-def _own_article(tokens: Sequence[Token]) -> int:
-    """The number of the longest marked article that has a headline, or 0 if the page is about none of them."""
-    words: Counter[int] = Counter()
-    for token in tokens:
-        if token.text:
-            words[token.article] += token.words
-    headlined = (token.article for token in tokens if token.article and token.feature == "<h1>")
-    longest = max(headlined, key=words.__getitem__, default=0)
-    return longest if words[longest] >= _LEAST_ARTICLE_SHARE * words.total() else 0
+    own = {None, *lineage(words[0].box), *lineage(words[-1].box)}
+    blocks = groupby(_whole_blocks(page.tokens, best), lambda token: token.ends_block)
+    texts = ("".join(token.text for token in block if scored.doubt[token.box] in own) for _, block in blocks)
+    return "\n".join(filter(None, (" ".join(text.split()) for text in texts)))
 
 
 def _whole_blocks(tokens: Sequence[Token], stretch: slice) -> Sequence[Token]:

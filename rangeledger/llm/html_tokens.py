@@ -1,14 +1,13 @@
-"""One web page as a sequence of tags and words, each with the feature that decides its weight."""
+"""One web page as a sequence of tags and words, and the boxes in which they stand."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import count
 from typing import NamedTuple
 
-FURNITURE = "furniture"
 LINK = "link"
 CELL = "cell"
 
@@ -16,186 +15,179 @@ CELL = "cell"
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 TEXT_BLOCKS = _HEADINGS | frozenset("p blockquote pre ul ol li dl dt dd figure figcaption br hr".split())
-LAYOUT_BLOCKS = _TABLE_PARTS | frozenset("div section center address details summary".split())
-PAGE_BLOCKS = frozenset("html body main article header".split())
+LAYOUT_BLOCKS = _TABLE_PARTS | frozenset(
+    "div section center address details summary header nav aside footer form menu dialog".split()
+)
+PAGE_BLOCKS = frozenset("html body main article".split())
 _BLOCKS = TEXT_BLOCKS | LAYOUT_BLOCKS | PAGE_BLOCKS
-_FURNITURE_BLOCKS = frozenset("nav aside footer form menu dialog".split())
-_CONTROLS = frozenset("button select label".split())
+_SELF_NAMING = frozenset("article section header nav aside footer form menu dialog button select label".split())
 _UNSEEN = frozenset("title script style template noscript iframe object svg canvas audio video textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd tr td th option a".split())
 
-# ARIA roles, and words in classes and ids, with which authors name the parts around an article.
-_FURNITURE_NAMES = frozenset(
-    """navigation banner contentinfo complementary search dialog alert alertdialog nav navbar menu breadcrumb
-    breadcrumbs masthead topbar toolbar footer copyright sidebar widget related recommended pagination ad ads adv
-    advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice popup modal
-    newsletter subscribe signup login share sharing social comment comments reply replies disqus""".split()
-)
-# Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-_MAY_WRAP_PAGE = frozenset(["form", "sidebar"])
 # Headings that open a box of comments or of other articles, in English, German, French and Spanish.
-_FURNITURE_HEADING = re.compile(
+_ASIDE_HEADING = re.compile(
     r"(?:\d+ |readers?'? )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
     r"|\d+ (?:replies|responses)|leave a (?:comment|reply)|related (?:articles|posts|stories)",
     re.IGNORECASE,
 )
-_DESCRIBES_SURROUNDINGS = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\S+[-_](?:free|enabled|disabled|open|closed)(?!\S)"
-)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits as a number, and eight already name no character.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_PROSE_WORDS = 5
+
+
+@dataclass(eq=False)
+class Box:
+    """An element. ``names`` has the words of its class, id and role, and its tag if that says what it is for.
+
+    It counts all ``words`` below it, the ``link_words`` among them, and the ``prose``: other words in longer runs.
+    """
+
+    tag: str = ""
+    parent: Box | None = None
+    names: set[str] = field(default_factory=set)
+    id_words: frozenset[str] = frozenset()
+    block: str = "body"
+    unseen: bool = False
+    linked: bool = False
+    marks_article: bool = False
+    in_article: bool = False
+    words: int = 0
+    link_words: int = 0
+    prose: int = 0
 
 
 class Token(NamedTuple):
-    """A tag, or the ``words`` words between two tags. ``article`` numbers the marked article around it; 0 is none."""
+    """A tag of ``box``, or the ``words`` words between two tags in it. Its ``feature`` decides its weight.
+
+    An end tag that is only ``implied`` closes its box, but weighs nothing itself.
+    """
 
     feature: str
     words: int
     text: str
     ends_block: bool
-    article: int
+    box: Box
+    implied: bool = False
 
 
-class _Element(NamedTuple):
-    """An open element, and what its text inherits. ``furniture`` has the tags and names that make it such."""
+class Page(NamedTuple):
+    """The visible tokens of a page, and their boxes in the order in which they open. The first is the page itself."""
 
-    name: str = ""
-    block: str = "body"
-    unseen: bool = False
-    furniture: frozenset[str] = frozenset()
-    linked: bool = False
-    article: int = 0
-    words_before: int = 0
+    tokens: list[Token]
+    boxes: list[Box]
 
 
 class _Tokenizer(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.tokens: list[Token] = []
-        self._open = [_Element()]
-        self._open_names: Counter[str] = Counter()
-        self._articles = count(1)
-        self._words = 0
+        self._box = Box()
+        self.page = Page([], [self._box])
+        self._open_tags: Counter[str] = Counter()
         self._in_running_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        current = self._open[-1]
-        if tag not in _VOID and (tag in _BLOCKS or tag in _FURNITURE_BLOCKS):
-            if current.name == "p" or not current.unseen:
-                self._close("p")
-        if tag in _ENDED_BY_SIBLING and self._open[-1].name == tag:
+        if tag in _BLOCKS and tag not in _VOID and (self._box.tag == "p" or not self._box.unseen):
+            self._close("p")
+        if tag in _ENDED_BY_SIBLING and self._box.tag == tag:
             self._close(tag)
-        if tag == "h1" and current.furniture == {"form"} and current.name != "form":
-            self._judge_anew("form", frozenset())
-        outer = self._open[-1]
-        element = self._enter(outer, tag, {name: value or "" for name, value in attrs})
-        self._add_tag(element, outer)
+        box = self._enter(tag, {name: value or "" for name, value in attrs})
+        self._add_tag(box)
+        if not box.unseen:
+            self.page.boxes.append(box)
         if tag not in _VOID:
-            self._open.append(element)
-            self._open_names[tag] += 1
+            self._box = box
+            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if element := self._close(tag):
-            self._add_tag(element, self._open[-1])
-            if element.block == tag and tag not in TEXT_BLOCKS and not element.furniture:
-                self._in_running_text = False
+        if (box := self._close(tag, is_written=True)) and box.block == tag and tag not in TEXT_BLOCKS:
+            self._in_running_text = False
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].unseen:
+        box, words = self._box, len(data.split())
+        if box.unseen:
             return
-        if self._opens_box() and _FURNITURE_HEADING.fullmatch(data.strip()):
-            self._judge_anew(self._open[-2].name, frozenset(["heading"]))
-        element, words = self._open[-1], len(data.split())
-        self._words += words
-        if element.furniture:
-            self.tokens.append(Token(FURNITURE, words, "", False, 0))
-        else:
-            self.tokens.append(Token(LINK if element.linked else element.block, words, data, False, element.article))
-            self._in_running_text |= words > 0 and element.block == "p"
+        if box.tag in _HEADINGS and words:
+            self._read_heading(box, data)
+        box.words += words
+        if box.linked:
+            box.link_words += words
+        elif words >= _PROSE_WORDS and box.block not in _HEADINGS:
+            box.prose += words
+        self.page.tokens.append(Token(LINK if box.linked else box.block, words, data, False, box))
+        self._in_running_text |= words > 0 and box.block == "p"
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read "<![...>" as a comment, where the base class may raise an error.
         return self.parse_bogus_comment(i, report)
 
-    def _enter(self, outer: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-        marks = tag == "article" or attributes.get("itemprop") == "articleBody"
-        unwraps = (marks or tag == "main") and outer.furniture <= _MAY_WRAP_PAGE
+    def close(self) -> None:
+        super().close()
+        while self._box.parent:
+            self._close(self._box.tag)
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> Box:
+        outer, marks = self._box, tag == "article" or attributes.get("itemprop") == "articleBody"
         hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
-        return _Element(
-            name=tag,
-            block=self._block(outer, tag),
-            unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
-            furniture=(frozenset() if unwraps else outer.furniture) | self._own_furniture(outer, tag, attributes),
-            linked=outer.linked or tag == "a" and "href" in attributes,
-            article=outer.article or (next(self._articles) if marks else 0),
-            words_before=self._words,
-        )
-
-    def _block(self, outer: _Element, tag: str) -> str:
+        box = Box(tag, outer, block=self._block(tag), marks_article=marks, in_article=outer.in_article or marks)
+        box.unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
+        box.linked = outer.linked or tag == "a" and "href" in attributes
+        # Classes in a listing name its syntax, and those of the page its state.
+        if attributes and tag not in ("html", "body") and not (self._open_tags["pre"] or self._open_tags["code"]):
+            box.names = _name_words(f"{attributes.get('class', '')} {attributes.get('role', '')}")
+            box.id_words = frozenset(_name_words(attributes.get("id", "")) - box.names)
+            box.names |= box.id_words
+        if tag in _SELF_NAMING:
+            box.names.add(tag)
+        # By the HTML standard, a header is the page's banner only outside these.
+        if outer.in_article or self._open_tags["main"] or self._open_tags["section"]:
+            box.names.discard("header")
+        return box
+
+    def _block(self, tag: str) -> str:
         """The kind of block in which an element's text stands. A table in running text holds data, not the layout."""
         if tag == "table":
             return CELL if self._in_running_text else tag
-        if tag in _TABLE_PARTS and outer.block == CELL:
+        if tag in _TABLE_PARTS and self._box.block == CELL:
             return CELL
-        return tag if tag in _BLOCKS else outer.block
-
-    def _own_furniture(self, outer: _Element, tag: str, attributes: dict[str, str]) -> set[str]:
-        reasons = set()
-        # Classes in a listing name its syntax, and the id of a heading repeats its words.
-        in_listing = self._open_names["pre"] or self._open_names["code"]
-        if attributes and tag not in ("html", "body", "main") and not in_listing:
-            naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-            reasons = _furniture_names(" ".join(attributes[name] for name in naming if name in attributes))
-        if outer.article or self._open_names["main"]:
-            reasons.discard("header")
-        elif tag == "header":
-            reasons.add(tag)
-        if tag in _FURNITURE_BLOCKS or tag in _CONTROLS:
-            reasons.add(tag)
-        return reasons
-
-    def _opens_box(self) -> bool:
-        """Whether the open element is a heading with which the words of a layout block begin."""
-        if self._open[-1].name not in _HEADINGS:
-            return False
-        box = self._open[-2]
-        return box.name in LAYOUT_BLOCKS and box.words_before == self._words
-
-    def _judge_anew(self, tag: str, furniture: frozenset[str]) -> None:
-        """Set ``furniture`` for the rest of the innermost element of that name, whose content has shown what it is."""
-        for depth in reversed(range(len(self._open))):
-            self._open[depth] = self._open[depth]._replace(furniture=furniture)
-            if self._open[depth].name == tag:
-                return
-
-    def _close(self, tag: str) -> _Element | None:
+        return tag if tag in _BLOCKS else self._box.block
+
+    def _read_heading(self, heading: Box, text: str) -> None:
+        """An id that repeats a heading names a topic, not a part of the page. Some headings do name their box."""
+        headed = [heading.parent] if heading.parent.tag in LAYOUT_BLOCKS and not heading.parent.words else []
+        for box in (heading, *headed):
+            box.names -= box.id_words & _name_words(text)
+        if headed and _ASIDE_HEADING.fullmatch(text.strip()):
+            heading.parent.names.add("aside")
+
+    def _close(self, tag: str, is_written: bool = False) -> Box | None:
         """End the innermost element of that name, if one is open, and all that were left open inside it."""
-        while self._open_names[tag]:
-            element = self._open.pop()
-            self._open_names[element.name] -= 1
-            if element.name == tag:
-                return element
+        while self._open_tags[tag]:
+            box, self._box = self._box, self._box.parent
+            self._open_tags[box.tag] -= 1
+            self._box.words += box.words
+            self._box.link_words += box.link_words
+            self._box.prose += box.prose
+            self._add_tag(box, implied=not is_written or box.tag != tag)
+            if box.tag == tag:
+                return box
         return None
 
-    def _add_tag(self, element: _Element, outer: _Element) -> None:
-        # A menu or an advert costs the same however much markup it holds.
-        if not element.unseen and not (element.furniture and outer.furniture):
-            is_block = element.name in _BLOCKS or element.name in _FURNITURE_BLOCKS
-            name = FURNITURE if element.furniture else element.block if is_block else "inline"
-            self.tokens.append(Token(f"<{name}>", 0, "", is_block, outer.article))
+    def _add_tag(self, box: Box, implied: bool = False) -> None:
+        if not box.unseen:
+            is_block = box.tag in _BLOCKS
+            self.page.tokens.append(Token(f"<{box.block}>" if is_block else "<inline>", 0, "", is_block, box, implied))
 
 
-def _furniture_names(names: str) -> set[str]:
-    parts = {part.lower() for part in _NAME_PART.findall(_DESCRIBES_SURROUNDINGS.sub("", names))}
-    return {part for part in parts if part in _FURNITURE_NAMES or part == "header"}
+def _name_words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_PART.findall(names)))
 
 
-def page_tokens(html: str) -> list[Token]:
-    """The visible tokens of a page, however broken its markup. The words of furniture count but carry no text."""
+def parse_page(html: str) -> Page:
+    """All that a page shows, however broken its markup. No text is left out for what its box is called."""
     tokenizer = _Tokenizer()
     tokenizer.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     tokenizer.close()
-    return tokenizer.tokens
+    return tokenizer.page

@@ -36,6 +36,17 @@ LAYOUTS = {
     "only a teaser is marked": f"<article><h1>More</h1><p>Read on</p></article>{LINKS}<div>{BODY}</div>",
     "headed comments": f"<div>{BODY}</div><section><h3>6 Comments</h3>{REMARKS}</section>",
     "deep boxes": f'<article><h1><a href="/">{TITLE}</a></h1>{"<div>" * 9}<p>{FIRST}<p>{SECOND}</article>',
+    "widget around": f'<div class="widget Blog"><article>{BODY}</article></div>',
+    "widget inside": f'<main><article><div class="elementor-widget-container">{BODY}</div></article></main>',
+    "widgets below": f'<h1>{TITLE}</h1><div class="text-widget"><p>{FIRST}</div><div class="text-widget"><p>{SECOND}',
+    "topic in a class": f'<article class="post topic-social-media tag-advertising">{BODY}</article>',
+    "layout in a class": f'<div>Welcome back</div>{LINKS}<div class="content sidebar-right">{BODY}</div>',
+    "topic in an id": f'<article><h1>{TITLE}</h1><section id="binary-search"><p>{FIRST}</section><p>{SECOND}</article>',
+    "unmarked header": f'<div class="post"><header><h1>{TITLE}</h1></header><p>{FIRST}<p>{SECOND}</div>',
+    "site name above": f"<header><h1>A site</h1></header><div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}</div>",
+    "18 unnamed comments": f"<article>{BODY}</article>{REMARKS * 3}",
+    "3000 unnamed comments": f"<article>{BODY}</article><div>{REMARKS * 500}</div>",
+    "3000 named comments": f'<div>{BODY}<section class="post-comments">{REMARKS * 500}</section></div>',
 }
 
 
@@ -61,6 +72,19 @@ def test_other_layouts(prior_weights, learnt_weights, layout):
         assert main_text(LAYOUTS[layout], weights) == f"{TITLE}\n{FIRST}\n{SECOND}"
 
 
+def test_the_scan_alone_parts_an_article_from_nameless_surroundings(session, tmp_path):
+    pages = [(number, "url", LAYOUTS[layout]) for number, layout in enumerate(["unnamed boxes", "table"])]
+    corpus(session, pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert rows_of(page_texts(session, str(tmp_path)), "text") == [(f"{TITLE}\n{FIRST}\n{SECOND}",)] * 2
+
+
+def test_names_are_learnt(session, prior_weights):
+    site = f'<article>{BODY}</article><div class="leserbriefe"><p>{NOISE}</div>'
+    learnt = fit_weights(corpus(session, [(number, f"{site}<!-- {number} -->") for number in range(300)], PAGE))
+    page = f'<div><p>{FIRST}<p class="leserbriefe">Write to us<p>{SECOND}</div>'
+    assert main_text(page, learnt) == f"{FIRST}\n{SECOND}" != main_text(page, prior_weights)
+
+
 def test_a_table_of_figures_does_not_end_the_article(prior_weights):
     cells = [str(number) for number in range(120)]
     table = "".join(f"<tr><td>{left}</td><td>{right}</td></tr>" for left, right in zip(cells[::2], cells[1::2]))
@@ -83,8 +107,9 @@ def test_content_may_be_named_like_furniture(prior_weights, markup, text):
 def test_labels_move_the_weights_but_not_their_signs(session, prior_weights):
     site = f"<ul><li>{TITLE}</ul><article>{BODY}</article><ul><li>{TITLE}</ul>"
     learnt = fit_weights(corpus(session, [(number, f"{site}<!-- {number} -->") for number in range(300)], PAGE), 100)
-    assert learnt["li"] < prior_weights["li"] / 3 and learnt["<li>"] < 3 * prior_weights["<li>"]
-    assert all((weight < 0) == feature.startswith("<") for feature, weight in learnt.items())
+    before, after = prior_weights.tokens, learnt.tokens
+    assert after["li"] < before["li"] / 3 and after["<li>"] < 3 * before["<li>"]
+    assert all((weight < 0) == feature.startswith("<") for feature, weight in after.items())
     unmarked = site.replace("article>", "div>")
     assert main_text(unmarked, learnt) == f"{TITLE}\n{FIRST}\n{SECOND}" != main_text(unmarked, prior_weights)
 
