@@ -1,58 +1,97 @@
 """Sharding linked documents by balanced label propagation (Ugander and Backstrom 2013).
 
-Linked documents start in random shards of equal size. In each round a join tells every one of them where its
-neighbours are, and it asks to move to the shard that holds most of them. Requests are granted in order of
-gain per byte for as long as the target has room, counting the room that departures free. The documents
-without links, which may go anywhere, then fill the shards to one level.
+Each group of linked documents that fits into a shard is first contracted into one weighted node, so it is never cut.
+The large nodes are placed, and the documents of all other groups are dealt out by neighbourhood. In each round
+a join tells every one of them where its neighbours are, and it asks to move to the shard that holds most of them.
+Requests are granted in order of gain per byte for as long as the target has room and the origin keeps its lower
+quota. The small nodes and the documents without links, which may go anywhere, then fill the shards to one level.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count, islice
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeledger.llm.corpus import document_key, read_table, rows_by_key, staged, text_digest, whole_text
+from rangeledger.llm.corpus import document_key, local_table, read_table, rows_by_key, staged, text_digest, whole_text
+from rangeledger.operators.components import connected_components
 from rangeledger.operators.lookups import lookup, stack
 from rangeledger.operators.ordered import number_rows, running
 
 SHARDS = 8
 MAX_SHARDS = 256
+LEAST_SLACK = 0.001
 
 # Requests are granted in lots: by origin, target, one of these grades of gain per byte, and a lottery ticket.
 _GRADES = 16
 _MOST_TICKETS = 64
 _MOST_LOTS = MAX_SHARDS**2 * _GRADES
 _LOT = ["shard", "target", "priority"]
+_SPLIT = -1
+_PATIENT_ROUNDS = 2
+
+
+class Quotas(NamedTuple):
+    """The ``floor`` and ``capacity`` of a shard, and the ``total`` size of all documents."""
+
+    floor: float
+    capacity: float
+    total: float
+
+    def spare(self, loads: np.ndarray) -> float:
+        """How much of what is still unplaced is not needed to lift these loads to the floor."""
+        return self.total - np.maximum(loads, self.floor).sum()
 
 
 def assign_shards(
-    nodes: DataFrame, links: DataFrame, shards: int = SHARDS, slack: float = 0.01, rounds: int = 12
+    nodes: DataFrame, links: DataFrame, shards: int = SHARDS, slack: float = 0.01, rounds: int | None = None
 ) -> DataFrame:
     """Add to every row of ``doc_id`` and ``size`` its ``shard`` and its gapless ``slot`` there, both from 0.
 
-    ``links`` has two columns of ids. No move fills a shard beyond 1 + ``slack`` times the mean, so a group that
-    is larger is split; the rest of any imbalance is at most the size of one document.
+    ``links`` has two columns of ids. Every shard lies within ``slack`` of the mean size, give or take one document
+    or one group of under a quarter of that slack. A group is split only if no shard has room for it. Rounds go on
+    until they no longer lower the number of cut links, unless ``rounds`` bounds them.
 
-    Sizes below 1 and null count as 1. Loops, repeated links and links to null or unknown ids are ignored. Rows
+    Sizes below 1 and null count as 1. Loops, repeated links and links to null ids are ignored. Rows
     that share a linked id move together, and each has its own slot. Columns named ``shard`` or ``slot`` are
     replaced, and all others kept. No rows give no rows, and reruns agree.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"There may be 1 to {MAX_SHARDS} shards, not {shards}; cut shards into files by slot")
+    if slack < LEAST_SLACK:
+        raise ValueError(f"The slack must be at least {LEAST_SLACK}, not {slack}")
     rows = staged(nodes.select("doc_id", F.greatest("size", F.lit(1)).alias("size"), F.struct("*").alias("row")))
     total = rows.agg(F.sum("size")).first()[0] or 0
     links = links.toDF("doc_id", "neighbour").where("doc_id != neighbour")
     edges = staged(stack(links, links.toDF("neighbour", "doc_id")).distinct())
 
-    linked = rows.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id").agg(F.sum("size").alias("size"))
-    linked = staged(linked)
-    start = staged(_poured(linked, np.zeros(shards), linked.agg(F.sum("size")).first()[0] or 0))
-    settled, loads = _propagate(start, edges, shards, (1 + slack) * total / shards, rounds)
-
-    rows = staged(lookup(rows, settled.drop("size"), "doc_id"))
-    placed = stack(rows.where("shard IS NOT NULL"), _poured(rows.where("shard IS NULL"), loads, total - loads.sum()))
+    grouped = staged(lookup(rows, connected_components(links).toDF("doc_id", "group"), "doc_id"))
+    groups = staged(grouped.where("group IS NOT NULL").groupBy("group").agg(F.sum("size").alias("size")))
+
+    # The quotas leave a quarter of the slack to the small groups. At most 4 * shards / slack groups are not small.
+    small = slack * total / shards / 4
+    quotas = Quotas(total / shards - 3 * small, total / shards + 3 * small, total)
+    large = groups.where(F.col("size") > small).orderBy(F.desc("size"), "group").take(math.ceil(4 * shards / slack))
+    homes, loads = place_groups(np.array([group.size for group in large], float), shards, quotas)
+    listed = [(group.group, home) for group, home in zip(large, homes.tolist())]
+    homes = local_table(nodes.sparkSession, listed, "group long, shard int")
+
+    loose = grouped.join(homes.where(f"shard = {_SPLIT}"), "group").groupBy("doc_id").agg(F.sum("size").alias("size"))
+    settled = loose.limit(0).withColumn("shard", F.lit(0))
+    if loose_size := sum(group.size for group in large) - loads.sum():
+        start = _poured(loose.join(_districts(edges), "doc_id"), loads, loose_size, "district").drop("district")
+        settled, loads = _propagate(staged(start), edges, loads, quotas, rounds)
+
+    filler = groups.join(homes, "group", "left_anti").withColumn("doc_id", F.col("group"))
+    filler = staged(_poured(stack(grouped.where("group IS NULL"), filler), loads, total - loads.sum()))
+    homes = stack(homes, filler.where("group IS NOT NULL").select(*homes.columns))
+    linked = lookup(lookup(grouped, homes, "group", "inner"), settled.selectExpr("doc_id", "shard AS own"), "doc_id")
+    placed = stack(filler.where("group IS NULL"), linked.withColumn("shard", F.coalesce("own", "shard")))
     numbered = number_rows(placed, _order(), "place", ["shard"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
     return numbered.select(row.alias("row")).select("row.*")
@@ -68,6 +107,7 @@ def place_documents(docs: DataFrame, links: DataFrame | None = None, shards: int
     """Each row's ``key``, ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``. Null texts are empty.
 
     The size is the text's UTF-8 bytes and one for a separator. Without ``links``, equal texts are linked.
+    A repeated row has a slot for each time that it occurs. A row without an id cannot be linked, and goes anywhere.
     """
     measured = docs.select(
         document_key().alias("key"),
@@ -81,7 +121,10 @@ def place_documents(docs: DataFrame, links: DataFrame | None = None, shards: int
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
-    """Write ``docs`` as :func:`place_documents` placed them: a new subfolder per shard, its files in slot order."""
+    """Write ``docs`` as :func:`place_documents` placed them: a new subfolder per shard, its files in slot order.
+
+    Rows that share an id and a text are all written, with the other columns of one of them.
+    """
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     rows = placement.join(rows_by_key(docs, document_key()), "key").select(row.alias("row")).select("row.*")
     rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -98,8 +141,13 @@ def _order() -> list[Column | str]:
     return [F.xxhash64("doc_id"), "doc_id", "size"]
 
 
-def _poured(rows: DataFrame, loads: np.ndarray, amount: int) -> DataFrame:
-    """Give rows of that total size a ``shard`` each, in a pseudorandom order, so as to level the ``loads``."""
+def _districts(edges: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the lowest hash among itself and its neighbours, which close documents tend to share."""
+    return edges.groupBy("doc_id").agg(F.min(F.least(F.xxhash64("doc_id"), F.xxhash64("neighbour"))).alias("district"))
+
+
+def _poured(rows: DataFrame, loads: np.ndarray, amount: int, *order: str) -> DataFrame:
+    """Give rows of that total size a ``shard`` each, by ``order`` and then at random, so as to level the ``loads``."""
     level = np.min((np.cumsum(np.sort(loads)) + amount) / np.arange(1, len(loads) + 1))
     borders = np.cumsum(np.maximum(level - loads, 0))
     middle = F.col("filled") - F.col("size") / 2
@@ -110,24 +158,55 @@ def _poured(rows: DataFrame, loads: np.ndarray, amount: int) -> DataFrame:
         half = (first + last) // 2
         return F.when(middle < float(borders[half]), shard_among(first, half)).otherwise(shard_among(half + 1, last))
 
-    filled = running(rows.withColumn("filled", F.col("size")), [], _order(), {"filled": "sum"})
+    filled = running(rows.withColumn("filled", F.col("size")), [], [*order, *_order()], {"filled": "sum"})
     return filled.withColumn("shard", shard_among(0, len(loads) - 1)).drop("filled")
 
 
+def place_groups(sizes: np.ndarray, shards: int, quotas: Quotas) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each group, largest first, and the loads. A group that must be split gets -1 and adds no load.
+
+    Each goes to the lightest shard. While the quotas are broken, the heaviest and the lightest shard trade the
+    two groups that level them best, or else the heaviest gives up its smallest.
+    """
+    homes, loads = np.full(len(sizes), _SPLIT), np.zeros(shards)
+
+    def move(group: int, home: int) -> None:
+        for shard, sign in ((homes[group], -1), (home, 1)):
+            loads[shard] += sign * sizes[group] * (shard != _SPLIT)
+        homes[group] = home
+
+    for group in np.flatnonzero(sizes <= quotas.capacity):
+        move(group, loads.argmin())
+    while loads.max() > quotas.capacity or quotas.spare(loads) < 0:
+        heavy, light = loads.argmax(), loads.argmin()
+        given, taken = np.flatnonzero(homes == heavy), np.flatnonzero(homes == light)
+        gap = loads[heavy] - loads[light]
+        gaps = np.abs(gap - 2 * np.subtract.outer(sizes[given], sizes[taken]))
+        if gaps.min(initial=gap) < gap:
+            one, other = np.unravel_index(gaps.argmin(), gaps.shape)
+            move(given[one], light)
+            move(taken[other], heavy)
+        else:
+            move(given[-1], _SPLIT)
+    return homes, loads
+
+
 def _propagate(
-    state: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int
+    state: DataFrame, edges: DataFrame, loads: np.ndarray, quotas: Quotas, rounds: int | None
 ) -> tuple[DataFrame, np.ndarray]:
-    """The ``doc_id``, ``size`` and ``shard`` of the linked documents after the last round, and the shards' loads."""
-    found = dict(state.groupBy("shard").sum("size").collect())
-    loads = np.array([found.get(shard, 0) for shard in range(shards)], float)
-    idle_rounds = 0
-    for turn in range(rounds):
+    """The ``doc_id``, ``size`` and ``shard`` of the moving documents once they rest, and ``loads`` with them added."""
+    shards, found = len(loads), dict(state.groupBy("shard").sum("size").collect())
+    loads = loads + [found.get(shard, 0) for shard in range(shards)]
+    fewest_cut, idle_rounds = math.inf, 0
+    for turn in islice(count(), rounds):
         requests = staged(_requests(state, edges, shards, turn))
-        lots = requests.where("target IS NOT NULL").groupBy(*_LOT).agg(F.sum("size").alias("size")).toArrow()
-        granted, loads = grant(lots.filter(_has_right_of_way(lots, shards, turn)), loads, capacity)
-        idle_rounds = 0 if len(granted) else idle_rounds + 1
-        if not len(lots) or idle_rounds == 2:
+        lots = requests.groupBy(*_LOT).agg(F.sum("size").alias("size"), F.sum("cut").alias("cut")).toArrow()
+        cut, lots = lots["cut"].to_numpy().sum(), lots.drop_null()
+        fewest_cut, idle_rounds = min(cut, fewest_cut), 0 if cut < fewest_cut else idle_rounds + 1
+        if not len(lots) or idle_rounds == _PATIENT_ROUNDS:
             break
+        floors = np.minimum(loads, quotas.floor) - max(quotas.spare(loads), 0) / shards
+        granted, loads = grant(lots.filter(_has_right_of_way(lots, shards, turn)), loads, quotas.capacity, floors)
         passes = state.sparkSession.createDataFrame(granted.select(_LOT)).withColumn("new", F.col("target"))
         moved = requests.join(F.broadcast(passes), _LOT, "left")
         state = moved.select("doc_id", "size", F.coalesce("new", "shard").alias("shard"))
@@ -135,19 +214,22 @@ def _propagate(
 
 
 def _requests(state: DataFrame, edges: DataFrame, shards: int, turn: int) -> DataFrame:
-    """Add the ``target`` where a document would cut fewer links, if there is one, and its request's ``priority``."""
+    """Add each document's ``cut`` links, the ``target`` where it would cut fewer, if any, and its ``priority``."""
     homes = state.selectExpr("doc_id AS neighbour", "shard AS target")
     votes = edges.join(homes, "neighbour").groupBy("doc_id", "target").count()
     polls = votes.groupBy("doc_id").agg(
         F.max(F.struct("count", F.xxhash64("doc_id", "target"), "target")).alias("best"),
         F.map_from_entries(F.collect_list(F.struct("target", "count"))).alias("votes"),
+        F.sum("count").alias("degree"),
     )
-    gain = F.col("best.count") - F.coalesce(F.try_element_at("votes", "shard"), F.lit(0))
+    at_home = F.coalesce(F.try_element_at("votes", "shard"), F.lit(0))
+    gain = F.col("best.count") - at_home
     grade = F.least(F.floor(F.log2(1 + F.col("size") / gain)), F.lit(_GRADES - 1))
     tickets = min(_MOST_LOTS // (shards**2 * _GRADES), _MOST_TICKETS)
     priority = grade * tickets + F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(tickets))
     return state.join(polls, "doc_id", "left").select(
         *state.columns,
+        F.coalesce(F.col("degree") - at_home, F.lit(0)).alias("cut"),
         F.when(gain > 0, F.col("best.target")).alias("target"),
         F.when(gain > 0, priority).alias("priority"),
     )
@@ -161,16 +243,28 @@ def _has_right_of_way(lots: pa.Table, shards: int, turn: int) -> np.ndarray:
     return forward == (turn % 2 == 0)
 
 
-def grant(lots: pa.Table, loads: np.ndarray, capacity: float) -> tuple[pa.Table, np.ndarray]:
-    """The lots that may move, lowest ``priority`` first, and the loads afterwards. None rises above ``capacity``."""
-    lots = lots.sort_by([("target", "ascending"), ("priority", "ascending"), ("shard", "ascending")])
-    limits = np.maximum(loads, capacity)
+def grant(
+    lots: pa.Table, loads: np.ndarray, capacity: float, floors: np.ndarray | float = 0
+) -> tuple[pa.Table, np.ndarray]:
+    """The lots that may move, lowest ``priority`` first, and the loads afterwards.
+
+    No load rises above ``capacity`` or falls below its floor, counting what comes and goes in the same round.
+    """
+    lots = lots.sort_by([(name, "ascending") for name in ("priority", "target", "shard")])
+    room, surplus = np.maximum(capacity - loads, 0), np.maximum(loads - floors, 0)
     while True:
         origin, target, size = (lots[name].to_numpy() for name in ("shard", "target", "size"))
-        staying = loads - np.bincount(origin, size, len(loads))
-        arriving = np.bincount(target, size, len(loads))
-        arrived = np.cumsum(size) - (np.cumsum(arriving) - arriving)[target]
-        fits = staying[target] + arrived <= limits[target]
+        leaving, arriving = np.bincount(origin, size, len(loads)), np.bincount(target, size, len(loads))
+        fits = _so_far(size, target) <= (room + leaving)[target]
+        fits &= _so_far(size * fits, origin) <= (surplus + arriving)[origin]
         if fits.all():
-            return lots, staying + arriving
+            return lots, loads - leaving + arriving
         lots = lots.filter(fits)
+
+
+def _so_far(sizes: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """The running total of the sizes within each shard."""
+    order, totals = np.argsort(shards, kind="stable"), np.bincount(shards, sizes)
+    running_totals = np.empty(len(sizes))
+    running_totals[order] = np.cumsum(sizes[order])
+    return running_totals - (np.cumsum(totals) - totals)[shards]

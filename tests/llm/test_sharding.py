@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,39 @@ def test_a_group_too_large_for_a_shard_is_split_and_written(session, output_dir)
     assert all(written[0][name] == f"my {name}" for name in CLASHING)
 
 
+@pytest.mark.parametrize(("texts", "copies", "spread"), [(800, 20, 0), (64, 50, 0), (300, 5, 200)])
+def test_a_corpus_of_nothing_but_copies_is_even_and_splits_no_group(spark, texts, copies, spread):
+    chance = random.Random(0)
+    originals = [f"{number:05d}".ljust(250 + chance.randint(0, spread)) for number in range(texts)]
+    rows = place_documents(corpus(spark.newSession(), enumerate(originals * copies))).collect()
+    loads = loads_of(rows)
+    assert len({(row.text_crc32, row.shard) for row in rows}) == texts
+    assert len(loads) == 8 and all(abs(load * 8 / loads.total() - 1) <= 0.01 for load in loads.values())
+
+
+@pytest.mark.parametrize(("cliques", "bridges", "slack"), [((3, 3, 2, 2, 2), [], 0.01), ((6, 6), [(0, 11)], 0.5)])
+def test_small_graphs_are_cut_as_by_an_exhaustive_search(spark, cliques, bridges, slack):
+    session, borders = spark.newSession(), pairwise(accumulate(cliques, initial=0))
+    links = [*bridges, *(link for first, end in borders for link in combinations(range(first, end), 2))]
+    placed = assign_shards(frame(session, NODES, enumerate([1] * 12)), frame(session, LINKS, links), 2, slack)
+    found = [shard for _, shard in rows_of(placed, "doc_id", "shard")]
+    even = [list(sides) for sides in product((0, 1), repeat=12) if abs(sum(sides) - 6) <= 6 * slack]
+    cuts = [sum(sides[one] != sides[other] for one, other in links) for sides in even]
+    assert cuts[even.index(found)] == min(cuts)
+
+
+def test_no_shard_is_drained_below_its_floor():
+    lots = pa.table({"shard": [0, 0], "target": [1, 2], "priority": [1, 0], "size": [1, 1]})
+    assert grant(lots, np.array([10.0, 10, 10]), 11, 9)[1].tolist() == [9, 10, 11]
+
+
+def test_repeated_rows_and_null_ids_are_all_written(spark, output_dir):
+    rows = [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (2, "b"), (3, None)]
+    docs = corpus(spark.newSession(), rows)
+    write_shards(docs, place_documents(docs, shards=2), output_dir)
+    assert Counter((row["doc_id"], row["text"]) for row in pq.read_table(output_dir).to_pylist()) == Counter(rows)
+
+
 def test_moves_need_room_which_swaps_can_make():
     lots = pa.table({"shard": [0, 1, 0, 2], "target": [1, 0, 1, 0], "priority": [0, 0, 1, 1], "size": [5, 5, 3, 2]})
     granted, loads = grant(lots, np.array([10.0, 10, 10]), 11)
