@@ -103,18 +103,22 @@ class Encoder:
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Like :meth:`encode`, with the ids ``packed`` as little-endian 32-bit integers and ``decoded`` to text."""
+        vocabulary = self.vocabulary
 
         def pack_and_decode(ids: pa.ListArray) -> dict[str, pa.Array]:
             packed = binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
-            return {"packed": packed, "decoded": self.vocabulary.bpe.decode(ids)}
+            return {"packed": packed, "decoded": vocabulary.bpe.decode(ids)}
 
         return self._encoded(docs, "doc_id long, ids array<int>, packed binary, decoded string", pack_and_decode)
 
     def _encoded(self, docs: DataFrame, columns: str, derive: Callable[[pa.ListArray], dict]) -> DataFrame:
+        # A task that held the encoder itself would need the rest of the library to unpickle it.
+        vocabulary, lexicon_file = self.vocabulary, self.lexicon_file
+
         def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lexicon = Lexicon(SparkFiles.get(self.lexicon_file))
+            lexicon = Lexicon(SparkFiles.get(lexicon_file))
             for rows in row_slabs(batches, "text", _SLAB_BYTES):
-                ids = encode_texts(rows["text"], self.vocabulary.bpe, lexicon)
+                ids = encode_texts(rows["text"], vocabulary.bpe, lexicon)
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **derive(ids)})
 
         texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
