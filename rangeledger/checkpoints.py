@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from rangeledger.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -62,8 +65,27 @@ def pin_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable]:
+    """Remove, when the block ends, every table that :func:`pin_measured` wrote inside it.
+
+    Without a scope they last as long as the application. ``outside(function, *arguments)``, which the block is
+    given, makes a call whose tables outlive the block.
+    """
+    outside, made = copy_context().run, []
+    entered = _SCOPE.set(made)
+    try:
+        yield outside
+    finally:
+        _SCOPE.reset(entered)
+        for folder in made:
+            folder.discard()
+
+
 def _write_scratch(rows: DataFrame) -> tuple[Folder, DataFrame]:
     folder = Folder(rows.sparkSession, fresh_folder(rows.sparkSession))
     rows.write.parquet(folder.path)
     folder.discard_on_exit()
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
     return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -44,6 +44,7 @@ class Folder:
     def discard(self) -> None:
         """Remove the folder now. Only for scratch folders of the application's own making."""
         self._files.delete(self._to_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._to_path(self.path))
 
     def discard_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for scratch folders of its own making."""

@@ -1,7 +1,7 @@
 """Running a stream into a store, with every micro-batch taking effect exactly once.
 
 Calls arrive days late and still count, so no watermark may discard them. The state of a job therefore
-lives in stored tables, into which each micro-batch is merged.
+lives in stored tables, into which each micro-batch is merged, or in Spark's state store without a timeout.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from rangeledger.checkpoints import scratch_scope
 from rangeledger.sources.store import Store, Write
 from rangeledger.sources.tables import empty_table
 
@@ -29,7 +30,8 @@ def drain(store: Store, name: str, stream: DataFrame, step: BatchStep, output_mo
             # Stateful operators must still see the whole batch to save their state.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(step(batch), marks={checkpoint: batch_id})
+            with scratch_scope():
+                store.commit(step(batch), marks={checkpoint: batch_id})
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

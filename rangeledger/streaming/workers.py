@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangeledger.checkpoints import pin, pin_measured
+from rangeledger.checkpoints import pin, pin_measured, scratch_scope
 from rangeledger.concurrency import side_by_side
 from rangeledger.operators.lookups import latest, stack
 from rangeledger.operators.ordered import number_rows
@@ -77,7 +77,8 @@ def serve_activation_workers(
     drain(store, _WAITING_RESULTS, results, lambda batch: {_WAITING_RESULTS: Append(batch)})
 
     while moments := _next_moments(store):
-        store.commit(_stretch_writes(store, moments, allowed_batch(batch_size)), marks={_CLOCK: moments.times[-1]})
+        with scratch_scope():
+            store.commit(_stretch_writes(store, moments, allowed_batch(batch_size)), marks={_CLOCK: moments.times[-1]})
     if not (last := store[_WAITING_RESULTS]).isEmpty():
         applied = result_writes(store, latest(last, ["card_id"], CALL_ORDER))
         store.commit({**applied, _WAITING_RESULTS: Replace(last.limit(0))})
