@@ -17,13 +17,19 @@ MOST_HOT_KEYS = 4096
 """Bounds the broadcast. A key that is not among this many hottest is a small share of the whole."""
 
 
-def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], pairs: Mapping[int, float]) -> DataFrame:
+def salted_join(
+    dealt: DataFrame,
+    repeated: DataFrame,
+    keys: Sequence[str],
+    pairs: Mapping[int, float],
+    lane_pairs: int = PAIRS_PER_LANE,
+) -> DataFrame:
     """The inner join on ``keys``. ``pairs`` tells how many to expect of each hot key, by its ``xxhash64``."""
     if not pairs:
         return dealt.join(repeated, list(keys))
     spark = dealt.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lanes = [min(int(count // PAIRS_PER_LANE) + 1, 2 * tasks) for count in pairs.values()]
+    lanes = [min(int(count // lane_pairs) + 1, 2 * tasks) for count in pairs.values()]
     hot = F.broadcast(spark.createDataFrame(pa.table({"_key": list(pairs), "_lanes": lanes})))
 
     def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
@@ -35,8 +41,11 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], pair
     return left.join(in_lanes(repeated, "explode(sequence(0, _lanes - 1))"), [*keys, "_lane"]).drop("_lane")
 
 
-def product_join(dealt: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
-    """The inner join on ``key`` of two tables that are cheap to read twice. The hot keys are found by counting."""
+def product_join(dealt: DataFrame, repeated: DataFrame, key: str, lane_pairs: int = PAIRS_PER_LANE) -> DataFrame:
+    """The inner join on ``key`` of two tables that are cheap to read twice. The hot keys are found by counting.
+
+    The costlier a pair is afterwards, the fewer ``lane_pairs`` one task should get of a key.
+    """
     sizes = dealt.groupBy(key).count().join(repeated.groupBy(key).agg(F.count("*").alias("others")), key)
-    hot = sizes.selectExpr(f"xxhash64({key})", "double(count) * others AS pairs").where(f"pairs > {PAIRS_PER_LANE}")
-    return salted_join(dealt, repeated, [key], dict(hot.orderBy(F.desc("pairs")).take(MOST_HOT_KEYS)))
+    hot = sizes.selectExpr(f"xxhash64({key})", "double(count) * others AS pairs").where(f"pairs > {lane_pairs}")
+    return salted_join(dealt, repeated, [key], dict(hot.orderBy(F.desc("pairs")).take(MOST_HOT_KEYS)), lane_pairs)
