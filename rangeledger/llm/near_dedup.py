@@ -7,8 +7,11 @@ Comparing all members of a bucket would cost the square of its size, so classes
    prefix filter (Xiao et al. 2008) loses no similar pair, but parts texts that only share boilerplate. Every
    member is then aligned with the most typical text of its new bucket.
 3. Members that could not match even the shortest text left in their bucket are set aside, as most texts made
-   from one template are. Of the rest, those outside the largest class are aligned with the other classes there,
-   and a crowded bucket is shared among tasks.
+   from one template are. The rest are regrouped by both their k-mer and their Order MinHash bucket, which parts
+   texts that have the same passages in another order. Those outside the largest class are then aligned with the
+   other classes there, and a crowded bucket is shared among tasks.
+
+In no step are two texts aligned that share no Order MinHash bucket.
 
 A row of *members* places a ``node``, which is one distinct text of ``length`` k-mers, in a ``bucket``.
 """
@@ -29,6 +32,8 @@ from rangeledger.operators.components import connected_components
 from rangeledger.operators.lookups import lookup
 from rangeledger.operators.salting import product_join
 
+_LANE_ALIGNMENTS = 256
+
 
 def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Give every row its ``doc_id``, its ``class_id`` and the ``class_size``.
@@ -67,9 +72,9 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     members = texts.select("node", "length", F.explode("buckets").alias("bucket"))
     members = staged(_with_pivot(members, "length"))
 
-    wanted = rows.join(members.select("node").distinct(), "node").selectExpr("node", "struct(doc_id, digest) AS key")
+    wanted = rows.join(members.select("node").distinct(), "node").withColumn("key", F.struct("doc_id", "digest"))
     found = docs.select(_row_key(), "text").join(wanted, "key").dropDuplicates(["key"])
-    components = _grow_classes(members, staged(found.select("node", _words().alias("words"))), method)
+    components = _grow_classes(members, staged(found.select("node", "buckets", _words().alias("words"))), method)
 
     classed = lookup(rows.select("doc_id", "digest", "node"), originals, "digest", "inner")
     classed = lookup(classed, components.toDF("original", "component"), "original")
@@ -93,10 +98,21 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
     links = links.union(_verified(_pivot_pairs(members.where("component != pivot.component"), method), words, method))
     components = connected_components(links)
 
-    members = staged(_mixed(_classed(members.where("node != pivot.node").drop("component", "pivot"), components)))
+    members = _mixed(_classed(members.where("node != pivot.node").drop("component", "pivot"), components))
+    members = staged(members.where(_within_reach(F.col("shared"), "shortest", method)).drop("largest", "shortest"))
     if members.isEmpty():
         return components
-    return connected_components(components.union(_verified(outsider_pairs(members, method), words, method)))
+    pairs = outsider_pairs(staged(_mixed(_parted_by_order(members, words))), method)
+    pairs = pairs.select(F.least("node", "hub"), F.greatest("node", "hub")).toDF("node", "hub")
+    return connected_components(components.union(_verified(pairs, words, method)))
+
+
+def _parted_by_order(members: DataFrame, words: DataFrame) -> DataFrame:
+    """Split each bucket by those Order MinHash buckets of its members that still hold several classes."""
+    nodes = members.select("node", "length", "component").distinct().join(words.select("node", "buckets"), "node")
+    orders = _mixed(nodes.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+    parted = members.join(staged(orders.selectExpr("node", "bucket AS order")), "node")
+    return parted.withColumn("bucket", F.xxhash64("bucket", "order")).drop("order")
 
 
 def _with_pivot(members: DataFrame, measure: str, *details: str) -> DataFrame:
@@ -163,20 +179,22 @@ def outsider_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
     hopeful = members.where(_within_reach(F.col("shared"), "shortest", method))
     outsider = F.struct("node", "component", "length", "shared").alias("outsider")
     outsiders = hopeful.where("component != largest").select("bucket", outsider)
-    pairs = product_join(hopeful, outsiders, "bucket").where("component = largest OR component < outsider.component")
+    pairs = product_join(hopeful, outsiders, "bucket", _LANE_ALIGNMENTS)
+    pairs = pairs.where("component = largest OR component < outsider.component")
     possible = _within_reach(F.least("shared", "outsider.shared"), "outsider.length", method)
     return pairs.where(possible).selectExpr("node", "outsider.node AS hub")
 
 
 def _verified(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of ``node`` and ``hub`` whose texts align."""
+    """The pairs of ``node`` and ``hub`` that share an Order MinHash bucket and whose texts align."""
 
     @F.arrow_udf("boolean")
     def aligns(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array(map(method.aligns, _kmers_of(first, method), _kmers_of(second, method)), pa.bool_())
 
     # A hub may have many partners. They bring their words to its join, so that Spark sees the skew and splits it.
-    loaded = pairs.distinct().join(words, "node").join(words.toDF("hub", "hub_words"), "hub")
+    loaded = pairs.distinct().join(words, "node").join(words.toDF("hub", "hub_buckets", "hub_words"), "hub")
+    loaded = loaded.where(F.arrays_overlap("buckets", "hub_buckets"))
     return staged(loaded.where(aligns("words", "hub_words")).select("node", "hub"))
 
 

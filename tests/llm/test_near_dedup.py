@@ -2,12 +2,15 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rangeledger.llm import order_minhash
+from rangeledger.llm import near_dedup, order_minhash
+from rangeledger.llm.arrays import Words
 from rangeledger.llm.near_dedup import drop_near_duplicates, near_duplicate_report, near_duplicates, outsider_pairs
 from rangeledger.llm.order_minhash import OrderMinHash, banded_matches
 from tests.llm.support import assert_columns_survive, corpus, invented_words
@@ -95,6 +98,24 @@ def test_groups_chains_and_boilerplate_equal_brute_force(session, method):
     assert dict(found) == brute_force_classes(texts)
 
 
+def test_the_same_paragraphs_in_other_orders_are_paired_only_within_their_buckets(spark):
+    chance, session, proposed = random.Random(0), spark.newSession(), []
+    paragraphs = [" ".join(invented_words(chance, 40)) for _ in range(10)]
+    texts = {number: " ".join(chance.sample(paragraphs, 10)) for number in range(400)}
+
+    def count_and_verify(pairs, *arguments, verify=near_dedup._verified):
+        if pairs.sparkSession is session:
+            proposed.append(pairs.distinct().count())
+        return verify(pairs, *arguments)
+
+    with patch.object(near_dedup, "_verified", count_and_verify):
+        assert near_duplicates(corpus(session, texts.items())).count() == 400
+    method = OrderMinHash()
+    words = (Words(pa.array([text])).hashes.astype("<u4") for text in texts.values())
+    sketches = [set(method.buckets(method.kmers(own))) for own in words]
+    assert proposed[-1] <= sum(not one.isdisjoint(other) for one, other in combinations(sketches, 2)) < 400 * 399 / 4
+
+
 def one_bucket(spark, size, length):
     """Texts of a class each that share a template of 96 k-mers. ``length`` is an SQL expression of their ``id``."""
     bucket = ["7L AS bucket", "0L AS largest", "100 AS shortest"]
