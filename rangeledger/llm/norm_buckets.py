@@ -17,9 +17,10 @@ import numpy as np
 from rangeledger.llm.arrays import spread
 
 BUCKET_VECTORS = 512
+MARGIN = 1e-6
+NO_FLOOR = np.iinfo(np.int64).min
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_MARGIN = 1e-6
 _FOCUS_COORDINATES = 3
 _LEAST_COORDINATE_THRESHOLD = 0.7
 # A product picked from a list costs about this many of those in a dense matrix.
@@ -65,7 +66,7 @@ class Bucket:
 
     def search(self, queries: Vectors, floors: np.ndarray, k: int) -> Iterator[Hits]:
         """Hits that include, for each query, the best ``k`` of those that score at least its floor."""
-        least_norm = np.where(floors > 0, floors / np.maximum(queries.norms, 1) * (1 - _MARGIN), 0)
+        least_norm = np.where(floors > 0, floors / np.maximum(queries.norms, 1) * (1 - MARGIN), 0)
         local = least_norm / max(self.vectors.norms[0], 1)
         long_enough = np.searchsorted(-self.vectors.norms, -least_norm, "right")
 
@@ -88,7 +89,7 @@ class Bucket:
         longest = self.vectors.take(slice(prefix))
         other = queries.ids[:, None] != longest.ids
         scores = np.where(other, _products(queries, longest, np.inner), _LOWEST)
-        if scores.shape[1] > k and (floors == _LOWEST).any():
+        if scores.shape[1] > k and (floors == NO_FLOOR).any():
             floors = np.maximum(floors, np.partition(scores, -k)[:, -k])
         query, place = np.nonzero(other & (scores >= floors[:, None]))
         return Hits(query, longest.ids[place], scores[query, place])
@@ -103,8 +104,8 @@ class Bucket:
         # A vector within some angle of the query meets each axis at the query's angle, give or take as much.
         to_axis = np.arccos(np.clip(np.take_along_axis(theirs, focus, 1), -1, 1))
         reach = np.arccos(np.minimum(local, 1))[:, None]
-        low = np.cos(np.minimum(to_axis + reach, np.pi)) - _MARGIN
-        high = np.cos(np.maximum(to_axis - reach, 0)) + _MARGIN
+        low = np.cos(np.minimum(to_axis + reach, np.pi)) - MARGIN
+        high = np.cos(np.maximum(to_axis - reach, 0)) + MARGIN
 
         first, end = (np.searchsorted(listed, 4 * focus[:, 0] + bound[:, 0]) for bound in (low, high))
         served = (end - first) * _SPARSE_COST < long_enough
@@ -129,17 +130,20 @@ def norm_buckets(vectors: Vectors, size: int = BUCKET_VECTORS) -> list[Bucket]:
     return [Bucket(vectors.take(order[first : first + size])) for first in range(0, len(order), size)]
 
 
-def best_hits(queries: Vectors, buckets: list[Bucket], k: int) -> Hits:
-    """Each query's ``k`` highest products with vectors of other ids, ties to the smaller id."""
+def best_hits(queries: Vectors, buckets: list[Bucket], k: int, floors: np.ndarray | int = NO_FLOOR) -> Hits:
+    """Each query's ``k`` highest products with vectors of other ids, ties to the smaller id.
+
+    Products below a query's floor may be missed.
+    """
     best = Hits(*np.empty((3, 0), np.int64))
-    floors = np.full(len(queries.ids), _LOWEST)
+    floors = np.full(len(queries.ids), floors)
     for bucket in buckets:
         hits = Hits(*map(np.concatenate, zip(best, *bucket.search(queries, floors, k))))
         order = np.lexsort((hits.vec_id, ~hits.score, hits.query))
         rank = np.arange(len(order)) - np.searchsorted(hits.query[order], hits.query[order])
         best = Hits(*(column[order[rank < k]] for column in hits))
         last = order[rank == k - 1]
-        floors[hits.query[last]] = hits.score[last]
+        np.maximum.at(floors, hits.query[last], hits.score[last])
     return best
 
 

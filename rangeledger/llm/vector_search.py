@@ -1,7 +1,9 @@
 """Exact top-k search by inner product.
 
-Queries are dealt into blocks and vectors into lanes, both of bounded size. Each pair of block and lane is one
-group, which a task searches by :mod:`rangeledger.llm.norm_buckets`, and the lanes' answers are then merged.
+Vectors are cut, longest first, into lanes of bounded size. Every query first searches the longest lane, whose k-th
+best score is its *floor*, and that tells how long a vector must be to matter. The queries are then cut into blocks by
+that length, and a block meets only the lanes that reach it. Each such pair is one group, which a task searches by
+:mod:`rangeledger.llm.norm_buckets`. Where all vectors are equally long, nothing can be skipped.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangeledger.llm.corpus import read_table, staged
-from rangeledger.llm.norm_buckets import Vectors, best_hits, norm_buckets
+from rangeledger.llm.norm_buckets import MARGIN, NO_FLOOR, Vectors, best_hits, norm_buckets
+from rangeledger.operators.lookups import stack
+from rangeledger.operators.ordered import number_rows, running
 
 TOP = 5
 QUERY_EVERY = 50
@@ -47,20 +51,18 @@ def top_inner_products(
     A task holds about ``lane_components`` numbers of each side, which does not change the result.
     """
     queries, vectors = _numbered(queries), _numbered(vectors)
-    blocks = _parts(queries, lane_components)
-    lanes = max(_parts(vectors, lane_components), vectors.sparkSession.sparkContext.defaultParallelism // blocks)
-
-    def search(block: pa.Table, lane: pa.Table) -> pa.Table:
-        asked, found = _same_width(block, lane)
-        buckets, answers = norm_buckets(found), [_HITS.empty_table()]
-        for first in range(0, len(block), _QUERIES_AT_ONCE):
-            hits = best_hits(asked.take(slice(first, first + _QUERIES_AT_ONCE)), buckets, k)
-            rows = first + hits.query
-            answers.append(pa.table([block["row"].take(rows), asked.ids[rows], hits.vec_id, hits.score], _HITS.names))
-        return pa.concat_tables(answers)
-
-    tiles = _tiled(queries, "block", blocks, "lane", lanes).cogroup(_tiled(vectors, "lane", lanes, "block", blocks))
-    hits = tiles.applyInArrow(search, "query long, query_id long, vec_id long, score long")
+    block_rows, block_count = _parts(queries, lane_components, 1)
+    lane_rows, _ = _parts(vectors, lane_components, vectors.sparkSession.sparkContext.defaultParallelism // block_count)
+    lanes = _cut(vectors, F.desc("norm"), lane_rows, "lane")
+
+    scouts = queries.selectExpr("*", f"pmod(xxhash64(row), {block_count}) AS block", "0L AS lane", "bigint(NULL) floor")
+    longest = lanes.where("lane = 0").selectExpr("*", f"explode(sequence(0L, {block_count - 1})) AS block")
+    first_hits = staged(_search(scouts, longest, k))
+    floors = first_hits.groupBy(F.col("query").alias("row")).agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) floor"))
+    needed = f"IF(floor > 0, floor / greatest(norm, 1) * {1 - MARGIN}, 0) AS needed"
+    blocks = _cut(queries.join(floors, "row", "left").selectExpr("*", needed), F.col("needed"), block_rows, "block")
+
+    hits = first_hits.union(_search(*_tiles(blocks, lanes.where("lane > 0")), k))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -74,18 +76,49 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered(vectors: DataFrame) -> DataFrame:
     complete = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     columns = ["CAST(vec_id AS long)", "CAST(vector AS array<long>)", "monotonically_increasing_id() AS row"]
-    return staged(complete.selectExpr(*columns))
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
+    return staged(complete.selectExpr(*columns, norm))
+
+
+def _parts(vectors: DataFrame, components: int, least: int) -> tuple[int, int]:
+    """The rows in a part, and the number of parts, if there are at least ``least`` and each has few enough numbers."""
+    rows, width = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0) + 1").first()
+    parts = max(math.ceil(rows * width / components), least, 1)
+    return max(math.ceil(rows / parts), 1), parts
 
 
-def _parts(vectors: DataFrame, components: int) -> int:
-    padded = vectors.agg(F.count("*") * F.max(F.size("vector") + 1)).first()[0]
-    return math.ceil((padded or 1) / components)
+def _cut(vectors: DataFrame, order: Column, part_rows: int, name: str) -> DataFrame:
+    numbered = number_rows(vectors, [order, "row"], name)
+    return staged(numbered.withColumn(name, F.expr(f"({name} - 1) div {part_rows}")))
 
 
-def _tiled(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
-    """Put each row into one of its own side's parts, and send it to every part of the other side."""
-    dealt = vectors.withColumn(own, F.pmod(F.hash("row"), F.lit(own_parts)))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("block", "lane")
+def _tiles(blocks: DataFrame, lanes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repeat the rows of both sides for each pair of a block and a lane that has a vector as long as it ``needed``."""
+    demands = blocks.groupBy("block").agg(F.min("needed").alias("norm"))
+    borders = staged(stack(demands, lanes.groupBy("lane").agg(F.max("norm").alias("norm"))))
+    last_lanes = running(borders, (), [F.desc("norm"), "block"], {"lane": "max"}).dropna().drop("norm")
+    last_blocks = running(borders, (), ["norm", "lane"], {"block": "max"}).dropna().drop("norm")
+    return (
+        blocks.join(last_lanes, "block").withColumn("lane", F.expr("explode(sequence(1L, lane))")),
+        lanes.join(last_blocks, "lane").withColumn("block", F.expr("explode(sequence(0L, block))")),
+    )
+
+
+def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """In each ``block`` and ``lane``, every query's best ``k`` hits of those that reach its ``floor``, if any."""
+
+    def search(block: pa.Table, lane: pa.Table) -> pa.Table:
+        asked, found = _same_width(block, lane)
+        buckets, floors, answers = norm_buckets(found), block["floor"].fill_null(NO_FLOOR).to_numpy(), []
+        for first in range(0, len(block), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            hits = best_hits(asked.take(some), buckets, k, floors[some])
+            rows = first + hits.query
+            answers.append(pa.table([block["row"].take(rows), asked.ids[rows], hits.vec_id, hits.score], _HITS.names))
+        return pa.concat_tables([_HITS.empty_table(), *answers])
+
+    tiles = queries.groupBy("block", "lane").cogroup(vectors.groupBy("block", "lane"))
+    return tiles.applyInArrow(search, "query long, query_id long, vec_id long, score long")
 
 
 def _same_width(*tables: pa.Table) -> Iterator[Vectors]:

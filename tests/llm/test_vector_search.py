@@ -1,8 +1,10 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from rangeledger.llm import vector_search
 from rangeledger.llm.norm_buckets import Vectors, best_hits, norm_buckets
 from rangeledger.llm.vector_search import nearest_embeddings, quantized, top_inner_products
 from tests.llm.support import corpus, defined_result
@@ -59,6 +61,21 @@ def test_many_blocks_and_lanes_equal_brute_force(session):
     assert [(query, *hit) for query, _, *hit in rows_of(found)] == brute_force(values, range(120), 3)
 
 
+def test_lanes_of_short_vectors_are_never_shuffled_to_a_query(spark):
+    values, session, sent = random_vectors(2000, 4, 1), spark.newSession(), []
+    vectors = corpus(session, enumerate(values.tolist()), VECTORS)
+
+    def count_and_search(queries, lanes, k, search=vector_search._search):
+        if lanes.sparkSession is session:
+            sent.append(lanes.count())
+        return search(queries, lanes, k)
+
+    with patch.object(vector_search, "_search", count_and_search):
+        found = top_inner_products(vectors.where("vec_id BETWEEN 10 AND 409"), vectors, 3, lane_components=500)
+    assert [(query, *hit) for query, _, *hit in rows_of(found)] == brute_force(values, range(10, 410), 3)
+    assert sum(sent) < 4 * 2000 / 5
+
+
 def test_odd_rows(session):
     rows = [(0, [1.0, -0.001]), (1, [-1.0]), (2, []), (3, [0.5, 0.0, 9.0]), (3, [0.5]), (4, [2.0**40, 1.0])]
     rows += [(5, [1e38]), (None, [1.0]), (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf])]
