@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,8 @@ from rangeledger.checkpoints import pin_measured
 KEY_TYPE = "struct<doc_id long, variant int>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = Lock()
+_CLEANUP_USERS: dict[SparkSession, tuple[int, str]] = {}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,12 +64,24 @@ def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the cluster's shared folder, read them back, and free the shuffles that made them.
 
-    A job of many steps then needs the disk of its largest step, and a lost executor costs one step at most.
+    A lost executor then costs one step at most. The table lasts until the enclosing scratch scope ends.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return pin_measured(rows)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turn the session's setting on until the last thread that needs it is done."""
+    with _CLEANUP_LOCK:
+        users, before = _CLEANUP_USERS.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _CLEANUP_USERS[spark] = users + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _CLEANUP_LOCK:
+            if (users := _CLEANUP_USERS.pop(spark)[0]) > 1:
+                _CLEANUP_USERS[spark] = users - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)

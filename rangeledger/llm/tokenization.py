@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rangeledger.checkpoints import fresh_folder
 from rangeledger.llm.arrays import binary_array, interleaved, joined_lists, row_slabs, slabs
@@ -99,19 +100,24 @@ class Encoder:
         Null and empty texts give no ids, and a special token that a text spells out gets its own id. Each row
         is encoded alone, whatever its id and however often it repeats. No rows give no rows.
         """
-        return self._encoded(docs, "doc_id long, ids array<int>", lambda ids: {})
+        return self._encoded(docs, (), "ids array<int>", lambda ids: {})
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Like :meth:`encode`, with the ids ``packed`` as little-endian 32-bit integers and ``decoded`` to text."""
+    def round_trip(self, docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`encode`, with the ids ``packed`` as little-endian 32-bit integers and ``decoded`` to text.
+
+        The ``carried`` columns are handed through.
+        """
         vocabulary = self.vocabulary
 
         def pack_and_decode(ids: pa.ListArray) -> dict[str, pa.Array]:
             packed = binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
             return {"packed": packed, "decoded": vocabulary.bpe.decode(ids)}
 
-        return self._encoded(docs, "doc_id long, ids array<int>, packed binary, decoded string", pack_and_decode)
+        return self._encoded(docs, carried, "ids array<int>, packed binary, decoded string", pack_and_decode)
 
-    def _encoded(self, docs: DataFrame, columns: str, derive: Callable[[pa.ListArray], dict]) -> DataFrame:
+    def _encoded(
+        self, docs: DataFrame, carried: Sequence[str], columns: str, derive: Callable[[pa.ListArray], dict]
+    ) -> DataFrame:
         # A task that held the encoder itself would need the rest of the library to unpickle it.
         vocabulary, lexicon_file = self.vocabulary, self.lexicon_file
 
@@ -119,10 +125,10 @@ class Encoder:
             lexicon = Lexicon(SparkFiles.get(lexicon_file))
             for rows in row_slabs(batches, "text", _SLAB_BYTES):
                 ids = encode_texts(rows["text"], vocabulary.bpe, lexicon)
-                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **derive(ids)})
+                yield pa.record_batch({**{name: rows[name] for name in ("doc_id", *carried)}, "ids": ids, **derive(ids)})
 
-        texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-        return texts.mapInArrow(encode_rows, columns)
+        texts = docs.select(F.col("doc_id").cast("long"), *carried, readable_text().alias("text"))
+        return texts.mapInArrow(encode_rows, StructType([*texts.schema[:-1], *StructType.fromDDL(columns)]))
 
 
 def encode_texts(texts: pa.Array, bpe: ByteBpe, lexicon: Lexicon) -> pa.ListArray:
@@ -145,12 +151,12 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode_ids(ids)
 
 
-def tokenize(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``ids``, with digests of the ids and of the text that they decode to."""
+def tokenize(docs: DataFrame, vocabulary_path: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """Each row's ``doc_id``, ``carried`` columns, ``n_tokens`` and ``ids``, and digests of the ids and their text."""
     vocabulary = Vocabulary(docs.sparkSession, vocabulary_path)
-    encoded = Encoder.for_corpus(docs, vocabulary).round_trip(docs)
+    encoded = Encoder.for_corpus(docs, vocabulary).round_trip(docs, carried)
     digests = ["sha2(packed, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"]
-    return encoded.selectExpr("doc_id", "CAST(size(ids) AS long) AS n_tokens", *digests, "ids")
+    return encoded.selectExpr("doc_id", *carried, "CAST(size(ids) AS long) AS n_tokens", *digests, "ids")
 
 
 def token_report(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -24,8 +24,10 @@ jobs = [
     prefix_trie.shared_prefix_report, quality.quality_report, sharding.shard_report,
     substring_dedup.repeated_passage_report, tokenization.token_report, vector_search.nearest_embeddings,
 ]
-settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}
-spark = build_session("local[4]", {**settings, "spark.driver.memory": "3g"})
+options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.memory": "4g", "spark.driver.extraJavaOptions": options}
+spark = build_session("local[4]", settings)
+spark.sparkContext.setLogLevel("ERROR")
 assert all(side_by_side(spark, *(lambda job=job: job(spark.newSession(), sys.argv[2]).collect() for job in jobs)))
 """
 
@@ -36,4 +38,4 @@ def test_all_jobs_run_from_another_folder_without_a_python_path(data_root, tmp_p
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", APPLICATION, str(Path(__file__).parents[2]), str(data_root / "sf0.001")]
     done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True)
-    assert done.returncode == 0, done.stderr[-3000:]
+    assert done.returncode == 0, done.stderr[:4000]

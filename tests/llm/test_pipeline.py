@@ -41,8 +41,9 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_documents):
     assert all(row.text in texts[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     words_before, words_after = (sum(len(row.text.split()) for row in rows) for rows in (unlike, mixed))
     assert words_after == pytest.approx(1.5 * words_before, abs=10)
-    assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == Counter(
-        (row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed
+    assert len({row.row_id for row in encoded}) == len(encoded)
+    assert Counter((row.doc_id, row.source, row.decoded_sha256) for row in encoded) == Counter(
+        (row.doc_id, row.source, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed
     )
 
 
