@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, remove exact and near copies, mix the sources, encode.
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the cluster's shared folder and
-read back as the next stage's ``docs``. All stages but the last return the columns that they were given.
+read back as the next stage's ``docs``. All stages but the last return the columns that they were given. Each
+reads whole texts of any length, and gives no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -13,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangeledger.checkpoints import scratch_scope
 from rangeledger.llm.corpus import read_table, staged
 from rangeledger.llm.exact_dedup import drop_exact_duplicates
 from rangeledger.llm.mixing import mix_sources
@@ -25,7 +27,8 @@ from rangeledger.session import build_session
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to the labelled ones among ``docs``, rejects. Without labels, all stay.
 
-    Null texts are scored as empty, and repeated rows fare alike.
+    Null texts are scored as empty. The classifier holds nothing against a blank text; the mixing stage drops those.
+    Repeated rows fare alike.
     """
     return drop_low_quality(docs, fit_quality_model(document_statistics(docs), training_labels(spark, sf_dir)))
 
@@ -50,8 +53,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ``ids``, with digests of them and of their decoding. A null text has no ids."""
-    return tokenize(docs)
+    """Give every row its token ``ids``, with digests of them and of their decoding. A null text has no ids.
+
+    A document may be in the mixture more than once, so each row also gets a unique ``row_id``, and keeps its source.
+    """
+    return tokenize(docs.withColumn("row_id", F.monotonically_increasing_id()), carried=["row_id", "source"])
 
 
 STAGES = [
@@ -67,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in a folder that also holds ``labels``. No rows give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        with scratch_scope() as outside:
+            docs = outside(staged, stage(spark, docs, sf_dir))
     return docs
 
 
