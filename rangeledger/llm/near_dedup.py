@@ -32,7 +32,7 @@ from rangeledger.operators.components import connected_components
 from rangeledger.operators.lookups import lookup
 from rangeledger.operators.salting import product_join
 
-_LANE_ALIGNMENTS = 256
+_LANE_ALIGNMENTS = 32
 
 
 def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
