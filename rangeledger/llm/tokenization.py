@@ -125,7 +125,8 @@ class Encoder:
             lexicon = Lexicon(SparkFiles.get(lexicon_file))
             for rows in row_slabs(batches, "text", _SLAB_BYTES):
                 ids = encode_texts(rows["text"], vocabulary.bpe, lexicon)
-                yield pa.record_batch({**{name: rows[name] for name in ("doc_id", *carried)}, "ids": ids, **derive(ids)})
+                kept = {name: rows[name] for name in ("doc_id", *carried)}
+                yield pa.record_batch({**kept, "ids": ids, **derive(ids)})
 
         texts = docs.select(F.col("doc_id").cast("long"), *carried, readable_text().alias("text"))
         return texts.mapInArrow(encode_rows, StructType([*texts.schema[:-1], *StructType.fromDDL(columns)]))
