@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeledger.checkpoints import pin, pin_measured
-from rangeledger.operators.lookups import stack
 from rangeledger.plans.activation_queue import (
     LAST_RESULTS,
     QUEUE,
