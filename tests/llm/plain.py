@@ -1,7 +1,16 @@
 """Plain, slow versions of what some operators compute, for the tests to compare with."""
 
+import math
+import re
+import unicodedata
 from collections import defaultdict
+from fractions import Fraction
 from hashlib import sha256
+from itertools import pairwise
+
+import numpy as np
+
+from rangeledger.llm.text_statistics import TYPICAL_SHARES
 
 
 def digest(*parts):
@@ -74,3 +83,105 @@ def merkle_fold(leaf, proof):
     for left, right in proof:
         leaf = digest(left, leaf, right)
     return leaf
+
+
+def mixture_targets(sizes, weights, scale, max_epochs):
+    """Each source's target. Those that reach their cap soonest are served first, and the others share what is left."""
+    targets, left = dict.fromkeys(sizes, 0), Fraction(scale) * sum(sizes.values())
+    waiting = sorted((name for name in sizes if weights.get(name)), key=lambda name: sizes[name] / weights[name])
+    for place, name in enumerate(waiting):
+        share = left * weights[name] / sum(weights[other] for other in waiting[place:])
+        targets[name] = min(share, max_epochs * sizes[name])
+        left -= targets[name]
+    return targets
+
+
+def drawn_blocks(words, targets, draws, block_words):
+    """The shard, slot, source and words of each draw of a block, from every source's list of words."""
+    wanted = {name: round(target) for name, target in targets.items()}
+    for shard, slot, name, block in draws:
+        taken = words[name][block * block_words :][: min(block_words, wanted[name])]
+        wanted[name] -= len(taken)
+        yield shard, slot, name, tuple(taken)
+    assert not any(wanted.values())
+
+
+def _license_words(text):
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
+def _longest_chain(matches):
+    chains = {}
+    for place, offset in sorted(matches):
+        before = (length for (earlier, lower), length in chains.items() if earlier < place and lower < offset)
+        chains[place, offset] = 1 + max(before, default=0)
+    return max(chains.values())
+
+
+def license_spans(text, templates):
+    """The first and last word, template, label and coverage of each span, from comparing all places with all."""
+    words = _license_words(text)
+    for number, template in enumerate(templates):
+        wanted = _license_words(template.text)
+        size, needed = min(len(wanted), 3), len(wanted) if template.exact else math.ceil(0.75 * len(wanted))
+        hits = sorted(
+            (place - offset, place, offset)
+            for place in range(len(words) - size + 1)
+            for offset in range(len(wanted) - size + 1)
+            if words[place] == wanted[offset] and words[place : place + size] == wanted[offset : offset + size]
+        )
+        bands = []
+        for hit in hits:
+            if not bands or hit[0] - bands[-1][-1][0] > len(wanted) - needed:
+                bands.append([])
+            bands[-1].append(hit)
+        for band in bands:
+            matches = {(place + step, offset + step) for _, place, offset in band for step in range(size)}
+            if (matched := _longest_chain(matches)) >= needed:
+                yield min(matches)[0], max(matches)[0], number, template.label, matched / len(wanted)
+
+
+def prose_statistics(text):
+    """What the quality classifier measures of a text, counted a character and a word at a time."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    trigrams = list(zip(words, words[1:], words[2:]))
+    marks = [character for character in text if not (character.isalnum() or character.isspace())]
+    punctuation = sum(mark in ".,;:'\"()-?¿’‘“”„«»–—…。、，" for mark in marks)
+    of_characters = {
+        "capitals": sum(map(str.isupper, text)),
+        "digits": sum(unicodedata.category(character)[0] == "N" for character in text),
+        "punctuation": punctuation,
+        "symbols": len(marks) - punctuation,
+        "line_breaks": text.count("\n"),
+    }
+    of_words = {
+        "short_words": sum(len(word) <= 3 for word in words),
+        "long_words": sum(len(word) >= 16 for word in words),
+        "stutters": sum(word == following for word, following in pairwise(words)),
+        "repeated_trigrams": len(trigrams) - len(set(trigrams)),
+    }
+    shares = [
+        (count + prior * TYPICAL_SHARES[name]) / (total + prior)
+        for counts, total, prior in ((of_characters, len(text), 60), (of_words, len(words), 10))
+        for name, count in counts.items()
+    ]
+    return [math.log(1 + len(words)), *(math.asin(math.sqrt(share)) for share in shares)]
+
+
+def quality_scores(texts, labels, pooling=0.5, shrinkage=0.02, least_variance=1e-5):
+    """The score of every text by id, from labels by id, with explicit inverses and determinants."""
+    points = {number: np.array(prose_statistics(text or "")) for number, text in texts.items()}
+    classes = [np.array([points[number] for number in labels if labels[number] == label]) for label in (0, 1)]
+    covariances = [np.cov(examples.T, bias=True) for examples in classes]
+    pooled = sum(len(examples) * own for examples, own in zip(classes, covariances)) / len(labels)
+    variances = np.concatenate(classes).var(axis=0) + least_variance
+    densities = []
+    for examples, own in zip(classes, covariances):
+        blended = (1 - pooling) * own + pooling * pooled
+        sphere = np.diag(variances) * np.trace(blended / variances) / len(variances)
+        covariance = (1 - shrinkage) * blended + shrinkage * sphere + least_variance * np.eye(len(variances))
+        apart = np.array(list(points.values())) - examples.mean(axis=0)
+        distances = np.einsum("ni,ij,nj->n", apart, np.linalg.inv(covariance), apart)
+        densities.append(math.log(len(examples) + 1) - np.linalg.slogdet(covariance)[1] / 2 - distances / 2)
+    posteriors = (1 + np.tanh((densities[1] - densities[0]) / 2)) / 2
+    return {number: posterior if points[number][0] else 0 for number, posterior in zip(points, posteriors)}

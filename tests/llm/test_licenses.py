@@ -4,6 +4,7 @@ import pytest
 
 from rangeledger.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from rangeledger.llm.licenses import license_report, scan_licenses
+from tests.llm.plain import license_spans
 from tests.llm.support import corpus, defined_result, invented_words, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +48,21 @@ def test_edited_notices_are_found_and_scrambled_ones_are_not(session):
     ]
 
 
+def test_randomly_edited_templates_equal_the_plain_version(session):
+    chance, texts = random.Random(1), []
+    notices = [template for template in TEMPLATES if not template.exact]
+    for _ in range(120):
+        parts = [*chance.choices(notices, k=2), *chance.choices(TEMPLATES, k=2)]
+        words = " ".join(f"{part.text} {prose(chance, chance.randrange(6))}" for part in parts).split()
+        for _ in range(chance.randrange(14)):
+            place, copied = chance.randrange(len(words)), chance.randrange(len(words))
+            words[place : place + chance.randrange(3)] = words[copied : copied + chance.randrange(5)]
+        texts.append(" ".join(words))
+    rows = scan_licenses(corpus(session, enumerate(texts))).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.spans)) for row in rows] == [sorted(license_spans(text, TEMPLATES)) for text in texts]
+    assert sum(span.coverage < 1 for row in rows for span in row.spans) > 100
+
+
 def test_every_template_finds_itself(session):
     found = spans_of(session, [template.text for template in TEMPLATES], TEMPLATES)
     for template, spans in zip(TEMPLATES, found):
