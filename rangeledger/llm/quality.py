@@ -47,8 +47,9 @@ class QualityModel:
     good: Gaussian
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
-        """The posterior probability of the good class for each row."""
-        return np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
+        """The posterior probability of the good class for each row, or 0 for a text without a word."""
+        posterior = np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
+        return np.where(statistics[:, 0] > 0, posterior, 0.0)
 
     def score(self, statistics: Column) -> Column:
         """:meth:`probability` of a column made by :func:`statistics_of`."""
@@ -61,7 +62,7 @@ class QualityModel:
 
 
 def statistics_of(column: str = "text") -> Column:
-    """The statistics of each whole text, as an array. Null counts as empty, which has the shares of plain prose."""
+    """The statistics of each whole text, as an array. Null counts as empty."""
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -83,7 +84,7 @@ def fit_quality_model(
 
     Each class covariance is blended with the pooled one by ``pooling``, then with a sphere in standardised
     units by ``shrinkage``. Null ids and null labels teach nothing, and of several labels for one id the lowest
-    holds. Without examples of both classes, every text gets the smoothed share of good labels: 0.5 if none.
+    holds. Without examples of both classes, every text with words gets the smoothed share of good labels: 0.5 if none.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     examples = lookup(statistics.select("doc_id", "statistics"), known, "doc_id", "inner")
@@ -122,11 +123,22 @@ def _class_moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
     """Keep the rows whose text scores at least ``threshold``, with all their columns. Nothing is shuffled.
 
-    A row's fate depends on its whole text alone, so null ids do not matter and repeated rows fare alike.
+    A row's fate depends on its whole text alone, so null ids do not matter and repeated rows fare alike. Null and
+    empty texts, and others without a letter or digit, score 0. No rows give no rows.
     """
     return docs.where(model.score(statistics_of()) >= threshold)
 
 
+def fit_and_filter(docs: DataFrame, labels: DataFrame, threshold: float = KEEP_THRESHOLD) -> DataFrame:
+    """:func:`drop_low_quality` with a model fitted to the labelled ones among ``docs``.
+
+    The rows are stored with their statistics, so that each text is measured once and none is shuffled.
+    """
+    measured = staged(docs.select(F.struct("*").alias("row"), statistics_of().alias("statistics")))
+    model = fit_quality_model(measured.select("row.doc_id", "statistics"), labels)
+    return measured.where(model.score(F.col("statistics")) >= threshold).select("row.*")
+
+
 def held_out() -> Column:
     """Whether a row's ``doc_id`` lies in the fold that no model learns from. A null id does not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
@@ -138,7 +150,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model that never saw the held-out labels."""
+    """Score every document with a model that never saw the held-out labels. Texts without a word score 0."""
     statistics = document_statistics(read_table(spark, data_dir, "documents"))
     model = fit_quality_model(statistics, training_labels(spark, data_dir))
     scored = statistics.select("doc_id", held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))

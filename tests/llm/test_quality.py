@@ -11,11 +11,13 @@ from rangeledger.llm.quality import (
     Gaussian,
     document_statistics,
     drop_low_quality,
+    fit_and_filter,
     fit_quality_model,
     quality_report,
     statistics_of,
 )
 from rangeledger.llm.text_statistics import text_statistics
+from tests.llm.plain import prose_statistics, quality_scores
 from tests.llm.support import assert_columns_survive, corpus, invented_words, prose
 from tests.support import frame, rows_of
 
@@ -42,6 +44,28 @@ def test_held_out_documents_are_classified_well(session, data_root):
         assert np.mean([row.predicted == quality for row in unseen]) > 0.97
 
 
+def test_report_equals_the_plain_version(session, sample_dir, sample_documents):
+    labels = pq.read_table(Path(sample_dir) / "labels.parquet").to_pylist()
+    taught = {row["doc_id"]: row["quality"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 5}
+    expected = quality_scores({row["doc_id"]: row["text"] for row in sample_documents}, taught)
+    found = {row.doc_id: row.score for row in quality_report(session, sample_dir).collect()}
+    assert found == pytest.approx(expected, abs=1e-7)
+
+
+def test_statistics_equal_the_plain_version():
+    texts = ["", " \n", "a A a a_a", "Ünï «çödé» 漢字、12 ½ %%", "x" * 16 + " b c d b c d?", *labelled_texts(3)]
+    assert np.allclose(text_statistics(pa.array(texts)), list(map(prose_statistics, texts)))
+
+
+def test_fitting_and_filtering_at_once_keeps_what_the_plain_version_keeps(session):
+    texts, labels = dict(enumerate([*labelled_texts(1), None, ""])), {number: 1 - number % 2 for number in range(60)}
+    docs = corpus(session, [*texts.items(), (None, texts[80]), (None, texts[80])])
+    kept = fit_and_filter(docs, frame(session, LABELS, labels.items()))
+    good = [(number,) for number, score in quality_scores(texts, labels).items() if score >= 0.3]
+    assert rows_of(kept, "doc_id") == [(None,), (None,), *good] and 40 < len(good) < 50
+    assert_columns_survive(kept, docs)
+
+
 def test_held_out_labels_are_never_read(session, sample_dir, tmp_path):
     labels = pq.read_table(Path(sample_dir) / "labels.parquet").to_pylist()
     for row in labels:
@@ -82,13 +106,20 @@ def test_odd_rows_and_labels(session):
     docs = corpus(session, [(1, good), (1, good), (None, good), (2, bad), (3, good + " SPAM ###" * 200_000)])
     assert rows_of(drop_low_quality(docs, model), "doc_id") == [(None,), (1,), (1,)]
     assert_columns_survive(drop_low_quality(docs, model), docs)
-    null, empty = corpus(session, [(1, None), (2, "")]).select(model.score(statistics_of())).collect()
-    assert null == empty and 0 <= null[0] <= 1
+    wordless = corpus(session, enumerate([None, "", " \n\t", "..."]))
+    assert rows_of(wordless.select(model.score(statistics_of()) == 0)) == [(True,)] * 4
     assert drop_low_quality(corpus(session, []), model).count() == 0
 
 
+def test_no_rows(session, tmp_path):
+    corpus(session, []).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(session, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
+    assert quality_report(session, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
-def test_without_both_classes_every_text_gets_the_prior(session, labels, expected):
+def test_without_both_classes_every_text_with_words_gets_the_prior(session, labels, expected):
     statistics = document_statistics(corpus(session, [(0, "a"), (1, "b")] if labels else []))
     model = fit_quality_model(statistics, frame(session, LABELS, labels))
-    assert np.allclose(model.probability(text_statistics(pa.array(["", "ANY $$$ thing"]))), expected)
+    scores = model.probability(text_statistics(pa.array(["", "a", "ANY $$$ thing"])))
+    assert np.allclose(scores, [0, expected, expected])
