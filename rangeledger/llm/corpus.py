@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from threading import Lock
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +17,7 @@ from rangeledger.checkpoints import pin_measured
 
 KEY_TYPE = "struct<doc_id long, variant int>"
 
+_TASK_ROW_BITS = 33
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CLEANUP_LOCK = Lock()
 _CLEANUP_USERS: dict[SparkSession, tuple[int, str]] = {}
@@ -58,7 +60,30 @@ def document_key(*more: Column) -> Column:
 
 def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:
     """One ``row`` of ``docs``, packed into a struct, for each value of ``key``."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # A stored key has nullable fields. Left to cast this one for a join, Spark would shuffle the texts a second time.
+    return docs.select(key.cast(KEY_TYPE).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Among how many tasks the session of these rows shares a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def written_place(rows: DataFrame) -> Column:
+    """A unique number for each row of a Parquet table that Spark wrote at once, rising in the order of writing.
+
+    It does not depend on how the files are split for reading. Rows that come from no file are numbered as they lie.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, earlier_files = (
+        F.coalesce(F.regexp_extract(file["file_name"], number, 1).try_cast("long"), F.lit(0))
+        for number in (r"^part-(\d+)-", r"-c(\d+)\.")
+    )
+    file_rows = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return F.shiftleft(task, _TASK_ROW_BITS) + earlier_files * file_rows + file["row_index"]
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rangeledger.llm.corpus import document_key, local_table, read_table, rows_by_key, staged, whole_text
+from rangeledger.llm.corpus import document_key, local_table, read_table, rows_by_key, shuffle_tasks, staged, whole_text
 from rangeledger.llm.mixture_plan import SLOT_COLUMNS, MixturePlan, capped_shares
 from rangeledger.operators.lookups import lookup
 from rangeledger.operators.ordered import running
@@ -61,6 +61,7 @@ class Mixture:
     """
 
     docs: DataFrame
+    plan: MixturePlan
     sources: DataFrame
     packed: DataFrame
     pieces: DataFrame
@@ -83,13 +84,23 @@ class Mixture:
         """The mixture as rows of the corpus: one for each epoch and each unbroken passage taken of a document.
 
         A document that is taken whole keeps its text. Otherwise ``text`` is the passage, with its own white space.
+        The rows come in the order in which their first words were drawn, in partitions of equally many blocks.
         """
         use = ["key", "size", "offset", "epoch"]
         taken_so_far = F.sum("length").over(Window.partitionBy(*use).orderBy("start"))
         skipped = self.pieces.withColumn("skipped", F.col("start") + F.col("length") - taken_so_far)
-        cuts = skipped.groupBy(*use, "skipped").agg(F.min("start").alias("start"), F.sum("length").alias("length"))
-        rows = self._passages(cuts).select(F.col("row").withField("text", F.col("passage")).alias("row"))
-        return rows.select("row.*")
+        cuts = skipped.groupBy(*use, "skipped").agg(
+            F.min("start").alias("start"),
+            F.sum("length").alias("length"),
+            F.min_by(F.col("shard") * self.plan.shard_blocks + F.col("slot"), "start").alias("draw"),
+            F.min_by("position", "start").alias("position"),
+        )
+        passages = self._passages(cuts, "draw", "position")
+        rows = passages.select("draw", "position", F.col("row").withField("text", F.col("passage")).alias("row"))
+        # Draws are numbered without gaps, so they can be sorted without first sampling them.
+        tasks = shuffle_tasks(rows)
+        task = F.expr(f"int(draw div {self.plan.quotas.sum() // tasks + 1})")
+        return rows.repartitionById(tasks, task).sortWithinPartitions("draw", "position").select("row.*")
 
     def _passages(self, cuts: DataFrame, *carried: str) -> DataFrame:
         """Each cut's ``passage`` and its document's ``row``. A text is split once, unless it is taken whole."""
@@ -125,7 +136,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
     sources = local_table(spark, listed, "source_number long, source string, source_size long, target double")
     numbered = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"]))
     packed = _packed(numbered.select("key", "source_number", "size"), recipe.seed)
-    return Mixture(docs, sources, packed, _pieces(packed, _slots(spark, plan), recipe.block_words))
+    return Mixture(docs, plan, sources, packed, _pieces(packed, _slots(spark, plan), recipe.block_words))
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from rangeledger.llm.corpus import read_table
 from rangeledger.llm.mixing import Recipe, mix_sources, mixture_report
 from rangeledger.llm.mixture_plan import capped_shares, deal, permuted
+from tests.llm.plain import drawn_blocks, mixture_targets
 from tests.llm.support import assert_columns_survive, corpus
 from tests.support import rows_of
 
@@ -74,6 +77,31 @@ def test_blocks_documents_and_usage_tell_the_same(session):
     )
 
 
+def test_blocks_equal_the_plain_version_with_the_same_random_choices(session):
+    rows = numbered_rows()
+    mixture, words = mix_sources(corpus(session, rows, COLUMNS), SMALL_BLOCKS), defaultdict(list)
+    for _, number in rows_of(mixture.packed, "offset", "key.doc_id"):
+        words[rows[number][2]] += rows[number][1].split()
+    names, plan = ["cold", "hot", "unwanted", None], mixture.plan
+    slots = [slot for bundle in range(plan.bundles) for shard in plan.slots(bundle) for slot in shard.to_pylist()]
+    draws = [(slot["shard"], slot["slot"], names[slot["source_number"]], slot["block"]) for slot in slots]
+    targets = mixture_targets({name: len(words[name]) for name in names}, SMALL_BLOCKS.weights, scale=1.1, max_epochs=2)
+    assert rows_of(mixture.blocks()) == sorted(drawn_blocks(words, targets, draws, block_words=16))
+
+
+def test_documents_come_as_their_first_words_were_drawn(session):
+    recipe = replace(SMALL_BLOCKS, scale=0.6, max_epochs=1)
+    mixture = mix_sources(corpus(session, numbered_rows(), COLUMNS), recipe)
+    openings = [row.text.split()[0] for row in mixture.documents().collect()]
+    assert openings == [word for *_, words in rows_of(mixture.blocks()) for word in words if word in openings]
+
+
+def test_texts_are_shuffled_once_to_be_cut_and_once_to_be_ordered(session, sample_dir):
+    mixed = mix_sources(read_table(session, sample_dir, "documents")).documents()
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cast(key" not in plan and "rangepartitioning" not in plan
+
+
 def test_the_order_of_the_rows_does_not_matter(session):
     one, other = (mix_sources(corpus(session, numbered_rows()[::step], COLUMNS), SMALL_BLOCKS) for step in (1, -1))
     assert rows_of(one.blocks()) == rows_of(other.blocks())
