@@ -28,21 +28,25 @@ from pyspark.sql import functions as F
 from rangeledger.llm.arrays import Words, binary_array, slabs
 from rangeledger.llm.corpus import read_table, readable_text, staged, text_digest
 from rangeledger.llm.order_minhash import TOLERANCE, OrderMinHash, occurrence_labelled
-from rangeledger.operators.components import connected_components
+from rangeledger.operators.components import LAST_PASS_EDGES, connected_components
 from rangeledger.operators.lookups import lookup
 from rangeledger.operators.salting import product_join
 
 _LANE_ALIGNMENTS = 32
 
 
-def near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), last_pass_edges: int = LAST_PASS_EDGES
+) -> DataFrame:
     """Give every row its ``doc_id``, its ``class_id`` and the ``class_size``.
 
     A class holds the rows that chains of similar texts connect, and is named by its smallest id, null last.
     Whole texts count, without case and punctuation. Null is empty, and a text without words joins only its
-    exact copies. Repeated rows all count and get the same answer. No rows give no rows.
+    exact copies. Repeated rows all count and get the same answer. No rows give no rows. ``last_pass_edges`` bounds
+    the links that one task may connect by itself, and does not change the result.
     """
-    return _classes(docs, method).select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
+    classes = _classes(docs, method, last_pass_edges)
+    return classes.select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -62,7 +66,7 @@ def _row_key() -> Column:
     return F.struct("doc_id", text_digest().alias("digest")).alias("key")
 
 
-def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
+def _classes(docs: DataFrame, method: OrderMinHash, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
     """Every row's ``doc_id``, ``digest`` and ``node``, with the ``first`` row and the ``class_size`` of its class."""
     sketched = docs.select("doc_id", text_digest().alias("digest"), _sketch(_words(), method).alias("sketch"))
     rows = staged(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("node")))
@@ -74,7 +78,8 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
     wanted = rows.join(members.select("node").distinct(), "node").withColumn("key", F.struct("doc_id", "digest"))
     found = docs.select(_row_key(), "text").join(wanted, "key").dropDuplicates(["key"])
-    components = _grow_classes(members, staged(found.select("node", "buckets", _words().alias("words"))), method)
+    words = staged(found.select("node", "buckets", _words().alias("words")))
+    components = _grow_classes(members, words, method, last_pass_edges)
 
     classed = lookup(rows.select("doc_id", "digest", "node"), originals, "digest", "inner")
     classed = lookup(classed, components.toDF("original", "component"), "original")
@@ -84,10 +89,10 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     return lookup(classed, classes, "component", "inner")
 
 
-def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash, last_pass_edges: int) -> DataFrame:
     """The ``component`` of every ``node`` that is similar to another."""
     links = _verified(_pivot_pairs(members.withColumn("shared", F.col("length")), method), words, method)
-    components = connected_components(links)
+    components = connected_components(links, last_pass_edges)
 
     unsettled = _mixed(_classed(members.where("node != pivot.node"), components))
     unsettled = unsettled.select("node", "length", "component").distinct()
@@ -96,7 +101,7 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
         return components
     members = staged(_with_pivot(members, "own", "component"))
     links = links.union(_verified(_pivot_pairs(members.where("component != pivot.component"), method), words, method))
-    components = connected_components(links)
+    components = connected_components(links, last_pass_edges)
 
     members = _mixed(_classed(members.where("node != pivot.node").drop("component", "pivot"), components))
     members = staged(members.where(_within_reach(F.col("shared"), "shortest", method)).drop("largest", "shortest"))
@@ -104,7 +109,7 @@ def _grow_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
         return components
     pairs = outsider_pairs(staged(_mixed(_parted_by_order(members, words))), method)
     pairs = pairs.select(F.least("node", "hub"), F.greatest("node", "hub")).toDF("node", "hub")
-    return connected_components(components.union(_verified(pairs, words, method)))
+    return connected_components(components.union(_verified(pairs, words, method)), last_pass_edges)
 
 
 def _parted_by_order(members: DataFrame, words: DataFrame) -> DataFrame:

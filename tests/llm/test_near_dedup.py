@@ -98,6 +98,15 @@ def test_groups_chains_and_boilerplate_equal_brute_force(session, method):
     assert dict(found) == brute_force_classes(texts)
 
 
+@pytest.mark.concurrent
+def test_a_chain_is_connected_without_a_last_pass_in_one_task(spark):
+    chance = random.Random(4)
+    link = invented_words(chance, 100)
+    texts = {number: " ".join(link := edited(chance, link, 9 if number == 12 else 1)) for number in range(20)}
+    found = near_duplicates(corpus(spark.newSession(), texts.items()), last_pass_edges=0)
+    assert dict(rows_of(found, "doc_id", "class_id")) == brute_force_classes(texts)
+
+
 def test_the_same_paragraphs_in_other_orders_are_paired_only_within_their_buckets(spark):
     chance, session, proposed = random.Random(0), spark.newSession(), []
     paragraphs = [" ".join(invented_words(chance, 40)) for _ in range(10)]
