@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rangeledger.checkpoints import pin_measured
 from rangeledger.codes import OK
 from rangeledger.functions.columns import computed_once, named
 from rangeledger.functions.serials import BOUNDS, is_proper, parse_serial
 from rangeledger.functions.text import trimmed
+from rangeledger.functions.times import day_of
 from rangeledger.operators.lookups import lookup
 from rangeledger.settings import WIDEST_CHECK
-from rangeledger.sources.store import Append, Replace, Store, Write
+from rangeledger.sources.shards import Shards
+from rangeledger.sources.store import Replace, Store, Write
 
 REPLAY_VERDICTS = "replay_verdicts"
 CALL_ORDER = ["call_ts", "call_id"]
@@ -76,6 +79,39 @@ def accepted_calls(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(f"code = {OK} AND NOT deferred")
 
 
+def day_checksums(calls: DataFrame) -> DataFrame:
+    """For each ``day`` on which calls were made, a ``checksum`` that changes when one more of them is delivered."""
+    days = calls.groupBy(day_of("call_ts").alias("day"))
+    return pin_measured(days.agg(*named(checksum="sum(CAST(xxhash64(call_id) AS decimal(28)))")))
+
+
+class Backlog:
+    """The ``calls`` that have no row yet in a job's table of ``verdicts``, nor in those of some ``others``.
+
+    Verdicts lie in one folder per day of their call. Beside them the job keeps the checksum of every day that it has
+    wholly decided, so only the days with new calls, however late, are compared, and only with their own folders.
+    """
+
+    def __init__(self, store: Store, calls: DataFrame, verdicts: str, *others: str):
+        self._store, self._verdicts, self._decided_days = store, verdicts, f"{verdicts}_days"
+        self._days = day_checksums(calls)
+        open_days = self._days.subtract(store[self._decided_days]) if self._decided_days in store else self._days
+        folders = Shards(store, F.col("day"), open_days)
+        if self._decided_days in store:
+            calls = calls.where(day_of("call_ts").isin(folders.touched))
+        for name in filter(store.__contains__, (verdicts, *others)):
+            calls = calls.join(folders.search(name).select("call_id"), "call_id", "left_anti")
+        self.calls = calls
+
+    def writes(self, verdicts: DataFrame, waiting: DataFrame | None = None) -> dict[str, Write]:
+        """Record the verdicts of all these calls but those left ``waiting``, whose days stay open."""
+        days = self._days
+        if waiting is not None:
+            days = days.join(waiting.select(day_of("call_ts").alias("day")).distinct(), "day", "left_anti")
+        folders = Shards.by_day(self._store, "call_ts", verdicts)
+        return {self._verdicts: folders.append(verdicts), self._decided_days: Replace(days)}
+
+
 class CallBatch:
     """The calls of one kind that have no final verdict yet, including those an earlier run deferred.
 
@@ -89,13 +125,14 @@ class CallBatch:
         waiting = deliveries(store["desk_calls"], kind)
         if self._deferred in store:
             waiting = waiting.unionByName(store[self._deferred].select("call.*"))
-        self.calls = store.unseen(once(waiting), self._final, REPLAY_VERDICTS)
+        self._backlog = Backlog(store, waiting, self._final, REPLAY_VERDICTS)
+        self.calls = once(self._backlog.calls)
 
     def writes(self, verdicts: DataFrame) -> dict[str, Write]:
         """Record the final verdicts, and keep the ``deferred`` calls whole for the next batch."""
         whole_calls = self.calls.selectExpr("call_id", "struct(*) AS call")
         return {
-            self._final: Append(verdicts.where("NOT deferred")),
+            **self._backlog.writes(verdicts.where("NOT deferred"), waiting=verdicts.where("deferred")),
             self._deferred: Replace(verdicts.where("deferred").join(whole_calls, "call_id")),
         }
 
