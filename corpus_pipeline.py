@@ -15,22 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import scratch_scope
-from rangeledger.llm.corpus import read_table, staged
+from rangeledger.llm.corpus import read_table, staged, written_place
 from rangeledger.llm.exact_dedup import drop_exact_duplicates
 from rangeledger.llm.mixing import mix_sources
 from rangeledger.llm.near_dedup import drop_near_duplicates
-from rangeledger.llm.quality import document_statistics, drop_low_quality, fit_quality_model, training_labels
+from rangeledger.llm.quality import fit_and_filter, training_labels
 from rangeledger.llm.tokenization import tokenize
 from rangeledger.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the labelled ones among ``docs``, rejects. Without labels, all stay.
+    """Drop what a classifier, fitted to the labelled ones among ``docs``, rejects. Repeated rows fare alike.
 
-    Null texts are scored as empty. The classifier holds nothing against a blank text; the mixing stage drops those.
-    Repeated rows fare alike.
+    Null and empty texts, and others without a letter or digit, always go. Without labels, all the rest stay.
     """
-    return drop_low_quality(docs, fit_quality_model(document_statistics(docs), training_labels(spark, sf_dir)))
+    return fit_and_filter(docs, training_labels(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out, repeat and cut documents so that every source has its target of words.
 
     A repeated document, and each passage of a cut one, is a row under the document's id. Texts without words go.
+    The rows lie in the order in which they were drawn.
     """
     mixed = mix_sources(docs).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
@@ -55,9 +55,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ``ids``, with digests of them and of their decoding. A null text has no ids.
 
-    A document may be in the mixture more than once, so each row also gets a unique ``row_id``, and keeps its source.
+    A document may be in the mixture more than once. Each row keeps its source, and its ``place`` in the mixture is
+    its key: sort by it to read the rows in the order in which they were drawn.
     """
-    return tokenize(docs.withColumn("row_id", F.monotonically_increasing_id()), carried=["row_id", "source"])
+    return tokenize(docs.withColumn("place", written_place(docs)), carried=["place", "source"])
 
 
 STAGES = [
