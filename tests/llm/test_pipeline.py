@@ -1,6 +1,5 @@
 import hashlib
 import random
-from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,9 +15,9 @@ pytestmark = pytest.mark.concurrent
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def run_on(spark, rows, folder):
+def run_on(spark, rows, folder, labels=()):
     corpus(spark, rows, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, "doc_id long, quality int", []).write.parquet(str(folder / "labels.parquet"))
+    frame(spark, "doc_id long, quality int", labels).write.parquet(str(folder / "labels.parquet"))
     return run(spark.newSession(), str(folder))
 
 
@@ -29,7 +28,7 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_documents):
     for _, stage in STAGES:
         assert docs.dtypes == columns
         docs = staged(stage(session, docs, sample_dir))
-        results.append(docs.collect())
+        results.append(docs.orderBy("_metadata.file_name", "_metadata.row_index").collect())
     good, distinct, unlike, mixed, encoded = results
 
     labels = pq.read_table(Path(sample_dir) / "labels.parquet").to_pylist()
@@ -41,10 +40,10 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_documents):
     assert all(row.text in texts[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     words_before, words_after = (sum(len(row.text.split()) for row in rows) for rows in (unlike, mixed))
     assert words_after == pytest.approx(1.5 * words_before, abs=10)
-    assert len({row.row_id for row in encoded}) == len(encoded)
-    assert Counter((row.doc_id, row.source, row.decoded_sha256) for row in encoded) == Counter(
+    assert len({row.place for row in encoded}) == len(encoded)
+    assert [(row.doc_id, row.source, row.decoded_sha256) for row in sorted(encoded, key=lambda row: row.place)] == [
         (row.doc_id, row.source, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed
-    )
+    ]
 
 
 def test_odd_rows(spark, tmp_path):
@@ -54,5 +53,15 @@ def test_odd_rows(spark, tmp_path):
     assert rows_of(result, "doc_id") == [(None,), (3,), (3,)]
 
 
+def test_odd_rows_with_labels(spark, tmp_path):
+    chance = random.Random(3)
+    # The texts at odd places are corrupted on purpose.
+    texts = [prose(chance, 80 + place).replace(" ", " ### " if place % 2 else " ") for place in range(44)]
+    rows = [*enumerate(texts[:42]), (40, texts[40]), (None, texts[42]), (None, texts[43]), (50, None), (51, "...")]
+    labels = [*((place, 1 - place % 2) for place in range(40)), (None, 1), (50, 1), (41, None)]
+    result = run_on(spark, [(*row, "en", "a", None) for row in rows], tmp_path, labels)
+    assert set(rows_of(result, "doc_id")) == {(None,), *((place,) for place in range(0, 42, 2))}
+
+
 def test_no_rows(spark, tmp_path):
     assert run_on(spark, [], tmp_path).count() == 0
