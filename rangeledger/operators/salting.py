@@ -1,11 +1,13 @@
 """Many-to-many joins in which one key may yield a large share of the pairs.
 
-Adaptive execution splits a join by the bytes that go in, and cannot see how many rows come out. Here the rows
-of a hot key are dealt into *lanes* on one side and repeated in every lane on the other.
+Adaptive execution splits a join by the bytes that go in, and cannot see how many rows come out. Here the pairs
+of a hot key are cut into a grid of *lanes* (Okcan and Riedewald 2011). Each side deals its rows into bands, and
+repeats them once for every band of the other side. The lanes of a key go to consecutive tasks, so they never pile up.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -17,35 +19,55 @@ MOST_HOT_KEYS = 4096
 """Bounds the broadcast. A key that is not among this many hottest is a small share of the whole."""
 
 
-def salted_join(
-    dealt: DataFrame,
-    repeated: DataFrame,
-    keys: Sequence[str],
-    pairs: Mapping[int, float],
-    lane_pairs: int = PAIRS_PER_LANE,
-) -> DataFrame:
+def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], pairs: Mapping[int, float]) -> DataFrame:
     """The inner join on ``keys``. ``pairs`` tells how many to expect of each hot key, by its ``xxhash64``."""
-    if not pairs:
-        return dealt.join(repeated, list(keys))
-    spark = dealt.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lanes = [min(int(count // lane_pairs) + 1, 2 * tasks) for count in pairs.values()]
-    hot = F.broadcast(spark.createDataFrame(pa.table({"_key": list(pairs), "_lanes": lanes})))
+    tasks = _tasks(dealt)
+    grids = {key: (_lanes(count, PAIRS_PER_LANE, tasks), 1) for key, count in pairs.items()}
+    return _grid_join(dealt, repeated, keys, grids)
 
-    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-        counted = rows.join(hot, F.xxhash64(*keys) == F.col("_key"), "left").fillna(1, ["_lanes"])
-        # The number of tasks is fixed, or Spark would merge the lanes again for their small input.
-        return counted.selectExpr(*rows.columns, f"{lane} AS _lane").repartition(tasks, *keys, "_lane")
 
-    left = in_lanes(dealt, f"pmod(xxhash64({', '.join(dealt.columns)}), _lanes)")
-    return left.join(in_lanes(repeated, "explode(sequence(0, _lanes - 1))"), [*keys, "_lane"]).drop("_lane")
-
-
-def product_join(dealt: DataFrame, repeated: DataFrame, key: str, lane_pairs: int = PAIRS_PER_LANE) -> DataFrame:
+def product_join(left: DataFrame, right: DataFrame, key: str, lane_pairs: int = PAIRS_PER_LANE) -> DataFrame:
     """The inner join on ``key`` of two tables that are cheap to read twice. The hot keys are found by counting.
 
-    The costlier a pair is afterwards, the fewer ``lane_pairs`` one task should get of a key.
+    The costlier a pair is afterwards, the fewer ``lane_pairs`` one task should get of a key. No task reads a whole
+    side of a key that is hot on both.
     """
-    sizes = dealt.groupBy(key).count().join(repeated.groupBy(key).agg(F.count("*").alias("others")), key)
-    hot = sizes.selectExpr(f"xxhash64({key})", "double(count) * others AS pairs").where(f"pairs > {lane_pairs}")
-    return salted_join(dealt, repeated, [key], dict(hot.orderBy(F.desc("pairs")).take(MOST_HOT_KEYS)), lane_pairs)
+    sizes = left.groupBy(key).count().join(right.groupBy(key).agg(F.count("*").alias("others")), key)
+    sizes = sizes.selectExpr(f"xxhash64({key})", "count", "others", "double(count) * others AS pairs")
+    hottest = sizes.where(f"pairs > {lane_pairs}").orderBy(F.desc("pairs")).take(MOST_HOT_KEYS)
+    tasks = _tasks(left)
+    grids = {hot: _grid(count, others, _lanes(pairs, lane_pairs, tasks)) for hot, count, others, pairs in hottest}
+    return _grid_join(left, right, [key], grids)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _lanes(pairs: float, lane_pairs: int, tasks: int) -> int:
+    return min(int(pairs // lane_pairs) + 1, 2 * tasks)
+
+
+def _grid(left_rows: int, right_rows: int, lanes: int) -> tuple[int, int]:
+    """The bands of each side. Lanes that hold as many rows of one side as of the other need the fewest copies."""
+    left_bands = min(max(round(math.sqrt(lanes * left_rows / right_rows)), 1), lanes)
+    return left_bands, math.ceil(lanes / left_bands)
+
+
+def _grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], grids: dict[int, tuple[int, int]]) -> DataFrame:
+    if not grids:
+        return left.join(right, list(keys))
+    left_bands, right_bands = zip(*grids.values())
+    hot = left.sparkSession.createDataFrame(pa.table({"_key": list(grids), "_left": left_bands, "_right": right_bands}))
+    key_hash, tasks = F.xxhash64(*keys), _tasks(left)
+
+    def in_lanes(rows: DataFrame, bands: str, lanes_of_band: str) -> DataFrame:
+        sized = rows.join(F.broadcast(hot), key_hash == F.col("_key"), "left").fillna(1, ["_left", "_right"])
+        banded = sized.withColumn("_band", F.pmod(F.xxhash64(*rows.columns), F.col(bands)))
+        laned = banded.selectExpr(*rows.columns, f"explode({lanes_of_band}) AS _lane")
+        task = ((F.pmod(key_hash, F.lit(tasks)) + F.col("_lane")) % tasks).cast("int")
+        return laned.withColumn("_task", task).repartitionById(tasks, "_task")
+
+    across = in_lanes(left, "_left", "sequence(_band * _right, (_band + 1) * _right - 1)")
+    down = in_lanes(right, "_right", "sequence(_band, _left * _right - 1, _right)")
+    return across.join(down, [*keys, "_lane", "_task"]).drop("_lane", "_task")

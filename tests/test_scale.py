@@ -1,8 +1,12 @@
 """Jobs read the large tables no more often than they must, share out hot keys, and rewrite little for little."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from rangeledger.checkpoints import pin
 from rangeledger.jobs import JOBS
 from rangeledger.operators.intervals import join_points
 from rangeledger.operators.lookups import hot_lookup
@@ -58,6 +62,17 @@ def test_a_large_product_is_shared_among_tasks(spark):
     assert_shared_out(pairs, 1000**2 + 2000)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("sizes", [(600, 1), (1, 600), (200, 200), (400, 40)])
+def test_a_product_of_any_shape_gives_every_task_its_part(spark, sizes):
+    left, right = (spark.range(size).selectExpr("7L AS key", f"id AS {name}") for size, name in zip(sizes, "ab"))
+    pairs = product_join(pin(left), pin(right), "key", lane_pairs=32)
+    found = rows_of(pairs.withColumn("task", F.spark_partition_id()), "a", "b", "task")
+    assert [row[:2] for row in found] == list(product(*map(range, sizes)))
+    shares = Counter(task for *_, task in found)
+    assert len(shares) == 8 and max(shares.values()) < 0.2 * len(found)
+
+
 @pytest.mark.concurrent
 def test_rows_of_a_known_hot_key_stay_where_they_are(cluster):
     rows = cluster.range(0, 3000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
