@@ -4,7 +4,7 @@ Spark's shuffle makes the most significant passes and tasks make the rest; :mod:
 
 1. Runs are grouped by leading digit, without their bytes. A run that is alone holds no repeat, and most are.
 2. The other runs fetch their bytes, and equal *pieces* are combined into the earliest before the shuffle.
-3. A group that is too large for a task is split by further digits, the last of which covers the whole window.
+3. A group that would overload its task is split by further digits, the last of which covers the whole window.
 4. Tasks sort each group on its bytes. The first of equal windows stays, and all others are repeats.
 
 Hashes only decide what is compared. Every repeat is established on the bytes themselves.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rangeledger.checkpoints import pin_briefly
 from rangeledger.llm.arrays import binary_array, flat_bytes, list_array, maximal_runs, offsets_of, row_slabs, spread
-from rangeledger.llm.corpus import KEY_TYPE, document_key, read_table, staged, whole_text
+from rangeledger.llm.corpus import KEY_TYPE, document_key, read_table, shuffle_tasks, staged, whole_text
 from rangeledger.llm.suffix_sort import MAX_DEPTH, later_copies, leading_digits
 from rangeledger.operators.lookups import lookup, stack
 
@@ -35,6 +35,7 @@ _PIECE = f"key {KEY_TYPE}, start long, digit long, piece binary"
 _SPANS = "array<struct<start long, end long>>"
 _COMBINED_BYTES = 1 << 22
 _PIECES_AT_ONCE = 1000
+_HARMLESS_PIECES = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -48,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_pieces: in
 
     Null is empty, and a text shorter than the window stays whole. Different texts under one id are ordered by
     a hash. Rows that repeat id and text are one document and get the same answer. No rows give no rows.
-    ``group_pieces`` bounds what a task sorts at once and does not change the result.
+    A group is split above ``group_pieces`` or half the mean task's pieces, which does not change the result.
     """
     if not 1 <= window <= MAX_DEPTH:
         raise ValueError(f"The window must have 1 to {MAX_DEPTH} bytes, not {window}")
@@ -57,7 +58,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_pieces: in
 
     shared = _shared_runs(texts, window, first_gram)
     pieces = texts.join(shared, "key").mapInArrow(partial(_cut_pieces, window=window, gram=first_gram), _PIECE)
-    groups = _split_crowded(_earliest(pieces), window, further_grams, group_pieces)
+    pieces = _earliest(pieces)
+    half_a_task = max(pieces.count() // (2 * shuffle_tasks(pieces)), _HARMLESS_PIECES)
+    groups = _split_crowded(pieces, window, further_grams, min(group_pieces, half_a_task))
     ordered = groups.repartition("digit").sortWithinPartitions("digit", "key", "start")
     firsts = ordered.mapInArrow(partial(_first_windows, window=window), _RUN)
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("firsts"))

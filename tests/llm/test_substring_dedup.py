@@ -1,10 +1,12 @@
 import hashlib
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from rangeledger.llm import substring_dedup
 from rangeledger.llm.arrays import offsets_of
 from rangeledger.llm.substring_dedup import remove_repeats, repeated_passage_report
 from rangeledger.llm.suffix_sort import later_copies, leading_digits
@@ -45,6 +47,24 @@ def test_overlapping_and_periodic_repeats_equal_brute_force(session, window, gro
     assert [row[1:] for row in rows_of(found, "doc_id", "removed", "kept")] == list(brute_force(texts, window))
 
 
+def test_a_group_is_split_once_it_outweighs_a_task(spark):
+    chance, session, largest = random.Random(5), spark.newSession(), []
+    line = prose(chance, 30)[:96]
+    texts = [f"{prose(chance, 1)}{line}{prose(chance, 1)}" for _ in range(1200)]
+
+    def split_and_measure(pieces, *arguments, split=substring_dedup._split_crowded):
+        groups = split(pieces, *arguments)
+        if pieces.sparkSession is session:
+            largest.append([max(rows_of(rows.groupBy("digit").count(), "count"))[0] for rows in (pieces, groups)])
+        return groups
+
+    with patch.object(substring_dedup, "_split_crowded", split_and_measure):
+        found = remove_repeats(corpus(session, enumerate(texts)))
+    assert [row[1:] for row in rows_of(found, "doc_id", "removed", "kept")] == list(brute_force(texts, 100))
+    before, after = largest[-1]
+    assert before > 1000 and after <= 256
+
+
 def test_runs_cover_every_window_once_wherever_the_text_stands():
     data = np.random.default_rng(0).integers(0, 256, 100_000, np.uint8)
     runs = leading_digits(np.concatenate([data, data[:7], data]), offsets_of([len(data), 7, len(data)]), 100, 33)
