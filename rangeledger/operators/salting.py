@@ -29,10 +29,11 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], pair
 def product_join(left: DataFrame, right: DataFrame, key: str, lane_pairs: int = PAIRS_PER_LANE) -> DataFrame:
     """The inner join on ``key`` of two tables that are cheap to read twice. The hot keys are found by counting.
 
-    The costlier a pair is afterwards, the fewer ``lane_pairs`` one task should get of a key. No task reads a whole
-    side of a key that is hot on both.
+    The costlier a pair is afterwards, the fewer ``lane_pairs`` one task should get of a key. No task reads all
+    the rows of a hot key, even of one that the other table lacks.
     """
-    sizes = left.groupBy(key).count().join(right.groupBy(key).agg(F.count("*").alias("others")), key)
+    others = right.groupBy(key).agg(F.count("*").alias("others"))
+    sizes = left.groupBy(key).count().join(others, key, "full").fillna(1, ["count", "others"])
     sizes = sizes.selectExpr(f"xxhash64({key})", "count", "others", "double(count) * others AS pairs")
     hottest = sizes.where(f"pairs > {lane_pairs}").orderBy(F.desc("pairs")).take(MOST_HOT_KEYS)
     tasks = _tasks(left)

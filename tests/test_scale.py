@@ -73,6 +73,21 @@ def test_a_product_of_any_shape_gives_every_task_its_part(spark, sizes):
     assert len(shares) == 8 and max(shares.values()) < 0.2 * len(found)
 
 
+def test_a_hot_key_without_partners_is_shared_among_tasks(spark, monkeypatch):
+    session, sides = spark.newSession(), []
+    left = session.range(3000).selectExpr("IF(id < 2900, 0L, 1L) AS key", "id AS a")
+    shuffle = type(left).repartitionById
+
+    def note_and_shuffle(rows, *arguments):
+        if rows.sparkSession is session:
+            sides.append(rows)
+        return shuffle(rows, *arguments)
+
+    monkeypatch.setattr(type(left), "repartitionById", note_and_shuffle)
+    assert product_join(left, session.range(5).selectExpr("1L AS key", "id AS b"), "key", lane_pairs=32).count() == 500
+    assert max(Counter(rows_of(sides[0], "_task")).values()) < 600
+
+
 @pytest.mark.concurrent
 def test_rows_of_a_known_hot_key_stay_where_they_are(cluster):
     rows = cluster.range(0, 3000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
