@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,13 +98,17 @@ class Backlog:
         self._store, self._verdicts, self._decided_days = store, verdicts, f"{verdicts}_days"
         self._days = day_checksums(calls)
         open_days = self._days.subtract(store[self._decided_days]) if self._decided_days in store else self._days
-        folders = Shards(store, F.col("day"), open_days)
+        self._open = Shards(store, F.col("day"), open_days)
         if self._decided_days in store:
-            calls = calls.where(day_of("call_ts").isin(folders.touched))
+            calls = calls.where(day_of("call_ts").isin(self._open.touched))
         for name in filter(store.__contains__, (verdicts, *others)):
-            calls = calls.join(folders.search(name).select("call_id"), "call_id", "left_anti")
+            calls = calls.join(self._open.search(name).select("call_id"), "call_id", "left_anti")
         self.calls = calls
 
+    def verdicts_since(self, name: str) -> DataFrame:
+        """The days of a table of verdicts that may hold a call later than one of these calls."""
+        return self._store.days_from(name, min((day or date.min for day in self._open.touched), default=date.max))
+
     def writes(self, verdicts: DataFrame, waiting: DataFrame | None = None) -> dict[str, Write]:
         """Record the verdicts of all these calls but those left ``waiting``, whose days stay open."""
         days = self._days

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,11 @@ class Tables:
         """Read some shards of a table without even listing the others. A table that is not sharded is read whole."""
         return self._ended(name, _cleaned(self._read(name, values).drop(SHARD), name), values)
 
+    def days_from(self, name: str, first: date) -> DataFrame:
+        """Read a table that has one shard per day, from the ``first`` day on."""
+        days = {piece.rpartition(f"/{SHARD}=")[2] for piece in self.pieces(name)}
+        return self.shards(name, [day for day in days if day >= first.isoformat()])
+
     @contextmanager
     def buckets(self, name: str, shards: Collection[object] | None = None) -> Iterator[DataFrame]:
         """Read some shards, or all, of a table that this folder keeps in buckets. Version ends are not applied."""
