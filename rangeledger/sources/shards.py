@@ -25,6 +25,17 @@ def id_shard(column: str) -> Column:
     return F.expr(f"pmod({column} div {_IDS_PER_STRIPE[column]}, {_ID_SHARDS})")
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``shard`` together, which keeps the files few and still splits a hot shard among tasks.
+
+    Spark ignores the hint without adaptive execution, which it turns off in the batches of a stateful stream.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", SHARD)
+    scalars = [name for name, data_type in rows.dtypes if "<" not in data_type]
+    return rows.repartitionByRange(SHARD, F.xxhash64(*scalars))
+
+
 class Shards:
     """The part of a store's sharded tables in which some rows fall. The first change to a table shards it.
 
@@ -106,8 +117,7 @@ class Shards:
         return self._store.partition_columns(name) == [SHARD]
 
     def _with_shard(self, rows: DataFrame, whole_table: bool = False) -> DataFrame:
-        """Over many shards, rebalancing keeps the files few and still splits a hot shard among tasks."""
         rows = rows.withColumn(SHARD, self._shard)
         if whole_table or self._touched is None or len(self._touched) > _FEW_SHARDS:
-            rows = rows.hint("rebalance", SHARD)
+            rows = gathered(rows)
         return rows.sortWithinPartitions(SHARD, *self._order) if self._order else rows
