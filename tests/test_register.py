@@ -1,6 +1,7 @@
 """Cards are found by serial in stored copies, which stay true to the tables or are not used."""
 
 import random
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rangeledger.jobs import JOBS
+from rangeledger.operators.bitmaps import sift
 from rangeledger.plans.card_tables import bucket_card_tables, cards_with_past
 from rangeledger.plans.cards import load_card_master, returnable_defective
 from rangeledger.plans.eligibility import check_ranges
@@ -139,6 +141,52 @@ def test_bucketed_cards_meet_their_history_without_a_shuffle(spark, tmp_path, ou
         assert "Exchange" not in cards._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(spark, job):
+    """How many rows the Spark jobs of a function write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_an_update_shuffles_neither_the_card_tables_nor_the_compared_entries(spark, tmp_path, output_dir):
+    session, feed = spark.newSession(), tmp_path / "changes"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cards = [card(50 * number) for number in range(1, 3001)]
+    desk = write_desk(tmp_path, cards)
+    bucket_card_tables(session, desk, output_dir)
+    maintain_serial_register(session, desk, output_dir)
+    add_file(feed, "cards", [{**row, "status": 6} for row in cards[::100]])
+    moved = rows_shuffled(session, lambda: maintain_serial_register(session, desk, output_dir, changes_dir=str(feed)))
+    assert len(cards) < moved < 2.2 * len(cards)
+    expected = [(50 * number, 6 if number % 100 == 1 else 5) for number in range(1, 3001)]
+    assert rows_of(Tables(session, output_dir)["serial_register"], "serial", "status") == expected
+
+
+def test_an_update_notices_a_value_that_moves_to_the_next_column(spark, tmp_path, output_dir):
+    desk, feed = write_desk(tmp_path, [{**card(1), "lot": 777, "balance": None}]), tmp_path / "changes"
+    assert rows_of(maintain_serial_register(spark, desk, output_dir), "denomination") == [(-1,)]
+    add_file(feed, "cards", [{**card(1), "lot": None, "balance": 777}])
+    assert rows_of(maintain_serial_register(spark, desk, output_dir, changes_dir=str(feed)), "denomination") == [(777,)]
+
+
+def test_a_crowded_serial_and_its_neighbours_are_registered_once(spark, tmp_path):
+    desk = write_desk(tmp_path, [card(1), card(2), card(SECOND)], fraud_cards=[{"icc": "1"}] * 70_000)
+    found = rows_of(maintain_serial_register(spark, desk), "serial", "live_cards", "fraud_rows")
+    assert found == [(1, 1, 70_000), (2, 1, 0), (SECOND, 1, 0)]
+
+
+def test_sifting_loses_no_row_and_catches_every_wanted_one(spark):
+    rows = frame(spark, "place int, card_id long", list(enumerate([-3, 5, 5, 5 + 2**26, 6, None])))
+    caught, rest = sift(rows, frame(spark, "card_id long", [(-3,), (5,), (5,), (None,)]), "card_id")
+    assert (rows_of(caught, "place"), rows_of(rest, "place")) == ([(0,), (1,), (2,), (3,)], [(4,), (5,)])
+
+
 def test_changes_fed_to_an_earlier_register_give_the_present_one(spark, dirty_tables, dirty_dir, tmp_path, output_dir):
     draw, feed = random.Random(5), tmp_path / "changes"
     cards, history, reports = (dirty_tables[name] for name in ("cards", "card_history", "fraud_cards"))
