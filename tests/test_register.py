@@ -154,6 +154,17 @@ def rows_shuffled(spark, job):
     return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
+def test_a_build_shuffles_each_input_and_each_table_by_serial_once(spark, tmp_path, output_dir):
+    cards = [card(50 * number, version=3) for number in range(1, 3001)]
+    history = [{"card_id": row["card_id"], "version": version, "status": 5} for row in cards for version in (1, 2, 3)]
+    desk = write_desk(tmp_path, cards, card_history=history)
+    moved = rows_shuffled(spark, lambda: maintain_serial_register(spark, desk, output_dir))
+    assert len(history) < moved < len(history) + 3.2 * len(cards)
+    stored = Tables(spark, output_dir)
+    assert len(stored["serial_entries_by_origin"].inputFiles()) == len(stored.locations("serial_entries_by_origin"))
+    assert_matches_definition(stored["serial_register"], "maintain_serial_register", desk)
+
+
 def test_an_update_shuffles_neither_the_card_tables_nor_the_compared_entries(spark, tmp_path, output_dir):
     session, feed = spark.newSession(), tmp_path / "changes"
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
